@@ -33,7 +33,7 @@ STYLES = (
 )
 
 # Characters that XML cannot hold, and underscores that a reader would take for the start of an escape.
-NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f￾￿]|_(?=x[0-9a-fA-F]{4})")
+NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]|_(?=x[0-9a-fA-F]{4})")
 
 
 def encode_workbook(sheets: Iterable[Sheet], max_rows: int = MAX_ROWS) -> bytes:
