@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.errors import InputError, SheetTooLongError
 from tallyframe.jobs.files import compare_files, compare_folders
-from tallyframe.layouts import LAYOUTS
+from tallyframe.layouts import LAYOUTS_BY_NAME
 from tallyframe.plans import archive, balances, estimates, merges, models, names, quality, reports, streams, uploads
 from tallyframe.session import build_session
 from tallyframe.sinks.reports import report_folder
@@ -22,7 +22,6 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     for name, job in vars(module).items()
     if inspect.isfunction(job) and not name.startswith("_") and "data_dir" in inspect.signature(job).parameters
 }
-LAYOUTS_BY_NAME = {layout.name: layout for layout in LAYOUTS}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

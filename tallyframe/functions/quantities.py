@@ -13,8 +13,9 @@ WITH_UNIT = r"(?i)\A\d+(?:\.\d+)? (?:ea|units)\z"
 
 
 def parse_number(text: Column) -> Column:
-    """`text` as a double, or null if it is not a plain number."""
-    return F.when(text.rlike(NUMBER), text.try_cast("double"))
+    """`text` as a double, or null if it is not a plain number. Most are one digit, and skip the pattern."""
+    is_digit = (F.octet_length(text) == 1) & text.between("0", "9")
+    return F.when(is_digit, text.try_cast("int").cast("double")).when(text.rlike(NUMBER), text.try_cast("double"))
 
 
 def is_non_number(text: Column) -> Column:
@@ -64,6 +65,11 @@ def is_finite(value: Column) -> Column:
     return F.abs(value) < float("inf")
 
 
+def finite_or_zero(value: Column) -> Column:
+    """`value`, with null, NaN and the infinities counting 0."""
+    return F.when(is_finite(value), value).otherwise(0.0)
+
+
 def median_of(values: Column) -> Column:
     """The median of a short array; for an even count, the mean of the middle two."""
     ordered, count = F.sort_array(values), F.size(values)

@@ -2,8 +2,9 @@
 
 import calendar
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,8 +12,19 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import report_stamp, stamp_of
 from tallyframe.functions.quantities import sum_units
-from tallyframe.layouts import ACCOUNT_NAME, DIFFERENCE, INVOICE_ONLY, MATCHED, REPORT_PARTS, TOTAL_CCD_VALUE
-from tallyframe.operators.comparison import Comparison, comparable_rows, compare
+from tallyframe.layouts import (
+    ACCOUNT_NAME,
+    DIFFERENCE,
+    INVOICE_ONLY,
+    MATCHED,
+    REPORT_PARTS,
+    TOTAL_CCD_VALUE,
+    TOTALLED_LAYOUTS,
+    ReportPart,
+)
+from tallyframe.operators.comparison import Comparison, account_totals, compare, separate_lines
+from tallyframe.session import concurrently
+from tallyframe.sources.xlsx import MAX_ROWS
 from tallyframe.storage.filesystem import Folders
 from tallyframe.storage.publishing import publish_table, replace_folder
 from tallyframe.storage.workspace import materialize, scratch_scope
@@ -27,6 +39,8 @@ CSV_OPTIONS = {
 }
 RECEIPT = "finished.json"
 RECEIPT_SCHEMA = "billing_month date, layout string, report_date string, matched bigint, invoice_only bigint"
+# The column of each part that the manifest adds up, and the name of the sum.
+MANIFEST_SUMS = [(MATCHED, DIFFERENCE, "difference_sum"), (INVOICE_ONLY, TOTAL_CCD_VALUE, "invoice_only_sum")]
 
 
 class Report(NamedTuple):
@@ -71,36 +85,51 @@ def backfill(
         return []
 
     with folders.temporary(output_dir, "_staging") as staging, scratch_scope():
-        comparison = Comparison(materialize(_compare_reports(entries, lines, pending)), ("report",))
-        sizes = {(name, kind): rows for name, kind, rows in comparison.rows.groupBy("report", "row_kind").count().collect()}
-        for part in REPORT_PARTS:
-            writer = comparison.part(part).hint("rebalance", "report").write.partitionBy("report")
-            writer.options(**CSV_OPTIONS).csv(f"{staging}/{part.kind}")
-
+        sizes = _write_csv(materialize(_compare_reports(entries, lines, pending)), staging)
         for report in pending:
             counts = {part.kind: sizes.get((report.name, part.kind), 0) for part in REPORT_PARTS}
-            for part in REPORT_PARTS:
-                assembled = f"{staging}/{report.name}/{part.kind}"
-                if counts[part.kind]:
-                    folders.rename(f"{staging}/{part.kind}/report={report.name}", assembled)
-                else:
-                    folders.write_text(f"{assembled}/part-00000.csv", ",".join(part.headers) + "\n")
-            replace_folder(folders, f"{staging}/{report.name}", f"{output_dir}/{report.name}")
-            receipt = {**report._asdict(), "report_date": report.report_date, **counts}
-            folders.write_text(f"{staging}/{RECEIPT}", json.dumps(receipt, default=str))
-            folders.rename(f"{staging}/{RECEIPT}", f"{output_dir}/{report.name}/{RECEIPT}")
+            _finish(folders, report, counts, staging, output_dir)
     return pending
 
 
 def _compare_reports(entries: DataFrame, lines: DataFrame, reports: Sequence[Report]) -> DataFrame:
     month = F.col("billing_month")
     wanted = F.lit(False)
-    for layout in {report.layout for report in reports}:
+    for layout in sorted({report.layout for report in reports}):
         months = [report.billing_month for report in reports if report.layout == layout]
         wanted |= (F.col("layout") == layout) & month.isin(months)
     booked = entries.where(month.isin(sorted({report.billing_month for report in reports})))
-    invoiced = comparable_rows(lines.where(wanted), ["billing_month"])
-    return compare(booked, invoiced, ["billing_month"]).withColumn("report", _report_name())
+    is_totalled, grain = F.col("layout").isin(TOTALLED_LAYOUTS), ["billing_month", "layout"]
+    totals = compare(booked, account_totals(lines.where(wanted & is_totalled), grain), ["billing_month"], totalled=True)
+    singles = compare(booked, separate_lines(lines.where(wanted & ~is_totalled), grain), ["billing_month"])
+    return totals.unionByName(singles).withColumn("report", _report_name())
+
+
+def _write_csv(rows: DataFrame, staging: str) -> dict[tuple[str, str], int]:
+    """Write both parts of all reports in `rows`, and return the number of rows of each report and part."""
+
+    def write(part: ReportPart) -> None:
+        writer = Comparison(rows, ("report",)).part(part).write.partitionBy("report")
+        # Line breaks in names make a CSV file unsplittable, so none is longer than a spreadsheet can open.
+        writer.options(**CSV_OPTIONS, maxRecordsPerFile=MAX_ROWS - 1).csv(f"{staging}/{part.kind}")
+
+    count = rows.groupBy("report", "row_kind").count().collect
+    sizes, *_ = concurrently(rows.sparkSession, count, *(partial(write, part) for part in REPORT_PARTS))
+    return {(name, kind): size for name, kind, size in sizes}
+
+
+def _finish(folders: Folders, report: Report, counts: Mapping[str, int], staging: str, output_dir: str) -> None:
+    """Move one report's files from `staging` to their place, and then its receipt."""
+    for part in REPORT_PARTS:
+        assembled = f"{staging}/{report.name}/{part.kind}"
+        if counts[part.kind]:
+            folders.rename(f"{staging}/{part.kind}/report={report.name}", assembled)
+        else:
+            folders.write_text(f"{assembled}/part-00000.csv", ",".join(part.headers) + "\n")
+    replace_folder(folders, f"{staging}/{report.name}", f"{output_dir}/{report.name}")
+    receipt = {**report._asdict(), "report_date": report.report_date, **counts}
+    folders.write_text(f"{staging}/{RECEIPT}", json.dumps(receipt, default=str))
+    folders.rename(f"{staging}/{RECEIPT}", f"{output_dir}/{report.name}/{RECEIPT}")
 
 
 def write_manifest(spark: SparkSession, reports: Sequence[Report], output_dir: str) -> DataFrame:
@@ -116,7 +145,7 @@ def write_manifest(spark: SparkSession, reports: Sequence[Report], output_dir: s
         return F.element_at(F.split("_metadata.file_path", "/"), -1 - levels).alias("report")
 
     manifest = spark.read.schema(RECEIPT_SCHEMA).json(paths(RECEIPT)).select("*", folder_above(1))
-    for part, header, total in [(MATCHED, DIFFERENCE, "difference_sum"), (INVOICE_ONLY, TOTAL_CCD_VALUE, "invoice_only_sum")]:
+    for part, header, total in MANIFEST_SUMS:
         schema = ", ".join(f"`{name}` {'string' if name == ACCOUNT_NAME else 'double'}" for name in part.headers)
         reader = spark.read.schema(schema).options(**CSV_OPTIONS, positiveInf="Infinity", negativeInf="-Infinity")
         records = reader.csv(paths(part.kind), multiLine=True, mode="FAILFAST").select(folder_above(2), header)

@@ -127,4 +127,4 @@ class StoredReport:
 
 def entry_report(entries: DataFrame, totals: DataFrame) -> DataFrame:
     """Monthly `totals` compared with `entries`, each matched row carrying its `entry_id`."""
-    return match_entries(entries.select(*REPORT_KEYS, "ccd_quantity"), totals, ["billing_month"])
+    return match_entries(entries.select(*REPORT_KEYS, "ccd_quantity"), totals, ["billing_month"], totalled=True)

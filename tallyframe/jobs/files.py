@@ -6,22 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.errors import InputError, MissingColumnsError, UnknownLayoutError, UnreadableFileError
-from tallyframe.layouts import Layout
+from tallyframe.layouts import LAYOUTS_BY_NAME, Layout
 from tallyframe.operators import uploads
-from tallyframe.operators.comparison import Comparison, account_totals, comparable_rows, compare, separate_lines
+from tallyframe.operators.comparison import Comparison, compare_lines
 from tallyframe.sinks.reports import report_folder, write_report
-from tallyframe.sinks.workbooks import export_workbooks
+from tallyframe.sinks.workbooks import export_workbook
 from tallyframe.sources.folders import read_files
 from tallyframe.sources.ledger_csv import decode_ledgers
-from tallyframe.sources.xlsx import MAX_ROWS, decode_workbooks
-from tallyframe.storage.workspace import materialize, scratch_scope
+from tallyframe.sources.xlsx import decode_workbooks
+from tallyframe.storage.workspace import materialize, materialize_all, scratch_scope
 
 PATH = "file_path"
-ERRORS = {"unreadable": UnreadableFileError, "unknown_layout": UnknownLayoutError, "missing_columns": MissingColumnsError}
+ERRORS = {
+    "unreadable": UnreadableFileError,
+    "unknown_layout": UnknownLayoutError,
+    "missing_columns": MissingColumnsError,
+}
 
 
 def compare_files(spark: SparkSession, ledger_path: str, invoice_path: str, output_dir: str, run_date: date) -> str:
-    """Compare one ledger CSV with one invoice workbook of any layout; return the report workbook's folder.
+    """Compare one ledger CSV with one invoice workbook of any layout; return the report workbook's path.
 
     Raises an `InputError` for the first check that fails, before anything is written.
     """
@@ -34,9 +38,9 @@ def compare_files(spark: SparkSession, ledger_path: str, invoice_path: str, outp
                 raise InputError(f"The {side} path must name exactly one file")
             if verdicts[side][0].reason == reason:
                 raise ERRORS.get(reason, InputError)(verdicts[side][0].message)
-        invoiced = comparable_rows(uploads.workbook_lines(workbooks, PATH), []).drop("layout")
-        comparison = Comparison(compare(uploads.ledger_rows(ledgers, PATH), invoiced))
-        return export_workbooks(comparison, output_dir, run_date, rows_per_workbook=MAX_ROWS // 2)
+        layout = LAYOUTS_BY_NAME[verdicts["invoice"][0].layout]
+        comparison = compare_lines(uploads.ledger_rows(ledgers, PATH), uploads.workbook_lines(workbooks, PATH), layout)
+        return export_workbook(comparison.rows, output_dir, run_date)
 
 
 def compare_folders(
@@ -54,15 +58,13 @@ def compare_folders(
             return uploads.without_files(blocks, set_aside.where(F.col("file_kind") == file_kind), PATH)
 
         lines = uploads.workbook_lines(accepted(workbooks, "invoice"), PATH)
-        invoiced = account_totals(lines) if layout.totalled else separate_lines(lines)
-        comparison = Comparison(compare(uploads.ledger_rows(accepted(ledgers, "ledger"), PATH), invoiced))
+        comparison = compare_lines(uploads.ledger_rows(accepted(ledgers, "ledger"), PATH), lines, layout)
         return write_report(comparison, report_folder(output_dir, run_date), attachments={"set_aside": set_aside})
 
 
-def _decode(spark: SparkSession, ledger_path: str, invoice_path: str) -> tuple[DataFrame, DataFrame]:
-    return (
-        materialize(decode_ledgers(read_files(spark, ledger_path))),
-        materialize(decode_workbooks(read_files(spark, invoice_path))),
+def _decode(spark: SparkSession, ledger_path: str, invoice_path: str) -> list[DataFrame]:
+    return materialize_all(
+        decode_ledgers(read_files(spark, ledger_path)), decode_workbooks(read_files(spark, invoice_path))
     )
 
 

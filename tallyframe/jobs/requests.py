@@ -9,18 +9,20 @@ from tallyframe.sinks.reports import REPORT_PREFIX
 from tallyframe.sinks.workbooks import write_workbooks
 from tallyframe.sources.ledger_csv import decode_ledgers
 from tallyframe.sources.xlsx import MAX_ROWS, decode_workbooks
-from tallyframe.storage.publishing import publish_table
-from tallyframe.storage.workspace import materialize, scratch_scope
+from tallyframe.storage.publishing import publish_table, publishing, write_table
+from tallyframe.storage.workspace import materialize, materialize_all, scratch_scope
 
 
 def decode_requested(
     requests: DataFrame, ledger_files: DataFrame, workbook_files: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """The blocks of the ledgers and of the workbooks that some request names."""
-    return (
-        decode_ledgers(ledger_files.join(requests.select("ledger_file_id").distinct(), "ledger_file_id", "left_semi")),
-        decode_workbooks(workbook_files.join(requests.select("workbook_id").distinct(), "workbook_id", "left_semi")),
-    )
+
+    def requested(files: DataFrame, key: str) -> DataFrame:
+        return files.join(requests.select(key).distinct(), key, "left_semi")
+
+    ledgers = decode_ledgers(requested(ledger_files, "ledger_file_id"))
+    return ledgers, decode_workbooks(requested(workbook_files, "workbook_id"))
 
 
 def serve_requests(
@@ -34,16 +36,17 @@ def serve_requests(
     just the workbooks that are missing.
     """
     with scratch_scope():
-        ledgers, workbooks = map(materialize, decode_requested(requests, ledger_files, workbook_files))
+        ledgers, workbooks = materialize_all(*decode_requested(requests, ledger_files, workbook_files))
         outcomes = materialize(request_outcomes(requests, ledgers, workbooks))
         passed = outcomes.where(F.col("outcome") == OK)
         rows = publish_table(compare_requests(passed, ledgers, workbooks), f"{output_dir}/report_rows")
 
-        log = _with_file_names(outcomes, rows, max_rows)
-        wanted = log.where(F.col("file_name").isNotNull()).select("request_id", "file_name")
-        filled = lookup(rows, wanted, ["request_id"]).unionByName(wanted, allowMissingColumns=True)
-        write_workbooks(filled, f"{output_dir}/reports", max_rows)
-        publish_table(log, f"{output_dir}/run_log")
+        # The log names the workbooks, so it is published only once they are all there.
+        with publishing(requests.sparkSession, f"{output_dir}/run_log") as staged:
+            log = write_table(_with_file_names(outcomes, rows, max_rows), staged)
+            wanted = log.where(F.col("file_name").isNotNull()).select("request_id", "file_name")
+            filled = lookup(rows, wanted, ["request_id"]).unionByName(wanted, allowMissingColumns=True)
+            write_workbooks(filled, f"{output_dir}/reports", max_rows)
     return rows
 
 

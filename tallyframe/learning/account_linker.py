@@ -84,7 +84,7 @@ def _rewrite(names: DataFrame, column: str, rewrites: DataFrame) -> DataFrame:
 def _candidates(unknown: DataFrame, known: DataFrame) -> DataFrame:
     probes = unknown.select("invoice_name", F.concat_ws("", "words").alias("probe"))
     targets = known.select("ledger_name", F.concat_ws("", "words").alias("target"))
-    close = materialize(within_distance(probes.select("probe").distinct(), targets.select("target").distinct(), MAX_EDITS))
+    close = within_distance(probes.select("probe").distinct(), targets.select("target").distinct(), MAX_EDITS)
     mistyped = join_many(join_many(close, probes, ["probe"]), targets, ["target"])
 
     def word_sets(names: DataFrame, own_side: int, other_side: int) -> DataFrame:

@@ -3,15 +3,20 @@
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.functions.quantities import finite_or_zero
 
-def feature_vector(features: Sequence[Column]) -> Column:
-    """Numbers and flags as a vector, with 0 for whatever is null or not finite."""
-    numbers = F.array(*(feature.cast("double") for feature in features))
-    return array_to_vector(F.transform(numbers, lambda value: F.when(F.abs(value) < float("inf"), value).otherwise(0.0)))
+
+def with_features(rows: DataFrame, features: Sequence[Column], *vector_columns: str) -> DataFrame:
+    """Add the vector `features`: numbers and flags, with 0 for what is null or not finite, then `vector_columns`."""
+    numbers = {f"_feature_{place}": feature.cast("double") for place, feature in enumerate(features)}
+    cleaned = rows.withColumns(numbers).withColumns({name: finite_or_zero(F.col(name)) for name in numbers})
+    assembler = VectorAssembler(inputCols=[*numbers, *vector_columns], outputCol="features")
+    return assembler.transform(cleaned).drop(*numbers)
 
 
 def fit(examples: DataFrame, width: int, penalty: float = 1e-3, passes: int = 30) -> LogisticRegressionModel:

@@ -1,5 +1,8 @@
 """Guessing from the data rows alone which columns of a sheet hold the account name and the quantity."""
 
+from functools import partial
+
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,8 +10,10 @@ from tallyframe.functions.cells import null_if_missing
 from tallyframe.functions.quantities import parse_number
 from tallyframe.learning import classifier
 from tallyframe.operators.sheets import sheet_layouts
+from tallyframe.session import concurrently
 from tallyframe.storage.workspace import materialize
 
+ROLES = ["name", "quantity"]
 # Upper ends of the ranges by which a column's numbers, and the lengths of its texts, are profiled.
 NUMBER_RANGES = [0, 1, 2, 3, 5, 10, 20, 50, 100, 1000]
 LENGTH_RANGES = [8, 12, 16, 20, 25, 30]
@@ -23,12 +28,15 @@ def guess_columns(known_sheets: DataFrame, new_sheets: DataFrame, rows: DataFram
     shares = _cell_shares()
     columns = materialize(_profiles(rows, shares).join(sheet_layouts(rows), "sheet_id", "left"))
     features = [*map(F.col, shares), *map(F.col, _context())]
-    columns = columns.withColumn("features", classifier.feature_vector(features))
+    columns = classifier.with_features(columns, features)
 
     examples = columns.join(known_sheets, "sheet_id", "left_semi").where(F.col("layout").isNotNull())
     scored = columns.join(new_sheets, "sheet_id", "left_semi")
-    for role in ("name", "quantity"):
-        model = classifier.fit(examples.withColumn("label", F.col("col_no") == F.col(f"{role}_col")), len(features))
+
+    def learn(role: str) -> LogisticRegressionModel:
+        return classifier.fit(examples.withColumn("label", F.col("col_no") == F.col(f"{role}_col")), len(features))
+
+    for role, model in zip(ROLES, concurrently(rows.sparkSession, *(partial(learn, role) for role in ROLES))):
         scored = classifier.score(model, scored, f"{role}_score")
 
     def best(role: str, among: Column) -> Column:

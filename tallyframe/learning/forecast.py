@@ -2,11 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import month_number
-from tallyframe.functions.quantities import is_finite, median_of
+from tallyframe.functions.quantities import finite_or_zero, median_of
 from tallyframe.storage.workspace import materialize
 
 HISTORY_MONTHS = 12
@@ -28,7 +28,7 @@ def forecast_month(billed: DataFrame, target: date | None) -> DataFrame:
     by_age = F.map_from_entries(F.collect_list(F.struct(age, "billed"))).alias("by_age")
     accounts = materialize(recent.groupBy("account_name").agg(by_age))
 
-    errors = [F.sum(F.abs(_finite(F.col("actual_units")) - F.col("median") * factor)) for factor in FACTORS]
+    errors = [F.sum(F.abs(finite_or_zero(F.col("actual_units")) - F.col("median") * factor)) for factor in FACTORS]
     backtest = _as_of(accounts, range(1, BACKTEST_MONTHS + 1)).groupBy("months_seen").agg(F.array(*errors))
     factor = F.lit(1.0)
     for months_seen, totals in backtest.collect():
@@ -40,7 +40,7 @@ def forecast_month(billed: DataFrame, target: date | None) -> DataFrame:
         F.lit(target).cast("date").alias("billing_month"),
         "previous_units",
         "actual_units",
-        _finite(F.col("median") * factor).alias("forecast_units"),
+        finite_or_zero(F.col("median") * factor).alias("forecast_units"),
     )
 
 
@@ -50,7 +50,7 @@ def _as_of(accounts: DataFrame, ages: range) -> DataFrame:
     due = accounts.withColumn("age", F.explode(F.lit(list(ages)))).where(F.map_contains_key("by_age", age + 1))
     seen = due.withColumn("seen", F.filter(F.map_keys("by_age"), lambda past: past.between(age + 1, age + HISTORY_MONTHS)))
     # A month without lines counts 0, but only since the account's first month.
-    history = F.transform(F.sequence(age + 1, F.array_max("seen")), lambda past: _finite(F.col("by_age")[past]))
+    history = F.transform(F.sequence(age + 1, F.array_max("seen")), lambda past: finite_or_zero(F.col("by_age")[past]))
     return seen.withColumn("history", history).select(
         "account_name",
         F.col("by_age")[age + 1].alias("previous_units"),
@@ -58,7 +58,3 @@ def _as_of(accounts: DataFrame, ages: range) -> DataFrame:
         F.least(F.size("seen"), F.lit(SETTLED_AFTER)).alias("months_seen"),
         F.greatest(median_of(F.col("history")), F.lit(0.0)).alias("median"),
     )
-
-
-def _finite(units: Column) -> Column:
-    return F.when(is_finite(units), units).otherwise(0.0)

@@ -26,11 +26,9 @@ def mismatch_risks(entries: DataFrame, lines: DataFrame, target: date | None) ->
     ).withColumn("label", ~F.col("difference").eqNullSafe(0))
     features = _features()
     named = {f"feature_{number}": feature for number, feature in enumerate(features)}
-    examples = materialize(
-        balances.withColumns(named)
-        .where(F.col("entry_count") > 0)
-        .select("account_name", "billing_month", "label", *named)
-    ).withColumn("features", classifier.feature_vector([F.col(name) for name in named]))
+    booked = balances.withColumns(named).where(F.col("entry_count") > 0)
+    stored = materialize(booked.select("account_name", "billing_month", "label", *named))
+    examples = classifier.with_features(stored, [F.col(name) for name in named])
 
     model = classifier.fit(examples.where(month < target), len(features))
     scored = classifier.score(model, examples.where(month == target), "risk_score")

@@ -7,13 +7,15 @@ sister dealer. So beside measures of likeness, the model sees the very words tha
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, VectorAssembler, VectorSizeHint
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.names import is_abbreviation, jaccard, trigrams, words
 from tallyframe.learning import classifier
+from tallyframe.operators.hot_keys import over_all_cores
 from tallyframe.storage.publishing import publishing
+from tallyframe.storage.workspace import materialize, scratch_scope
 
 WORD_BUCKETS = 512
 
@@ -28,7 +30,9 @@ class NameMatcher:
     def learn(cls, reviews: DataFrame) -> "NameMatcher":
         """Learn from those `reviews` that have both names and a verdict."""
         decided = reviews.select("invoice_name", "ledger_name", F.col("same_account").alias("label")).dropna()
-        return cls(classifier.fit(_with_features(decided), len(_likeness()) + WORD_BUCKETS, penalty=0.02))
+        with scratch_scope():
+            examples = materialize(_with_features(decided).select("features", "label"))
+            return cls(classifier.fit(examples, len(_likeness()) + WORD_BUCKETS, penalty=0.02))
 
     @classmethod
     def load(cls, path: str) -> "NameMatcher":
@@ -44,7 +48,7 @@ class NameMatcher:
 
 
 def _with_features(pairs: DataFrame) -> DataFrame:
-    split = pairs.withColumns({"words_a": words("invoice_name"), "words_b": words("ledger_name")})
+    split = over_all_cores(pairs).withColumns({"words_a": words("invoice_name"), "words_b": words("ledger_name")})
     joined = split.withColumns({"text_a": F.concat_ws("", "words_a"), "text_b": F.concat_ws("", "words_b")})
     measured = joined.withColumns(
         {
@@ -55,16 +59,9 @@ def _with_features(pairs: DataFrame) -> DataFrame:
             "trigrams_b": trigrams("text_b"),
         }
     )
-    rows = measured.select(
-        *pairs.columns, classifier.feature_vector(_likeness()).alias("likeness"), F.array_union("odd_a", "odd_b").alias("odd")
-    )
-    for step in (
-        VectorSizeHint(inputCol="likeness", size=len(_likeness()), handleInvalid="optimistic"),
-        HashingTF(inputCol="odd", outputCol="odd_words", numFeatures=WORD_BUCKETS, binary=True),
-        VectorAssembler(inputCols=["likeness", "odd_words"], outputCol="features"),
-    ):
-        rows = step.transform(rows)
-    return rows.select(*pairs.columns, "features")
+    hashing = HashingTF(inputCol="odd", outputCol="odd_words", numFeatures=WORD_BUCKETS, binary=True)
+    hashed = hashing.transform(measured.withColumn("odd", F.array_union("odd_a", "odd_b")))
+    return classifier.with_features(hashed, _likeness(), "odd_words").select(*pairs.columns, "features")
 
 
 def _odd_words(own_words: str, other_words: str, other_text: str) -> Column:

@@ -1,6 +1,6 @@
 """Using the clerks' verdicts on pairs of names: aliases, and clusters of spellings of one account."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.quantities import sum_units
@@ -25,25 +25,33 @@ def confirmed_aliases(reviews: DataFrame) -> DataFrame:
 
 
 def alias_moves(balances: DataFrame, reviews: DataFrame) -> DataFrame:
-    """The unbooked months of accounts whose `alias` is booked in that month."""
-    unbooked = balances.where(F.col("entry_count") == 0).select("account_name", "billing_month")
+    """The unbooked `balances` of accounts whose `alias` is booked in that month."""
+    unbooked = materialize(balances.where(F.col("entry_count") == 0).join(confirmed_aliases(reviews), "account_name"))
     booked = balances.where(F.col("entry_count") > 0).select(F.col("account_name").alias("alias"), "billing_month")
-    return lookup(unbooked.join(confirmed_aliases(reviews), "account_name"), booked, booked.columns, "left_semi")
+    return lookup(unbooked, booked, booked.columns, "left_semi")
 
 
 def aliased_balances(balances: DataFrame, reviews: DataFrame) -> DataFrame:
     """The invoiced `balances` after moving unbooked accounts' lines to their confirmed ledger accounts."""
     balances = materialize(balances.drop("difference", "status"))
-    moved = balances.join(alias_moves(balances, reviews), ["account_name", "billing_month"], "left")
-    groups = moved.groupBy("billing_month", F.coalesce("alias", "account_name").alias("account_name")).agg(
+
+    def transfer(account: str, sign: int) -> Column:
+        lines = F.col("line_count") * sign
+        return F.struct(F.col(account).alias("account_name"), "billed", lines.alias("moved_lines"))
+
+    # A move adds lines to the alias and takes all of them from the unbooked account, which thereby drops out.
+    both_ends = F.array(transfer("alias", 1), transfer("account_name", -1))
+    transfers = alias_moves(balances, reviews).select("billing_month", F.inline(both_ends))
+    stacked = balances.unionByName(transfers, allowMissingColumns=True).fillna(0, ["line_count", "moved_lines"])
+    groups = stacked.groupBy("billing_month", "account_name").agg(
         F.when(F.sum("entry_count") > 0, sum_units("booked")).alias("booked"),
         sum_units("billed").alias("billed"),
-        F.sum(F.when(F.col("alias").isNotNull(), F.col("line_count")).otherwise(0)).alias("moved_lines"),
-        F.sum("line_count").alias("line_count"),
-    )
-    return groups.where(F.col("line_count") > 0).select(
-        "billing_month", "account_name", "booked", "billed", booked_minus_billed().alias("difference"), "moved_lines"
+        F.sum("moved_lines").alias("moved_lines"),
+        F.sum("line_count").alias("own_lines"),
     )
+    invoiced = groups.where(F.col("own_lines") + F.col("moved_lines") > 0)
+    difference = booked_minus_billed().alias("difference")
+    return invoiced.select("billing_month", "account_name", "booked", "billed", difference, "moved_lines")
 
 
 def identity_clusters(reviews: DataFrame, entries: DataFrame) -> DataFrame:

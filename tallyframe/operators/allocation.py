@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.quantities import is_finite
-from tallyframe.operators.running import Scan, accumulate, running_max, running_sum
+from tallyframe.errors import InputError
+from tallyframe.functions.quantities import is_finite, six_decimals
+from tallyframe.operators.running import Scan, accumulate, running_last, running_sum
+from tallyframe.storage.workspace import materialize
 
-# Exact sums: doubles would drift over the billions of lines of a large account.
-UNITS = "decimal(38, 6)"
+# Amounts are whole millionths of a unit, because sums of doubles would drift over a large account's lines.
+MILLIONTHS = 1_000_000
+# The types that add up millionths exactly, fastest first, each with a total that it is sure to hold.
+EXACT_TYPES = {"bigint": 9e18, "decimal(38, 0)": 9e37}
 
 
 def allocate(entries: DataFrame, lines: DataFrame) -> DataFrame:
@@ -21,34 +25,48 @@ def allocate(entries: DataFrame, lines: DataFrame) -> DataFrame:
     """
     booked = _usable(entries, "entry_id", "ccd_quantity").withColumn("is_line", F.lit(False))
     billed = _usable(lines, "line_id", "quantity").distinct().withColumn("is_line", F.lit(True))
-    # After an account's last entry comes an endless one without an id, which takes the uncovered rest.
-    uncovered = booked.select("account_name", "is_line").distinct()
-    stacked = billed.unionByName(booked).unionByName(uncovered, allowMissingColumns=True)
+    # A mark without a quantity follows an account's last entry. The uncovered rest begins there.
+    marks = booked.select("account_name", "is_line").distinct()
+    intervals = _in_millionths(materialize(billed.unionByName(booked).unionByName(marks, allowMissingColumns=True)))
 
-    is_line, units = F.col("is_line"), F.col("units")
+    is_line, amount = F.col("is_line"), F.col("amount")
     add_up = Scan(
         [F.asc_nulls_last("billing_month"), "id", "is_line"],
-        {"billed": running_sum(F.when(is_line, units)), "booked": running_sum(F.when(~is_line, units))},
+        {"billed": running_sum(F.when(is_line, amount)), "booked": running_sum(F.when(~is_line, amount))},
         include_current=False,
     )
     start = F.coalesce(F.when(is_line, F.col("billed")).otherwise(F.col("booked")), F.lit(0))
-    interval = F.struct(start.alias("start"), (start + units).alias("end"), "id")
     find_open = Scan(
         [start, "is_line"],
-        {"line": running_max(F.when(is_line, interval)), "entry": running_max(F.when(~is_line, interval))},
+        {
+            f"{side}_{name}": running_last(F.when(is_own, value))
+            for side, is_own in [("line", is_line), ("entry", ~is_line)]
+            for name, value in [("id", F.col("id")), ("end", start + amount)]
+        },
     )
-    overlap = F.least("line.end", "entry.end") - start
-    starts = accumulate(stacked, ["account_name"], add_up, find_open)
-    return starts.where(F.col("line").isNotNull() & (overlap > 0)).select(
-        F.col("line.id").alias("line_id"),
-        F.col("entry.id").alias("entry_id"),
+    is_covered = F.col("entry_end") > start
+    overlap = F.least("line_end", F.when(is_covered, F.col("entry_end"))) - start
+    starts = accumulate(intervals, ["account_name"], add_up, find_open)
+    return starts.where(F.col("line_end") > start).select(
+        "line_id",
+        F.when(is_covered, F.col("entry_id")).alias("entry_id"),
         "account_name",
-        overlap.cast("double").alias("units"),
+        (overlap.cast("double") / MILLIONTHS).alias("units"),
     )
 
 
 def _usable(rows: DataFrame, id_column: str, quantity_column: str) -> DataFrame:
+    """The named rows with a finite quantity that is positive at six decimals."""
     quantity = F.col(quantity_column)
-    units = F.when((quantity > 0) & is_finite(quantity), quantity.cast(UNITS))
-    sized = rows.select("account_name", "billing_month", F.col(id_column).alias("id"), units.alias("units"))
-    return sized.where(F.col("account_name").isNotNull() & (F.col("units") > 0))
+    usable = rows.where(F.col("account_name").isNotNull() & (quantity >= 0.5 / MILLIONTHS) & is_finite(quantity))
+    return usable.select("account_name", "billing_month", F.col(id_column).alias("id"), quantity.alias("quantity"))
+
+
+def _in_millionths(rows: DataFrame) -> DataFrame:
+    """Replace `quantity` by an `amount` of the fastest type in which no sum can overflow."""
+    total = (rows.agg(F.sum("quantity")).first()[0] or 0) * MILLIONTHS
+    fitting = [name for name, most in EXACT_TYPES.items() if total <= most]
+    if not fitting:
+        raise InputError(f"The quantities add up to {total / MILLIONTHS:.3g} units, too many to allocate exactly")
+    amount = F.rint(six_decimals(F.col("quantity")) * MILLIONTHS).cast(fitting[0])
+    return rows.withColumn("amount", amount).drop("quantity")

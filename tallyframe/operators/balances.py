@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.quantities import nan_to_null, six_decimals, sum_units
 from tallyframe.layouts import LAYOUTS, TOTALLED_LAYOUTS
 from tallyframe.operators.joins import lookup
+from tallyframe.storage.workspace import materialize
 
 ACCOUNT_MONTH = ["account_name", "billing_month"]
 
@@ -152,7 +153,7 @@ def claims(entries: DataFrame, lines: DataFrame) -> DataFrame:
 def excess_candidates(entries: DataFrame, lines: DataFrame) -> DataFrame:
     """For each overbilled month, how many lines equal the excess, and the one of them that arrived last."""
     overbilled = account_balances(entries, lines).where(F.col("status") == "overbilled")
-    excesses = overbilled.select("billing_month", "account_name", (-F.col("difference")).alias("excess_units"))
+    excesses = materialize(overbilled.select("billing_month", "account_name", F.negate("difference").alias("excess_units")))
     sized = lines.select(
         *ACCOUNT_MONTH, six_decimals(F.col("quantity")).alias("excess_units"), "layout", "line_id", "received_at"
     )

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import utc_month
 from tallyframe.functions.names import fold
-from tallyframe.functions.quantities import or_zero, six_decimals, sum_units
+from tallyframe.functions.quantities import six_decimals, sum_units
 from tallyframe.operators.aliases import alias_moves
 from tallyframe.operators.balances import ACCOUNT_MONTH, booked_minus_billed
-from tallyframe.operators.duplicates import first_billings, is_rebilled
+from tallyframe.operators.duplicates import BILLING_COLUMNS, surplus_lines
 from tallyframe.operators.invoice_lines import with_recovered
 from tallyframe.operators.joins import lookup
 from tallyframe.storage.workspace import materialize
@@ -59,15 +59,21 @@ def difference_causes(entries: DataFrame, lines: DataFrame, reviews: DataFrame)
 
 
 def _line_effects(lines: DataFrame) -> DataFrame:
-    """What each distinct line adds to `billed` and to the line-level causes, in up to two months."""
-    columns = ["layout", "line_id", *ACCOUNT_MONTH, "quantity", "recovered", "shipment_ref", "received_at"]
-    once = materialize(
-        with_recovered(lines).groupBy(*columns, utc_month("shipped_at").alias("ship_month")).agg(F.count("*").alias("copies"))
+    """What the lines add to `billed` and to the line-level causes, in the months of billing and of shipping."""
+    read = with_recovered(lines).select(
+        *BILLING_COLUMNS, "quantity", "recovered", utc_month("shipped_at").alias("ship_month")
+    )
+    # Every row counts once, and the surplus ones are taken out again by a negative weight.
+    weighted = read.withColumn("weight", F.lit(1)).unionByName(
+        surplus_lines(read).select(*read.columns, (-F.col("surplus")).alias("weight"))
+    )
+    sums = weighted.groupBy(*ACCOUNT_MONTH, "ship_month").agg(
+        sum_units("quantity", where=F.col("weight") > 0).alias("billed"),
+        sum_units(F.col("quantity") * F.col("weight")).alias("kept"),
+        sum_units(F.col("recovered") * F.col("weight")).alias("recovered"),
     )
-    judged = lookup(once, first_billings(once), ["shipment_ref"], "left")
 
-    billed = or_zero("quantity") * F.col("copies")
-    kept, recovered = (F.when(is_rebilled(), 0.0).otherwise(or_zero(column)) for column in ("quantity", "recovered"))
+    billed, kept, recovered = map(F.col, ["billed", "kept", "recovered"])
     is_late = F.col("ship_month") < F.col("billing_month")
     late = F.when(is_late, kept + recovered).otherwise(0.0)
 
@@ -79,7 +85,7 @@ def _line_effects(lines: DataFrame) -> DataFrame:
     when_billed = effect("billing_month", billed, kept - billed, recovered, -late)
     when_shipped = effect("ship_month", zero, zero, zero, late)
     months = F.when(is_late, F.array(when_billed, when_shipped)).otherwise(F.array(when_billed))
-    return judged.select("account_name", F.inline(months))
+    return sums.select("account_name", F.inline(months))
 
 
 def _entry_effects(entries: DataFrame) -> DataFrame:
@@ -103,7 +109,7 @@ def _misspelt_units(months: DataFrame, reviews: DataFrame) -> DataFrame:
         .agg(F.when(F.count("*") == 1, F.min("account_name")).alias("lookalike"))
     )
     unbooked = lookup(folded.where(F.col("entry_count") == 0), lookalikes, ["folded", "billing_month"], "left")
-    moves = unbooked.join(alias_moves(months, reviews), ACCOUNT_MONTH, "left")
+    moves = unbooked.join(alias_moves(months, reviews).select(*ACCOUNT_MONTH, "alias"), ACCOUNT_MONTH, "left")
     meant = F.coalesce("alias", "lookalike")
     both_ends = F.array(
         F.struct(F.col("account_name"), (-_corrected_billed()).alias("units")),

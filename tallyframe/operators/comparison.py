@@ -18,13 +18,14 @@ from tallyframe.layouts import (
     LEDGER_HEADERS,
     MATCHED,
     TOTALLED_LAYOUTS,
+    Layout,
     ReportPart,
     clean_header,
     column_name,
     detect_layout,
     require_columns,
 )
-from tallyframe.operators.joins import join_many
+from tallyframe.operators.joins import join_many, left_join_totals
 
 
 @dataclass(frozen=True)
@@ -54,9 +55,9 @@ class Comparison:
 def reconcile(ledger: DataFrame, invoice: DataFrame, by: Sequence[str] = ()) -> Comparison:
     """Compare a ledger with an invoice in any known layout, both under their spreadsheet headers.
 
-    Columns in `by`, such as a billing month, must be on both sides. The invoice's layout is checked first
-    and the ledger's columns second, before any data is read. Text under `CCD Quantity` or `Shipped` that
-    is not a number fails the job once it runs.
+    Columns in `by`, such as a billing month, must be on both sides; a row that has null there matches nothing.
+    The invoice's layout is checked first and the ledger's columns second, before any data is read. Text under
+    `CCD Quantity` or `Shipped` that is not a number fails the job once it runs.
     """
     headers = [clean_header(header) for header in invoice.columns]
     layout = detect_layout(headers)
@@ -65,8 +66,13 @@ def reconcile(ledger: DataFrame, invoice: DataFrame, by: Sequence[str] = ()) ->
 
     entries = _names_and_quantities(ledger, ledger.columns, LEDGER_HEADERS, by, strict=True)
     lines = _names_and_quantities(invoice, headers, layout.headers, by, strict=not layout.totalled)
+    return compare_lines(entries.withColumnRenamed("quantity", "ccd_quantity"), lines, layout, by)
+
+
+def compare_lines(entries: DataFrame, lines: DataFrame, layout: Layout, by: Sequence[str] = ()) -> Comparison:
+    """Compare `entries` (account_name, ccd_quantity) with `lines` (account_name, quantity) of one layout."""
     invoiced = account_totals(lines, by) if layout.totalled else separate_lines(lines, by)
-    return Comparison(compare(entries.withColumnRenamed("quantity", "ccd_quantity"), invoiced, by), tuple(by))
+    return Comparison(compare(entries, invoiced, by, layout.totalled), tuple(by))
 
 
 def _names_and_quantities(
@@ -90,7 +96,7 @@ def _names_and_quantities(
 def account_totals(lines: DataFrame, by: Sequence[str] = (), *measures: Column) -> DataFrame:
     """The `total_quantity` of each named account, and any further aggregate `measures`."""
     named = lines.where(F.col("account_name").isNotNull())
-    return named.groupBy(*by, "account_name").agg(sum_units("quantity").alias("total_quantity"), *measures)
+    return named.groupBy("account_name", *by).agg(sum_units("quantity").alias("total_quantity"), *measures)
 
 
 def separate_lines(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -105,15 +111,16 @@ def comparable_rows(lines: DataFrame, by: Sequence[str]) -> DataFrame:
     return account_totals(lines.where(totalled), grain).unionByName(separate_lines(lines.where(~totalled), grain))
 
 
-def match_entries(entries: DataFrame, invoiced: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def match_entries(entries: DataFrame, invoiced: DataFrame, by: Sequence[str] = (), totalled: bool = False) -> DataFrame:
     """Pair each invoice row with the ledger entries of its account, adding `row_kind` and `difference`.
 
-    One left join yields both parts of the report. All columns of both sides are kept.
+    One left join yields both parts of the report. All columns of both sides are kept. `totalled` says that
+    `invoiced` are `account_totals`, so that only the ledger can have a hot account.
     """
-    marked = entries.withColumn("row_kind", F.lit(MATCHED.kind))
-    return join_many(invoiced, marked, ["account_name", *by], "left").withColumns(
-        {"row_kind": F.coalesce("row_kind", F.lit(INVOICE_ONLY.kind)), "difference": difference()}
-    )
+    marked = entries.dropna(subset=list(by)).withColumn("row_kind", F.lit(MATCHED.kind))
+    keys = ["account_name", *by]
+    joined = left_join_totals(invoiced, marked, keys) if totalled else join_many(invoiced, marked, keys, "left")
+    return joined.fillna({"row_kind": INVOICE_ONLY.kind}).withColumn("difference", difference())
 
 
 def difference() -> Column:
@@ -121,11 +128,11 @@ def difference() -> Column:
     return nan_to_null(F.col("ccd_quantity") - F.col("total_quantity"))
 
 
-def compare(entries: DataFrame, invoiced: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The report rows for ledger `entries` and `invoiced` rows. Further invoice columns come first."""
+def compare(entries: DataFrame, invoiced: DataFrame, by: Sequence[str] = (), totalled: bool = False) -> DataFrame:
+    """`match_entries` as the rows of a report. Further invoice columns come first."""
     entries = entries.select(*by, "account_name", "ccd_quantity")
     is_matched = F.col("row_kind") == MATCHED.kind
-    return match_entries(entries, invoiced, by).select(
+    return match_entries(entries, invoiced, by, totalled).select(
         *invoiced.drop("account_name", "total_quantity").columns,
         "row_kind",
         "account_name",

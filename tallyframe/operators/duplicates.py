@@ -8,6 +8,9 @@ from tallyframe.operators.balances import stack_sides
 from tallyframe.operators.joins import lookup
 from tallyframe.storage.workspace import materialize
 
+# What `surplus_lines` needs to know of a line.
+BILLING_COLUMNS = ["layout", "line_id", "shipment_ref", "billing_month", "received_at", "account_name"]
+
 
 def repeated_entries(entries: DataFrame) -> DataFrame:
     """The accounts with several entries in a month, and how many of those look keyed twice, not split."""
@@ -54,29 +57,33 @@ def fanout(entries: DataFrame, lines: DataFrame) -> DataFrame:
     return accounts.where(F.col("pair_count") > 1).withColumn("false_alarm", false_alarm)
 
 
-def first_billings(lines: DataFrame) -> DataFrame:
-    """For each `shipment_ref` on several rows, the `original`: the line that billed it first."""
-    billing = F.struct("billing_month", "received_at", "layout", "line_id", "account_name")
-    shipments = (
-        lines.where(F.col("shipment_ref").isNotNull())
-        .groupBy("shipment_ref")
-        .agg(F.min(billing).alias("original"), F.count("*").alias("rows"))
-    )
-    return shipments.where(F.col("rows") > 1).drop("rows")
+def surplus_lines(lines: DataFrame) -> DataFrame:
+    """Each distinct line that has `surplus` rows: rows that bill what another row has billed.
 
+    A line `is_rebilled` if an `original` line billed its shipment first; then all its rows are surplus. Of any
+    other line, the redelivered copies are.
+    """
+    # Nearly all rows are the only one of their shipment. A count over hashes sets those aside, so only the few
+    # others are grouped whole. A hash collision merely lets a harmless line through.
+    billed_thing = F.coalesce("shipment_ref", F.concat("layout", F.col("line_id").cast("string")))
+    hashed = lines.withColumn("billed_hash", F.xxhash64(billed_thing))
+    repeated = materialize(hashed.groupBy("billed_hash").count().where(F.col("count") > 1).drop("count"))
+    suspects = materialize(lookup(hashed, repeated, ["billed_hash"], "left_semi").groupBy(*lines.columns).count())
 
-def is_rebilled() -> Column:
-    """Whether a line joined to `first_billings` bills its shipment again. A copy of the original does not."""
-    is_other = (F.col("layout") != F.col("original.layout")) | (F.col("line_id") != F.col("original.line_id"))
-    return is_other.eqNullSafe(True)
+    billing = F.struct("billing_month", "received_at", "layout", "line_id", "account_name")
+    originals = suspects.dropna(subset="shipment_ref").groupBy("shipment_ref").agg(F.min(billing).alias("original"))
+    judged = (
+        lookup(suspects, originals, ["shipment_ref"], "left")
+        .withColumn("is_rebilled", (billing != F.col("original")).eqNullSafe(True))
+        .withColumn("surplus", F.when(F.col("is_rebilled"), F.col("count")).otherwise(F.col("count") - 1))
+    )
+    return judged.where(F.col("surplus") > 0).drop("count")
 
 
 def rebilled_shipments(lines: DataFrame) -> DataFrame:
     """The shipments on more than one line, with the units and cents billed beyond the first line."""
-    shipped = lines.where(F.col("shipment_ref").isNotNull()).select(
-        "shipment_ref", "layout", "line_id", "billing_month", "quantity", "price_cents"
-    )
-    extra = lookup(shipped, first_billings(lines), ["shipment_ref"]).where(is_rebilled()).distinct()
+    shipped = lines.dropna(subset="shipment_ref").select(*BILLING_COLUMNS, "quantity", "price_cents")
+    extra = surplus_lines(shipped).where("is_rebilled")
     return extra.groupBy("shipment_ref", "original.account_name").agg(
         (F.count("*") + 1).alias("line_count"),
         F.min("original.billing_month").alias("first_month"),

@@ -14,81 +14,106 @@ from math import isqrt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.functions.bits import bit_for
+from tallyframe.operators.hot_keys import over_all_cores
 from tallyframe.operators.joins import lookup
-from tallyframe.session import rows_per_task
+from tallyframe.session import rows_per_task, shuffle_partitions
 from tallyframe.storage.workspace import materialize
 
 
 def within_distance(probes: DataFrame, targets: DataFrame, limit: int, scope: Sequence[str] = ()) -> DataFrame:
     """All pairs of a `probe` and a `target` text with equal `scope` columns and `edit_distance` <= `limit`.
 
-    Both inputs must be free of repeats.
+    Both inputs must be free of repeats. The pairs are stored, so reading them again is cheap.
     """
-    crowd = max(1, isqrt(rows_per_task(probes.sparkSession)) // 2)
-    root = F.xxhash64(F.lit(limit), *scope).alias("bucket")
-    probes = probes.select(*scope, "probe", root, F.col("probe").alias("rest"))
-    targets = targets.select(*scope, "target", root, F.col("target").alias("rest"))
+    texts = probes.select(*scope, F.col("probe").alias("text"), F.lit(True).alias("is_probe")).unionByName(
+        targets.select(*scope, F.col("target").alias("text"), F.lit(False).alias("is_probe"))
+    )
+    texts = materialize(over_all_cores(texts).withColumn("bigrams", _bigram_bits("text")))
+    texts = texts.withColumns({"bucket": F.xxhash64(F.lit(limit), *scope), "rest": F.col("text")})
+    # One side offers its segments and the other searches for them, in many more places. The smaller one searches.
+    is_probe = F.col("is_probe")
+    probes_search = texts.agg(F.count_if(is_probe) <= F.count_if(~is_probe)).first()[0]
     found = []
     while True:
-        probes, targets = _probe_segments(materialize(probes), limit), _own_segments(materialize(targets), limit)
-        crowded = materialize(_crowded_buckets(probes, targets, crowd))
-        roomy_probes, roomy_targets = (
-            lookup(side.drop("rest", "can_split"), crowded, ["bucket"], "left_anti") for side in (probes, targets)
-        )
-        found.append(roomy_probes.join(roomy_targets, ["bucket", *scope]).drop("bucket"))
+        segments = _cut_segments(texts, is_probe == probes_search, limit)
+        crowded = materialize(_crowded_buckets(segments))
         if crowded.isEmpty():
+            found.append(segments)
             break
-        probes, targets = (
-            lookup(side.drop("can_split"), crowded, ["bucket"], "left_semi").distinct() for side in (probes, targets)
-        )
-    measured = reduce(DataFrame.unionByName, found).withColumn("edit_distance", F.levenshtein("probe", "target", limit))
-    return measured.where(F.col("edit_distance") >= 0).distinct()
+        found.append(lookup(segments, crowded, ["bucket"], "left_anti"))
+        texts = materialize(lookup(segments, crowded.where("has_pairs"), ["bucket"], "left_semi").drop("can_split"))
+    return materialize(_measure(reduce(DataFrame.unionByName, found), limit, scope).distinct())
 
 
-def _own_segments(targets: DataFrame, limit: int) -> DataFrame:
-    """Each target once per segment of its `rest`."""
-    segments = targets.withColumn("segment", F.explode(F.lit(list(range(limit + 1)))))
-    return _cut(segments, F.length("rest"), F.lit(0), limit)
+def _cut_segments(texts: DataFrame, searches: Column, limit: int) -> DataFrame:
+    """Each text once per segment that it is looked up by, with that segment moved from `rest` into `bucket`.
 
+    A text that `searches` has every place where a segment of a partner within `limit` edits could lie: some whole
+    segment i has at most i edits before it and at most `limit` - i after it. Other texts have their own segments.
+    """
 
-def _probe_segments(probes: DataFrame, limit: int) -> DataFrame:
-    """Each probe once per place where a segment of a target within `limit` edits could lie in its `rest`.
+    def place(segment: int, growth: int = 0, shift: int = 0) -> Column:
+        return F.struct(F.lit(segment).alias("segment"), F.lit(growth).alias("growth"), F.lit(shift).alias("shift"))
 
-    Some whole segment i has at most i edits before it and at most `limit` - i after it.
-    """
-    places = [
-        F.struct(F.lit(growth).alias("growth"), F.lit(segment).alias("segment"), F.lit(shift).alias("shift"))
-        for growth in range(-limit, limit + 1)
+    own_places = [place(segment) for segment in range(limit + 1)]
+    searched_places = [
+        place(segment, growth, shift)
         for segment in range(limit + 1)
+        for growth in range(-limit, limit + 1)
         for shift in range(-segment, segment + 1)
         if abs(growth - shift) <= limit - segment
     ]
-    placed = probes.select("*", F.inline(F.array(*places)))
-    return _cut(placed, F.length("rest") - F.col("growth"), F.col("shift"), limit).drop("growth", "shift")
-
-
-def _cut(texts: DataFrame, target_length: Column, shift: Column, limit: int) -> DataFrame:
-    """Move a `segment` out of `rest` and into `bucket`."""
-
-    def boundary(segment: Column) -> Column:
-        return F.floor(segment * target_length / (limit + 1)).cast("int") + shift
+    places = F.when(searches, F.array(*searched_places)).otherwise(F.array(*own_places))
+    placed = texts.withColumn("length", F.length("rest")).select("*", F.inline(places))
 
-    start, end = boundary(F.col("segment")), boundary(F.col("segment") + 1)
-    fitting = texts.where((target_length >= 0) & (start >= 0) & (end <= F.length("rest")))
-    return fitting.withColumns(
+    partner_length = F.col("length") - F.col("growth")
+    start, end = (
+        F.floor(segment * partner_length / (limit + 1)).cast("int") + F.col("shift")
+        for segment in (F.col("segment"), F.col("segment") + 1)
+    )
+    cut = placed.where((partner_length >= 0) & (start >= 0) & (end <= F.col("length"))).withColumns(
         {
-            "bucket": F.xxhash64("bucket", target_length, "segment", F.substr("rest", start + 1, end - start)),
+            "bucket": F.xxhash64("bucket", partner_length, "segment", F.substr("rest", start + 1, end - start)),
             "rest": F.concat(F.left("rest", start), F.substr("rest", end + 1)),
-            "can_split": target_length - (end - start) > limit,
+            "can_split": partner_length - (end - start) > limit,
         }
-    ).drop("segment")
+    )
+    return cut.select(*texts.columns, "can_split")
 
 
-def _crowded_buckets(probes: DataFrame, targets: DataFrame, crowd: int) -> DataFrame:
-    """The buckets with more than `crowd` texts on both sides and enough text left to split them further."""
-    sides = probes.select("bucket", "can_split", F.lit(True).alias("is_probe")).unionByName(
-        targets.select("bucket", "can_split", F.lit(False).alias("is_probe"))
+def _crowded_buckets(segments: DataFrame) -> DataFrame:
+    """The buckets that have enough text left to split, and more than a task's worth of texts or of pairs per text."""
+    most_rows = rows_per_task(segments.sparkSession)
+    sides = F.count_if("is_probe"), F.count_if(~F.col("is_probe"))
+    sizes = (
+        segments.where("can_split")
+        .groupBy("bucket")
+        .agg(F.least(*sides).alias("smaller"), F.greatest(*sides).alias("larger"))
     )
-    smaller_side = F.least(F.count_if("is_probe"), F.count_if(~F.col("is_probe"))).alias("smaller_side")
-    sizes = sides.where("can_split").groupBy("bucket").agg(smaller_side)
-    return sizes.where(F.col("smaller_side") > crowd).select("bucket")
+    is_crowded = (F.col("smaller") > isqrt(most_rows)) | (F.col("larger") > most_rows)
+    return sizes.where(is_crowded).select("bucket", (F.col("smaller") > 0).alias("has_pairs"))
+
+
+def _measure(segments: DataFrame, limit: int, scope: Sequence[str]) -> DataFrame:
+    """The pairs within `limit` edits among the probes and targets of each bucket."""
+
+    def side(name: str, is_probe: bool) -> DataFrame:
+        own = segments.where(F.col("is_probe") == is_probe)
+        texts = own.select("bucket", *scope, F.col("text").alias(name), F.col("bigrams").alias(f"{name}_bigrams"))
+        # A fixed partition count keeps buckets with few rows in and many pairs to check from being coalesced.
+        return texts.repartition(shuffle_partitions(segments.sparkSession), "bucket", *scope)
+
+    # An edit breaks at most two bigrams, which rules out nearly all pairs at the cost of a few instructions.
+    in_probe, in_target = F.col("probe_bigrams"), F.col("target_bigrams")
+    shared = F.bit_count(in_probe.bitwiseAND(in_target))
+    may_be_close = F.greatest(F.bit_count(in_probe), F.bit_count(in_target)) - shared <= 2 * limit
+    distance = F.levenshtein("probe", "target", limit)
+    pairs = side("probe", True).join(side("target", False).hint("merge"), ["bucket", *scope])
+    return pairs.where(may_be_close & (distance >= 0)).select(*scope, "probe", "target", distance.alias("edit_distance"))
+
+
+def _bigram_bits(text: str) -> Column:
+    """A 64-bit word with one bit set for each pair of neighbouring code points in `text`."""
+    bigrams = F.regexp_extract_all(text, F.lit(r"(?s)(?=(..))."), 1)
+    return F.aggregate(bigrams, F.lit(0).cast("bigint"), lambda word, bigram: word.bitwiseOR(bit_for(F.hash(bigram))))

@@ -1,6 +1,6 @@
-"""Finding the keys that hold too many rows for one task.
+"""Spreading work over tasks: finding the keys that hold too many rows for one, and tables that fill too few.
 
-A sample only decides how work is spread. It never decides which rows are in a result.
+Samples and size estimates only decide how work is spread. They never decide which rows are in a result.
 """
 
 from collections.abc import Sequence
@@ -8,18 +8,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.session import rows_per_task
+from tallyframe.session import broadcast_limit, rows_per_task
 
 # Bounds what is collected and broadcast. A key beyond these holds under 1/10,000 of the work.
 MAX_HOT_KEYS = 10_000
 SAMPLED_ROWS_PER_TASK = 2_500
 STORED_BYTES_PER_ROW = 16
+ROW_GROUP_BYTES = 128 * 1024**2
 
 
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether the optimizer takes all of `rows` to be too small to hold a hot key."""
-    estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return estimated_bytes <= rows_per_task(rows.sparkSession) * STORED_BYTES_PER_ROW
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the size of `rows`. For a stored table it follows from the file sizes."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def is_broadcast(side: DataFrame) -> bool:
+    """Whether Spark will broadcast this side of a join, so that the other is not shuffled at all."""
+    return estimated_bytes(side) <= broadcast_limit(side.sparkSession)
+
+
+def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Prepare `rows` for work that costs far more than scanning them.
+
+    A table that may have fewer row groups than there are cores is spread, by `keys` if any are given. A larger
+    one stays where it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *keys) if estimated_bytes(rows) < cores * ROW_GROUP_BYTES else rows
 
 
 def sample_keys(rows: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
@@ -40,7 +55,10 @@ def heaviest(loads: DataFrame) -> DataFrame | None:
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The hot `keys` of `rows` with their estimated number of rows as `load`, or None if no key is hot."""
-    if fits_one_task(rows):
+    """The hot `keys` of `rows` with their estimated number of rows as `load`, or None if no key is hot.
+
+    A table that is no more than one task's work as a whole is not read.
+    """
+    if estimated_bytes(rows) <= rows_per_task(rows.sparkSession) * STORED_BYTES_PER_ROW:
         return None
     return heaviest(sample_keys(rows, keys, "load").groupBy(*keys).agg(F.sum("load").alias("load")))

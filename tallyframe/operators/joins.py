@@ -1,8 +1,12 @@
-"""Equi-joins in which null matches null and no key can overload a task.
+"""Equi-joins in which no key can overload a task.
 
 Adaptive execution only splits a key by the bytes it can see in the shuffle statistics, which are averaged
 away beyond 2,000 partitions, and it never sees how far a many-to-many key multiplies. So hot keys are found
-up front and salted. When there are none, these are plain joins and Spark picks the strategy.
+up front, from a sample of the key columns. When there are none, these are plain joins and Spark picks the strategy.
+
+The pairs of a hot key are cut into a grid. A left row goes to one line of the grid and a right row to one
+column, so each pair meets in exactly one cell (Okcan and Riedewald, "Processing Theta-Joins using MapReduce",
+2011). With a single line or column this is ordinary salting.
 """
 
 import operator
@@ -12,9 +16,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.operators.hot_keys import find_hot_keys, heaviest, sample_keys
+from tallyframe.operators.hot_keys import find_hot_keys, heaviest, is_broadcast, sample_keys
 from tallyframe.session import rows_per_task, shuffle_partitions
 
+# Cells reach tasks by their hash. Many small ones even out, and make up for a sample that guessed too low.
+CELLS_PER_TASK = 16
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on `keys` in which null matches null. The keys appear once."""
@@ -23,73 +30,84 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows`, where any key may be hot, to `facts`, which has only a few rows per key.
+def lookup(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner", skewed_like: DataFrame | None = None
+) -> DataFrame:
+    """A `null_safe_join` of `rows`, where any key may be hot, to `facts`, which has only a few rows per key.
 
-    The rows of a hot key are dealt into slices, and its facts are copied to every slice.
+    If `rows` is costly to compute, `skewed_like` names a table with the same keys to sample in its place.
     """
-    hot = find_hot_keys(rows, keys)
+    hot = None if is_broadcast(facts) else find_hot_keys(skewed_like or rows, keys)
     if hot is None:
         return null_safe_join(rows, facts, keys, how)
-    slices = F.broadcast(hot.select(*keys, _tasks_needed(hot).alias("_slices")))
-    dealt = null_safe_join(rows, slices, keys, "left").withColumn("_salt", _one_slice(rows, "_slices"))
-    copied = null_safe_join(facts, slices, keys, "left").withColumn("_salt", _every_slice("_slices"))
-    return null_safe_join(dealt.drop("_slices"), copied.drop("_slices"), [*keys, "_salt"], how).drop("_salt")
+    return _grid_join(rows, facts, keys, how, _grids(hot, keys, columns=F.lit(1)))
 
 
-def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join in which a key may be hot on either side or on both.
+def left_join_totals(totals: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join of `totals`, with only a few rows per key, to `rows`, where any key may be hot.
 
-    The pairs of a hot key are cut into a grid with a task's worth of pairs in each cell. A left row goes to
-    one line of the grid and a right row to one column, so each pair meets exactly once (Okcan and
-    Riedewald, "Processing Theta-Joins using MapReduce", 2011).
+    A null key matches nothing here. That lets the join reuse the shuffle by which `totals` was grouped.
     """
-    grids = _plan_grids(left, right, keys)
-    if grids is None:
-        return null_safe_join(left, right, keys, how)
+    keyed = rows.dropna(subset=list(keys))
+    hot = find_hot_keys(keyed, keys)
+    if hot is None:
+        return totals.join(keyed, list(keys), "left").select(*totals.columns, *rows.drop(*keys).columns)
+    return _grid_join(totals, keyed, keys, "left", _grids(hot, keys, columns=_cells(hot)))
 
-    def into_cells(side: DataFrame, line: Column, column: Column, *kept: str) -> DataFrame:
-        placed = null_safe_join(side, F.broadcast(grids), keys, "left")
-        placed = placed.withColumn("_line", line).withColumn("_column", column)
-        cells = placed.select(F.struct(*keys, "_line", "_column").alias("_cell"), *side.drop(*keys).columns, *kept)
-        # A fixed partition count keeps cells with few rows in and many pairs out from being coalesced.
-        return cells.repartition(shuffle_partitions(side.sparkSession), "_cell")
-
-    left_cells = into_cells(left, _one_slice(left, "_lines"), _every_slice("_columns"), "_columns")
-    right_cells = into_cells(right, _every_slice("_lines"), _one_slice(right, "_columns"))
-    joined = left_cells.join(right_cells.withColumn("_found", F.lit(True)), "_cell", how)
-    # A key with several columns has partners for certain, so an empty cell does not make a row unmatched.
-    joined = joined.where(F.col("_found") | (F.coalesce("_columns", F.lit(1)) == 1))
-    left_columns = [f"_cell.{name}" if name in keys else name for name in left.columns]
-    return joined.select(*left_columns, *right.drop(*keys).columns)
-
-
-def _plan_grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The `_lines` and `_columns` of each hot key's grid, shaped so that as few rows as possible are copied."""
-    sample = sample_keys(left, keys, "_left").unionByName(
-        sample_keys(right, keys, "_right"), allowMissingColumns=True
-    )
-    sizes = sample.groupBy(*keys).agg(
-        *(F.coalesce(F.sum(side), F.lit(1.0)).alias(side) for side in ("_left", "_right"))
-    )
-    hot = heaviest(sizes.withColumn("load", F.col("_left") * F.col("_right")))
+
+def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left `null_safe_join` in which a key may be hot on either side or on both."""
+    sample = sample_keys(left, keys, "_left").unionByName(sample_keys(right, keys, "_right"), allowMissingColumns=True)
+    sizes = sample.groupBy(*keys).agg(F.sum("_left").alias("_left"), F.sum("_right").alias("_right"))
+    left_rows, right_rows = F.col("_left"), F.col("_right")
+    hot = heaviest(sizes.fillna(1.0, ["_left", "_right"]).withColumn("load", left_rows * right_rows))
     if hot is None:
-        return None
-    cells = _tasks_needed(hot)
-    square = F.round(F.sqrt(cells * F.col("_right") / F.col("_left")))
-    columns = F.greatest(F.least(square, cells, F.col("_right")), F.lit(1)).cast("int")
-    return hot.select(*keys, F.ceil(cells / columns).cast("int").alias("_lines"), columns.alias("_columns"))
+        return null_safe_join(left, right, keys, how)
+    # Square cells copy the fewest rows.
+    square = F.round(F.sqrt(_cells(hot) * right_rows / left_rows))
+    columns = F.greatest(F.least(square, _cells(hot), right_rows), F.lit(1))
+    # A fixed partition count keeps cells with few rows in and many pairs out from being coalesced.
+    return _grid_join(left, right, keys, how, _grids(hot, keys, columns), shuffle_partitions(left.sparkSession))
 
 
-def _tasks_needed(hot: DataFrame) -> Column:
+def _cells(hot: DataFrame) -> Column:
     spark = hot.sparkSession
-    return F.least(F.ceil(F.col("load") / rows_per_task(spark)), F.lit(4 * shuffle_partitions(spark))).cast("int")
+    tasks = F.least(F.col("load") / rows_per_task(spark), F.lit(shuffle_partitions(spark)))
+    return F.ceil(tasks * CELLS_PER_TASK)
+
+
+def _grids(hot: DataFrame, keys: Sequence[str], columns: Column) -> DataFrame:
+    lines = F.ceil(_cells(hot) / columns)
+    return hot.select(*keys, lines.cast("int").alias("_lines"), columns.cast("int").alias("_columns"))
+
+
+def _grid_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, grids: DataFrame, partitions: int | None = None
+) -> DataFrame:
+    """Join cell by cell. `grids` has at most `MAX_HOT_KEYS` rows, and every other key is a single cell."""
+    # Nulls inside a struct are equal, and the hash in front lets the join sort by a number.
+    cell = {"_hash": F.xxhash64(*keys, "_line", "_column"), "_cell": F.struct(*keys, "_line", "_column")}
+
+    def into_cells(side: DataFrame, line: Column, column: Column, *kept: str) -> DataFrame:
+        placed = null_safe_join(side, F.broadcast(grids), keys, "left").fillna(1, ["_lines", "_columns"])
+        placed = placed.withColumn("_line", line).withColumn("_column", column).withColumns(cell)
+        cells = placed.select(*cell, *side.drop(*keys).columns, *kept)
+        return cells.repartition(partitions, *cell) if partitions else cells
+
+    left_cells = into_cells(left, _one_of("_lines", left), _each_of("_columns"), "_columns")
+    right_cells = into_cells(right, _each_of("_lines"), _one_of("_columns", right))
+    joined = left_cells.join(right_cells.withColumn("_found", F.lit(True)), list(cell), how)
+    if how == "left":
+        # A key with several columns has partners for certain, so an empty cell does not make a row unmatched.
+        joined = joined.where(F.col("_found") | (F.col("_columns") == 1))
+    left_columns = [f"_cell.{name}" if name in keys else name for name in left.columns]
+    return joined.select(*left_columns, *(right.drop(*keys).columns if how in ("inner", "left") else ()))
 
 
-def _one_slice(rows: DataFrame, slices: str) -> Column:
-    """A slice for each row that a retried task picks again. The partition id parts identical copies."""
-    return F.coalesce(F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.col(slices)), F.lit(0))
+def _one_of(count: str, rows: DataFrame) -> Column:
+    """A line or column for each row that a retried task picks again. The partition id parts identical copies."""
+    return F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.col(count))
 
 
-def _every_slice(slices: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.coalesce(slices, F.lit(1)) - 1))
+def _each_of(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))

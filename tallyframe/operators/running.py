@@ -1,10 +1,11 @@
 """Running aggregates per key that do not put a hot key's rows into one task.
 
 Ordinary keys go through a plain window. The rows of hot keys are cut into ordered slices; each slice gets
-its own window, and the subtotals of the slices before it are carried in.
+its own window, and what the slices before it ended with is carried in.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -15,6 +16,9 @@ from tallyframe.operators.joins import null_safe_join
 from tallyframe.session import shuffle_partitions
 from tallyframe.storage.workspace import materialize
 
+# Slices reach tasks by their hash, and several small ones per task even out.
+SLICES_PER_TASK = 4
+
 
 class Running(NamedTuple):
     """An `aggregate` over `value`, and how to `combine` its results for two adjacent runs of rows."""
@@ -28,14 +32,15 @@ def running_sum(value: Column) -> Running:
     return Running(value, F.sum, lambda earlier, later: F.coalesce(earlier + later, earlier, later))
 
 
-def running_min(value: Column) -> Running:
-    return Running(value, F.min, F.least)
-
-
 def running_max(value: Column) -> Running:
     return Running(value, F.max, F.greatest)
 
 
+def running_last(value: Column) -> Running:
+    """The latest `value` that is not null."""
+    return Running(value, partial(F.last, ignorenulls=True), lambda earlier, later: F.coalesce(later, earlier))
+
+
 class Scan(NamedTuple):
     """One walk through each key's rows that adds `columns`. The `order` must be free of ties."""
 
@@ -48,11 +53,16 @@ class Scan(NamedTuple):
         return Window.partitionBy(*keys).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, last)
 
 
-def accumulate(rows: DataFrame, keys: Sequence[str], *scans: Scan) -> DataFrame:
-    """Add the running columns of `scans` to `rows`, per key. A scan may use the columns of earlier ones."""
-    hot = find_hot_keys(rows, keys)
+def accumulate(rows: DataFrame, keys: Sequence[str], *scans: Scan, skewed_like: DataFrame | None = None) -> DataFrame:
+    """Add the running columns of `scans` to `rows`, per key. A scan may use the columns of earlier ones.
+
+    If `rows` is costly to compute, `skewed_like` names a table with the same keys to sample in its place.
+    """
+    hot = find_hot_keys(skewed_like or rows, keys)
     if hot is None:
         return _scan_whole_keys(rows, keys, scans)
+    if skewed_like:
+        rows = materialize(rows)
     hot = F.broadcast(hot.select(*keys))
     hot_rows = null_safe_join(rows, hot, keys, "left_semi")
     for scan in scans:
@@ -70,22 +80,23 @@ def _scan_whole_keys(rows: DataFrame, keys: Sequence[str], scans: Sequence[Scan]
 
 
 def _scan_in_slices(rows: DataFrame, keys: Sequence[str], scan: Scan) -> DataFrame:
-    ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *scan.order)
+    slice_keys, columns = [*keys, "_slice"], scan.columns.items()
+    ranged = rows.repartitionByRange(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), *keys, *scan.order)
+    ends_slice = F.lead(F.lit(False), 1, True).over(Window.partitionBy(*slice_keys).orderBy(*scan.order))
+    marked = ranged.withColumn("_slice", F.spark_partition_id()).withColumn("_ends_slice", ends_slice)
     # Range boundaries come from a sample, so the slices are stored before two branches rely on them.
-    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
-    slice_keys = [*keys, "_slice"]
-    columns = scan.columns.items()
+    sliced = materialize(_scan_whole_keys(marked, slice_keys, [scan]))
+
+    def whole_slice(name: str, column: Running) -> Column:
+        return F.col(name) if scan.include_current else column.combine(F.col(name), column.value)
 
-    subtotals = sliced.groupBy(*slice_keys).agg(
-        *(column.aggregate(column.value).alias(name) for name, column in columns)
-    )
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = subtotals.select(
+    carried = sliced.where("_ends_slice").select(
         *slice_keys,
-        *(column.aggregate(F.col(name)).over(earlier).alias(f"_carried_{name}") for name, column in columns),
+        *(column.aggregate(whole_slice(name, column)).over(earlier).alias(f"_carried_{name}") for name, column in columns),
     )
-    # `carried` has at most one row per hot key plus one per shuffle partition.
-    joined = null_safe_join(_scan_whole_keys(sliced, slice_keys, [scan]), F.broadcast(carried), slice_keys)
+    # `carried` has at most one row per hot key plus one per slice.
+    joined = null_safe_join(sliced, F.broadcast(carried), slice_keys)
     return joined.select(
         *rows.columns,
         *(column.combine(F.col(f"_carried_{name}"), F.col(name)).alias(name) for name, column in columns),

@@ -1,6 +1,7 @@
 """Audits of the sheet archive: near-miss headers, header drift, footer totals and reissued invoices."""
 
 import re
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.headers import clean_header
 from tallyframe.functions.quantities import six_decimals, sum_units
 from tallyframe.layouts import FOOTER_NAME, LAYOUTS, UNKNOWN_LAYOUT
-from tallyframe.operators.running import Scan, accumulate, running_max
+from tallyframe.operators.running import Scan, accumulate, running_last
 from tallyframe.operators.sheets import header_rows, is_unreadable, sheet_layouts, sheet_lines, with_layout
 from tallyframe.storage.workspace import materialize
 
@@ -22,8 +23,8 @@ def _loosen(header: str) -> str:
 def near_misses(sheets: DataFrame, rows: DataFrame) -> DataFrame:
     """For each listed sheet without a layout, the first row that fits one once spelling is ignored."""
     # One search per row sets most data rows aside before each of their cells has to be loosened.
-    quantity_headers = sorted({_loosen(layout.quantity_header) for layout in LAYOUTS})
-    hint = "(?i)" + "|".join(f"{NOT_ASCII_ALPHANUMERIC}*+".join(header) for header in quantity_headers)
+    shared_start = commonprefix([_loosen(layout.name_header) for layout in LAYOUTS])
+    hint = "(?i)" + f"{NOT_ASCII_ALPHANUMERIC}*+".join(shared_start)
     loosened = rows.where(F.concat_ws("", "cells").rlike(hint)).withColumn(
         "loose", F.transform("cells", lambda cell: F.lower(F.regexp_replace(cell, NOT_ASCII_ALPHANUMERIC, "")))
     )
@@ -117,7 +118,7 @@ def _version_pairs(sheets: DataFrame, rows: DataFrame) -> DataFrame:
     layouts = sheet_layouts(rows)
     version = F.struct("received_at", *layouts.columns).alias("later")
     versions = materialize(sheets.join(layouts, "sheet_id").select("file_path", version))
-    previous = Scan(["later"], {"earlier": running_max(F.col("later"))}, include_current=False)
+    previous = Scan(["later"], {"earlier": running_last(F.col("later"))}, include_current=False)
     pairs = accumulate(versions, ["file_path"], previous).where(F.col("earlier").isNotNull())
     return pairs.select(
         F.col("earlier.sheet_id").alias("earlier_id"),

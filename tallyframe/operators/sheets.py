@@ -99,13 +99,12 @@ def compare_archive(entries: DataFrame, sheets: DataFrame, rows: DataFrame) -> t
     """Compare each listed sheet with the ledger of its month. Also return the sheets that were rejected."""
     layouts = sheet_layouts(rows).join(sheets.select("sheet_id", "billing_month"), "sheet_id")
     lines = materialize(sheet_lines(rows, layouts))
-    faults = lines.where(blocks_comparison()).groupBy("sheet_id").agg(
-        F.min(F.struct("row_no", "quantity_text")).alias("fault")
-    )
+    first_fault = F.min(F.struct("row_no", "quantity_text")).alias("fault")
+    faults = materialize(lines.where(blocks_comparison()).groupBy("sheet_id").agg(first_fault))
     invoiced = comparable_rows(lookup(lines, faults, ["sheet_id"], "left_anti"), ["sheet_id", "billing_month"])
     report = compare(entries, materialize(invoiced), ["billing_month"]).drop("billing_month")
 
-    complaint = F.format_string("Row %d holds a quantity that is not a number: %s", "fault.row_no", "fault.quantity_text")
+    complaint = F.format_string("The quantity in row %d is not a number: %s", "fault.row_no", "fault.quantity_text")
     blocked = _as_rejections(_listed_headers(sheets, rows).join(faults, "sheet_id"), F.lit("bad_quantity"), complaint)
     return Comparison(report, ("sheet_id", "layout")), unknown_sheets(sheets, rows).unionByName(blocked)
 

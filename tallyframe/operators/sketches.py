@@ -7,9 +7,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.functions.bits import bit_for
 from tallyframe.functions.quantities import is_finite, nan_to_null
 from tallyframe.operators.balances import ACCOUNT_MONTH, billed_months, stack_sides
-from tallyframe.operators.joins import join_many, lookup
+from tallyframe.operators.joins import lookup, null_safe_join
 from tallyframe.operators.running import Scan, accumulate, running_sum
 from tallyframe.storage.workspace import materialize
 
@@ -60,7 +61,7 @@ def difference_quantiles(
     histogram = sides.where(F.col("quantity").isNotNull()).groupBy(*keys, "quantity").agg(F.count("*").alias("weight"))
     histogram = _thin(materialize(histogram), keys, bins=round(2 / rank_error))
     booked = histogram.where("is_entry").select(*ACCOUNT_MONTH, F.struct("quantity", "weight").alias("entry"))
-    pairs = join_many(histogram.where(~F.col("is_entry")), booked, ACCOUNT_MONTH)
+    pairs = null_safe_join(histogram.where(~F.col("is_entry")), booked, ACCOUNT_MONTH)
     differences = materialize(
         pairs.withColumn("difference", nan_to_null(F.col("entry.quantity") - F.col("quantity")))
         .where(F.col("difference").isNotNull())
@@ -77,20 +78,21 @@ def difference_quantiles(
 def _with_ranks(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Add the `rank` of each value's last occurrence and the `total` weight of its key."""
     totals = histogram.groupBy(*keys).agg(F.sum("weight").alias("total"))
-    return accumulate(lookup(histogram, totals, keys), keys, Scan([value], {"rank": running_sum(F.col("weight"))}))
+    ranked = accumulate(histogram, keys, Scan([value], {"rank": running_sum(F.col("weight"))}))
+    return lookup(ranked, totals, keys, skewed_like=histogram)
 
 
 def _thin(histogram: DataFrame, keys: Sequence[str], bins: int) -> DataFrame:
     """Merge neighbouring quantities of keys that have more than `bins`; ranks move by 1/`bins` at most."""
-    wide_keys = histogram.groupBy(*keys).count().where(F.col("count") > bins).select(*keys)
+    wide_keys = materialize(histogram.groupBy(*keys).count().where(F.col("count") > bins).select(*keys))
     if wide_keys.isEmpty():
         return histogram
-    ranked = _with_ranks(lookup(histogram, wide_keys, keys, "left_semi"), keys, "quantity")
+    ranked = _with_ranks(materialize(lookup(histogram, wide_keys, keys, "left_semi")), keys, "quantity")
     # Infinities stay apart, because a pair of equal infinities has no difference and is not counted.
     bin_no = F.floor((F.col("rank") - F.col("weight")) / F.col("total") * bins)
     binned = ranked.withColumn("bin", F.when(is_finite(F.col("quantity")), bin_no).otherwise(F.col("quantity")))
     thinned = binned.groupBy(*keys, "bin").agg(F.max("quantity").alias("quantity"), F.sum("weight").alias("weight"))
-    return materialize(lookup(histogram, wide_keys, keys, "left_anti").unionByName(thinned.drop("bin")))
+    return lookup(histogram, wide_keys, keys, "left_anti").unionByName(materialize(thinned.drop("bin")))
 
 
 def heavy_accounts(lines: DataFrame, share: float = 0.002) -> DataFrame:
@@ -165,8 +167,7 @@ def certainly_unbooked(lines: DataFrame, words: DataFrame) -> DataFrame:
 def _filter_slot(word_count: int) -> tuple[Column, Column]:
     """The word of a row's month and name, and the bits it sets there."""
     picks = F.xxhash64(*ACCOUNT_MONTH, F.lit("bits"))
-    mask = F.lit(0).cast("bigint")
-    for number in range(BITS_PER_KEY):
-        position = F.shiftright(picks, 6 * number).bitwiseAND(63).cast("int")
-        mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), position))
+    mask = bit_for(picks)
+    for number in range(1, BITS_PER_KEY):
+        mask = mask.bitwiseOR(bit_for(F.shiftright(picks, 6 * number)))
     return F.pmod(F.xxhash64(*ACCOUNT_MONTH), F.lit(word_count)), mask

@@ -3,7 +3,8 @@
 MinHash bands put similar names into shared buckets (Broder, 1997). A bucket that a common stretch of text
 has crowded is not compared in full: within it, two names must also share one of their rarest trigrams, which
 every qualifying pair does (Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate
-Detection", 2008). Every candidate is then measured exactly.
+Detection", 2008). A 64-bit digest of each trigram set rules out most candidates, though never a qualifying one,
+and the rest are measured exactly.
 """
 
 import math
@@ -13,7 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.functions.bits import bit_for
 from tallyframe.functions.names import fold, jaccard, trigrams
+from tallyframe.operators.hot_keys import over_all_cores
 from tallyframe.operators.joins import join_many, lookup
 from tallyframe.session import rows_per_task
 from tallyframe.storage.workspace import materialize
@@ -21,6 +24,8 @@ from tallyframe.storage.workspace import materialize
 HASHES_PER_BAND = 8
 # The chance of missing a pair right at the threshold. It falls fast above it and is 0 for equal sets.
 MISS_RATE = 0.003
+# Keeps a bound that is a whole number on paper from falling just short of it as a double.
+ROUNDING = 1e-9
 
 
 def similar_names(names: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -29,20 +34,26 @@ def similar_names(names: DataFrame, threshold: float = 0.8) -> DataFrame:
         raise ValueError("The threshold must be at least 0.5 and below 1")
     bands = math.ceil(math.log(MISS_RATE) / math.log1p(-(threshold**HASHES_PER_BAND)))
     hashes = F.transform(_trigrams_of("name"), lambda trigram: F.xxhash64(trigram))
-    usable = names.where(F.length(fold("name")) >= 3)
-    signed = materialize(usable.select("name", _band_buckets(hashes, bands).alias("buckets")))
-    members = signed.select("name", F.explode("buckets").alias("bucket"))
+    # As a generator the trigrams are found once per name; a plain filter would be pushed down to every entry.
+    hashed = over_all_cores(names).withColumn("hashes", F.explode(F.array(hashes))).where(F.size("hashes") > 0)
+    item = F.struct(F.size("hashes").alias("size"), "name", _digest("hashes").alias("digest")).alias("item")
+    signed = materialize(hashed.select(item, _band_buckets(F.col("hashes"), bands).alias("buckets")))
+    members = signed.select("item", F.explode("buckets").alias("bucket"))
 
     shared = materialize(members.groupBy("bucket").count().where(F.col("count") > 1))
     is_crowded = F.col("count") > max(2, math.isqrt(rows_per_task(names.sparkSession)) // 8)
     roomy = lookup(members, shared.where(~is_crowded), ["bucket"], "left_semi")
-    candidates = roomy.join(roomy.withColumnRenamed("name", "other"), "bucket").where(F.col("name") < F.col("other"))
-    candidates = candidates.select("name", "other")
+    candidates = roomy.join(roomy.withColumnRenamed("item", "other"), "bucket").drop("bucket")
     if not shared.where(is_crowded).isEmpty():
         crowded = lookup(members, shared.where(is_crowded), ["bucket"], "left_semi")
         candidates = candidates.unionByName(_sharing_rare_trigram(crowded, threshold))
 
-    pairs = candidates.select(F.least("name", "other").alias("name_a"), F.greatest("name", "other").alias("name_b"))
+    # Each bit in which two digests differ stands for at least one trigram that only one of the names has.
+    differing = F.bit_count(F.col("item.digest").bitwiseXOR(F.col("other.digest")))
+    allowed = (F.col("item.size") + F.col("other.size")) * ((1 - threshold) / (1 + threshold)) + ROUNDING
+    likely = candidates.where((differing <= allowed) & (F.col("item") < F.col("other")))
+    both = "item.name", "other.name"
+    pairs = likely.select(F.least(*both).alias("name_a"), F.greatest(*both).alias("name_b"))
     similarity = jaccard(_trigrams_of("name_a"), _trigrams_of("name_b"))
     # As a generator the measure runs once per distinct pair; a plain filter would be pushed into the join.
     measured = pairs.distinct().withColumn("similarity", F.explode(F.array(similarity)))
@@ -53,6 +64,11 @@ def _trigrams_of(name: str) -> Column:
     return trigrams(fold(name))
 
 
+def _digest(hashes: str) -> Column:
+    """A 64-bit word in which each of the `hashes` has flipped one bit."""
+    return F.aggregate(hashes, F.lit(0).cast("bigint"), lambda word, value: word.bitwiseXOR(bit_for(value)))
+
+
 def _band_buckets(hashes: Column, bands: int) -> Column:
     """One bucket per band for a non-empty array of hashes."""
     seeds = np.random.default_rng(0).integers(2**63, size=(bands, HASHES_PER_BAND), dtype=np.uint64) * 2 + 1
@@ -72,25 +88,19 @@ def _band_buckets(hashes: Column, bands: int) -> Column:
 
 
 def _sharing_rare_trigram(members: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of `name` and `other` in one bucket that pass the prefix filter."""
-    names = materialize(members.groupBy("name").agg(F.collect_list("bucket").alias("buckets")))
-    uses = names.select("name", F.explode(_trigrams_of("name")).alias("trigram"))
-    ranked = lookup(uses, uses.groupBy("trigram").count(), ["trigram"])
+    """The pairs of an `item` and an `other` in one bucket that pass the prefix filter if `item` is the smaller."""
+    items = materialize(members.groupBy("item").agg(F.collect_list("bucket").alias("buckets")))
+    uses = items.select("item", F.explode(_trigrams_of("item.name")).alias("trigram"))
+    ranked = lookup(uses, materialize(uses.groupBy("trigram").count()), ["trigram"])
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "trigram")))["trigram"].alias("trigrams")
-    ordered = materialize(ranked.groupBy("name").agg(rarest_first).join(names, "name"))
+    ordered = materialize(ranked.groupBy("item").agg(rarest_first).join(items, "item"))
 
     def prefixes(min_shared: float) -> DataFrame:
-        size = F.size("trigrams")
-        length = size - F.ceil(size * min_shared - 1e-9).cast("int") + 1
-        return ordered.withColumn("bucket", F.explode("buckets")).select(
-            "name", size.alias("size"), "bucket", F.explode(F.slice("trigrams", 1, length)).alias("trigram")
-        )
+        size = F.col("item.size")
+        length = size - F.ceil(size * min_shared - ROUNDING).cast("int") + 1
+        in_buckets = ordered.withColumn("bucket", F.explode("buckets"))
+        return in_buckets.select("item", "bucket", F.explode(F.slice("trigrams", 1, length)).alias("trigram"))
 
     # The smaller set of a pair has to share more of itself, so a shorter prefix of it is enough.
-    smaller = prefixes(2 * threshold / (1 + threshold))
-    larger = prefixes(threshold).withColumnsRenamed({"name": "other", "size": "other_size"})
-    pairs = join_many(smaller, larger, ["bucket", "trigram"])
-    in_order = (F.col("size") < F.col("other_size")) | (
-        (F.col("size") == F.col("other_size")) & (F.col("name") < F.col("other"))
-    )
-    return pairs.where(in_order).select("name", "other")
+    smaller, larger = prefixes(2 * threshold / (1 + threshold)), prefixes(threshold)
+    return join_many(smaller, larger.withColumnRenamed("item", "other"), ["bucket", "trigram"]).select("item", "other")

@@ -22,6 +22,7 @@ from tallyframe.operators.comparison import comparable_rows, compare
 from tallyframe.operators.joins import join_many, lookup
 from tallyframe.operators.sheets import pick_cells, with_layout
 from tallyframe.sources.blocks import explode_rows, first_blocks
+from tallyframe.storage.workspace import materialize
 
 # What stops a request, in the order of checking: (side, the file's reason, the request's outcome).
 OUTCOMES = [
@@ -140,20 +141,18 @@ def without_files(blocks: DataFrame, files: DataFrame, key: str) -> DataFrame:
 
 def request_outcomes(requests: DataFrame, ledgers: DataFrame, workbooks: DataFrame) -> DataFrame:
     """Each request with its `outcome`, `layout`, `missing_columns` and `message`. Files are checked once."""
-
-    def verdict(side: str, checks: DataFrame, key: str) -> DataFrame:
-        found = lookup(requests.select("request_id", key), checks.withColumn("found", F.lit(True)), [key], "left")
+    checked = requests
+    for side, key, checks in [
+        ("ledger", "ledger_file_id", check_ledgers(ledgers, "ledger_file_id")),
+        ("invoice", "workbook_id", check_workbooks(workbooks, "workbook_id")),
+    ]:
         absent = F.col("found").isNull()
-        return found.withColumns(
-            {
-                f"{side}_reason": F.when(absent, "absent").otherwise(F.col("reason")),
-                f"{side}_message": F.when(absent, f"The {side} file was not found").otherwise(F.col("message")),
-            }
-        ).drop(key, "found", "reason", "message")
-
-    checked = requests.join(
-        verdict("ledger", check_ledgers(ledgers, "ledger_file_id"), "ledger_file_id"), "request_id"
-    ).join(verdict("invoice", check_workbooks(workbooks, "workbook_id"), "workbook_id"), "request_id")
+        verdict = {
+            f"{side}_reason": F.when(absent, "absent").otherwise(F.col("reason")),
+            f"{side}_message": F.when(absent, f"The {side} file was not found").otherwise(F.col("message")),
+        }
+        found = lookup(checked, checks.withColumn("found", F.lit(True)), [key], "left", skewed_like=requests)
+        checked = found.withColumns(verdict).drop("found", "reason", "message")
     stops = [
         F.when(F.col(f"{side}_reason") == reason, F.array(F.lit(outcome), F.col(f"{side}_message")))
         for side, reason, outcome in OUTCOMES
@@ -176,7 +175,7 @@ def compare_requests(requests: DataFrame, ledgers: DataFrame, workbooks: DataFra
     """
     wanted = requests.select("request_id", report_date().alias("report_date"), "ledger_file_id", "workbook_id")
     invoice_rows = comparable_rows(workbook_lines(workbooks, "workbook_id"), ["workbook_id"]).drop("layout")
-    invoiced = join_many(wanted, invoice_rows, ["workbook_id"]).drop("workbook_id")
+    invoiced = materialize(join_many(wanted, materialize(invoice_rows), ["workbook_id"]).drop("workbook_id"))
     return compare(ledger_rows(ledgers, "ledger_file_id"), invoiced, ["ledger_file_id"]).drop("ledger_file_id")
 
 

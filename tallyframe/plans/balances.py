@@ -18,7 +18,9 @@ def monthly_balances(books: Books) -> DataFrame:
 def account_month_balances(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one two-sided balance per account and month, split by month."""
     target = f"{output_folder(spark, output_dir, 'balances')}/balances"
-    return publish_table(monthly_balances(Books(spark, data_dir)), target, ["billing_month"])
+    # Rebalancing cuts a large month into several files and spares a small one a file per task.
+    by_month = monthly_balances(Books(spark, data_dir)).hint("rebalance", "billing_month")
+    return publish_table(by_month, target, ["billing_month"])
 
 
 def ledger_only_entries(spark: SparkSession, data_dir: str) -> DataFrame:

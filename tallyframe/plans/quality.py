@@ -7,7 +7,7 @@ from tallyframe.layouts import CUSTOMER, LEGACY, SUMMARY
 from tallyframe.operators import duplicates, invoice_lines
 from tallyframe.operators.balances import line_classes
 from tallyframe.sources.books import Books
-from tallyframe.storage.publishing import publishing
+from tallyframe.storage.publishing import publishing, write_apart
 from tallyframe.storage.workspace import output_folder
 
 
@@ -20,9 +20,9 @@ def quarantine_invoice_lines(spark: SparkSession, data_dir: str, output_dir: str
     """Store every line in either the `clean` or the `quarantine` table, and return the quarantined ones."""
     lines = invoice_lines.with_fault(Books(spark, data_dir).lines())
     folder = f"{output_folder(spark, output_dir, 'quarantine')}/invoice_lines"
+    sorted_out = lines.withColumn("table", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
     with publishing(spark, folder) as staged:
-        lines.where(F.col("reason").isNull()).drop("reason").write.parquet(f"{staged}/clean")
-        lines.where(F.col("reason").isNotNull()).write.parquet(f"{staged}/quarantine")
+        write_apart(sorted_out, "table", {table: f"{staged}/{table}" for table in ("clean", "quarantine")})
     quarantined = spark.read.schema(lines.schema).parquet(f"{folder}/quarantine")
     return quarantined.select("layout", "line_id", "billing_month", "account_name", "new_unit", "reason")
 

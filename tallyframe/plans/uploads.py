@@ -16,7 +16,7 @@ from tallyframe.sources.blocks import first_blocks
 from tallyframe.sources.books import Books
 from tallyframe.sources.ledger_csv import decode_ledgers
 from tallyframe.sources.xlsx import decode_workbooks
-from tallyframe.storage.publishing import publish_table, publishing
+from tallyframe.storage.publishing import publish_table, publish_tables, publishing
 from tallyframe.storage.workspace import materialize, output_folder, scratch_scope
 
 
@@ -59,8 +59,8 @@ def scan_ledger_files(spark: SparkSession, data_dir: str, output_dir: str | None
     with scratch_scope():
         ledgers = materialize(decode_ledgers(Books(spark, data_dir).uploads("ledger_files")))
         unloadable = uploads.check_ledgers(ledgers, key).where(F.col("reason") != "bad_quantity")
-        publish_table(uploads.rejected(unloadable, key), f"{folder}/rejected")
-        return publish_table(uploads.ledger_rows(ledgers, key), f"{folder}/ledger")
+        tables = {"ledger": uploads.ledger_rows(ledgers, key), "rejected": uploads.rejected(unloadable, key)}
+        return publish_tables(tables, folder)["ledger"]
 
 
 def ingest_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -69,8 +69,8 @@ def ingest_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None
     with scratch_scope():
         workbooks = materialize(decode_workbooks(Books(spark, data_dir).uploads("invoice_workbooks")))
         unreadable = first_blocks(workbooks).select("workbook_id", F.col("error").alias("reason")).dropna()
-        publish_table(unreadable, f"{folder}/unreadable")
-        return publish_table(uploads.workbook_rows(workbooks, "workbook_id"), f"{folder}/workbook_rows")
+        tables = {"workbook_rows": uploads.workbook_rows(workbooks, "workbook_id"), "unreadable": unreadable}
+        return publish_tables(tables, folder)["workbook_rows"]
 
 
 def check_ledger_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,26 @@
 """The dated report: the matched and the invoice-only table, published together or not at all."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import stamp_of
-from tallyframe.layouts import REPORT_PARTS, column_name
+from tallyframe.layouts import (
+    ACCOUNT_NAME,
+    INVOICE_ONLY,
+    MATCHED,
+    REPORT_PARTS,
+    TOTAL_CCD_VALUE,
+    TOTAL_QUANTITY,
+    column_name,
+)
 from tallyframe.operators.comparison import Comparison
-from tallyframe.storage.publishing import publishing
-from tallyframe.storage.workspace import materialize, scratch_scope
+from tallyframe.session import concurrently
+from tallyframe.storage.filesystem import Folders
+from tallyframe.storage.publishing import publishing, write_apart
 
 REPORT_PREFIX = "reconciliation"
 
@@ -28,17 +38,17 @@ def write_report(
 ) -> Comparison:
     """Write `matched`, `invoice_only` and any `attachments` below `folder`, and return the stored report.
 
-    Both tables are in account order within each of the comparison's groups, and with `split` each group
-    has its own subfolder. A failed run leaves an earlier report in place; a successful one replaces it.
+    With `split`, each of the comparison's groups has its own subfolder. Within a group, `invoice_only` is in
+    account order throughout, and `matched` within each file. A failed run leaves an earlier report in place;
+    a successful one replaces it.
     """
     spark = comparison.rows.sparkSession
-    with publishing(spark, folder) as staged, scratch_scope():
-        computed = Comparison(materialize(comparison.rows), comparison.by)
-        for part in REPORT_PARTS:
-            ordered = computed.part(part).orderBy(*comparison.by, *part.headers)
-            ordered.write.partitionBy(*(comparison.by if split else ())).parquet(f"{staged}/{part.kind}")
-        for name, table in (attachments or {}).items():
-            table.write.parquet(f"{staged}/{name}")
+    with publishing(spark, folder) as staged:
+        concurrently(
+            spark,
+            partial(_write_parts, comparison, staged, comparison.by if split else ()),
+            *(partial(table.write.parquet, f"{staged}/{name}") for name, table in (attachments or {}).items()),
+        )
 
     matched, invoice_only = (
         spark.read.schema(comparison.part(part).schema)
@@ -49,3 +59,19 @@ def write_report(
     )
     stored = matched.unionByName(invoice_only, allowMissingColumns=True)
     return Comparison(stored.select(*comparison.rows.columns), comparison.by)
+
+
+def _write_parts(comparison: Comparison, folder: str, split_by: Sequence[str]) -> None:
+    """Run the comparison once. Matched rows go straight to their files; only the others are shuffled again."""
+    spark = comparison.rows.sparkSession
+    rows = comparison.rows.withColumn("total_quantity", F.coalesce("total_quantity", "total_ccd_value")).select(
+        "row_kind", *comparison.by, *(F.col(column_name(header)).alias(header) for header in MATCHED.headers)
+    )
+    with Folders(spark, folder).temporary(folder, "_unsorted") as unsorted:
+        targets = {MATCHED.kind: f"{folder}/{MATCHED.kind}", INVOICE_ONLY.kind: f"{unsorted}/rows"}
+        write_apart(rows.sortWithinPartitions("row_kind", *comparison.by, ACCOUNT_NAME), "row_kind", targets, split_by)
+        stored = spark.read.schema(rows.drop("row_kind").schema).parquet(targets[INVOICE_ONLY.kind])
+        # A sort keeps equal keys in one task. The row's place in its file parts the lines of a hot account.
+        ordered = stored.orderBy(*comparison.by, ACCOUNT_NAME, TOTAL_QUANTITY, "_metadata.row_index")
+        invoice_only = ordered.select(*comparison.by, ACCOUNT_NAME, F.col(TOTAL_QUANTITY).alias(TOTAL_CCD_VALUE))
+        invoice_only.write.partitionBy(*split_by).parquet(f"{folder}/{INVOICE_ONLY.kind}")

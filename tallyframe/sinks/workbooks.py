@@ -6,18 +6,18 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.errors import SheetTooLongError
 from tallyframe.functions.dates import stamp_of
-from tallyframe.layouts import REPORT_PARTS
+from tallyframe.layouts import MATCHED, REPORT_PARTS
 from tallyframe.operators.comparison import Comparison
 from tallyframe.operators.joins import lookup
 from tallyframe.session import shuffle_partitions
 from tallyframe.sinks.files import FolderWriter
 from tallyframe.sinks.reports import REPORT_PREFIX, report_folder
-from tallyframe.sinks.xlsx import Sheet, encode_workbook
+from tallyframe.sinks.xlsx import Sheet, encode_workbook, row_xml
 from tallyframe.sources.blocks import explode_rows
 from tallyframe.sources.folders import read_filled_files
 from tallyframe.sources.xlsx import MAX_ROWS, decode_workbooks
@@ -25,16 +25,15 @@ from tallyframe.storage.filesystem import Folders
 from tallyframe.storage.publishing import publishing
 from tallyframe.storage.workspace import materialize, scratch_scope
 
-CELL_COLUMNS = list(dict.fromkeys(column for part in REPORT_PARTS for column in part.columns))
 ROWS_PER_WORKBOOK = 100_000
 
 
-def write_workbooks(rows: DataFrame, folder: str, max_rows: int = MAX_ROWS) -> int:
-    """Write report `rows` into the workbooks that their `file_name` names, and return how many there are.
+def write_workbooks(rows: DataFrame, folder: str, max_rows: int = MAX_ROWS) -> None:
+    """Write report `rows` into the workbooks that their `file_name` names.
 
     A row without a `row_kind` only asks for its workbook to exist. Workbooks that are in `folder` already
     are left alone, so a stopped run can be resumed. A task streams through its sorted rows and holds no
-    more than one compressed workbook.
+    more than one compressed workbook. A sheet of more than `max_rows` rows fails the job.
     """
     spark = rows.sparkSession
     folders = Folders(spark, folder)
@@ -43,33 +42,66 @@ def write_workbooks(rows: DataFrame, folder: str, max_rows: int = MAX_ROWS) -> i
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer = FolderWriter(uri)
-        records = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        count = 0
-        for count, (file_name, own_records) in enumerate(groupby(records, itemgetter(0)), start=1):
+        records = (
+            record
+            for batch in batches
+            for record in zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns))
+        )
+        for file_name, own_records in groupby(records, itemgetter(0)):
             if not writer.has(file_name):
-                writer.put(file_name, encode_workbook(_sheets(own_records), max_rows))
-        yield pa.record_batch({"workbooks": [count]})
-
-    sheet_no = F.array_position(F.lit([part.kind for part in REPORT_PARTS]), F.col("row_kind"))
-    arranged = (
-        rows.select("file_name", sheet_no.alias("sheet_no"), *CELL_COLUMNS)
-        .repartition(shuffle_partitions(spark), "file_name")
-        .sortWithinPartitions("file_name", "sheet_no", *map(F.asc_nulls_last, CELL_COLUMNS))
-    )
-    return arranged.mapInArrow(write, "workbooks bigint").agg(F.sum("workbooks")).first()[0] or 0
+                writer.put(file_name, encode_workbook(_sheets(own_records)))
+        return iter(())
+
+    _sheet_rows(rows, max_rows).mapInArrow(write, "file_name string").write.format("noop").mode("append").save()
+
+
+def _sheet_rows(rows: DataFrame, max_rows: int) -> DataFrame:
+    """The `file_name`, `row_kind` and `xml` of each row, with a workbook's rows together and in their order."""
+    cells = ["account_name", "first_quantity", "total_quantity", "difference"]
+    placed = rows.withColumns(
+        {
+            "is_second_sheet": F.col("row_kind") != MATCHED.kind,
+            "first_quantity": F.coalesce("ccd_quantity", "total_ccd_value"),
+        }
+    ).repartition(shuffle_partitions(rows.sparkSession), "file_name")
+    sheet = Window.partitionBy("file_name", "is_second_sheet").orderBy(*map(F.asc_nulls_last, cells))
+    numbered = placed.withColumn("row_no", F.row_number().over(sheet) + 1)
+
+    name, *quantities = map(F.col, cells)
+    too_long = F.raise_error(F.format_string(f"A sheet of %s would have more than {max_rows:,} rows", "file_name"))
+    xml = F.when(F.col("row_no") <= max_rows, row_xml(F.col("row_no"), name, quantities)).otherwise(too_long)
+    ordered = numbered.sortWithinPartitions("file_name", "is_second_sheet", "row_no")
+    return ordered.select("file_name", "row_kind", xml.alias("xml"))
 
 
 def _sheets(records: Iterable[tuple]) -> Iterator[Sheet]:
-    """Both sheets of one workbook, from its (file name, sheet number, cells...) records in sheet order."""
-    by_sheet = groupby((record for record in records if record[1]), itemgetter(1))
-    filled_no, filled = next(by_sheet, (None, ()))
-    for sheet_no, part in enumerate(REPORT_PARTS, start=1):
-        if sheet_no != filled_no:
+    """Both sheets of one workbook, from its `_sheet_rows`."""
+    by_kind = groupby((record for record in records if record[1]), itemgetter(1))
+    kind, own_records = next(by_kind, (None, ()))
+    for part in REPORT_PARTS:
+        if part.kind == kind:
+            yield part.sheet_name, part.headers, map(itemgetter(2), own_records)
+            kind, own_records = next(by_kind, (None, ()))
+        else:
             yield part.sheet_name, part.headers, ()
-            continue
-        cells = itemgetter(*(2 + CELL_COLUMNS.index(column) for column in part.columns))
-        yield part.sheet_name, part.headers, map(cells, filled)
-        filled_no, filled = next(by_sheet, (None, ()))
+
+
+def export_workbook(report_rows: DataFrame, output_dir: str, run_date: date) -> str:
+    """Deliver a report as one dated workbook, with headers even if it is empty, and return its path.
+
+    Raises a `SheetTooLongError` if the report needs `export_workbooks`.
+    """
+    spark = report_rows.sparkSession
+    path = f"{report_folder(output_dir, run_date)}.xlsx"
+    with scratch_scope():
+        rows = materialize(report_rows)
+        if overflow := rows.groupBy("row_kind").count().where(F.col("count") >= MAX_ROWS).first():
+            raise SheetTooLongError(f"A sheet cannot hold the {overflow['count']:,} {overflow.row_kind} rows")
+        with publishing(spark, path) as staged:
+            folder, _, file_name = staged.rpartition("/")
+            at_least_one = rows.unionByName(spark.range(1), allowMissingColumns=True)
+            write_workbooks(at_least_one.withColumn("file_name", F.lit(file_name)), folder)
+    return path
 
 
 def export_workbooks(
@@ -87,40 +119,35 @@ def export_workbooks(
     """
     spark = comparison.rows.sparkSession
     folder = report_folder(output_dir, run_date)
-    ending = f"{stamp_of(run_date)}.xlsx"
+    ending = F.lit(f"{stamp_of(run_date)}.xlsx")
     labels = [F.coalesce(F.url_encode(F.col(column).cast("string")), F.lit("none")) for column in comparison.by]
     with publishing(spark, folder) as staged, scratch_scope():
         rows = materialize(comparison.rows.withColumn("report", F.concat_ws("_", F.lit(REPORT_PREFIX), *labels)))
-        parts = _assign_parts(rows, rows_per_workbook, max_rows)
-        named = lookup(rows, parts, ["account_name", "report"]).withColumn(
-            "file_name", F.concat_ws("_", "report", "part", F.lit(ending))
-        )
-        if not write_workbooks(named, staged, max_rows) and not comparison.by:
-            FolderWriter(Folders(spark, staged).uri(staged)).put(f"{REPORT_PREFIX}_{ending}", encode_workbook(_sheets([])))
+        parted = _with_parts(rows, rows_per_workbook, max_rows)
+        write_workbooks(parted.withColumn("file_name", F.concat_ws("_", "report", "part", ending)), staged, max_rows)
     return folder
 
 
-def _assign_parts(rows: DataFrame, rows_per_workbook: int, max_rows: int) -> DataFrame:
-    """The `part` of each `report` and account. Accounts are hashed to parts, and a large one gets its own."""
-    accounts = rows.groupBy("report", "account_name").agg(F.count("*").alias("account_rows"))
-    reports = materialize(
-        accounts.groupBy("report").agg(
-            F.ceil(F.sum("account_rows") / rows_per_workbook).alias("parts"),
-            F.max(F.struct("account_rows", "account_name")).alias("largest"),
-        )
-    )
-    if overflow := reports.where(F.col("largest.account_rows") >= max_rows).first():
+def _with_parts(rows: DataFrame, rows_per_workbook: int, max_rows: int) -> DataFrame:
+    """Add each row's `part` of its `report`. Accounts are hashed to parts, and a large one gets its own."""
+    account = ["account_name", "report"]
+    sizes = rows.groupBy(*account).count().withColumn("is_large", F.col("count") > rows_per_workbook / 10)
+    # All of a report's ordinary accounts together make one row here.
+    large_name = F.when(F.col("is_large"), F.col("account_name")).alias("account_name")
+    groups = materialize(sizes.groupBy("report", "is_large", large_name).agg(F.sum("count").alias("size")))
+    large = groups.where("is_large")
+    if overflow := large.where(F.col("size") >= max_rows).first():
         raise SheetTooLongError(
-            f"The account {overflow.largest.account_name!r} has {overflow.largest.account_rows:,} rows in "
-            f"{overflow.report}, but a sheet holds {max_rows - 1:,} below its header"
+            f"The account {overflow.account_name!r} has {overflow.size:,} rows in {overflow.report}, "
+            f"but a sheet holds {max_rows - 1:,} below its header"
         )
+    shared = groups.where(~F.col("is_large")).select("report", F.ceil(F.col("size") / rows_per_workbook).alias("parts"))
+    sized = lookup(lookup(rows, large, account, "left"), shared, ["report"], "left", skewed_like=rows)
+
     hashed = F.xxhash64("account_name")
-    part = (
-        F.when(F.col("parts") == 1, None)
-        .when(F.col("account_rows") > rows_per_workbook / 10, F.concat(F.lit("account"), F.hex(hashed)))
-        .otherwise(F.concat(F.lit("part"), (F.pmod(hashed, F.col("parts")) + 1).cast("string")))
-    )
-    return lookup(accounts, reports, ["report"]).select("report", "account_name", part.alias("part"))
+    own_part = F.concat(F.lit("account"), F.hex(hashed))
+    shared_part = F.concat(F.lit("part"), (F.pmod(hashed, F.col("parts")) + 1).cast("string"))
+    return sized.withColumn("part", F.when(F.col("is_large"), own_part).when(F.col("parts") > 1, shared_part))
 
 
 def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:

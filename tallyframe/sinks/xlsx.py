@@ -1,18 +1,19 @@
-"""Encoding rows of text and numbers as an XLSX workbook (ECMA-376)."""
+"""Writing XLSX workbooks (ECMA-376). Spark expressions write the rows; Python only zips them into a package."""
 
 import io
-import math
-import re
 import zipfile
 from collections.abc import Iterable, Sequence
+from itertools import batched, chain
 from string import ascii_uppercase
 from xml.sax.saxutils import escape, quoteattr
 
-from tallyframe.errors import SheetTooLongError
-from tallyframe.sources.xlsx import MAX_ROWS
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-Cell = str | float | None
-Sheet = tuple[str, Sequence[str], Iterable[Sequence[Cell]]]
+from tallyframe.functions.quantities import is_finite
+
+# A sheet's name, its headers and the `row_xml` of its data rows.
+Sheet = tuple[str, Sequence[str], Iterable[str]]
 
 # Namespaces and content types that the standard prescribes.
 SPREADSHEET = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -32,55 +33,74 @@ STYLES = (
     '<cellStyles count="1"><cellStyle name="Normal" xfId="0" builtinId="0"/></cellStyles></styleSheet>'
 )
 
-# Characters that XML cannot hold, and underscores that a reader would take for the start of an escape.
-NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]|_(?=x[0-9a-fA-F]{4})")
+XML_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
+# Characters that XML cannot hold. They are written like `_x001F_`.
+NOT_IN_XML = r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]"
+LOOKS_ESCAPED = r"_(?=x\p{XDigit}{4})"
+
+
+def row_xml(row_no: Column, name: Column, quantities: Sequence[Column]) -> Column:
+    """One row of a sheet: `name` as text in column A, then the `quantities` as numbers.
+
+    Null and NaN leave their cell out, and infinity is the text `inf`.
+    """
+    number = row_no.cast("string")
+    contents = [_as_text(_escaped(name)), *map(_as_number, quantities)]
+    cells = [_joined(f'<c r="{letter}', number, '"', content) for letter, content in zip(ascii_uppercase, contents)]
+    return _joined('<row r="', number, '">', F.concat_ws("", *cells), "</row>")
+
+
+def _joined(*pieces: Column | str) -> Column:
+    return F.concat(*map(F.lit, pieces))
+
+
+def _as_text(text: Column) -> Column:
+    # An inline string is never evaluated, so a name that starts with `=` stays a name.
+    return _joined(' t="inlineStr"><is><t xml:space="preserve">', text, "</t></is></c>")
 
 
-def encode_workbook(sheets: Iterable[Sheet], max_rows: int = MAX_ROWS) -> bytes:
-    """A workbook of (name, headers, rows) sheets. Rows are compressed as they come; equal rows, equal bytes."""
+def _as_number(value: Column) -> Column:
+    infinity = F.when(value == float("inf"), "inf").when(value == float("-inf"), "-inf")
+    return F.when(is_finite(value), _joined("><v>", value.cast("string"), "</v></c>")).otherwise(_as_text(infinity))
+
+
+def _escaped(text: Column) -> Column:
+    def as_code(character: Column) -> Column:
+        return F.when(character.rlike(NOT_IN_XML), F.format_string("_x%04X_", F.ascii(character))).otherwise(character)
+
+    escaped = F.regexp_replace(text, LOOKS_ESCAPED, "_x005F_")
+    for character, entity in XML_ENTITIES.items():
+        escaped = F.replace(escaped, F.lit(character), F.lit(entity))
+    with_codes = F.array_join(F.transform(F.regexp_extract_all(escaped, F.lit("(?s)."), 0), as_code), "")
+    return F.when(text.rlike(NOT_IN_XML), with_codes).otherwise(escaped)
+
+
+def encode_workbook(sheets: Iterable[Sheet]) -> bytes:
+    """A workbook of `sheets`. Rows are compressed as they come, and equal rows give equal bytes."""
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as package:
         names = []
         for name, headers, rows in sheets:
             names.append(name)
-            _add(package, f"xl/worksheets/sheet{len(names)}.xml", _sheet(name, headers, rows, max_rows))
+            start, end = f'<worksheet xmlns="{SPREADSHEET}"><sheetData>', "</sheetData></worksheet>"
+            _add(package, f"xl/worksheets/sheet{len(names)}.xml", chain([start, _header_row(headers)], rows, [end]))
         for path, xml in _bookkeeping(names).items():
             _add(package, path, [xml])
     return content.getvalue()
 
 
 def _add(package: zipfile.ZipFile, path: str, pieces: Iterable[str]) -> None:
-    with io.TextIOWrapper(package.open(path, "w"), encoding="utf-8", newline="") as part:
-        part.write(DECLARATION)
-        part.writelines(pieces)
-
-
-def _sheet(name: str, headers: Sequence[str], rows: Iterable[Sequence[Cell]], max_rows: int) -> Iterable[str]:
-    yield f'<worksheet xmlns="{SPREADSHEET}"><sheetData>'
-    yield _row(1, headers, ' s="1"')
-    for number, cells in enumerate(rows, start=2):
-        if number > max_rows:
-            raise SheetTooLongError(f"The sheet '{name}' would have more than {max_rows:,} rows")
-        yield _row(number, cells)
-    yield "</sheetData></worksheet>"
-
-
-def _row(number: int, cells: Sequence[Cell], style: str = "") -> str:
-    xml = [f'<row r="{number}">']
-    for column, value in enumerate(cells):
-        if value is None or (isinstance(value, float) and math.isnan(value)):
-            continue
-        start = f'<c r="{ascii_uppercase[column]}{number}"{style}'
-        if isinstance(value, str) or math.isinf(value):
-            # An inline string is never evaluated, so a name that starts with `=` stays a name.
-            xml.append(f'{start} t="inlineStr"><is><t xml:space="preserve">{_text(str(value))}</t></is></c>')
-        else:
-            xml.append(f"{start}><v>{value!r}</v></c>")
-    return "".join(xml) + "</row>"
-
-
-def _text(text: str) -> str:
-    return escape(NEEDS_ESCAPE.sub(lambda match: f"_x{ord(match[0]):04X}_", text)).replace("\r", "&#13;")
+    with package.open(path, "w") as part:
+        for some in batched(chain([DECLARATION], pieces), 1024):
+            part.write("".join(some).encode())
+
+
+def _header_row(headers: Sequence[str]) -> str:
+    cells = "".join(
+        f'<c r="{letter}1" s="1" t="inlineStr"><is><t>{escape(header)}</t></is></c>'
+        for letter, header in zip(ascii_uppercase, headers)
+    )
+    return f'<row r="1">{cells}</row>'
 
 
 def _bookkeeping(sheet_names: Sequence[str]) -> dict[str, str]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.functions.quantities import nan_to_null
 from tallyframe.layouts import LAYOUTS, Layout, column_name
+from tallyframe.operators.hot_keys import over_all_cores
 from tallyframe.operators.invoice_lines import pool_lines
 
 
@@ -59,14 +60,9 @@ class Books:
         return pool_lines({layout: self.table(layout.table) for layout in layouts or LAYOUTS})
 
     def uploads(self, name: str) -> DataFrame:
-        """The id and `content` of the files in `ledger_files` or `invoice_workbooks`, ready to decode.
-
-        Decoding costs far more than scanning, so a table with fewer splits than there are cores is spread
-        first. Larger tables are decoded where they are read.
-        """
+        """The id and `content` of the files in `ledger_files` or `invoice_workbooks`, ready to decode."""
         files = self.table(name).drop("file_path", "uploaded_at")
-        cores = self.spark.sparkContext.defaultParallelism
-        return files.repartition(cores, files.columns[0]) if files.rdd.getNumPartitions() < cores else files
+        return over_all_cores(files, files.columns[0])
 
 
 class ArrivingBooks(Books):

@@ -15,25 +15,27 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """The file at `path`, or every file below it, empty ones included."""
-    return read_filled_files(spark, path).unionByName(empty_files(spark, path))
+    return _mix_sizes(read_filled_files(spark, path).unionByName(empty_files(spark, path)))
 
 
 def read_filled_files(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return fewer_tasks(files.select(F.col("path").alias("file_path"), "content"))
+    return files.select(F.col("path").alias("file_path"), "content")
 
 
 def watch_files(spark: SparkSession, folder: str) -> DataFrame:
     """The non-empty files below `folder` as a stream."""
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
     files = reader.option("recursiveFileLookup", True).load(folder)
-    return files.select(F.col("path").alias("file_path"), "content")
+    return _mix_sizes(files.select(F.col("path").alias("file_path"), "content"))
 
 
-def fewer_tasks(files: DataFrame) -> DataFrame:
-    """Spark starts a task for every 32 files however small they are, which costs more than decoding them."""
-    spark = files.sparkSession
-    return files.coalesce(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
+def _mix_sizes(files: DataFrame) -> DataFrame:
+    """Deal files evenly to the tasks that decode them, which costs a small fraction of the decoding.
+
+    Spark's scan gives the largest files to one task, and starts a task for every 32 of the smallest.
+    """
+    return files.repartition(shuffle_partitions(files.sparkSession), "file_path")
 
 
 def empty_files(spark: SparkSession, path: str) -> DataFrame:

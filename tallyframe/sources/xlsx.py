@@ -29,6 +29,7 @@ DAMAGE = (
 )
 MAX_ROWS = 1_048_576
 MAX_COLUMNS = 16_384
+CHUNK_BYTES = 32 * 1024
 
 
 def decode_workbooks(files: DataFrame, sheet_name: str | None = None) -> DataFrame:
@@ -54,6 +55,7 @@ class _Workbook:
         worksheets = {link_id: path for link_id, kind, path in links if kind == "worksheet"}
 
         workbook = ElementTree.fromstring(package.read(main))
+        self.tags = {name: workbook.tag.removesuffix("workbook") + name for name in ("is", "r", "t", "v")}
         self.tabs = [
             (tab.get("name"), worksheets[link_id])
             for tab in workbook.iterfind("{*}sheets/{*}sheet")
@@ -65,37 +67,41 @@ class _Workbook:
         self.date_styles = self._date_styles(parts["styles"]) if "styles" in parts else set()
         self.strings = []
         if "sharedStrings" in parts:
-            self.strings = [_joined_runs(item) for item in self._stream(parts["sharedStrings"], "si")]
+            self.strings = [self._joined_runs(item) for item in self._stream(parts["sharedStrings"], "{*}sst")]
 
     def grid(self, sheet_name: str | None) -> Grid:
         path = self.tabs[0][1] if sheet_name is None else dict(self.tabs)[sheet_name]
         rows, row_no, last_row, width = {}, -1, 0, 0
-        for row in self._stream(path, "row"):
+        columns = {}
+        for row in self._stream(path, "*/{*}sheetData"):
             row_no = int(row.get("r", row_no + 2)) - 1
             if not 0 <= row_no < MAX_ROWS:
                 raise ValueError(f"row {row_no + 1} lies outside the sheet")
-            namespace = row.tag.removesuffix("row")
             cells, column = [], -1
-            for cell in row.findall(f"{namespace}c"):
-                address = cell.get("r")
-                column = _column_of(address) if address else column + 1
-                text = self._text(cell, namespace)
-                if text is not None:
-                    cells.extend([None] * (column + 1 - len(cells)))
-                    cells[column] = None if cell.get("t") == "e" else text
-                if text:
+            for cell in row:
+                if letters := cell.get("r", "").rstrip("0123456789"):
+                    if letters not in columns:
+                        columns[letters] = _column_of(letters)
+                    column = columns[letters]
+                else:
+                    column += 1
+                if (text := self._text(cell)) is None:
+                    continue
+                cells += [None] * (column + 1 - len(cells))
+                cells[column] = None if cell.get("t") == "e" else text
+                if text and (row_no > last_row or column >= width):
                     last_row, width = max(last_row, row_no), max(width, column + 1)
             if cells:
                 rows[row_no] = cells
         header = (rows.get(0, []) + [None] * width)[:width]
         return Grid(header, last_row, (rows.get(number, []) for number in range(1, last_row + 1)))
 
-    def _text(self, cell: Element, namespace: str) -> str | None:
+    def _text(self, cell: Element) -> str | None:
         kind = cell.get("t", "n")
         if kind == "inlineStr":
-            inline = cell.find(f"{namespace}is")
-            return None if inline is None else _joined_runs(inline)
-        stored = cell.findtext(f"{namespace}v")
+            inline = cell.find(self.tags["is"])
+            return None if inline is None else self._joined_runs(inline)
+        stored = cell.findtext(self.tags["v"])
         if not stored:
             return None
         if kind == "s":
@@ -107,6 +113,13 @@ class _Workbook:
             return "1" if stored in ("1", "true") else "0"
         return _unescape(stored)
 
+    def _joined_runs(self, string: Element) -> str:
+        """The text of a plain or styled string, without its phonetic hints."""
+        text = string.findtext(self.tags["t"], "")
+        for run in string.findall(self.tags["r"]):
+            text += run.findtext(self.tags["t"], "")
+        return _unescape(text)
+
     def _links(self, part: str) -> Iterator[tuple[str, str, str]]:
         """The id, kind and path of every part that `part` links to."""
         folder, name = posixpath.split(part)
@@ -114,14 +127,20 @@ class _Workbook:
             path = posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/")
             yield link.attrib["Id"], link.attrib["Type"].rpartition("/")[2], path
 
-    def _stream(self, part: str, tag: str) -> Iterator[Element]:
-        """The `tag` elements of a part that may be too large to hold as one tree."""
-        suffix = f"}}{tag}"
+    def _stream(self, part: str, parent_path: str) -> Iterator[Element]:
+        """The children of one element of a part that may be too large to hold as one tree."""
+        builder = ElementTree.TreeBuilder()
+        document = builder.start("document", {})
+        parser = ElementTree.XMLParser(target=builder)
         with self.package.open(part) as stream:
-            for _, element in ElementTree.iterparse(stream):
-                if element.tag.endswith(suffix):
-                    yield element
-                    element.clear()
+            while chunk := stream.read(CHUNK_BYTES):
+                parser.feed(chunk)
+                for parent in document.findall(parent_path):
+                    # The last child may still be open.
+                    yield from parent[:-1]
+                    del parent[:-1]
+        parser.close()
+        yield from document.findall(f"{parent_path}/*")
 
     def _date_styles(self, part: str) -> set[str]:
         styles = ElementTree.fromstring(self.package.read(part))
@@ -133,23 +152,16 @@ class _Workbook:
         return {str(number) for number, style in enumerate(formats) if is_date.get(int(style.get("numFmtId", 0)))}
 
 
-def _joined_runs(string: Element) -> str:
-    """The text of a plain or styled string, without its phonetic hints."""
-    namespace = string.tag[: string.tag.index("}") + 1]
-    holders = [string, *string.findall(f"{namespace}r")]
-    return _unescape("".join([holder.findtext(f"{namespace}t", "") for holder in holders]))
-
-
 def _unescape(text: str) -> str:
     return ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
 
 
-def _column_of(address: str) -> int:
+def _column_of(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789").upper():
+    for letter in letters.upper():
         number = number * 26 + ord(letter) - ord("A") + 1
     if not 0 < number <= MAX_COLUMNS:
-        raise ValueError(f"cell {address} lies outside the sheet")
+        raise ValueError(f"column {letters} lies outside the sheet")
     return number - 1
 
 

@@ -1,11 +1,13 @@
 """All-or-nothing output: a folder is built out of sight and then renamed into place."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyframe.session import concurrently
 from tallyframe.storage.filesystem import Folders
 
 
@@ -42,7 +44,34 @@ def publish_table(rows: DataFrame, target: str, split_by: Sequence[str] = ()) ->
     """Store `rows` as a Parquet table, with a folder per value of `split_by`, and return what was stored."""
     spark = rows.sparkSession
     with publishing(spark, target) as folder:
-        # Rebalancing cuts a large folder into several files and spares a small one a file per task.
-        arranged = rows.hint("rebalance", *split_by) if split_by else rows
-        arranged.write.partitionBy(*split_by).parquet(folder)
+        rows.write.partitionBy(*split_by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(target).select(*rows.columns)
+
+
+def publish_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """`publish_table` for several tables side by side, each under its name below `folder`."""
+    spark = next(iter(tables.values())).sparkSession
+    writes = (partial(publish_table, rows, f"{folder}/{name}") for name, rows in tables.items())
+    return dict(zip(tables, concurrently(spark, *writes)))
+
+
+def write_table(rows: DataFrame, folder: str) -> DataFrame:
+    """Write `rows` as a Parquet table into a new `folder`, and read from there."""
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def write_apart(rows: DataFrame, column: str, targets: Mapping[str, str], split_by: Sequence[str] = ()) -> None:
+    """Write several Parquet tables in one pass: each row goes to the folder that `targets` has for its `column`.
+
+    The targets are new folders on one file system. One that no row goes to becomes an empty table.
+    """
+    parent = next(iter(targets.values())).rpartition("/")[0]
+    folders = Folders(rows.sparkSession, parent)
+    with folders.temporary(parent, "_together") as together:
+        rows.write.partitionBy(column, *split_by).parquet(f"{together}/rows")
+        for value, target in targets.items():
+            if folders.exists(written := f"{together}/rows/{column}={value}"):
+                folders.rename(written, target)
+            else:
+                rows.drop(column).limit(0).write.parquet(target)

@@ -2,11 +2,11 @@
 
 A table is a folder with one numbered subfolder per batch. A batch appears through one rename, so readers
 see all of it or none, and a batch whose name is already there is not written again. One job writes to a
-table at a time.
+table at a time. A DataFrame from `read` is not changed by later batches.
 """
 
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,55 +16,71 @@ from tallyframe.operators.joins import null_safe_join
 from tallyframe.storage.filesystem import Folders
 from tallyframe.storage.publishing import publishing
 
-BATCH_FOLDER = re.compile(r"\d{8}-(.+)")
+BATCH_FOLDER = re.compile(r"\d{8}-(?P<name>[\w.-]+)")
 BATCH_NO = "batch_no"
 COMPACTED = "compacted-"
 
 
-class AppendTable:
-    """A table that only grows."""
+class BatchedTable:
+    """The batches of a table. Subclasses say what they add up to."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.path = path
         self.columns = StructType.fromDDL(schema).names
-        self._schema = f"{schema}, {BATCH_NO} int"
+        self._schema = StructType.fromDDL(f"{schema}, {BATCH_NO} int")
         self._folders = Folders(spark, path)
 
     def batch_names(self) -> list[str]:
         """The names of the table's batches, oldest first."""
-        return [BATCH_FOLDER.fullmatch(batch)[1] for batch in self._batches()]
+        return list(self._batches())
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add `rows` as the batch `name`, unless the table has that batch already."""
-        if not re.fullmatch(r"[\w.-]+", name):
-            raise ValueError(f"A batch name holds only letters, digits, '.', '_' and '-', unlike {name!r}")
-        names = self.batch_names()
-        if name in names:
+    def add_batch(self, name: str, rows: DataFrame) -> None:
+        """Store `rows` as the batch `name`, unless the table has that batch already."""
+        batches = self._batches()
+        if name in batches:
             return
-        number = len(names)
-        with publishing(self.spark, f"{self.path}/{number:08d}-{name}") as folder:
-            rows.select(*self.columns, F.lit(number).alias(BATCH_NO)).write.parquet(folder)
+        if not BATCH_FOLDER.fullmatch(folder := f"{len(batches):08d}-{name}"):
+            raise ValueError(f"A batch name holds only letters, digits, '.', '_' and '-', unlike {name!r}")
+        with publishing(self.spark, f"{self.path}/{folder}") as staged:
+            rows.select(*self.columns, F.lit(len(batches)).alias(BATCH_NO)).write.parquet(staged)
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later batches do not change the returned DataFrame."""
-        return self._scan(self._batches()).drop(BATCH_NO)
+    def read_batch(self, name: str) -> DataFrame:
+        """The rows that one batch brought."""
+        return self._scan([self._batches()[name]]).drop(BATCH_NO)
+
+    def _batches(self) -> dict[str, str]:
+        """The path of each batch by its name, oldest first."""
+        found = filter(None, map(BATCH_FOLDER.fullmatch, self._folders.children(self.path)))
+        return {folder["name"]: f"{self.path}/{folder[0]}" for folder in found}
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        rows = self.spark.read.schema(self._schema).parquet(*paths)
+        # The limit tells the optimizer that there is nothing, so that it drops joins with this table.
+        return rows if paths else rows.limit(0)
 
-    def read_batches(self, names: Collection[str]) -> DataFrame:
-        """The rows that the named batches brought."""
-        batches = [batch for batch in self._batches() if BATCH_FOLDER.fullmatch(batch)[1] in names]
-        return self._scan(batches).drop(BATCH_NO)
 
-    def _batches(self) -> list[str]:
-        return [name for name in self._folders.children(self.path) if BATCH_FOLDER.fullmatch(name)]
+class AppendTable(BatchedTable):
+    """A table that only grows."""
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        self.add_batch(name, rows)
+
+    def read(self, without_batch: str | None = None) -> DataFrame:
+        return self._scan([path for name, path in self._batches().items() if name != without_batch]).drop(BATCH_NO)
 
-    def _scan(self, batches: Sequence[str]) -> DataFrame:
-        if not batches:
-            return self.spark.createDataFrame([], self._schema).limit(0)
-        return self.spark.read.schema(self._schema).parquet(*(f"{self.path}/{batch}" for batch in batches))
+
+class SnapshotTable(BatchedTable):
+    """A table that each batch replaces as a whole."""
+
+    def replace(self, name: str, rows: DataFrame) -> None:
+        self.add_batch(name, rows)
+
+    def read(self) -> DataFrame:
+        return self._scan(list(self._batches().values())[-1:]).drop(BATCH_NO)
 
 
-class KeyedTable(AppendTable):
+class KeyedTable(BatchedTable):
     """A table with one row per key. A batch holds only the rows that changed, and the newest row wins."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_batches: int = 32):
@@ -74,27 +90,27 @@ class KeyedTable(AppendTable):
 
     def upsert(self, name: str, rows: DataFrame) -> None:
         """Insert or replace `rows`, at most one per key, unless the table has the batch `name` already."""
-        self.append(name, rows)
-        if len(self._live_batches()) > self.max_batches:
+        self.add_batch(name, rows)
+        if len(self._live_paths()) > self.max_batches:
             self.compact()
 
     def compact(self) -> None:
         """Write the whole table as one batch, so that reads can skip all batches before it."""
-        self.append(f"{COMPACTED}{len(self._batches())}", self.read())
+        self.add_batch(f"{COMPACTED}{len(self._batches())}", self.read())
 
     def read(self) -> DataFrame:
-        batches = self._live_batches()
-        base = self._scan(batches[:1]).drop(BATCH_NO)
-        if len(batches) <= 1:
+        paths = self._live_paths()
+        base = self._scan(paths[:1]).drop(BATCH_NO)
+        if len(paths) <= 1:
             return base
-        changes = self._scan(batches[1:])
+        changes = self._scan(paths[1:])
         untouched = null_safe_join(base, changes.select(*self.keys), self.keys, "left_anti")
-        if len(batches) > 2:
+        if len(paths) > 2:
             newest = F.max_by(F.struct(*self.columns), BATCH_NO).alias("newest")
             changes = changes.groupBy(*self.keys).agg(newest).select("newest.*")
         return untouched.unionByName(changes.select(*self.columns))
 
-    def _live_batches(self) -> list[str]:
+    def _live_paths(self) -> list[str]:
         batches = self._batches()
-        starts = [number for number, batch in enumerate(batches) if batch == f"{number:08d}-{COMPACTED}{number}"]
-        return batches[max(starts, default=0) :]
+        starts = [number for number, name in enumerate(batches) if name == f"{COMPACTED}{number}"]
+        return list(batches.values())[max(starts, default=0) :]

@@ -4,11 +4,14 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyframe.session import concurrently
 from tallyframe.storage.filesystem import Folders
+from tallyframe.storage.publishing import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -62,6 +65,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage and survives the loss of any executor. Unlike a checkpoint it also lets later
     steps read single columns and gives the optimizer the true size.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+
+
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """`materialize` tables that do not depend on each other, side by side."""
+    return concurrently(tables[0].sparkSession, *(partial(materialize, rows) for rows in tables))

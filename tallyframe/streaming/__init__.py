@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
 Each job keeps its checkpoint and its tables in one folder. Its `writer` method turns streams into a
-`DataStreamWriter`; give that a trigger and start it, or pass it to `batches.drain` to work off what has
+`DataStreamWriter`; pass that to `batches.running` to keep it going, or to `batches.drain` to work off what has
 arrived. Every job resumes after a stop without losing or recounting a row.
 """

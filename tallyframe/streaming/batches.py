@@ -1,59 +1,76 @@
 """Running a stream's micro-batches into stored tables."""
 
-from collections.abc import Callable
-from datetime import date
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyframe.storage.workspace import materialize, scratch_scope
 
-STATE_SETTINGS = {
-    # State grows with the accounts and lines seen, so it is kept on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # No job emits anything when only the watermark moves.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
+BatchHandler = Callable[[DataFrame, str], None]
 
 
-def for_each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame, str], None], folder: str, output_mode: str = "append"
-) -> DataStreamWriter:
-    """Call `handle` with the rows of each micro-batch and a name that a replay of that batch has again.
+def for_each_batch(stream: DataFrame, handle: BatchHandler, folder: str) -> DataStreamWriter:
+    """Call `handle` with the new rows of each micro-batch and a name that a replay of that batch has again."""
+
+    def run(rows: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            handle(rows, f"batch-{batch_id}")
+
+    return stream.writeStream.foreachBatch(run).option("checkpointLocation", f"{folder}/checkpoint")
+
+
+def for_each_update(aggregation: DataFrame, handle: BatchHandler, folder: str) -> DataStreamWriter:
+    """`for_each_batch` with the groups of a streaming `aggregation` that each micro-batch changes.
 
     The rows are stored first. That moves the stream's state forward exactly once, however often `handle`
     reads them, and also when it finds the batch done and does not read them at all.
     """
+    writer = for_each_batch(aggregation, lambda changed, batch: handle(materialize(changed), batch), folder)
+    return writer.outputMode("update")
 
-    def run(rows: DataFrame, batch_id: int) -> None:
-        with scratch_scope():
-            handle(materialize(rows), f"batch-{batch_id}")
 
-    return stream.writeStream.outputMode(output_mode).foreachBatch(run).option("checkpointLocation", f"{folder}/checkpoint")
+def stream_defaults(spark: SparkSession) -> dict[str, str]:
+    """The settings that streaming jobs run with wherever the session says nothing."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {
+        # State grows with the accounts seen, so it is kept on disk and not on the heap.
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Counting the rows of the state would cost a read for every write.
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+        "spark.sql.shuffle.partitions": cores,
+        # Otherwise every batch starts one task per arriving file just to look up its size.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+    }
 
 
-def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start a job, with `STATE_SETTINGS` and a state partition per core wherever the session says nothing."""
-    defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-    try:
+@contextmanager
+def running(spark: SparkSession, writer: DataStreamWriter) -> Iterator[StreamingQuery]:
+    """Run a job from its checkpoint until the block ends. The session has the `stream_defaults` for that long."""
+    unset = {key: value for key, value in stream_defaults(spark).items() if spark.conf.get(key, None) is None}
+    with ExitStack() as cleanup:
         for key, value in unset.items():
             spark.conf.set(key, value)
-        return writer.start()
-    finally:
-        # The query took its own copy of the settings when it started.
-        for key in unset:
-            spark.conf.unset(key)
+            cleanup.callback(spark.conf.unset, key)
+        query = writer.start()
+        cleanup.callback(query.stop)
+        yield query
 
 
 def drain(spark: SparkSession, writer: DataStreamWriter) -> None:
     """Start a job from its checkpoint, work off everything that has arrived, and stop."""
-    start(spark, writer.trigger(availableNow=True)).awaitTermination()
+    with running(spark, writer.trigger(availableNow=True)) as query:
+        query.awaitTermination()
 
 
-def months_in(rows: DataFrame) -> list[date]:
-    """The billing months that a batch touches, so that scans of history can skip all others."""
-    return [row.billing_month for row in rows.select("billing_month").distinct().collect()]
+def is_touched_by(batch: DataFrame, day_column: str = "billing_month") -> Column:
+    """A filter for the months or days that a `batch` has, so that scans of history can skip all others.
+
+    The calendar bounds how many values are collected.
+    """
+    return F.col(day_column).isin([day for (day,) in batch.select(day_column).distinct().collect()])

@@ -6,8 +6,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyframe.functions.dates import days_later, utc_day
 from tallyframe.functions.quantities import sum_units
-from tallyframe.storage.tables import KeyedTable
+from tallyframe.storage.tables import SnapshotTable
 from tallyframe.streaming.batches import for_each_batch
+from tallyframe.streaming.seen_lines import SeenLines
 
 SCHEMA = "layout string, ship_day date, line_count bigint, units double, late_lines bigint, late_units double"
 
@@ -15,24 +16,32 @@ SCHEMA = "layout string, ship_day date, line_count bigint, units double, late_li
 class DailyShipments:
     """Keeps `totals` per layout and UTC shipping day, counting each line once and late lines apart as well.
 
-    A watermark would drop exactly the late lines that are to be counted, and a repeat may come any time later.
-    So the state keeps every line's id, spread evenly over the partitions by that id.
+    No day is ever closed, because a watermark would drop exactly the late lines that are to be counted.
     """
 
     def __init__(self, spark: SparkSession, folder: str, late_after_days: int = 14):
         self.folder = folder
         self.late_after_days = late_after_days
-        self.totals = KeyedTable(spark, f"{folder}/totals", SCHEMA, ["layout", "ship_day"])
+        self.totals = SnapshotTable(spark, f"{folder}/totals", SCHEMA)
+        self._seen = SeenLines(spark, f"{folder}/seen", "ship_day date, quantity double, is_late boolean")
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
+        """Count the stream `lines`, of any layouts and in any order."""
         is_late = F.col("received_at") > days_later("shipped_at", self.late_after_days)
-        once = lines.select(
-            "layout", "line_id", utc_day("shipped_at").alias("ship_day"), "quantity", is_late.alias("is_late")
-        ).dropDuplicates(["layout", "line_id"])
-        days = once.groupBy("layout", "ship_day").agg(
-            F.count("*").alias("line_count"),
-            sum_units("quantity").alias("units"),
-            F.count_if("is_late").alias("late_lines"),
-            sum_units("quantity", where=F.col("is_late")).alias("late_units"),
+        dated = lines.withColumns({"ship_day": utc_day("shipped_at"), "is_late": is_late.eqNullSafe(True)})
+        return for_each_batch(dated, self._handle, self.folder)
+
+    def _handle(self, lines: DataFrame, batch: str) -> None:
+        added = self._seen.admit(batch, lines).select(
+            "layout",
+            "ship_day",
+            F.lit(1).alias("line_count"),
+            F.col("quantity").alias("units"),
+            F.col("is_late").cast("int").alias("late_lines"),
+            F.when(F.col("is_late"), F.col("quantity")).alias("late_units"),
         )
-        return for_each_batch(days, lambda changed, batch: self.totals.upsert(batch, changed), self.folder, "update")
+        totals = self.totals.read().unionByName(added).groupBy("layout", "ship_day").agg(
+            *(F.sum(count).alias(count) for count in ("line_count", "late_lines")),
+            *(sum_units(units).alias(units) for units in ("units", "late_units")),
+        )
+        self.totals.replace(batch, totals)

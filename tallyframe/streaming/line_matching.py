@@ -8,7 +8,7 @@ from tallyframe.operators.balances import ACCOUNT_MONTH, stack_sides
 from tallyframe.operators.comparison import difference
 from tallyframe.operators.joins import join_many
 from tallyframe.storage.tables import AppendTable
-from tallyframe.streaming.batches import for_each_batch, months_in
+from tallyframe.streaming.batches import for_each_batch, is_touched_by
 
 ARRIVAL_SCHEMA = (
     "is_entry boolean, billing_month date, account_name string, entry_id bigint, ccd_quantity double, "
@@ -34,14 +34,15 @@ class LineMatching:
         self._arrivals = AppendTable(spark, f"{folder}/arrivals", ARRIVAL_SCHEMA)
 
     def writer(self, entries: DataFrame, lines: DataFrame) -> DataStreamWriter:
-        return for_each_batch(stack_sides(entries, lines).select(*self._arrivals.columns), self._handle, self.folder)
-
-    def _handle(self, new: DataFrame, batch: str) -> None:
-        earlier = self._arrivals.read().where(F.col("billing_month").isin(months_in(new)))
-        pairs = _pairs(earlier.unionByName(new), new).unionByName(_pairs(new, earlier))
-        # The pairs go first: until the batch is among the arrivals, a replay finds the same `earlier`.
-        self.pairs.append(batch, pairs)
-        self._arrivals.append(batch, new)
+        """Match the streams `entries` and `lines`, which may arrive in any order."""
+        arrivals = stack_sides(entries, lines).select(*self._arrivals.columns)
+        return for_each_batch(arrivals, self._handle, self.folder)
+
+    def _handle(self, arrivals: DataFrame, batch: str) -> None:
+        self._arrivals.append(batch, arrivals)
+        new = self._arrivals.read_batch(batch)
+        earlier = self._arrivals.read(without_batch=batch).where(is_touched_by(new))
+        self.pairs.append(batch, _pairs(earlier.unionByName(new), new).unionByName(_pairs(new, earlier)))
 
 
 def _pairs(with_entries: DataFrame, with_lines: DataFrame) -> DataFrame:

@@ -5,17 +5,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyframe.functions.quantities import or_zero, six_decimals, sum_units
-from tallyframe.operators.balances import ACCOUNT_MONTH
+from tallyframe.operators.balances import ACCOUNT_MONTH, stack_sides
 from tallyframe.operators.joins import lookup
 from tallyframe.operators.running import Scan, accumulate, running_sum
 from tallyframe.storage.tables import AppendTable, KeyedTable
-from tallyframe.storage.workspace import materialize
-from tallyframe.streaming.batches import for_each_batch, months_in
+from tallyframe.streaming.batches import for_each_batch, is_touched_by
+from tallyframe.streaming.seen_lines import SeenLines
 
 ALERT_SCHEMA = (
     "billing_month date, account_name string, line_id bigint, received_at timestamp, booked double, "
     "billed_so_far double"
 )
+LINE_SCHEMA = "billing_month date, account_name string, received_at timestamp, quantity double"
+# An account's billed total before and after the last batch that touched it, and the most it can have been between.
+ACCOUNT_SCHEMA = "billing_month date, account_name string, booked double, before double, after double, at_most double"
 
 
 class OverbillingAlerts:
@@ -25,46 +28,43 @@ class OverbillingAlerts:
     from batch to batch, and the running sum within a batch is one that splits hot accounts.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_disorder: str = "60 days"):
+    def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self.max_disorder = max_disorder
         self.alerts = AppendTable(spark, f"{folder}/alerts", ALERT_SCHEMA)
-        self._billed = KeyedTable(
-            spark, f"{folder}/billed", "billing_month date, account_name string, carried double", ACCOUNT_MONTH
-        )
+        self._seen = SeenLines(spark, f"{folder}/seen", LINE_SCHEMA)
+        self._accounts = KeyedTable(spark, f"{folder}/accounts", ACCOUNT_SCHEMA, ACCOUNT_MONTH)
 
     def writer(self, entries: DataFrame, lines: DataFrame) -> DataStreamWriter:
-        """Watch one layout's `lines`, arriving in `received_at` order, against the fixed ledger `entries`.
-
-        A redelivered line keeps its first `received_at`, so one more than `max_disorder` behind the newest
-        can only be a repeat, and ids need not be remembered for longer.
-        """
+        """Watch one layout's `lines`, arriving in `received_at` order, against the fixed ledger `entries`."""
 
-        def handle(new_lines: DataFrame, batch: str) -> None:
-            accounts = materialize(self._watched_accounts(entries, new_lines))
-            # The alerts go first: until the totals have the batch, a replay starts from the same ones.
-            self.alerts.append(batch, _first_excess(new_lines, accounts))
-            self._billed.upsert(batch, accounts.withColumn("carried", F.col("carried") + F.col("units")))
+        def handle(arrived: DataFrame, batch: str) -> None:
+            new_lines = self._seen.admit(batch, arrived)
+            self._accounts.upsert(batch, self._watched_accounts(entries, new_lines))
+            self.alerts.append(batch, _first_excess(new_lines, self._accounts.read_batch(batch)))
 
-        named = lines.where(F.col("account_name").isNotNull()).select(
-            *ACCOUNT_MONTH, "line_id", "received_at", or_zero("quantity").alias("quantity")
-        )
-        once = named.withWatermark("received_at", self.max_disorder).dropDuplicates(["line_id", "received_at"])
-        return for_each_batch(once, handle, self.folder)
+        named = lines.where(F.col("account_name").isNotNull()).withColumn("quantity", or_zero("quantity"))
+        return for_each_batch(named, handle, self.folder)
 
     def _watched_accounts(self, entries: DataFrame, lines: DataFrame) -> DataFrame:
-        """The booked accounts in `lines` that have no alert yet, with the totals so far and of this batch."""
-        is_touched = F.col("billing_month").isin(months_in(lines))
-        booked = entries.where(is_touched).groupBy(*ACCOUNT_MONTH).agg(sum_units("ccd_quantity").alias("booked"))
-        batch_totals = lines.groupBy(*ACCOUNT_MONTH).agg(
-            F.sum("quantity").alias("units"), sum_units("quantity", where=F.col("quantity") > 0).alias("gains")
+        """The booked accounts in `lines` that have no alert yet, with the totals of `ACCOUNT_SCHEMA`."""
+        is_touched = is_touched_by(lines)
+        carried = self._accounts.read().where(is_touched).select(*ACCOUNT_MONTH, F.col("after").alias("carried"))
+        alerted = self.alerts.read().where(is_touched).select(*ACCOUNT_MONTH, F.lit(True).alias("has_alert"))
+        facts = (
+            stack_sides(entries.where(is_touched), lines)
+            .unionByName(carried, allowMissingColumns=True)
+            .unionByName(alerted, allowMissingColumns=True)
         )
-        return (
-            batch_totals.join(booked, ACCOUNT_MONTH)
-            .join(self.alerts.read().where(is_touched), ACCOUNT_MONTH, "left_anti")
-            .join(self._billed.read().where(is_touched), ACCOUNT_MONTH, "left")
-            .withColumn("carried", F.coalesce("carried", F.lit(0.0)))
+        before = sum_units("carried")
+        is_watched = F.bool_or("is_entry") & ~F.bool_and("is_entry") & (F.count("has_alert") == 0)
+        accounts = facts.groupBy(*ACCOUNT_MONTH).agg(
+            is_watched.alias("is_watched"),
+            sum_units("ccd_quantity").alias("booked"),
+            before.alias("before"),
+            (before + sum_units("quantity")).alias("after"),
+            (before + sum_units("quantity", where=F.col("quantity") > 0)).alias("at_most"),
         )
+        return accounts.where("is_watched")
 
 
 def _first_excess(lines: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -72,9 +72,10 @@ def _first_excess(lines: DataFrame, accounts: DataFrame) -> DataFrame:
         return six_decimals(billed) > six_decimals(F.col("booked"))
 
     # Only accounts that could go over even if all their returns came last need their lines put in order.
-    at_risk = accounts.where(exceeds(F.col("carried") + F.col("gains"))).drop("units", "gains")
+    at_risk = accounts.where(exceeds(F.col("at_most"))).select(*ACCOUNT_MONTH, "booked", "before")
     in_order = Scan(["received_at", "line_id"], {"in_batch": running_sum(F.col("quantity"))})
-    running = accumulate(lookup(lines, at_risk, ACCOUNT_MONTH), ACCOUNT_MONTH, in_order)
-    over = running.withColumn("billed_so_far", F.col("carried") + F.col("in_batch")).where(exceeds(F.col("billed_so_far")))
+    running = accumulate(lookup(lines, at_risk, ACCOUNT_MONTH), ACCOUNT_MONTH, in_order, skewed_like=lines)
+    billed_so_far = F.col("before") + F.col("in_batch")
+    over = running.where(exceeds(billed_so_far)).withColumn("billed_so_far", billed_so_far)
     first = F.min(F.struct("received_at", "line_id", "booked", "billed_so_far")).alias("first")
     return over.groupBy(*ACCOUNT_MONTH).agg(first).select(*ACCOUNT_MONTH, "first.*")

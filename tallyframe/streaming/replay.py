@@ -1,20 +1,26 @@
 """Replaying stored history through a streaming job, to build its tables and state before it goes live."""
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyframe.operators.hot_keys import over_all_cores
+from tallyframe.session import concurrently
 from tallyframe.sinks.files import write_files
 from tallyframe.sources.books import ArrivingBooks, Books
 from tallyframe.storage.filesystem import Folders
 from tallyframe.storage.publishing import publishing
 from tallyframe.streaming.batches import drain
 
+# No streaming job reads these, and they are most of a table's bytes.
+UNREAD_COLUMNS = ["remark", "shipment_ref", "price_cents", "entry_kind", "territory"]
+
 
 class Replay:
-    """Delivers rows or files, unchanged, to inbox folders in `waves` that follow their arrival times.
+    """Delivers stored rows or files to inbox folders in `waves` that follow their arrival times.
 
     The job is stopped after each wave and restarted from its checkpoint for the next. A replay that was
     itself stopped goes on where it was when it is run again with the same `folder`.
@@ -30,20 +36,18 @@ class Replay:
     def tables(self, books: Books, *names: str) -> ArrivingBooks:
         """Line up the named tables by `received_at` on one common clock, and return them as streams."""
         wave = self._wave([books.table(name) for name in names], "received_at")
-        for name in names:
-            if not self._folders.exists(f"{self._waiting}/{name}"):
-                with publishing(self.spark, f"{self._waiting}/{name}") as staged:
-                    books.table(name).withColumn("wave", wave).write.partitionBy("wave").parquet(staged)
-            self._folders.create(f"{self._inbox}/{name}")
+
+        def line_up(name: str) -> None:
+            rows = books.table(name).drop(*UNREAD_COLUMNS).withColumn("wave", wave)
+            self._line_up(name, rows.write.partitionBy("wave").parquet)
+
+        concurrently(self.spark, *(partial(line_up, name) for name in names))
         return ArrivingBooks(self.spark, self._inbox)
 
     def files(self, name: str, files: DataFrame) -> str:
         """Line up `files` (file_name, content) by `uploaded_at`, and return the folder they will arrive in."""
-        if not self._folders.exists(f"{self._waiting}/{name}"):
-            placed = F.format_string("wave=%d/%s", self._wave([files], "uploaded_at"), "file_name")
-            with publishing(self.spark, f"{self._waiting}/{name}") as staged:
-                write_files(files.withColumn("file_name", placed), staged)
-        self._folders.create(f"{self._inbox}/{name}")
+        placed = F.format_string("wave=%d/%s", self._wave([files], "uploaded_at"), "file_name")
+        self._line_up(name, partial(write_files, over_all_cores(files.withColumn("file_name", placed), "file_name")))
         return f"{self._inbox}/{name}"
 
     def run(self, writer: DataStreamWriter) -> None:
@@ -54,8 +58,15 @@ class Replay:
                     self._folders.rename(f"{self._waiting}/{name}/wave={wave}", f"{self._inbox}/{name}/wave-{wave}")
             drain(self.spark, writer)
 
+    def _line_up(self, name: str, write_waves: Callable[[str], object]) -> None:
+        if not self._folders.exists(f"{self._waiting}/{name}"):
+            with publishing(self.spark, f"{self._waiting}/{name}") as staged:
+                write_waves(staged)
+        self._folders.create(f"{self._inbox}/{name}")
+
     def _wave(self, tables: list[DataFrame], arrival: str) -> Column:
+        """A row's wave: the time from the first `arrival` in `tables` to the last is cut into equal spans."""
         instant = F.unix_seconds(arrival)
-        instants = reduce(DataFrame.union, (table.select(instant.alias("instant")) for table in tables))
-        cuts = instants.approxQuantile("instant", [wave / self.waves for wave in range(1, self.waves)], 0.01)
-        return sum(((instant > cut).cast("int") for cut in cuts), F.lit(0))
+        arrivals = reduce(DataFrame.union, (table.select(arrival) for table in tables))
+        first, last = arrivals.agg(F.min(instant), F.max(instant)).fillna(0).first()
+        return F.floor((instant - first) * self.waves / (last - first + 1))

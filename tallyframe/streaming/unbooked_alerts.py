@@ -6,8 +6,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyframe.functions.dates import days_later
 from tallyframe.operators.balances import ACCOUNT_MONTH, stack_sides
-from tallyframe.storage.tables import AppendTable
-from tallyframe.streaming.batches import for_each_batch
+from tallyframe.storage.tables import AppendTable, SnapshotTable
+from tallyframe.streaming.batches import for_each_update
 
 DEADLINE_SCHEMA = "billing_month date, account_name string, first_line_id bigint, due_at timestamp"
 
@@ -25,7 +25,7 @@ class UnbookedAlerts:
         self.grace_days = grace_days
         self.alerts = AppendTable(spark, f"{folder}/alerts", DEADLINE_SCHEMA)
         # The one row without an account holds the clocks.
-        self._agenda = AppendTable(
+        self._agenda = SnapshotTable(
             spark, f"{folder}/agenda", f"{DEADLINE_SCHEMA}, ledger_clock timestamp, invoice_clock timestamp"
         )
 
@@ -38,11 +38,11 @@ class UnbookedAlerts:
             F.max(F.when(is_entry, received_at)).alias("ledger_clock"),
             F.max(F.when(~is_entry, received_at)).alias("invoice_clock"),
         )
-        return for_each_batch(accounts, self._handle, self.folder, "update")
+        return for_each_update(accounts, self._handle, self.folder)
 
     def pending(self) -> DataFrame:
         """The deadlines that have neither been met nor raised an alert yet."""
-        deadlines = self._latest_agenda().where(F.col("account_name").isNotNull())
+        deadlines = self._agenda.read().where(F.col("account_name").isNotNull())
         return deadlines.join(self.alerts.read(), ACCOUNT_MONTH, "left_anti").select(*self.alerts.columns)
 
     def close(self) -> None:
@@ -56,17 +56,14 @@ class UnbookedAlerts:
             *ACCOUNT_MONTH, F.col("first_line.line_id").alias("first_line_id"), due_at.alias("due_at")
         )
         carried = self.pending().join(changed, ACCOUNT_MONTH, "left_anti")
-        clocks = self._latest_agenda().unionByName(changed, allowMissingColumns=True).agg(
+        clocks = self._agenda.read().unionByName(changed, allowMissingColumns=True).agg(
             *(F.max(clock).alias(clock) for clock in ("ledger_clock", "invoice_clock"))
         )
-        self._agenda.append(batch, carried.unionByName(opened).unionByName(clocks, allowMissingColumns=True))
+        self._agenda.replace(batch, carried.unionByName(opened).unionByName(clocks, allowMissingColumns=True))
         self.alerts.append(batch, self.pending().where(F.col("due_at") < self._settled_until()))
 
     def _settled_until(self) -> Column:
         """Before this instant no entry can still meet a deadline, and no other line can still be the first."""
         ledger_clock, line_clock = F.col("ledger_clock"), days_later("invoice_clock", self.grace_days)
-        both = self._latest_agenda().where(ledger_clock.isNotNull() & line_clock.isNotNull())
+        both = self._agenda.read().where(ledger_clock.isNotNull() & line_clock.isNotNull())
         return both.select(F.least(ledger_clock, line_clock)).scalar()
-
-    def _latest_agenda(self) -> DataFrame:
-        return self._agenda.read_batches(self._agenda.batch_names()[-1:])

@@ -5,12 +5,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyframe.operators import uploads
 from tallyframe.operators.comparison import comparable_rows
-from tallyframe.sources.folders import empty_files, fewer_tasks, watch_files
+from tallyframe.sources.folders import empty_files, watch_files
 from tallyframe.sources.xlsx import decode_workbooks
 from tallyframe.storage.tables import AppendTable
+from tallyframe.storage.workspace import materialize
 from tallyframe.streaming.batches import for_each_batch
 
 PATH = "file_path"
+ROW_SCHEMA = "file_path string, layout string, account_name string, total_quantity double"
 
 
 class WorkbookInbox:
@@ -19,19 +21,18 @@ class WorkbookInbox:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.invoice_rows = AppendTable(
-            spark, f"{folder}/invoice_rows", "file_path string, layout string, account_name string, total_quantity double"
-        )
+        self.invoice_rows = AppendTable(spark, f"{folder}/invoice_rows", ROW_SCHEMA)
         self.rejected = AppendTable(spark, f"{folder}/rejected", "file_path string, reason string, message string")
 
     def writer(self, inbox: str) -> DataStreamWriter:
         """Watch `inbox`. Files must appear there complete, by a rename or an object store's upload."""
 
-        def handle(workbooks: DataFrame, batch: str) -> None:
+        def handle(decoded: DataFrame, batch: str) -> None:
+            workbooks = materialize(decoded)
             unrecorded = empty_files(self.spark, inbox).join(self.rejected.read(), PATH, "left_anti")
             checks = uploads.check_workbooks(workbooks.unionByName(decode_workbooks(unrecorded)), PATH)
             self.rejected.append(batch, uploads.rejected(checks, PATH))
-            sound = uploads.without_files(workbooks, self.rejected.read_batches([batch]), PATH)
+            sound = uploads.without_files(workbooks, self.rejected.read_batch(batch), PATH)
             self.invoice_rows.append(batch, comparable_rows(uploads.workbook_lines(sound, PATH), [PATH]))
 
-        return for_each_batch(decode_workbooks(fewer_tasks(watch_files(self.spark, inbox))), handle, self.folder)
+        return for_each_batch(decode_workbooks(watch_files(self.spark, inbox)), handle, self.folder)

@@ -18,7 +18,7 @@ def compare(tmp_path, ledger: bytes, invoice: bytes) -> int:
 
 
 def written_report(tmp_path) -> list[tuple]:
-    return report_in((tmp_path / "out/reconciliation_Mar_05_2024/reconciliation_Mar_05_2024.xlsx").read_bytes())
+    return report_in((tmp_path / "out/reconciliation_Mar_05_2024.xlsx").read_bytes())
 
 
 def test_two_files_give_one_dated_workbook(spark, tmp_path):

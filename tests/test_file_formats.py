@@ -2,17 +2,19 @@
 
 import io
 import zipfile
+from pathlib import Path
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from tallyframe.errors import MissingColumnsError, SheetTooLongError, UnreadableFileError
-from tallyframe.sinks.xlsx import encode_workbook
+from tallyframe.errors import MissingColumnsError, UnreadableFileError
+from tallyframe.sinks.workbooks import write_workbooks
 from tallyframe.sources.blocks import ROWS_PER_BLOCK, explode_rows
 from tallyframe.sources.ledger_csv import decode_ledgers, read_ledger_export, read_records
-from tallyframe.sources.xlsx import read_sheet
-from tests.helpers import INF, NAN, assert_same_rows, frame
+from tallyframe.sources.xlsx import MAX_ROWS, read_sheet
+from tests.helpers import INF, NAN, assert_same_rows, frame, visible
 from tests.plain_comparison import sheet_grid
 from tests.workbooks import package, workbook
 
@@ -123,31 +125,42 @@ def test_unreadable_workbooks(damage):
         read_sheet(DAMAGED_WORKBOOKS[damage])
 
 
-def test_written_cells_have_the_right_types():
-    rows = [("=1+1", 2.5), ("007", None), (" a\nb ", NAN), ("x", INF), ("y", -INF)]
-    content = encode_workbook([("One", ["Name", "Units"], rows), ("Two", ["Name"], [])])
-    assert sheet_grid(content) == [
-        ["Name", "Units"], ["=1+1", "2.5"], ["007", None], [" a\nb ", None], ["x", "inf"], ["y", "-inf"],
+def written(spark, folder: Path, rows: list[tuple], max_rows: int = MAX_ROWS) -> bytes:
+    """The workbook whose first sheet has these names and booked quantities."""
+    unused = dict.fromkeys(["total_quantity", "difference", "total_ccd_value"], F.lit(None).cast("double"))
+    placed = {"file_name": F.lit("report.xlsx"), "row_kind": F.lit("matched")}
+    report = frame(spark, "account_name string, ccd_quantity double", rows).withColumns(placed | unused)
+    write_workbooks(report, str(folder), max_rows)
+    return (folder / "report.xlsx").read_bytes()
+
+
+def test_written_cells_have_the_right_types(spark, tmp_path):
+    content = written(spark, tmp_path, [("=1+1", 2.5), ("007", None), (" a\nb ", NAN), ("x", INF), ("y", -INF)])
+    assert [row[:2] for row in sheet_grid(content)] == [
+        ["Account Name", "CCD Quantity"], [" a\nb ", None], ["007", None], ["=1+1", "2.5"], ["x", "inf"], ["y", "-inf"],
     ]
     xml = zipfile.ZipFile(io.BytesIO(content)).read("xl/worksheets/sheet1.xml").decode()
-    assert '<c r="B2"><v>2.5</v></c>' in xml and '<c r="A3" t="inlineStr">' in xml and "<f>" not in xml
-    assert cells(read_sheet(content, "Two")) == [["Name"]]
+    assert '<c r="B4"><v>2.5</v></c>' in xml and '<c r="A3" t="inlineStr">' in xml and "<f>" not in xml
+    assert cells(read_sheet(content, "XLSX Only Accounts")) == [["Account Name", "TOTAL CCD Value"]]
 
 
-@settings(deadline=None, derandomize=True, database=None)
-@given(
-    name=st.lists(st.characters(codec="utf-8") | st.sampled_from(["_x000D_", "_x005F", "_", "\r", "\0"])).map("".join),
-    units=st.floats(allow_nan=False),
-)
-def test_any_name_and_number_come_back_unchanged(name, units):
-    _, (read_name, read_units) = cells(read_sheet(encode_workbook([("Sheet", ["a", "b"], [(name, units)])])))
-    assert (read_name, float(read_units)) == (name, units)
+ESCAPE_TRAPS = ["_x000D_", "_x005F", "_", "\r", "\0", "\uffff", "&amp;", "]]>", "🚗"]
+any_name = st.lists(st.characters(codec="utf-8") | st.sampled_from(ESCAPE_TRAPS)).map("".join)
+
+
+@settings(max_examples=8, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
+@given(rows=st.lists(st.tuples(any_name, st.floats(allow_nan=False)), min_size=40))
+@example(rows=[(first + second, 1.0) for first in ESCAPE_TRAPS for second in ESCAPE_TRAPS] * 20)
+def test_any_name_and_number_come_back_unchanged(spark, tmp_path_factory, rows):
+    _, *read = cells(read_sheet(written(spark, tmp_path_factory.mktemp("workbook"), rows)))
+    assert sorted((name, float(units)) for name, units in read) == sorted(rows)
 
 
-def test_a_sheet_is_never_cut_off():
-    assert read_sheet(encode_workbook([("Sheet", ["a"], [(1.0,)] * 2)], max_rows=3)).data_rows == 2
-    with pytest.raises(SheetTooLongError):
-        encode_workbook([("Sheet", ["a"], [(1.0,)] * 3)], max_rows=3)
+def test_a_sheet_is_never_cut_off(spark, tmp_path):
+    assert read_sheet(written(spark, tmp_path / "fits", [("A", 1.0)] * 2, max_rows=3)).data_rows == 2
+    with pytest.raises(Exception, match="more than 3 rows"):
+        written(spark, tmp_path / "overflows", [("A", 1.0)] * 3, max_rows=3)
+    assert visible(tmp_path / "overflows") == []
 
 
 def test_large_exports_go_through_sparks_reader(spark, tmp_path):

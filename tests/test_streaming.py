@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tallyframe.layouts import CUSTOMER, SUMMARY
 from tallyframe.plans import streams, streams_sql
 from tallyframe.sources.books import SCHEMAS, ArrivingBooks
-from tallyframe.storage.tables import AppendTable
+from tallyframe.storage.tables import BatchedTable
 from tallyframe.streaming.batches import drain
 from tallyframe.streaming.daily_shipments import DailyShipments
 from tallyframe.streaming.overbilling_alerts import OverbillingAlerts
@@ -50,16 +50,17 @@ def inbox(spark, tmp_path) -> Inbox:
     ids=["report", "matching", "unbooked", "overbilling", "shipments"],
 )
 def test_a_crash_after_any_write_loses_and_recounts_nothing(spark, awkward_dir, tmp_path, monkeypatch, job, statement):
-    append, crashed = AppendTable.append, set()
+    add_batch, crashed = BatchedTable.add_batch, set()
 
-    def append_then_crash(table, name, rows):
-        append(table, name, rows)
+    def write_then_crash(table, name, rows):
+        add_batch(table, name, rows)
         if name == "batch-1" and table.path not in crashed:
             crashed.add(table.path)
             raise RuntimeError("made-up crash")
 
-    monkeypatch.setattr(AppendTable, "append", append_then_crash)
-    for _ in range(3):
+    monkeypatch.setattr(BatchedTable, "add_batch", write_then_crash)
+    for attempt in count():
+        assert attempt == len(crashed)
         try:
             result = job(spark, awkward_dir, str(tmp_path))
             break
