@@ -6,6 +6,8 @@ one word that only one of them has. Each rule ties a name to its near copies onl
 the candidates. The name matcher then picks among them.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +15,10 @@ from tallyframe.functions.names import is_abbreviation, words
 from tallyframe.learning.name_matcher import NameMatcher
 from tallyframe.operators.aliases import deciding_reviews
 from tallyframe.operators.edit_join import within_distance
+from tallyframe.operators.hot_keys import over_all_cores
 from tallyframe.operators.joins import join_many, lookup
-from tallyframe.storage.workspace import materialize
+from tallyframe.session import concurrently
+from tallyframe.storage.workspace import materialize, materialize_all
 
 PAIR = ["invoice_name", "ledger_name"]
 MAX_EDITS = 2
@@ -30,15 +34,9 @@ def propose_accounts(unknown: DataFrame, known: DataFrame, reviews: DataFrame, m
 
     A clerk's verdict on a pair overrules the model.
     """
-    verdicts = materialize(deciding_reviews(reviews).select(*PAIR, "same_account"))
-    rewrites = materialize(learn_rewrites(verdicts))
-    lookalikes = _candidates(
-        materialize(_rewrite(unknown, "invoice_name", rewrites)), materialize(_rewrite(known, "ledger_name", rewrites))
-    )
-    confirmed = lookup(verdicts.where("same_account").select(*PAIR), known, ["ledger_name"], "left_semi")
-    confirmed = lookup(confirmed, unknown, ["invoice_name"], "left_semi")
-
-    scored = NameMatcher.learn(reviews).score(lookalikes.unionByName(confirmed).distinct().join(verdicts, PAIR, "left"))
+    learn, find = partial(NameMatcher.learn, reviews), partial(_judged_candidates, unknown, known, reviews)
+    matcher, candidates = concurrently(reviews.sparkSession, learn, find)
+    scored = matcher.score(candidates)
     verdict, score = F.col("same_account"), F.round("match_score", 6)
     judged = scored.withColumn(
         "match_score", F.when(verdict, F.greatest(score, F.lit(CONFIRMED_SCORE))).when(~verdict, 0.0).otherwise(score)
@@ -48,13 +46,23 @@ def propose_accounts(unknown: DataFrame, known: DataFrame, reviews: DataFrame, m
     return unknown.join(best, "invoice_name", "left").select("invoice_name", "best.ledger_name", "best.match_score")
 
 
+def _judged_candidates(unknown: DataFrame, known: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The pairs that look alike or that a clerk confirmed, with any verdict on them as `same_account`."""
+    verdicts = materialize(deciding_reviews(reviews).select(*PAIR, "same_account"))
+    rewrites = materialize(learn_rewrites(verdicts))
+    rewritten = materialize_all(_rewrite(unknown, "invoice_name", rewrites), _rewrite(known, "ledger_name", rewrites))
+    confirmed = lookup(verdicts.where("same_account").select(*PAIR), known, ["ledger_name"], "left_semi")
+    confirmed = lookup(confirmed, unknown, ["invoice_name"], "left_semi", skewed_like=verdicts)
+    return materialize(_candidates(*rewritten).unionByName(confirmed).distinct().join(verdicts, PAIR, "left"))
+
+
 def learn_rewrites(verdicts: DataFrame) -> DataFrame:
     """Each `word` that reviews show to be short for a `rewrite`, or to make no difference (an empty `rewrite`)."""
-    invoice_words, ledger_words = (words(name) for name in PAIR)
-    differing = verdicts.select(
+    split = over_all_cores(verdicts).withColumns({name: words(name) for name in PAIR})
+    differing = split.select(
         "same_account",
-        F.array_except(invoice_words, ledger_words).alias("invoice_only"),
-        F.array_except(ledger_words, invoice_words).alias("ledger_only"),
+        F.array_except("invoice_name", "ledger_name").alias("invoice_only"),
+        F.array_except("ledger_name", "invoice_name").alias("ledger_only"),
     )
     sides = F.array(
         F.struct(F.col("invoice_only").alias("own"), F.col("ledger_only").alias("other")),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.functions.evaluation import computed_here
 from tallyframe.functions.names import fold
 from tallyframe.functions.quantities import sum_units
 from tallyframe.operators.balances import booked_minus_billed, stack_sides
@@ -14,8 +15,7 @@ from tallyframe.storage.workspace import materialize
 
 def folded_balances(balances: DataFrame) -> DataFrame:
     """The invoiced `balances` regrouped by folded name, with the lines that thereby find a ledger entry."""
-    # As a generator the name is folded once per account and month; a plain filter would fold every line.
-    folded = balances.withColumn("folded_name", F.explode(F.array(fold("account_name"))))
+    folded = balances.withColumn("folded_name", computed_here(fold("account_name")))
     is_booked = F.sum("entry_count") > 0
     unbooked_lines = F.sum(F.when(F.col("entry_count") == 0, F.col("line_count")).otherwise(0))
     groups = folded.where(F.col("folded_name") != "").groupBy("billing_month", "folded_name").agg(

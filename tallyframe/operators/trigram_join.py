@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.bits import bit_for
+from tallyframe.functions.evaluation import computed_here
 from tallyframe.functions.names import fold, jaccard, trigrams
 from tallyframe.operators.hot_keys import over_all_cores
 from tallyframe.operators.joins import join_many, lookup
@@ -34,8 +35,7 @@ def similar_names(names: DataFrame, threshold: float = 0.8) -> DataFrame:
         raise ValueError("The threshold must be at least 0.5 and below 1")
     bands = math.ceil(math.log(MISS_RATE) / math.log1p(-(threshold**HASHES_PER_BAND)))
     hashes = F.transform(_trigrams_of("name"), lambda trigram: F.xxhash64(trigram))
-    # As a generator the trigrams are found once per name; a plain filter would be pushed down to every entry.
-    hashed = over_all_cores(names).withColumn("hashes", F.explode(F.array(hashes))).where(F.size("hashes") > 0)
+    hashed = over_all_cores(names).withColumn("hashes", computed_here(hashes)).where(F.size("hashes") > 0)
     item = F.struct(F.size("hashes").alias("size"), "name", _digest("hashes").alias("digest")).alias("item")
     signed = materialize(hashed.select(item, _band_buckets(F.col("hashes"), bands).alias("buckets")))
     members = signed.select("item", F.explode("buckets").alias("bucket"))
@@ -54,9 +54,8 @@ def similar_names(names: DataFrame, threshold: float = 0.8) -> DataFrame:
     likely = candidates.where((differing <= allowed) & (F.col("item") < F.col("other")))
     both = "item.name", "other.name"
     pairs = likely.select(F.least(*both).alias("name_a"), F.greatest(*both).alias("name_b"))
-    similarity = jaccard(_trigrams_of("name_a"), _trigrams_of("name_b"))
-    # As a generator the measure runs once per distinct pair; a plain filter would be pushed into the join.
-    measured = pairs.distinct().withColumn("similarity", F.explode(F.array(similarity)))
+    with_sets = pairs.distinct().withColumns({"set_a": _trigrams_of("name_a"), "set_b": _trigrams_of("name_b")})
+    measured = with_sets.select("name_a", "name_b", computed_here(jaccard("set_a", "set_b")).alias("similarity"))
     return measured.where(F.col("similarity") >= threshold)
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.jobs.backfill import backfill, due_reports, write_manifest
-from tallyframe.layouts import CUSTOMER, LEDGER_HEADERS, LEGACY, SUMMARY, Layout, column_name
-from tallyframe.operators.comparison import Comparison, account_totals, reconcile
-from tallyframe.sinks.reports import report_folder, write_report
+from tallyframe.jobs.monthly_report import compare_by_month, write_monthly_report
+from tallyframe.layouts import CUSTOMER, LEGACY, SUMMARY, Layout
+from tallyframe.operators.comparison import Comparison, account_totals
 from tallyframe.sinks.sorted_table import publish_sorted
 from tallyframe.sinks.workbooks import export_workbooks, read_workbooks
 from tallyframe.sources.books import Books
@@ -18,19 +18,19 @@ from tallyframe.storage.workspace import output_folder
 CLOSING_DATE = date(2024, 11, 15)
 
 
-def monthly_comparison(books: Books, layout: Layout) -> Comparison:
-    """Compare one layout's invoice table with the ledger, each billing month on its own."""
+def _inputs(books: Books, layout: Layout) -> list[DataFrame]:
+    # With the files' own columns, so that a missing one is reported and does not read as nulls.
+    return [books.spark.read.parquet(books.path(table)) for table in ("ledger_entries", layout.table)]
 
-    def under_headers(table: str, headers: tuple[str, ...]) -> DataFrame:
-        return books.table(table).withColumnsRenamed({column_name(header): header for header in headers})
 
-    ledger, invoice = under_headers("ledger_entries", LEDGER_HEADERS), under_headers(layout.table, layout.headers)
-    return reconcile(ledger, invoice, by=["billing_month"])
+def monthly_comparison(books: Books, layout: Layout) -> Comparison:
+    """Compare one layout's invoice table with the ledger, each billing month on its own."""
+    return compare_by_month(*_inputs(books, layout))
 
 
 def _monthly_report(books: Books, layout: Layout, output_dir: str | None, run_date: date) -> DataFrame:
-    folder = report_folder(output_folder(books.spark, output_dir, f"{layout.name}_report"), run_date)
-    return write_report(monthly_comparison(books, layout), folder).rows
+    folder = output_folder(books.spark, output_dir, f"{layout.name}_report")
+    return write_monthly_report(*_inputs(books, layout), folder, run_date).rows
 
 
 def reconcile_legacy(

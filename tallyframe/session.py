@@ -32,10 +32,21 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on this machine alone."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that a shuffle starts with."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    """The partition count for shuffles that adaptive execution does not resize.
+
+    It is what the session asks for. Failing that, it is one per core, and on a cluster at least Spark's default.
+    """
+    for setting in ("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "spark.sql.shuffle.partitions"):
+        if asked := spark.conf.get(setting, None):
+            return int(asked)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def broadcast_limit(spark: SparkSession) -> int:

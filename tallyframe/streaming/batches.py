@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyframe.session import shuffle_partitions
 from tallyframe.storage.workspace import materialize, scratch_scope
 
 BatchHandler = Callable[[DataFrame, str], None]
@@ -34,7 +35,7 @@ def for_each_update(aggregation: DataFrame, handle: BatchHandler, folder: str) -
 
 def stream_defaults(spark: SparkSession) -> dict[str, str]:
     """The settings that streaming jobs run with wherever the session says nothing."""
-    cores = str(spark.sparkContext.defaultParallelism)
+    partitions = str(shuffle_partitions(spark))
     return {
         # State grows with the accounts seen, so it is kept on disk and not on the heap.
         "spark.sql.streaming.stateStore.providerClass": (
@@ -43,9 +44,9 @@ def stream_defaults(spark: SparkSession) -> dict[str, str]:
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         # Counting the rows of the state would cost a read for every write.
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        "spark.sql.shuffle.partitions": cores,
+        "spark.sql.shuffle.partitions": partitions,
         # Otherwise every batch starts one task per arriving file just to look up its size.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": partitions,
     }
 
 
