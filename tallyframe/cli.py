@@ -1,28 +1,22 @@
-"""The command line: compare two files, compare two folders, or run a job over the stored tables."""
+"""The command line: compare two files, folders or tables, or run a job over the stored books."""
 
 import argparse
 import inspect
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tallyframe.errors import InputError, SheetTooLongError
 from tallyframe.jobs.files import compare_files, compare_folders
+from tallyframe.jobs.monthly_report import write_monthly_report
 from tallyframe.layouts import LAYOUTS_BY_NAME
-from tallyframe.plans import archive, balances, estimates, merges, models, names, quality, reports, streams, uploads
+from tallyframe.plans.catalogue import JOBS
 from tallyframe.session import build_session
 from tallyframe.sinks.reports import report_folder
 from tallyframe.storage.publishing import publish_table
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in (reports, uploads, archive, quality, balances, merges, streams, names, estimates, models)
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and not name.startswith("_") and "data_dir" in inspect.signature(job).parameters
-}
-
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
@@ -54,12 +48,17 @@ def _parser() -> argparse.ArgumentParser:
     folders.add_argument("--layout", choices=LAYOUTS_BY_NAME, required=True)
     folders.set_defaults(action=_compare_folders)
 
+    tables = commands.add_parser("tables", help="compare a ledger table with an invoice table, month by month")
+    tables.add_argument("ledger", help="a Parquet table with billing_month, account_name and ccd_quantity")
+    tables.add_argument("invoice", help="a Parquet table with billing_month and the columns of any known layout")
+    tables.set_defaults(action=_compare_tables)
+
     run = commands.add_parser("run", help="run a job over the stored tables")
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("tables", help="the folder that holds <table>.parquet")
     run.set_defaults(action=_run_job)
 
-    for command in (files, folders, run):
+    for command in (files, folders, tables, run):
         command.add_argument("--output", required=True, help="the folder to write to")
         command.add_argument(
             "--run-date", type=date.fromisoformat, default=date.today(), help="the date in report names (today)"
@@ -77,6 +76,12 @@ def _compare_folders(spark: SparkSession, options: argparse.Namespace) -> str:
     return report_folder(options.output, options.run_date)
 
 
+def _compare_tables(spark: SparkSession, options: argparse.Namespace) -> str:
+    ledger, invoice = (spark.read.parquet(path) for path in (options.ledger, options.invoice))
+    write_monthly_report(ledger, invoice, options.output, options.run_date)
+    return report_folder(options.output, options.run_date)
+
+
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> str:
     job = JOBS[options.job]
     offered = {"output_dir": options.output, "run_date": options.run_date}

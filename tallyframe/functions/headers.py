@@ -1,5 +1,7 @@
 """Header checks as column expressions, so that one job checks any number of files or sheets."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,11 +38,14 @@ def position_of(headers: Column, header: str) -> Column:
     return (F.array_position(headers, header) - 1).cast("int")
 
 
-def locate_layout(cleaned_headers: Column) -> Column:
-    """A struct of the first fitting `layout` with its `name_col` and `quantity_col`; null if none fits."""
+def locate_layout(cleaned_headers: Column, spelt: Callable[[str], str] = str) -> Column:
+    """A struct of the first fitting `layout` with its `name_col` and `quantity_col`; null if none fits.
+
+    `spelt` turns a layout's header into the text to look for.
+    """
     choices = []
     for layout in LAYOUTS:
-        name_col, quantity_col = (position_of(cleaned_headers, header) for header in layout.headers)
+        name_col, quantity_col = (position_of(cleaned_headers, spelt(header)) for header in layout.headers)
         located = F.struct(
             F.lit(layout.name).alias("layout"), name_col.alias("name_col"), quantity_col.alias("quantity_col")
         )

@@ -5,15 +5,14 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.functions.quantities import nan_to_null
 from tallyframe.operators.balances import ACCOUNT_MONTH
 from tallyframe.operators.comparison import match_entries
+from tallyframe.operators.entry_history import is_applied, winning_corrections
 from tallyframe.operators.joins import lookup, null_safe_join
 from tallyframe.sources.books import SCHEMAS
 from tallyframe.storage.tables import AppendTable, KeyedTable
 from tallyframe.storage.workspace import materialize
 
-APPLIED_KINDS = ["add", "replace", "void"]
 LEDGER_SCHEMA = (
     "entry_id bigint, billing_month date, account_name string, ccd_quantity double, territory string, "
     "correction_id bigint, changed_at timestamp, voided boolean"
@@ -26,20 +25,6 @@ REPORT_SCHEMA = (
 )
 
 
-def winning_corrections(corrections: DataFrame) -> DataFrame:
-    """Each corrected entry as its latest addition, replacement or void leaves it, whatever arrived first."""
-    change = F.struct(
-        "changed_at",
-        "correction_id",
-        (F.col("change_kind") == "void").alias("voided"),
-        "billing_month",
-        "account_name",
-        nan_to_null("ccd_quantity").alias("ccd_quantity"),
-    )
-    applied = corrections.where(F.col("change_kind").isin(APPLIED_KINDS))
-    return applied.groupBy("entry_id").agg(F.max(change).alias("winner")).select("entry_id", "winner.*")
-
-
 class StoredLedger:
     """The ledger with its corrections applied.
 
@@ -78,10 +63,10 @@ class StoredLedger:
             "entry_id", "territory", F.struct("changed_at", "correction_id").alias("applied")
         )
         is_newer = F.col("applied").isNull() | (F.struct("changed_at", "correction_id") > F.col("applied"))
-        self._entries.upsert(batch_name, winning_corrections(corrections).join(stored, "entry_id", "left").where(is_newer))
+        winners = winning_corrections(corrections).join(stored, "entry_id", "left")
+        self._entries.upsert(batch_name, winners.where(is_newer))
 
-        is_applied = F.col("change_kind").isin(APPLIED_KINDS).eqNullSafe(True)
-        unknown = corrections.where(~is_applied).distinct()
+        unknown = corrections.where(~is_applied()).distinct()
         self._set_aside.append(batch_name, unknown.join(self.set_aside(), "correction_id", "left_anti"))
 
 
@@ -116,13 +101,16 @@ class StoredReport:
         after = entry_report(untouched.unionByName(standing, allowMissingColumns=True), totals)
 
         versions = before.withColumn("removed", F.lit(True)).unionByName(after.withColumn("removed", F.lit(False)))
-        sightings = versions.groupBy(*REPORT_COLUMNS).agg(F.count("*").alias("seen"), F.bool_and("removed").alias("removed"))
+        sightings = versions.groupBy(*REPORT_COLUMNS).agg(
+            F.count("*").alias("seen"), F.bool_and("removed").alias("removed")
+        )
         changes = materialize(sightings.where(F.col("seen") == 1).drop("seen"))
         if not changes.isEmpty():
             added = changes.where(~F.col("removed"))
             gone = null_safe_join(changes.where("removed"), added.select(*REPORT_KEYS), REPORT_KEYS, "left_anti")
             self._table.upsert(f"refresh-{uuid4().hex[:12]}", added.unionByName(gone))
-        return changes.select(F.when(F.col("removed"), "removed").otherwise("added").alias("change_kind"), *REPORT_COLUMNS)
+        change_kind = F.when(F.col("removed"), "removed").otherwise("added")
+        return changes.select(change_kind.alias("change_kind"), *REPORT_COLUMNS)
 
 
 def entry_report(entries: DataFrame, totals: DataFrame) -> DataFrame:

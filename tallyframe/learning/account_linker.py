@@ -3,7 +3,8 @@
 Reviews teach which words are abbreviations and which can be left out. Names are rewritten accordingly, and
 two names are candidates if they are then at most two edits apart, or have the same words in any order but for
 one word that only one of them has. Each rule ties a name to its near copies only, so there is no need to cap
-the candidates. The name matcher then picks among them.
+the candidates. Ledger names that come out the same are spellings of one account, and the one with the most entries
+stands for them all. The name matcher then picks among the candidates.
 """
 
 from functools import partial
@@ -50,7 +51,8 @@ def _judged_candidates(unknown: DataFrame, known: DataFrame, reviews: DataFrame)
     """The pairs that look alike or that a clerk confirmed, with any verdict on them as `same_account`."""
     verdicts = materialize(deciding_reviews(reviews).select(*PAIR, "same_account"))
     rewrites = materialize(learn_rewrites(verdicts))
-    rewritten = materialize_all(_rewrite(unknown, "invoice_name", rewrites), _rewrite(known, "ledger_name", rewrites))
+    accounts = _usual_spellings(_rewrite(known, "ledger_name", rewrites))
+    rewritten = materialize_all(_rewrite(unknown, "invoice_name", rewrites), accounts)
     confirmed = lookup(verdicts.where("same_account").select(*PAIR), known, ["ledger_name"], "left_semi")
     confirmed = lookup(confirmed, unknown, ["invoice_name"], "left_semi", skewed_like=verdicts)
     return materialize(_candidates(*rewritten).unionByName(confirmed).distinct().join(verdicts, PAIR, "left"))
@@ -83,10 +85,15 @@ def learn_rewrites(verdicts: DataFrame) -> DataFrame:
 
 def _rewrite(names: DataFrame, column: str, rewrites: DataFrame) -> DataFrame:
     """Each name with its `words` after rewriting. Names without any word are left out."""
-    placed = names.select(column, F.posexplode(words(column)).alias("place", "word"))
+    placed = over_all_cores(names).select("*", F.posexplode(words(column)).alias("place", "word"))
     rewritten = lookup(placed, rewrites, ["word"], "left").withColumn("word", F.coalesce("rewrite", "word"))
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
-    return rewritten.where(F.col("word") != "").groupBy(column).agg(in_order.alias("words"))
+    return rewritten.where(F.col("word") != "").groupBy(*names.columns).agg(in_order.alias("words"))
+
+
+def _usual_spellings(known: DataFrame) -> DataFrame:
+    usual = F.min(F.struct(-F.col("entries"), "ledger_name", "words")).alias("usual")
+    return known.groupBy(F.concat_ws("", "words")).agg(usual).select("usual.ledger_name", "usual.words")
 
 
 def _candidates(unknown: DataFrame, known: DataFrame) -> DataFrame:

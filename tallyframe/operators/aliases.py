@@ -24,9 +24,9 @@ def confirmed_aliases(reviews: DataFrame) -> DataFrame:
     return confirmed.groupBy(F.col("invoice_name").alias("account_name")).agg(latest)
 
 
-def alias_moves(balances: DataFrame, reviews: DataFrame) -> DataFrame:
-    """The unbooked `balances` of accounts whose `alias` is booked in that month."""
-    unbooked = materialize(balances.where(F.col("entry_count") == 0).join(confirmed_aliases(reviews), "account_name"))
+def alias_moves(balances: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The unbooked `balances` with each `alias` of their account, of a few at most, that is booked in that month."""
+    unbooked = materialize(balances.where(F.col("entry_count") == 0).join(aliases, "account_name"))
     booked = balances.where(F.col("entry_count") > 0).select(F.col("account_name").alias("alias"), "billing_month")
     return lookup(unbooked, booked, booked.columns, "left_semi")
 
@@ -41,7 +41,7 @@ def aliased_balances(balances: DataFrame, reviews: DataFrame) -> DataFrame:
 
     # A move adds lines to the alias and takes all of them from the unbooked account, which thereby drops out.
     both_ends = F.array(transfer("alias", 1), transfer("account_name", -1))
-    transfers = alias_moves(balances, reviews).select("billing_month", F.inline(both_ends))
+    transfers = alias_moves(balances, confirmed_aliases(reviews)).select("billing_month", F.inline(both_ends))
     stacked = balances.unionByName(transfers, allowMissingColumns=True).fillna(0, ["line_count", "moved_lines"])
     groups = stacked.groupBy("billing_month", "account_name").agg(
         F.when(F.sum("entry_count") > 0, sum_units("booked")).alias("booked"),

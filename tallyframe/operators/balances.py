@@ -13,6 +13,7 @@ from tallyframe.operators.joins import lookup
 from tallyframe.storage.workspace import materialize
 
 ACCOUNT_MONTH = ["account_name", "billing_month"]
+ABSENT = "absent"
 
 
 def stack_sides(entries: DataFrame, lines: DataFrame) -> DataFrame:
@@ -32,16 +33,22 @@ def account_balances(entries: DataFrame, lines: DataFrame, *measures: Column) ->
         sum_units("quantity").alias("billed"),
         *measures,
     )
-    status = (
-        F.when(F.col("entry_count") == 0, "invoice_only")
-        .when(F.col("line_count") == 0, "ledger_only")
-        .when(F.col("difference") == 0, "balanced")
-        .when(F.col("difference") < 0, "overbilled")
-        .when(F.col("difference") > 0, "underbilled")
-    )
+    status = balance_status(F.col("entry_count"), F.col("line_count"), F.col("difference"))
     return sums.withColumn("difference", booked_minus_billed()).withColumn("status", status)
 
 
+def balance_status(entry_count: Column, line_count: Column, difference: Column) -> Column:
+    """Which sides an account's month has and, if it has both, how they compare."""
+    return (
+        F.when(entry_count + line_count == 0, ABSENT)
+        .when(entry_count == 0, "invoice_only")
+        .when(line_count == 0, "ledger_only")
+        .when(difference == 0, "balanced")
+        .when(difference < 0, "overbilled")
+        .when(difference > 0, "underbilled")
+    )
+
+
 def booked_minus_billed() -> Column:
     return six_decimals(F.col("booked") - F.col("billed"))
 

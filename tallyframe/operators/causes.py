@@ -7,7 +7,7 @@ removes. So no unit is blamed twice, and the causes and the `unexplained` rest a
 2. `unreadable_quantities`: text like `1,200` counts as what it meant.
 3. `late_billing`: a line shipped in an earlier month moves to that month.
 4. `misspelt_names`: an unbooked name's units move to the booked account that clerks confirmed for it, or
-   else to the only one that folds to the same letters.
+   else, if the ledger never had the name, to the one account that it is a slight misspelling of.
 5. `double_entries`: entries keyed twice are taken out, if that brings the account closer to balance.
 
 Steps 3 and 4 only move units, so each of them sums to zero over the whole result.
@@ -19,15 +19,17 @@ from pyspark.sql import functions as F
 from tallyframe.functions.dates import utc_month
 from tallyframe.functions.names import fold
 from tallyframe.functions.quantities import six_decimals, sum_units
-from tallyframe.operators.aliases import alias_moves
+from tallyframe.operators.aliases import alias_moves, confirmed_aliases, deciding_reviews
 from tallyframe.operators.balances import ACCOUNT_MONTH, booked_minus_billed
 from tallyframe.operators.duplicates import BILLING_COLUMNS, surplus_lines
 from tallyframe.operators.invoice_lines import with_recovered
-from tallyframe.operators.joins import lookup
+from tallyframe.operators.spellings import distinct_names, nearest_names
 from tallyframe.storage.workspace import materialize
 
 LINE_CAUSES = ["repeated_lines", "unreadable_quantities", "late_billing"]
 CAUSES = [*LINE_CAUSES, "misspelt_names", "double_entries"]
+# A name counts as mistyped only if it has more than this many letters and digits for each edit.
+LETTERS_PER_TYPO = 5
 
 
 def difference_causes(entries: DataFrame, lines: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -102,18 +104,23 @@ def _corrected_billed() -> Column:
 
 def _misspelt_units(months: DataFrame, reviews: DataFrame) -> DataFrame:
     """The `misspelt_names` cause: negative under the wrong spelling and positive at the account meant."""
-    folded = months.withColumn("folded", fold("account_name"))
-    lookalikes = (
-        folded.where((F.col("entry_count") > 0) & (F.col("folded") != ""))
-        .groupBy("folded", "billing_month")
-        .agg(F.when(F.count("*") == 1, F.min("account_name")).alias("lookalike"))
+    confirmed = confirmed_aliases(reviews).withColumn("is_confirmed", F.lit(True))
+    guessed = _likely_typos(months, reviews).withColumn("is_confirmed", F.lit(False))
+    moves = alias_moves(months, confirmed.unionByName(guessed)).groupBy(*ACCOUNT_MONTH).agg(
+        F.max_by("alias", "is_confirmed").alias("meant"), F.first(_corrected_billed()).alias("units")
     )
-    unbooked = lookup(folded.where(F.col("entry_count") == 0), lookalikes, ["folded", "billing_month"], "left")
-    moves = unbooked.join(alias_moves(months, reviews).select(*ACCOUNT_MONTH, "alias"), ACCOUNT_MONTH, "left")
-    meant = F.coalesce("alias", "lookalike")
     both_ends = F.array(
-        F.struct(F.col("account_name"), (-_corrected_billed()).alias("units")),
-        F.struct(meant.alias("account_name"), _corrected_billed().alias("units")),
+        F.struct("account_name", F.negate("units").alias("units")),
+        F.struct(F.col("meant").alias("account_name"), "units"),
     )
-    transfers = moves.where(meant.isNotNull()).select("billing_month", F.inline(both_ends))
+    transfers = moves.select("billing_month", F.inline(both_ends))
     return transfers.groupBy(*ACCOUNT_MONTH).agg(sum_units("units").alias("misspelt_names"))
+
+
+def _likely_typos(months: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Each never booked name with the one ledger name nearest to it as `alias`, unless a clerk told the two apart."""
+    nearest = nearest_names(*distinct_names(months, F.col("entry_count")), compared_as=fold)
+    is_slight = F.col("edit_distance") * LETTERS_PER_TYPO < F.length(fold("invoice_name"))
+    denied = deciding_reviews(reviews).where(~F.col("same_account"))
+    likely = nearest.where((F.col("tied_names") == 1) & is_slight).select("invoice_name", "ledger_name")
+    return likely.join(denied, likely.columns, "left_anti").toDF("account_name", "alias")

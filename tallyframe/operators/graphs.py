@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.operators.joins import lookup
+from tallyframe.operators.running import Scan, accumulate, running_sum
 from tallyframe.session import rows_per_task
 from tallyframe.storage.workspace import materialize
 
@@ -28,10 +29,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     merges = []
     for seed in count():
         merges.append(materialize(_lowest_neighbours(links, seed)))
+        merged = links
         for end in ("a", "b"):
-            merged = lookup(links, merges[-1].withColumnRenamed("node", end), [end])
-            links = merged.withColumn(end, F.col("component")).drop("component")
-        links = materialize(links.where(F.col("a") != F.col("b")).distinct())
+            merged = lookup(merged, merges[-1].withColumnRenamed("node", end), [end], skewed_like=links)
+            merged = merged.withColumn(end, F.col("component")).drop("component")
+        links = materialize(merged.where(F.col("a") != F.col("b")).distinct())
         if links.count() <= rows_per_task(links.sparkSession):
             break
 
@@ -73,35 +75,51 @@ def greedy_matching(
 ) -> DataFrame:
     """The candidates accepted by going through them in `order` and skipping those with an end already taken.
 
-    Ends are taken separately for each value of `scope`, and `order` must be free of ties. A candidate that
-    comes first for both its ends is accepted whatever happens elsewhere, so each pass accepts all of those at
-    once and gives the same result as the sequential walk (Blelloch, Fineman and Shun, 2012).
+    Ends are taken separately for each value of `scope`, and `order` must be free of ties. Two steps take turns,
+    and each accepts only what the sequential walk would (Blelloch, Fineman and Shun, "Greedy Sequential Maximal
+    Independent Set and Matching are Parallel on Average", 2012). The first accepts every candidate that comes
+    first for both its ends, which usually settles nearly all. The second walks through one task's worth of the
+    earliest candidates left, which keeps a crowd that all want the same ends from taking a pass per pair.
     """
-    ranking = [*order, *candidates.drop(*order).columns]
-    remaining, accepted = materialize(candidates.select(*ranking)), []
+    ends, per_task = (left, right), rows_per_task(candidates.sparkSession)
+    remaining, accepted = materialize(candidates.select(*order, *candidates.drop(*order).columns)), []
     while True:
-        first_for_left, first_for_right = (
-            remaining.groupBy(*scope, end).agg(F.min(F.struct(*ranking)).alias("first")).select("first.*")
-            for end in (left, right)
-        )
-        accepted.append(materialize(first_for_left.join(first_for_right, [*scope, left, right], "left_semi")))
-        for end in (left, right):
-            remaining = lookup(remaining, accepted[-1].select(*scope, end), [end, *scope], "left_anti")
-        remaining = materialize(remaining)
-        largest_scope = remaining.groupBy(*scope).count().agg(F.max("count")).first()[0] or 0
-        if largest_scope <= rows_per_task(remaining.sparkSession):
+        accepted.append(materialize(_first_for_both_ends(remaining, ends, scope)))
+        remaining = _with_free_ends(remaining, accepted[-1], ends, scope)
+        if remaining.groupBy(*scope).count().where(F.col("count") > per_task).isEmpty():
             break
+        placed = accumulate(remaining, scope, Scan(order, {"place": running_sum(F.lit(1))}))
+        earliest = placed.where(F.col("place") <= per_task).drop("place")
+        accepted.append(materialize(_walked(earliest, ends, order, scope)))
+        remaining = _with_free_ends(remaining, accepted[-1], ends, scope)
+    return reduce(DataFrame.unionByName, accepted, _walked(remaining, ends, order, scope)).select(*candidates.columns)
+
+
+def _first_for_both_ends(candidates: DataFrame, ends: Sequence[str], scope: Sequence[str]) -> DataFrame:
+    """For `candidates` that sort by their columns from left to right."""
+    first = F.min(F.struct(*candidates.columns)).alias("first")
+    for_left, for_right = (candidates.groupBy(*scope, end).agg(first).select("first.*") for end in ends)
+    return for_left.join(for_right, [*scope, *ends], "left_semi")
+
+
+def _with_free_ends(candidates: DataFrame, accepted: DataFrame, ends: Sequence[str], scope: Sequence[str]) -> DataFrame:
+    free = candidates
+    for end in ends:
+        free = lookup(free, accepted.select(end, *scope), [end, *scope], "left_anti", skewed_like=candidates)
+    return materialize(free)
+
+
+def _walked(candidates: DataFrame, ends: Sequence[str], order: Sequence[str], scope: Sequence[str]) -> DataFrame:
+    """What the sequential walk accepts. Each `scope` must have no more `candidates` than fit a task."""
 
     def walk(contested: pa.Table) -> pa.Table:
         contested = contested.sort_by([(column, "ascending") for column in order])
         taken_left, taken_right, keep = set(), set(), []
-        for a, b in zip(contested[left].to_pylist(), contested[right].to_pylist()):
+        for a, b in zip(*(contested[end].to_pylist() for end in ends)):
             keep.append(a not in taken_left and b not in taken_right)
             if keep[-1]:
                 taken_left.add(a)
                 taken_right.add(b)
         return contested.filter(keep)
 
-    if largest_scope:
-        accepted.append(remaining.groupBy(*scope).applyInArrow(walk, remaining.schema))
-    return reduce(DataFrame.unionByName, accepted).select(*candidates.columns)
+    return candidates.groupBy(*scope).applyInArrow(walk, candidates.schema)

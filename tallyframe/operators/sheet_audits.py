@@ -6,7 +6,8 @@ from os.path import commonprefix
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.headers import clean_header
+from tallyframe.functions.evaluation import computed_here
+from tallyframe.functions.headers import clean_header, locate_layout
 from tallyframe.functions.quantities import six_decimals, sum_units
 from tallyframe.layouts import FOOTER_NAME, LAYOUTS, UNKNOWN_LAYOUT
 from tallyframe.operators.running import Scan, accumulate, running_last
@@ -22,29 +23,33 @@ def _loosen(header: str) -> str:
 
 def near_misses(sheets: DataFrame, rows: DataFrame) -> DataFrame:
     """For each listed sheet without a layout, the first row that fits one once spelling is ignored."""
+    row = F.col("header_row")
+    cause = F.when(row == 0, "spelling").when(row > 0, "rows_above_header").otherwise("unrecognised")
+    return _loose_layouts(sheets, rows).select(
+        "sheet_id", cause.alias("cause"), "header_row", F.col("layout").alias("likely_layout")
+    )
+
+
+def salvaged_lines(sheets: DataFrame, rows: DataFrame) -> DataFrame:
+    """The invoice lines of the `near_misses`, read from below the row that fits a layout."""
+    layouts = materialize(_loose_layouts(sheets, rows).where(F.col("layout").isNotNull()))
+    lines = sheet_lines(rows, layouts).where(F.col("row_no") > F.col("header_row"))
+    return lines.select("sheet_id", "row_no", "layout", "account_name", "quantity_text", "quantity")
+
+
+def _loose_layouts(sheets: DataFrame, rows: DataFrame) -> DataFrame:
+    """The listed sheets without a layout, each with its first `header_row` that loosely fits one, or nulls."""
     # One search per row sets most data rows aside before each of their cells has to be loosened.
     shared_start = commonprefix([_loosen(layout.name_header) for layout in LAYOUTS])
     hint = "(?i)" + f"{NOT_ASCII_ALPHANUMERIC}*+".join(shared_start)
     loosened = rows.where(F.concat_ws("", "cells").rlike(hint)).withColumn(
         "loose", F.transform("cells", lambda cell: F.lower(F.regexp_replace(cell, NOT_ASCII_ALPHANUMERIC, "")))
     )
-
-    def has(header: str) -> Column:
-        return F.array_contains("loose", _loosen(header))
-
-    fit = F.coalesce(
-        *(F.when(has(layout.name_header) & has(layout.quantity_header), layout.name) for layout in LAYOUTS)
-    )
-    fitting_row = F.when(F.col("fit").isNotNull(), F.col("row_no"))
-    first_fits = loosened.withColumn("fit", fit).groupBy("sheet_id").agg(
-        F.min(fitting_row).alias("header_row"), F.min_by("fit", fitting_row).alias("likely_layout")
-    )
-    header_row = F.col("header_row")
-    cause = F.when(header_row == 0, "spelling").when(header_row > 0, "rows_above_header").otherwise("unrecognised")
+    fits = loosened.withColumn("fit", computed_here(locate_layout(F.col("loose"), _loosen)))
+    first = F.min(F.struct(F.col("row_no").alias("header_row"), "fit")).alias("first")
+    first_fits = fits.where(F.col("fit").isNotNull()).groupBy("sheet_id").agg(first)
     rejected = sheets.join(sheet_layouts(rows), "sheet_id", "left_anti")
-    return rejected.join(first_fits, "sheet_id", "left").select(
-        "sheet_id", cause.alias("cause"), "header_row", "likely_layout"
-    )
+    return rejected.join(first_fits, "sheet_id", "left").select("sheet_id", "first.header_row", "first.fit.*")
 
 
 def header_usage(sheets: DataFrame, rows: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Looking past spelling: accounts whose names differ only in case, punctuation or a few typing errors."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.evaluation import computed_here
@@ -36,19 +38,28 @@ def folded_balances(balances: DataFrame) -> DataFrame:
     )
 
 
-def distinct_names(entries: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each `invoice_name` that the ledger has in no month, and each `ledger_name`, from one scan."""
-    named = stack_sides(entries, lines).where(F.col("account_name").isNotNull())
-    names = materialize(named.groupBy("account_name").agg(F.bool_or("is_entry").alias("in_ledger")))
-    unknown = names.where(~F.col("in_ledger")).select(F.col("account_name").alias("invoice_name"))
-    return unknown, names.where("in_ledger").select(F.col("account_name").alias("ledger_name"))
+def distinct_names(rows: DataFrame, entry_count: Column) -> tuple[DataFrame, DataFrame]:
+    """Split the names in `rows`, of which each stands for `entry_count` ledger entries, with one scan.
+
+    Returns each `invoice_name` that has no entry in any month, and each `ledger_name` with its `entries`.
+    """
+    named = rows.where(F.col("account_name").isNotNull())
+    names = materialize(named.groupBy("account_name").agg(F.sum(entry_count.cast("bigint")).alias("entries")))
+    unknown = names.where(F.col("entries") == 0).select(F.col("account_name").alias("invoice_name"))
+    return unknown, names.where(F.col("entries") > 0).withColumnRenamed("account_name", "ledger_name")
+
+
+def unknown_and_known_names(entries: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `distinct_names` of the ledger and the invoices."""
+    return distinct_names(stack_sides(entries, lines), F.col("is_entry"))
 
 
-def nearest_names(entries: DataFrame, lines: DataFrame, max_distance: int = 2) -> DataFrame:
-    """For each unknown invoice name, the ledger name fewest edits away, case ignored, and how many tie."""
-    unknown, known = distinct_names(entries, lines)
-    unknown = unknown.withColumn("probe", F.lower("invoice_name"))
-    known = known.groupBy(F.lower("ledger_name").alias("target")).agg(
+def nearest_names(
+    unknown: DataFrame, known: DataFrame, compared_as: Callable[[str], Column] = F.lower, max_distance: int = 2
+) -> DataFrame:
+    """For each `unknown` invoice name, the `known` ledger name fewest edits away, and how many tie with it."""
+    unknown = unknown.withColumn("probe", compared_as("invoice_name"))
+    known = known.groupBy(compared_as("ledger_name").alias("target")).agg(
         F.min("ledger_name").alias("ledger_name"), F.count("*").alias("spellings")
     )
     pairs = lookup(within_distance(unknown.select("probe").distinct(), known, max_distance), known, ["target"])
@@ -77,11 +88,10 @@ def pair_one_sided(balances: DataFrame, max_distance: int = 3) -> DataFrame:
     close = within_distance(
         unbooked.select(*probe_key).distinct(), unbilled.select(*target_key).distinct(), max_distance, ["billing_month"]
     )
-    candidates = (
-        join_many(join_many(close, unbooked, probe_key), unbilled, target_key)
-        .withColumn("difference", booked_minus_billed())
-        .withColumn("gap", F.coalesce(F.abs("difference"), F.lit(float("inf"))))
-        .select("billing_month", "invoice_name", "ledger_name", "edit_distance", "booked", "billed", "difference", "gap")
+    candidates = join_many(materialize(join_many(close, unbooked, probe_key)), unbilled, target_key).select(
+        "billing_month", "invoice_name", "ledger_name", "edit_distance", "booked", "billed"
     )
+    gap = F.coalesce(F.abs("difference"), F.lit(float("inf")))
+    candidates = candidates.withColumn("difference", booked_minus_billed()).withColumn("gap", gap)
     order = ["gap", "edit_distance", "invoice_name", "ledger_name"]
     return greedy_matching(candidates, "invoice_name", "ledger_name", order, ["billing_month"]).drop("gap")

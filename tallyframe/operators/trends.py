@@ -1,6 +1,6 @@
 """How each account's balance develops from month to month.
 
-These take `account_balances` or `billed_months`, which have one row per account and month. A window over
+These work on one row per account and month, such as `account_balances` or `billed_months`. A window over
 an account is therefore as long as the calendar, however many lines the account has.
 """
 
@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import month_number
 from tallyframe.functions.quantities import median_of, nan_to_null, six_decimals, sum_units
-
-ABSENT = "absent"
+from tallyframe.layouts import LAYOUTS
+from tallyframe.operators.balances import ABSENT
 
 
 def account_history() -> WindowSpec:
@@ -38,6 +38,34 @@ def running_balances(balances: DataFrame) -> DataFrame:
     )
 
 
+def aged_balances(balances: DataFrame) -> DataFrame:
+    """The accounts whose last running balance is not zero, summed up by its `direction` and `open_since`."""
+    latest = running_balances(balances).groupBy("account_name").agg(
+        *(F.max_by(column, "billing_month").alias(column) for column in ("running_difference", "open_since"))
+    )
+    balance = F.col("running_difference")
+    direction = F.when(balance < 0, "overbilled").otherwise("underbilled").alias("direction")
+    return latest.where(balance != 0).groupBy("open_since", direction).agg(
+        F.count("*").alias("account_count"),
+        F.sum(F.abs(balance)).alias("open_units"),
+        F.max(F.abs(balance)).alias("largest_units"),
+    )
+
+
+def layout_changes(lines: DataFrame) -> DataFrame:
+    """The months in which an account was billed in other `layouts`, like `legacy+summary`, than the time before."""
+    used = [F.when(F.bool_or(F.col("layout") == layout.name), layout.name) for layout in LAYOUTS]
+    named = lines.where(F.col("account_name").isNotNull())
+    months = named.groupBy("account_name", "billing_month").agg(F.concat_ws("+", *used).alias("layouts"))
+    compared = months.withColumns(
+        {
+            "previous_month": F.lag("billing_month").over(account_history()),
+            "previous_layouts": F.lag("layouts").over(account_history()),
+        }
+    )
+    return compared.where(F.col("layouts") != F.col("previous_layouts"))
+
+
 def offsetting_months(balances: DataFrame) -> DataFrame:
     """Pairs of consecutive months whose differences cancel, paired off from the earliest month on."""
 

@@ -45,6 +45,11 @@ def header_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheet_audits.near_misses(*_archive(spark, data_dir))
 
 
+def salvage_rejected_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the invoice lines of the rejected sheets that only have misspelt headers or title rows above them."""
+    return sheet_audits.salvaged_lines(*_archive(spark, data_dir))
+
+
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which columns the supplier uses in each layout, and when each was first and last seen."""
     return sheet_audits.header_usage(*_archive(spark, data_dir))

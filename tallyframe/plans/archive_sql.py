@@ -79,20 +79,23 @@ SELECT sheet_id, row_no, layout, account_name, quantity_text,
 FROM sheet_lines
 """
 
-HEADER_NEAR_MISSES = f"""
-WITH {ARCHIVE},
+# Adds `first_fits`: each sheet's first row that fits a layout once spelling is ignored.
+LOOSE_FITS = f"""{ARCHIVE},
 loosened AS (
     SELECT *, list_transform(cells, lambda c: lower(regexp_replace(c, '[^A-Za-z0-9]', '', 'g'))) AS loose
     FROM sheet_rows
 ),
 first_fits AS (
-    SELECT DISTINCT ON (sheet_id) sheet_id, row_no AS header_row,
+    SELECT DISTINCT ON (sheet_id) sheet_id, row_no AS header_row, loose,
            CASE WHEN list_has_all(loose, ['shiptodealer', 'shipped']) THEN 'legacy'
                 WHEN list_has_all(loose, ['shipto', 'newunit']) THEN 'summary'
                 WHEN list_has_all(loose, ['shiptocustomername', 'newunit']) THEN 'customer'
            END AS likely_layout
     FROM loosened WHERE likely_layout IS NOT NULL ORDER BY sheet_id, row_no
-)
+)"""
+
+HEADER_NEAR_MISSES = f"""
+WITH {LOOSE_FITS}
 SELECT sheet_id,
        CASE WHEN header_row = 0 THEN 'spelling' WHEN header_row > 0 THEN 'rows_above_header'
             ELSE 'unrecognised' END AS cause,
@@ -100,6 +103,22 @@ SELECT sheet_id,
 FROM invoice_sheets ANTI JOIN located USING (sheet_id) LEFT JOIN first_fits USING (sheet_id)
 """
 
+SALVAGED_LINES = f"""
+WITH {LOOSE_FITS},
+picked AS (
+    SELECT sheet_id, row_no, layout,
+           cells[list_position(loose, lower(replace(name_header, ' ', '')))] AS name_cell,
+           cells[list_position(loose, lower(replace(quantity_header, ' ', '')))] AS quantity_cell
+    FROM invoice_sheets ANTI JOIN located USING (sheet_id) JOIN first_fits USING (sheet_id)
+    JOIN layouts ON layout = likely_layout JOIN sheet_rows USING (sheet_id)
+    WHERE row_no > header_row
+)
+SELECT sheet_id, row_no, layout, if(name_cell IN ({MISSING_MARKERS}), NULL, name_cell) AS account_name,
+       if(quantity_cell IN ({MISSING_MARKERS}), NULL, quantity_cell) AS quantity_text,
+       {number("quantity_text")} AS quantity
+FROM picked
+"""
+
 HEADER_DRIFT = f"""
 WITH {ARCHIVE},
 headers AS (SELECT sheet_id, unnest(cells) AS raw_header FROM sheet_rows WHERE row_no = 0)

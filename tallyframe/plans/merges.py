@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyframe.jobs.corrections import StoredLedger, StoredReport, winning_corrections
-from tallyframe.jobs.late_lines import StoredTotals, is_late
+from tallyframe.jobs.corrections import StoredLedger, StoredReport
+from tallyframe.jobs.late_lines import StoredTotals
 from tallyframe.layouts import SUMMARY
+from tallyframe.operators.closing import is_late
 from tallyframe.operators.comparison import account_totals
+from tallyframe.operators.entry_history import winning_corrections
 from tallyframe.sources.books import Books
 from tallyframe.storage.workspace import output_folder
 

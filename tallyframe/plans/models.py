@@ -11,7 +11,7 @@ from tallyframe.learning.forecast import forecast_month
 from tallyframe.learning.mismatch_risk import mismatch_risks
 from tallyframe.learning.name_matcher import NameMatcher
 from tallyframe.operators.balances import billed_months
-from tallyframe.operators.spellings import distinct_names
+from tallyframe.operators.spellings import unknown_and_known_names
 from tallyframe.sources.books import Books
 from tallyframe.storage.publishing import publish_table
 from tallyframe.storage.workspace import output_folder, scratch_scope
@@ -43,7 +43,7 @@ def link_unmatched_accounts(
     books = Books(spark, data_dir)
     reviews = books.table("name_reviews").where(F.col("reviewed_at") < learn_until)
     with scratch_scope():
-        proposals = propose_accounts(*distinct_names(books.ledger(), books.lines()), reviews)
+        proposals = propose_accounts(*unknown_and_known_names(books.ledger(), books.lines()), reviews)
         return publish_table(proposals, f"{output_folder(spark, output_dir, 'proposals')}/review_queue")
 
 

@@ -19,7 +19,7 @@ def reconcile_folded_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_ledger_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest the ledger account within two edits that a mistyped invoice name most likely means."""
     books = Books(spark, data_dir)
-    return spellings.nearest_names(books.ledger(), books.lines())
+    return spellings.nearest_names(*spellings.unknown_and_known_names(books.ledger(), books.lines()))
 
 
 def pair_unmatched_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

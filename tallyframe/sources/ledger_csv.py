@@ -58,8 +58,8 @@ def read_ledger_export(spark: SparkSession, path: str, line_breaks_in_fields: bo
     Spark splits each file across tasks unless fields may hold line breaks. All files below `path` must
     have the same header, and every record as many fields as the header; anything else fails the job.
     """
-    export = spark.read.csv(
-        path, header=True, escape='"', multiLine=line_breaks_in_fields, enforceSchema=False, mode="FAILFAST"
-    )
+    # With column pruning the reader would not notice a record of the wrong length.
+    reader = spark.read.options(header=True, escape='"', enforceSchema=False, mode="FAILFAST", columnPruning=False)
+    export = reader.csv(path, multiLine=line_breaks_in_fields)
     require_columns("ledger", export.columns, LEDGER_HEADERS)
     return export.select(*(null_if_missing(F.col(header)).alias(header) for header in LEDGER_HEADERS))

@@ -2,7 +2,8 @@
 
 import pytest
 
-from tallyframe.cli import JOBS, main
+from tallyframe.cli import main
+from tallyframe.plans.catalogue import JOBS
 from tests.helpers import assert_same_rows, visible
 from tests.workbooks import report_in, workbook
 

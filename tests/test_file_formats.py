@@ -168,6 +168,10 @@ def test_large_exports_go_through_sparks_reader(spark, tmp_path):
     ledger = read_ledger_export(spark, str(tmp_path / "good.csv"), line_breaks_in_fields=True)
     assert_same_rows(ledger, [('A "x",\nInc', "5"), (" 007\\", None)])
 
+    (tmp_path / "long.csv").write_text("CCD Quantity,Type,Account Name\n5,Add,Alder, Inc\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_ledger_export(spark, str(tmp_path / "long.csv")).collect()
+
     (tmp_path / "bad.csv").write_text("account name,CCD Quantity\nA,1\n")
     with pytest.raises(MissingColumnsError, match="Account Name"):
         read_ledger_export(spark, str(tmp_path / "bad.csv"))

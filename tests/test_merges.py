@@ -3,8 +3,9 @@
 from pyspark.sql import functions as F
 
 from tallyframe.jobs.corrections import REPORT_COLUMNS, StoredLedger, StoredReport, entry_report
-from tallyframe.jobs.late_lines import StoredTotals, is_late
+from tallyframe.jobs.late_lines import StoredTotals
 from tallyframe.layouts import SUMMARY
+from tallyframe.operators.closing import is_late
 from tallyframe.operators.comparison import account_totals
 from tallyframe.plans import merges_sql
 from tallyframe.sources.books import Books

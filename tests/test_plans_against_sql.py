@@ -7,6 +7,8 @@ from tallyframe.plans import (
     archive_sql,
     balances,
     balances_sql,
+    history,
+    history_sql,
     merges,
     merges_sql,
     names,
@@ -67,6 +69,12 @@ STATEMENTS = {
     names.reconcile_folded_names: names_sql.FOLDED_BALANCES,
     names.reconcile_reviewed_aliases: names_sql.ALIASED_BALANCES,
     names.account_identity_clusters: names_sql.IDENTITY_CLUSTERS,
+    history.close_restatements: history_sql.CLOSE_RESTATEMENTS,
+    history.arrival_completeness: history_sql.ARRIVAL_COMPLETENESS,
+    history.open_balance_aging: history_sql.OPEN_BALANCE_AGING,
+    history.layout_migrations: history_sql.LAYOUT_MIGRATIONS,
+    history.ledger_entry_history: history_sql.ENTRY_VERSIONS,
+    archive.salvage_rejected_sheets: archive_sql.SALVAGED_LINES,
 }
 
 
