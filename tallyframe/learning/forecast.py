@@ -48,7 +48,8 @@ def _as_of(accounts: DataFrame, ages: range) -> DataFrame:
     """For each month `ages` back, the accounts billed just before it, with what was known of them then."""
     age = F.col("age")
     due = accounts.withColumn("age", F.explode(F.lit(list(ages)))).where(F.map_contains_key("by_age", age + 1))
-    seen = due.withColumn("seen", F.filter(F.map_keys("by_age"), lambda past: past.between(age + 1, age + HISTORY_MONTHS)))
+    known_then = F.filter(F.map_keys("by_age"), lambda past: past.between(age + 1, age + HISTORY_MONTHS))
+    seen = due.withColumn("seen", known_then)
     # A month without lines counts 0, but only since the account's first month.
     history = F.transform(F.sequence(age + 1, F.array_max("seen")), lambda past: finite_or_zero(F.col("by_age")[past]))
     return seen.withColumn("history", history).select(

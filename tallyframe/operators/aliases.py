@@ -60,9 +60,8 @@ def identity_clusters(reviews: DataFrame, entries: DataFrame) -> DataFrame:
     A cluster is named after its spelling with the most ledger entries. It has a conflict if a clerk found two
     of its names to be different accounts.
     """
-    decisions = materialize(
-        deciding_reviews(reviews).select(F.col("invoice_name").alias("a"), F.col("ledger_name").alias("b"), "same_account")
-    )
+    latest = deciding_reviews(reviews).drop("reviewed_at", "review_id")
+    decisions = materialize(latest.withColumnsRenamed({"invoice_name": "a", "ledger_name": "b"}))
     names = decisions.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     members = materialize(
         names.join(connected_components(decisions.where("same_account")), "node", "left").select(
@@ -71,7 +70,7 @@ def identity_clusters(reviews: DataFrame, entries: DataFrame) -> DataFrame:
     )
     denials = decisions.where(~F.col("same_account"))
     for end in ("a", "b"):
-        denials = lookup(denials, members.toDF(end, f"cluster_{end}"), [end])
+        denials = lookup(denials, members.toDF(end, f"cluster_{end}"), [end], skewed_like=decisions)
     conflicts = denials.where(F.col("cluster_a") == F.col("cluster_b")).select(
         F.col("cluster_a").alias("cluster"), F.lit(True).alias("has_conflict")
     )

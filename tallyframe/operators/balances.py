@@ -160,7 +160,8 @@ def claims(entries: DataFrame, lines: DataFrame) -> DataFrame:
 def excess_candidates(entries: DataFrame, lines: DataFrame) -> DataFrame:
     """For each overbilled month, how many lines equal the excess, and the one of them that arrived last."""
     overbilled = account_balances(entries, lines).where(F.col("status") == "overbilled")
-    excesses = materialize(overbilled.select("billing_month", "account_name", F.negate("difference").alias("excess_units")))
+    excess = F.negate("difference").alias("excess_units")
+    excesses = materialize(overbilled.select("billing_month", "account_name", excess))
     sized = lines.select(
         *ACCOUNT_MONTH, six_decimals(F.col("quantity")).alias("excess_units"), "layout", "line_id", "received_at"
     )

@@ -110,7 +110,8 @@ def _measure(segments: DataFrame, limit: int, scope: Sequence[str]) -> DataFrame
     may_be_close = F.greatest(F.bit_count(in_probe), F.bit_count(in_target)) - shared <= 2 * limit
     distance = F.levenshtein("probe", "target", limit)
     pairs = side("probe", True).join(side("target", False).hint("merge"), ["bucket", *scope])
-    return pairs.where(may_be_close & (distance >= 0)).select(*scope, "probe", "target", distance.alias("edit_distance"))
+    close = pairs.where(may_be_close & (distance >= 0))
+    return close.select(*scope, "probe", "target", distance.alias("edit_distance"))
 
 
 def _bigram_bits(text: str) -> Column:

@@ -87,14 +87,12 @@ def _scan_in_slices(rows: DataFrame, keys: Sequence[str], scan: Scan) -> DataFra
     # Range boundaries come from a sample, so the slices are stored before two branches rely on them.
     sliced = materialize(_scan_whole_keys(marked, slice_keys, [scan]))
 
-    def whole_slice(name: str, column: Running) -> Column:
-        return F.col(name) if scan.include_current else column.combine(F.col(name), column.value)
+    def carried_in(name: str, column: Running) -> Column:
+        subtotal = F.col(name) if scan.include_current else column.combine(F.col(name), column.value)
+        earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        return column.aggregate(subtotal).over(earlier).alias(f"_carried_{name}")
 
-    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = sliced.where("_ends_slice").select(
-        *slice_keys,
-        *(column.aggregate(whole_slice(name, column)).over(earlier).alias(f"_carried_{name}") for name, column in columns),
-    )
+    carried = sliced.where("_ends_slice").select(*slice_keys, *(carried_in(name, column) for name, column in columns))
     # `carried` has at most one row per hot key plus one per slice.
     joined = null_safe_join(sliced, F.broadcast(carried), slice_keys)
     return joined.select(

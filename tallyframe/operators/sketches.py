@@ -42,7 +42,8 @@ def estimate_coverage(sketches: DataFrame) -> DataFrame:
         accounts("invoice").alias("invoice_accounts"),
         accounts("ledger", "invoice").alias("all_accounts"),
     ]
-    return sketches.groupBy("billing_month").agg(*measures).unionByName(sketches.agg(*measures), allowMissingColumns=True)
+    monthly = sketches.groupBy("billing_month").agg(*measures)
+    return monthly.unionByName(sketches.agg(*measures), allowMissingColumns=True)
 
 
 def difference_quantiles(

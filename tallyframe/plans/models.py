@@ -33,7 +33,8 @@ def learn_name_matcher(
     matcher = NameMatcher.learn(reviews.where(is_earlier))
     matcher.save(spark, f"{output_folder(spark, output_dir, 'name_matcher')}/model")
     scored = matcher.score(reviews.where(~is_earlier).dropna(subset=["invoice_name", "ledger_name"]))
-    return scored.select("review_id", "same_account", "match_score", (F.col("match_score") >= 0.5).alias("predicted_same"))
+    predicted_same = (F.col("match_score") >= 0.5).alias("predicted_same")
+    return scored.select("review_id", "same_account", "match_score", predicted_same)
 
 
 def link_unmatched_accounts(

@@ -58,7 +58,8 @@ def sorted_account_totals(spark: SparkSession, data_dir: str, output_dir: str |
     """Store each summary-layout account's total over all months, numbered in name order."""
     totals = account_totals(Books(spark, data_dir).lines(SUMMARY), [], F.count("*").alias("line_count"))
     target = f"{output_folder(spark, output_dir, 'sorted_totals')}/account_totals"
-    return publish_sorted(totals, target, "account_name").select("account_name", "sort_no", "total_quantity", "line_count")
+    numbered = publish_sorted(totals, target, "account_name")
+    return numbered.select("account_name", "sort_no", "total_quantity", "line_count")
 
 
 def export_report_workbooks(

@@ -32,7 +32,8 @@ def upload_run_outcomes(spark: SparkSession, data_dir: str, output_dir: str | No
     books = Books(spark, data_dir)
     requests = books.table("run_requests")
     decoded = decode_requested(requests, books.uploads("ledger_files"), books.uploads("invoice_workbooks"))
-    log = uploads.request_outcomes(requests, *decoded).select("request_id", "outcome", "layout", "missing_columns", "message")
+    outcomes = uploads.request_outcomes(requests, *decoded)
+    log = outcomes.select("request_id", "outcome", "layout", "missing_columns", "message")
     return publish_table(log, f"{output_folder(spark, output_dir, 'outcomes')}/run_log")
 
 
@@ -46,10 +47,15 @@ def reconcile_folders(
     """Unpack all uploads into a ledger and an invoice folder, and compare the two folders, each pooled."""
     books = Books(spark, data_dir)
     folder = output_folder(spark, output_dir, "folders")
-    for table, key, ending in [("ledger_files", "ledger_file_id", "csv"), ("invoice_workbooks", "workbook_id", "xlsx")]:
+
+    def unpack(table: str, key: str, ending: str) -> str:
         with publishing(spark, f"{folder}/{table}") as staged:
             write_files(books.uploads(table).withColumn("file_name", upload_file_name(key, ending)), staged)
-    return compare_folders(spark, f"{folder}/ledger_files", f"{folder}/invoice_workbooks", layout, folder, run_date).rows
+        return f"{folder}/{table}"
+
+    ledger_dir = unpack("ledger_files", "ledger_file_id", "csv")
+    invoice_dir = unpack("invoice_workbooks", "workbook_id", "xlsx")
+    return compare_folders(spark, ledger_dir, invoice_dir, layout, folder, run_date).rows
 
 
 def scan_ledger_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -81,8 +87,9 @@ def check_ledger_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the files that were uploaded before, which a pooled comparison would count twice."""
     books = Books(spark, data_dir)
-    ledgers = books.table("ledger_files").withColumnRenamed("ledger_file_id", "file_id")
-    workbooks = books.table("invoice_workbooks").withColumnRenamed("workbook_id", "file_id")
-    return repeated_files(
-        ledgers.withColumn("file_kind", F.lit("ledger")).unionByName(workbooks.withColumn("file_kind", F.lit("invoice")))
-    )
+
+    def files(table: str, key: str, file_kind: str) -> DataFrame:
+        return books.table(table).withColumnRenamed(key, "file_id").withColumn("file_kind", F.lit(file_kind))
+
+    ledgers = files("ledger_files", "ledger_file_id", "ledger")
+    return repeated_files(ledgers.unionByName(files("invoice_workbooks", "workbook_id", "invoice")))

@@ -139,6 +139,7 @@ def write_awkward_books(folder: Path, seed: int = 7) -> str:
             for _ in range(150)
         ],
         name_reviews=[
-            review(pick(NAMES), name(), pick([True, True, False, False, None]), pick([1, 2, 200, 300])) for _ in range(60)
+            review(pick(NAMES), name(), pick([True, True, False, False, None]), pick([1, 2, 200, 300]))
+            for _ in range(60)
         ],
     )

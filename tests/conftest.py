@@ -13,10 +13,14 @@ from tests.helpers import write_books
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    """A session far from UTC, so that any dependence on the session's time zone shows."""
+    """A session that retries a failed task once and refuses cross joins.
+
+    It is far from UTC, so that any dependence on the session's time zone shows.
+    """
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
+            "spark.sql.crossJoin.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

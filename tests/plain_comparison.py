@@ -150,7 +150,8 @@ def report_rows(ledger_rows: list[tuple], invoiced: list[tuple]) -> list[tuple]:
     for name, billed in invoiced:
         bookings = [number(text) for booked_name, text in ledger_rows if booked_name == name]
         for booked in bookings:
-            report.append(("matched", name, booked, billed, None if None in (booked, billed) else booked - billed, None))
+            difference = None if None in (booked, billed) else booked - billed
+            report.append(("matched", name, booked, billed, difference, None))
         if not bookings:
             report.append(("invoice_only", name, None, None, None, billed))
     return report

@@ -48,6 +48,19 @@ def test_each_cause_is_recognised(spark, tmp_path):
     assert all(row[row.main_cause] == row.difference for row in rows)
 
 
+def test_a_typo_is_blamed_only_if_it_points_to_one_account_and_no_clerk_denied_it(spark, tmp_path):
+    booked = ["Alder Motors", "Birch Auto East", "Birch Auto West", "Cedar Cars", "Elm"]
+    billed = ["Adler Motors", "Birch Auto Wast", "Cedar Carts", "Elk"]
+    folder = write_books(
+        tmp_path,
+        ledger_entries=[entry(name, 5) for name in booked],
+        invoice_summary=[line(name, 5) for name in billed],
+        name_reviews=[review("Cedar Carts", "Cedar Cars", False)],
+    )
+    misspelt = attribute_difference_causes(spark, folder).where("misspelt_names <> 0")
+    assert_same_rows(misspelt.select("account_name", "misspelt_names"), [("Alder Motors", 5), ("Adler Motors", -5)])
+
+
 def test_the_parts_add_up_to_every_difference(spark, data_dir):
     result = attribute_difference_causes(spark, data_dir)
     columns = ["billing_month", "account_name", "booked", "billed", "difference"]

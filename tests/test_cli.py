@@ -51,6 +51,12 @@ def test_the_first_failed_check_is_reported(spark, tmp_path, capsys, ledger, inv
     assert "out" not in visible(tmp_path)
 
 
+def test_two_tables_give_a_dated_report(spark, awkward_dir, tmp_path):
+    tables = [f"{awkward_dir}/{name}.parquet" for name in ("ledger_entries", "invoice_customer")]
+    assert main(["tables", *tables, "--output", str(tmp_path), "--run-date", "2024-03-05"]) == 0
+    assert visible(tmp_path / "reconciliation_Mar_05_2024") == ["invoice_only", "matched"]
+
+
 def test_a_job_runs_by_name(spark, awkward_dir, tmp_path, capsys):
     assert main(["jobs"]) == 0 and "control_totals" in capsys.readouterr().out
     assert main(["run", "control_totals", awkward_dir, "--output", str(tmp_path)]) == 0

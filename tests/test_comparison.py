@@ -7,7 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from tallyframe import MissingColumnsError, UnknownLayoutError, reconcile
-from tallyframe.layouts import clean_header, detect_layout
+from tallyframe.layouts import LEDGER_HEADERS, clean_header, detect_layout
 from tests import plain_comparison
 from tests.helpers import INF, NAN, assert_same_rows, frame, rows_of
 
@@ -78,7 +78,12 @@ def test_first_fitting_layout_wins(headers, layout):
 
 @pytest.mark.parametrize(
     "headers",
-    [["Ship To Dealer", "New Unit"], ["Ship To Customer Name", "New Unit"], ["Ship To \nDealer", "Shipped"], ["New\r\nUnit", "Ship To"]],
+    [
+        ["Ship To Dealer", "New Unit"],
+        ["Ship To Customer Name", "New Unit"],
+        ["Ship To \nDealer", "Shipped"],
+        ["New\r\nUnit", "Ship To"],
+    ],
 )
 def test_unknown_layout_is_reported_before_missing_ledger_columns(spark, headers):
     with pytest.raises(UnknownLayoutError) as error:
@@ -114,6 +119,16 @@ def test_text_that_is_no_number_fails_a_strict_column(spark):
         reconcile(ledger(spark, [("A", "1")], "string"), billed).matched.collect()
 
 
+@pytest.mark.parametrize("headers", [["Ship To Dealer", "Shipped"], ["Ship To", "New Unit"]])
+def test_groups_are_compared_apart_and_a_null_group_matches_nothing(spark, either_path, headers):
+    columns = "name string, quantity double, region string"
+    booked = frame(spark, columns, [("A", 5, "north"), ("A", 6, None)] * 20)
+    billed = frame(spark, columns, [("A", 1, "north"), ("A", 2, "south"), ("A", 3, None)])
+    result = reconcile(booked.toDF(*LEDGER_HEADERS, "region"), billed.toDF(*headers, "region"), by=["region"])
+    assert_same_rows(result.matched, [("north", "A", 5, 1, 4)] * 20)
+    assert_same_rows(result.invoice_only, [("south", "A", 2), (None, "A", 3)])
+
+
 some_rows = st.lists(
     st.tuples(st.sampled_from([None, "", "a", "A", "a ", "b"]), st.sampled_from([None, "0", "1", "-2.5"])), max_size=25
 )

@@ -67,7 +67,8 @@ def test_quantiles_of_an_account_with_many_distinct_quantities(spark, tmp_path):
         ledger_entries=[entry(None, units) for units in booked] + [entry("A", 1)],
         invoice_legacy=[line(None, units) for units in billed] + [line("A", 2)],
     )
-    assert_quantiles(sketches.difference_quantiles(books.ledger(), books.lines(LEGACY), rank_error=0.04), books.folder, 0.04)
+    quantiles = sketches.difference_quantiles(books.ledger(), books.lines(LEGACY), rank_error=0.04)
+    assert_quantiles(quantiles, books.folder, 0.04)
 
 
 def test_heavy_accounts_among_more_names_than_counters(spark, large_dir):
@@ -86,7 +87,9 @@ def test_heavy_accounts_among_more_names_than_counters(spark, large_dir):
 
 
 def test_the_prescreen_reports_only_unbooked_accounts_and_nearly_all(spark, data_dir, tmp_path):
-    statement = f"WITH {BALANCES} SELECT billing_month, account_name, line_count, billed FROM balances WHERE entry_count = 0"
+    statement = f"""
+        WITH {BALANCES} SELECT billing_month, account_name, line_count, billed FROM balances WHERE entry_count = 0
+    """
     unbooked = set(rows_of(run_sql(data_dir, statement)))
     reported = rows_of(estimates.prescreen_invoice_only(spark, data_dir, str(tmp_path)))
     assert set(reported) <= unbooked and 0.99 * len(unbooked) <= len(reported) == len(set(reported))

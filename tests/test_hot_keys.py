@@ -7,8 +7,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyframe.operators.hot_keys import find_hot_keys
-from tallyframe.operators.joins import join_many, lookup, null_safe_join
-from tallyframe.operators.running import Scan, accumulate, running_max, running_sum
+from tallyframe.operators.joins import join_many, left_join_totals, lookup, null_safe_join
+from tallyframe.operators.running import Scan, accumulate, running_last, running_max, running_sum
 from tallyframe.session import ROWS_PER_TASK_SETTING
 from tests.helpers import assert_same_rows, rows_of
 
@@ -50,12 +50,26 @@ def test_lookup_equals_a_plain_join(cluster, how, hot_key):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-@pytest.mark.parametrize(("left_key", "right_key"), [(None, None), (1, 2), (-1, -2)], ids=["both", "either", "unmatched"])
+@pytest.mark.parametrize(
+    ("left_key", "right_key"), [(None, None), (1, 2), (-1, -2)], ids=["both", "either", "unmatched"]
+)
 def test_join_many_equals_a_plain_join(cluster, how, left_key, right_key):
     left, right = skewed(cluster, 300, "a", left_key), skewed(cluster, 240, "b", right_key).withColumn("b", F.lit(1))
     assert_same_rows(join_many(left, right, ["key"], how), null_safe_join(left, right, ["key"], how))
 
 
+@pytest.mark.parametrize("hot_key", [None, 1, -1], ids=["null", "with a total", "without a total"])
+def test_totals_join_as_in_a_plain_left_join(cluster, hot_key):
+    rows = skewed(cluster, 900, "value", hot_key)
+    totals = skewed(cluster, 1200, "units", None).groupBy("key").agg(F.sum("units").alias("units"))
+    assert_same_rows(left_join_totals(totals, rows, ["key"]), totals.join(rows, "key", "left"))
+
+
+def test_a_hot_key_under_one_total_is_spread(cluster):
+    rows, totals = skewed(cluster, 30_000, "value"), cluster.range(30_000).toDF("key")
+    assert largest_task_share(left_join_totals(totals, rows, ["key"])) < 0.17
+
+
 def test_lookup_spreads_a_hot_key_even_if_its_rows_are_identical(cluster):
     rows, facts = skewed(cluster, 30_000, "value").drop("value"), cluster.range(30_000).toDF("key")
     assert largest_task_share(null_safe_join(rows, facts, ["key"])) > 0.33
@@ -72,10 +86,13 @@ def test_join_many_spreads_the_pairs_of_a_key_that_is_hot_on_both_sides(cluster)
 def test_running_aggregates_equal_a_plain_window(cluster, include_current):
     rows = skewed(cluster, 3000, "place", None).withColumn("units", F.when(F.col("place") > 900, F.hash("place") % 9))
     units = F.col("units")
-    scan = Scan([F.desc("place")], {"total": running_sum(units), "peak": running_max(units)}, include_current)
-    window = Window.partitionBy("key").orderBy(F.desc("place")).rowsBetween(Window.unboundedPreceding, include_current - 1)
+    columns = {"total": running_sum(units), "peak": running_max(units), "latest": running_last(units)}
+    scan = Scan([F.desc("place")], columns, include_current)
+    in_order = Window.partitionBy("key").orderBy(F.desc("place"))
+    window = in_order.rowsBetween(Window.unboundedPreceding, include_current - 1)
 
     result = accumulate(rows, ["key"], scan)
 
-    assert_same_rows(result, rows.select("*", F.sum(units).over(window), F.max(units).over(window)))
+    plain = [F.sum(units), F.max(units), F.last(units, ignorenulls=True)]
+    assert_same_rows(result, rows.select("*", *(aggregate.over(window) for aggregate in plain)))
     assert largest_task_share(result) < 0.17

@@ -18,7 +18,8 @@ def area_under_curve(scored) -> float:
     """For rows of (truth, score), the chance that a true row scores above a false one."""
     table = pd.DataFrame(rows_of(scored), columns=["truth", "score"])
     positives = table.truth.sum()
-    return (table.score.rank()[table.truth].sum() - positives * (positives + 1) / 2) / positives / (len(table) - positives)
+    pairs_in_order = table.score.rank()[table.truth].sum() - positives * (positives + 1) / 2
+    return pairs_in_order / positives / (len(table) - positives)
 
 
 def rewritten(data_dir: str, folder, names: list[str], change) -> str:
@@ -48,8 +49,10 @@ def test_the_name_matcher_ranks_later_reviews_and_can_be_loaded_again(spark, lar
     assert area_under_curve(scored.select("same_account", "match_score").dropna()) > 0.93
 
     spellings = ["Alderwyn Birchford Mtrs Inc", "Alderwyn Birchford Motors East", "", "🚗"]
-    pairs = frame(spark, "invoice_name string, ledger_name string", [(name, "Alderwyn Birchford Motors") for name in spellings])
-    same, *others = (row[-1] for row in rows_of(NameMatcher.load(f"{tmp_path}/model").score(pairs)))
+    named = [(name, "Alderwyn Birchford Motors") for name in spellings]
+    pairs = frame(spark, "invoice_name string, ledger_name string", named)
+    scores = {name: score for name, _, score in rows_of(NameMatcher.load(f"{tmp_path}/model").score(pairs))}
+    same, *others = (scores[name] for name in spellings)
     assert same > 0.5 > max(others)
 
 
@@ -64,13 +67,15 @@ def test_proposed_accounts_agree_with_later_reviews(spark, large_dir):
     checked = [account in confirmed[name] for name, (account, _) in proposals.items() if name in confirmed]
 
     assert set(proposals) == {name for name, known in in_ledger.items() if not known}
-    assert all(score is None if account is None else in_ledger[account] and 0 <= score <= 1 for account, score in proposals.values())
+    for account, score in proposals.values():
+        assert score is None if account is None else in_ledger[account] and 0 <= score <= 1
     assert len(checked) > 100 and sum(checked) > 0.85 * len(checked)
 
 
 def test_later_verdicts_have_no_say(spark, awkward_dir, tmp_path):
     both = awkward_dir, with_opposite_later_verdicts(awkward_dir, tmp_path)
-    assert_same_scores(*(models.learn_name_matcher(spark, folder).select("review_id", "match_score") for folder in both))
+    scores = (models.learn_name_matcher(spark, folder).select("review_id", "match_score") for folder in both)
+    assert_same_scores(*scores)
     assert_same_rows(*(models.link_unmatched_accounts(spark, folder).drop("match_score") for folder in both))
 
 
@@ -83,7 +88,7 @@ def test_the_forecast_beats_repeating_last_month(spark, sample_dir):
     """
     assert_same_rows(forecast.drop("forecast_units"), run_sql(sample_dir, statement))
     table = forecast.toPandas()
-    error, naive_error = ((table[units] - table.actual_units).abs().sum() for units in ("forecast_units", "previous_units"))
+    error, naive_error = table[["forecast_units", "previous_units"]].sub(table.actual_units, axis=0).abs().sum()
     assert table.forecast_units.between(0, 1e9).all() and error < 0.85 * naive_error
 
 
@@ -120,7 +125,8 @@ def test_columns_are_guessed_right_for_later_sheets(spark, large_dir):
 
 
 def test_a_sheets_own_header_has_no_say(spark, awkward_dir, tmp_path):
-    later = {row["sheet_id"] for row in read_table(awkward_dir, "invoice_sheets") if row["received_at"] >= models.LEARN_UNTIL}
+    sheets = read_table(awkward_dir, "invoice_sheets")
+    later = {row["sheet_id"] for row in sheets if row["received_at"] >= models.LEARN_UNTIL}
 
     def reverse_header(row: dict) -> dict:
         return {"cells": row["cells"][::-1]} if row["row_no"] == 0 and row["sheet_id"] in later else {}

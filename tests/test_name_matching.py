@@ -3,13 +3,16 @@
 from collections import defaultdict
 from itertools import combinations, product
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 
+from tallyframe.operators import graphs
 from tallyframe.operators.edit_join import within_distance
 from tallyframe.operators.graphs import connected_components, greedy_matching
 from tallyframe.operators.trigram_join import similar_names
 from tallyframe.plans import balances_sql, names
+from tallyframe.session import ROWS_PER_TASK_SETTING
 from tests.helpers import assert_same_rows, frame, rows_of, run_sql
 
 
@@ -52,7 +55,8 @@ def test_the_edit_join_misses_no_pair(spark, either_path, limit):
     random = Random(limit)
     probes, targets = ({"".join(random.choices("ab🚗", k=random.randrange(9))) for _ in range(120)} for _ in range(2))
 
-    result = within_distance(frame(spark, "probe string", zip(probes)), frame(spark, "target string", zip(targets)), limit)
+    sides = frame(spark, "probe string", zip(probes)), frame(spark, "target string", zip(targets))
+    result = within_distance(*sides, limit)
 
     measured = [(a, b, distance(a, b, limit)) for a, b in product(probes, targets)]
     assert_same_rows(result.select("probe", "target", "edit_distance"), [pair for pair in measured if pair[2] <= limit])
@@ -89,11 +93,23 @@ def test_one_sided_accounts_are_paired_greedily(spark, data_dir):
 def test_greedy_matching_equals_the_sequential_walk_when_ends_are_contested(spark, either_path):
     random = Random(1)
     candidates = [(random.randrange(3), *ends) for ends in random.sample(list(product(range(12), repeat=2)), 70)]
-    scoped = frame(spark, "scope int, cost int, a int, b int", [(scope, *row) for scope in (1, 2) for row in candidates])
+    twice = [(scope, *row) for scope in (1, 2) for row in candidates]
+    scoped = frame(spark, "scope int, cost int, a int, b int", twice)
     result = greedy_matching(scoped, "a", "b", ["cost", "a", "b"], ["scope"])
     assert_same_rows(result, [(scope, *row) for scope in (1, 2) for row in greedy(candidates)])
 
 
+def test_a_crowd_that_wants_the_same_ends_does_not_take_a_pass_per_pair(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_TASK_SETTING, "20000")
+    crowd = session.range(200 * 200).selectExpr("1 AS scope", "id DIV 200 AS a", "id % 200 AS b")
+    first_step = Mock(wraps=graphs._first_for_both_ends)
+    monkeypatch.setattr(graphs, "_first_for_both_ends", first_step)
+
+    assert_same_rows(greedy_matching(crowd, "a", "b", ["a", "b"], ["scope"]), [(1, end, end) for end in range(200)])
+    assert first_step.call_count == 2
+
+
 def test_components_of_a_long_chain_a_star_and_a_ring(spark, either_path):
     chain = [(f"chain{number}", f"chain{number + 1}") for number in range(80)]
     star = [("star", f"star{number}") for number in range(60)]

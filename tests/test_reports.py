@@ -9,14 +9,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyframe.errors import SheetTooLongError
+from tallyframe.errors import MissingColumnsError, SheetTooLongError, UnknownLayoutError
 from tallyframe.jobs.backfill import backfill, due_reports, write_manifest
+from tallyframe.jobs.monthly_report import write_monthly_report
 from tallyframe.layouts import SUMMARY
 from tallyframe.plans import archive, quality, reports, reports_sql
 from tallyframe.sinks.reports import write_report
 from tallyframe.sinks.workbooks import export_workbooks, read_workbooks
 from tallyframe.sources.books import Books
-from tests.helpers import assert_matches_sql, assert_same_rows, books_of, entry, line, month, rows_of, visible
+from tests.helpers import INF, assert_matches_sql, assert_same_rows, books_of, entry, line, month, rows_of, visible
 
 RUN_DATE = date(2024, 3, 5)
 
@@ -42,6 +43,16 @@ def test_the_report_is_dated_split_by_month_and_sorted(spark, awkward_dir, tmp_p
         assert names and names == sorted(names)
 
 
+def test_a_table_without_the_needed_columns_is_refused_before_anything_is_written(spark, awkward_dir, tmp_path):
+    books = Books(spark, awkward_dir)
+    nameless, invoice = books.ledger().drop("account_name"), books.table(SUMMARY.table)
+    with pytest.raises(UnknownLayoutError, match="Headers found: line_id, billing_month, Ship To, price_cents"):
+        write_monthly_report(nameless, invoice.drop("new_unit"), str(tmp_path), RUN_DATE)
+    with pytest.raises(MissingColumnsError, match="Account Name. Headers found: entry_id, billing_month"):
+        write_monthly_report(nameless, invoice, str(tmp_path), RUN_DATE)
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_a_failed_run_changes_nothing_and_a_rerun_replaces_the_report(spark, tmp_path):
     def comparison(units: int):
         books = books_of(spark, tmp_path / f"books{units}", invoice_summary=[line("A", units)])
@@ -114,7 +125,7 @@ def test_a_backfill_resumes_and_checks_its_files(spark, tmp_path):
         spark,
         tmp_path / "books",
         ledger_entries=[entry(name, 3) for name in odd_names],
-        invoice_legacy=[line(name, 1) for name in odd_names] + [line(None, None, in_month=2), line("A", float("inf"), 2)],
+        invoice_legacy=[line(name, 1) for name in odd_names] + [line(None, None, in_month=2), line("A", INF, 2)],
         invoice_summary=[line(None, 1, in_month=3)],
     )
     entries, lines, output = books.ledger(), books.lines(), tmp_path / "out"
@@ -161,7 +172,9 @@ def test_every_archived_sheet_is_either_compared_or_listed_as_rejected(spark, aw
     unknown = {row.sheet_id: row for row in spark.read.parquet(f"{tmp_path}/unknown_sheets").collect()}
 
     assert not compared & set(rejected)
-    assert {sheet.sheet_id for sheet in sheets if sheet.layout == "legacy" and sheet.data_rows} <= compared | set(rejected)
+    with_lines = {sheet.sheet_id for sheet in sheets if sheet.layout == "legacy" and sheet.data_rows}
+    assert with_lines <= compared | set(rejected)
     assert set(unknown) == {sheet.sheet_id for sheet in sheets if sheet.layout == "unknown"} < set(rejected)
     assert {row.reason for row in rejected.values()} == {"unknown_layout", "bad_quantity"}
-    assert all(row.message.endswith(", ".join(row.headers_found)) and "customer" in row.message for row in unknown.values())
+    for row in unknown.values():
+        assert row.message.endswith(", ".join(row.headers_found)) and "customer" in row.message

@@ -6,10 +6,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tallyframe.session import concurrently
 from tallyframe.sinks.files import FolderWriter
+from tallyframe.storage.publishing import write_apart
 from tallyframe.storage.tables import AppendTable, KeyedTable
 from tallyframe.storage.workspace import materialize, scratch_folder, scratch_scope, shared_folder
-from tests.helpers import assert_same_rows, frame
+from tests.helpers import assert_same_rows, frame, rows_of
 
 SCHEMA = "key string, value bigint"
 
@@ -29,6 +31,26 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_scratch_made_side_by_side_ends_with_its_scope_also_after_a_failure(spark):
+    made = []
+
+    def make_and_fail():
+        made.append(Path(scratch_folder(spark)))
+        raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError, match="stopped"), scratch_scope():
+        concurrently(spark, make_and_fail, make_and_fail)
+    assert len(made) == 2 and not any(folder.exists() for folder in made)
+
+
+def test_one_pass_writes_several_tables_and_an_empty_one_is_readable(spark, tmp_path):
+    targets = {key: f"{tmp_path}/{key}" for key in "abc"}
+    write_apart(frame(spark, SCHEMA, [("a", 1), ("b", 2), ("a", 3)]), "key", targets)
+    stored = {key: sorted(rows_of(spark.read.parquet(target))) for key, target in targets.items()}
+    assert stored == {"a": [(1,), (3,)], "b": [(2,)], "c": []}
+    assert sorted(path.name for path in tmp_path.iterdir()) == list(targets)
+
+
 def test_a_batch_is_appended_once_and_only_whole(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), SCHEMA)
     assert table.read().count() == 0

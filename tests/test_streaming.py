@@ -90,7 +90,8 @@ def test_an_alert_waits_for_the_ledgers_clock_and_is_never_withdrawn(spark, inbo
     inbox.deliver(writer, ledger_entries=[entry("missed", 1, received_at=instant(31))])
     job.close()
     job.close()
-    assert_same_rows(job.alerts.read().select("account_name", "due_at"), [("missed", instant(30)), ("open", instant(70))])
+    deadlines = job.alerts.read().select("account_name", "due_at")
+    assert_same_rows(deadlines, [("missed", instant(30)), ("open", instant(70))])
 
 
 def test_overbilling_is_raised_once_and_not_by_a_redelivered_line(spark, inbox, tmp_path):

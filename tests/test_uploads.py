@@ -64,7 +64,9 @@ def test_a_rerun_only_writes_the_missing_reports_and_a_long_report_stops_nothing
         spark,
         tmp_path / "books",
         ledger_files=[{"content": b"Account Name,CCD Quantity\nA,5\n"}],
-        invoice_workbooks=[{"content": workbook(["Ship To Dealer", "Shipped"], *[["A", 1]] * rows)} for rows in (0, 2, 3)],
+        invoice_workbooks=[
+            {"content": workbook(["Ship To Dealer", "Shipped"], *[["A", 1]] * rows)} for rows in (0, 2, 3)
+        ],
         run_requests=[{"ledger_file_id": 1, "workbook_id": number} for number in (1, 2, 3)],
     )
     inputs = books.table("run_requests"), books.uploads("ledger_files"), books.uploads("invoice_workbooks")
@@ -115,7 +117,8 @@ def test_folders_may_be_nested_and_oddly_named(spark, tmp_path):
 
     assert_same_rows(report.matched, [("A", 5, 2, 3), (None, 1, None, None)])
     set_aside = spark.read.parquet(f"{output}/reconciliation_Mar_05_2024/set_aside").select("file_path")
-    assert_same_rows(set_aside, [(f"file:{tmp_path}/{name}",) for name in files if name.endswith(("empty.csv", "top.csv"))])
+    empty = [name for name in files if name.endswith(("empty.csv", "top.csv"))]
+    assert_same_rows(set_aside, [(f"file:{tmp_path}/{name}",) for name in empty])
 
 
 def test_ledger_files_load_into_one_table(spark, data_dir, tmp_path):
@@ -155,11 +158,8 @@ def test_the_inbox_takes_every_workbook_exactly_once(spark, data_dir, tmp_path):
     after_second_run = streams.stream_workbook_inbox(spark, data_dir, str(tmp_path))
 
     files = invoices(data_dir).items()
-    assert_same_rows(
-        after_second_run,
-        [(key, file.layout, *row) for key, file in files if not file.fault for row in plain.invoice_rows(file.rows, file.layout)],
-    )
+    sound = [(key, file.layout, plain.invoice_rows(file.rows, file.layout)) for key, file in files if not file.fault]
+    assert_same_rows(after_second_run, [(key, layout, *row) for key, layout, rows in sound for row in rows])
     rejected = WorkbookInbox(spark, str(tmp_path)).rejected.read().collect()
-    assert_same_rows(
-        [(id_in(row.file_path), row.reason) for row in rejected], [(key, file.fault) for key, file in files if file.fault]
-    )
+    faults = [(key, file.fault) for key, file in files if file.fault]
+    assert_same_rows([(id_in(row.file_path), row.reason) for row in rejected], faults)

@@ -7,6 +7,7 @@ from xml.sax.saxutils import escape
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+PACKAGE_LINKS = "http://schemas.openxmlformats.org/package/2006/relationships"
 
 
 def links(*targets: tuple[str, str]) -> str:
@@ -14,10 +15,12 @@ def links(*targets: tuple[str, str]) -> str:
         f'<Relationship Id="id{number}" Type="{LINKS}/{kind}" Target="{target}"/>'
         for number, (kind, target) in enumerate(targets)
     )
-    return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{items}</Relationships>'
+    return f'<Relationships xmlns="{PACKAGE_LINKS}">{items}</Relationships>'
 
 
-def package(rows_xml: str, strings_xml: str = "", styles_xml: str = "", settings_xml: str = "", without: str = "") -> bytes:
+def package(
+    rows_xml: str, strings_xml: str = "", styles_xml: str = "", settings_xml: str = "", without: str = ""
+) -> bytes:
     """A workbook whose first tab holds `rows_xml`. Another sheet is stored before it, under the usual name."""
     decoy = '<row r="1"><c r="A1"><v>999</v></c></row>'
     parts = {
@@ -73,7 +76,8 @@ def report_in(content: bytes) -> list[tuple]:
         cells = {cell.get("r")[0]: (str if cell.get("t") else float)("".join(cell.itertext())) for cell in row}
         return [cells.get(letter) for letter in "ABCD"]
 
-    assert [tab.get("name") for tab in elements("xl/workbook.xml", "sheet")] == ["Matched Accounts", "XLSX Only Accounts"]
+    tabs = [tab.get("name") for tab in elements("xl/workbook.xml", "sheet")]
+    assert tabs == ["Matched Accounts", "XLSX Only Accounts"]
     matched, only = (list(map(values, elements(f"xl/worksheets/sheet{number}.xml", "row"))) for number in (1, 2))
     assert matched[0] == ["Account Name", "CCD Quantity", "Total Quantity", "Difference"]
     assert only[0] == ["Account Name", "TOTAL CCD Value", None, None]
