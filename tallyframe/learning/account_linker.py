@@ -1,10 +1,10 @@
 """Proposing a ledger account for invoice names that the ledger does not know.
 
-Reviews teach which words are abbreviations and which can be left out. Names are rewritten accordingly, and
-two names are candidates if they are then at most two edits apart, or have the same words in any order but for
-one word that only one of them has. Each rule ties a name to its near copies only, so there is no need to cap
-the candidates. Ledger names that come out the same are spellings of one account, and the one with the most entries
-stands for them all. The name matcher then picks among the candidates.
+Reviews teach which words are abbreviations and which can be left out, and names are rewritten accordingly. Two
+names are candidates if their letters are at most two edits apart, as typed or as rewritten, or if they have the same
+rewritten words in any order but for one that only one of them has. Each rule ties a name to its near copies only, so
+there is no need to cap the candidates. Ledger names with the same letters are spellings of one account, and the one
+with the most entries stands for them all. The name matcher then picks among the candidates.
 """
 
 from functools import partial
@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.names import is_abbreviation, words
+from tallyframe.functions.names import fold, is_abbreviation, words
 from tallyframe.learning.name_matcher import NameMatcher
 from tallyframe.operators.aliases import deciding_reviews
 from tallyframe.operators.edit_join import within_distance
@@ -50,9 +50,8 @@ def propose_accounts(unknown: DataFrame, known: DataFrame, reviews: DataFrame, m
 def _judged_candidates(unknown: DataFrame, known: DataFrame, reviews: DataFrame) -> DataFrame:
     """The pairs that look alike or that a clerk confirmed, with any verdict on them as `same_account`."""
     verdicts = materialize(deciding_reviews(reviews).select(*PAIR, "same_account"))
-    rewrites = materialize(learn_rewrites(verdicts))
-    accounts = _usual_spellings(_rewrite(known, "ledger_name", rewrites))
-    rewritten = materialize_all(_rewrite(unknown, "invoice_name", rewrites), accounts)
+    rewrites, usual = materialize_all(learn_rewrites(verdicts), _usual_spellings(known))
+    rewritten = materialize_all(_rewrite(unknown, "invoice_name", rewrites), _rewrite(usual, "ledger_name", rewrites))
     confirmed = lookup(verdicts.where("same_account").select(*PAIR), known, ["ledger_name"], "left_semi")
     confirmed = lookup(confirmed, unknown, ["invoice_name"], "left_semi", skewed_like=verdicts)
     return materialize(_candidates(*rewritten).unionByName(confirmed).distinct().join(verdicts, PAIR, "left"))
@@ -85,20 +84,25 @@ def learn_rewrites(verdicts: DataFrame) -> DataFrame:
 
 def _rewrite(names: DataFrame, column: str, rewrites: DataFrame) -> DataFrame:
     """Each name with its `words` after rewriting. Names without any word are left out."""
-    placed = over_all_cores(names).select("*", F.posexplode(words(column)).alias("place", "word"))
+    placed = over_all_cores(names).select(column, F.posexplode(words(column)).alias("place", "word"))
     rewritten = lookup(placed, rewrites, ["word"], "left").withColumn("word", F.coalesce("rewrite", "word"))
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
-    return rewritten.where(F.col("word") != "").groupBy(*names.columns).agg(in_order.alias("words"))
+    return rewritten.where(F.col("word") != "").groupBy(column).agg(in_order.alias("words"))
 
 
 def _usual_spellings(known: DataFrame) -> DataFrame:
-    usual = F.min(F.struct(-F.col("entries"), "ledger_name", "words")).alias("usual")
-    return known.groupBy(F.concat_ws("", "words")).agg(usual).select("usual.ledger_name", "usual.words")
+    usual = F.min_by("ledger_name", F.struct(-F.col("entries"), "ledger_name")).alias("ledger_name")
+    return over_all_cores(known).groupBy(fold("ledger_name")).agg(usual).select("ledger_name")
 
 
 def _candidates(unknown: DataFrame, known: DataFrame) -> DataFrame:
-    probes = unknown.select("invoice_name", F.concat_ws("", "words").alias("probe"))
-    targets = known.select("ledger_name", F.concat_ws("", "words").alias("target"))
+    def letters(name: str) -> Column:
+        return F.explode(F.array_distinct(F.array(fold(name), F.concat_ws("", "words"))))
+
+    probes, targets = materialize_all(
+        unknown.select("invoice_name", letters("invoice_name").alias("probe")),
+        known.select("ledger_name", letters("ledger_name").alias("target")),
+    )
     close = within_distance(probes.select("probe").distinct(), targets.select("target").distinct(), MAX_EDITS)
     mistyped = join_many(join_many(close, probes, ["probe"]), targets, ["target"])
 

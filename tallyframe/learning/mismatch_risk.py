@@ -10,6 +10,8 @@ from tallyframe.operators.balances import account_balances
 from tallyframe.operators.trends import account_history
 from tallyframe.storage.workspace import materialize
 
+MISMATCHES = ["ledger_only", "invoice_only", "overbilled", "underbilled"]
+
 
 def mismatch_risks(entries: DataFrame, lines: DataFrame, target: date | None) -> DataFrame:
     """Each account booked in `target`, with its `risk_score` and whether it was in fact `mismatched`.
@@ -22,45 +24,62 @@ def mismatch_risks(entries: DataFrame, lines: DataFrame, target: date | None) ->
         entries.where(month <= target),
         lines.where(month <= target),
         F.count("ccd_quantity").alias("filled_entries"),
+        F.count("quantity").alias("filled_lines"),
+        F.count_if(F.col("entry_kind") == "Replace").alias("replacements"),
         (F.min("ccd_quantity") == F.max("ccd_quantity")).alias("entries_alike"),
     ).withColumn("label", ~F.col("difference").eqNullSafe(0))
-    features = _features()
-    named = {f"feature_{number}": feature for number, feature in enumerate(features)}
-    booked = balances.withColumns(named).where(F.col("entry_count") > 0)
-    stored = materialize(booked.select("account_name", "billing_month", "label", *named))
-    examples = classifier.with_features(stored, [F.col(name) for name in named])
+    features = _history_features() | _booking_features()
+    booked = balances.withColumns(features).where(F.col("entry_count") > 0)
+    stored = materialize(booked.select("account_name", "billing_month", "label", *features))
+    examples = classifier.with_features(stored, [F.col(name) for name in features])
 
     model = classifier.fit(examples.where(month < target), len(features))
     scored = classifier.score(model, examples.where(month == target), "risk_score")
     return scored.select("account_name", F.col("label").alias("mismatched"), "risk_score")
 
 
-def _features() -> list[Column]:
+def _history_features() -> dict[str, Column]:
+    """What the account's earlier months say, alone and against this month's booking."""
     earlier = account_history().rowsBetween(Window.unboundedPreceding, -1)
-    months = F.count("*").over(earlier)
+    months, status = F.count("*").over(earlier), F.col("status")
 
     def rate(happened: Column) -> Column:
         """How often something happened before, drawn towards 1/4 while there are few months to go by."""
         return (F.count_if(happened).over(earlier) + 0.5) / (months + 2)
 
-    def last_month(value: Column) -> Column:
-        return F.lag(value).over(account_history())
-
-    def size(units: str) -> Column:
-        return F.log1p(F.abs(units))
-
-    status = F.col("status")
-    return [
-        rate(F.col("label")),
-        *(rate(status == kind) for kind in ("ledger_only", "invoice_only", "overbilled")),
-        *(last_month(status) == kind for kind in ("ledger_only", "invoice_only", "overbilled", "underbilled")),
-        months == 0,
-        1 / (months + 1),
-        F.log1p(F.avg("line_count").over(earlier)),
-        size("booked"),
-        F.abs(size("booked") - F.avg(size("billed")).over(earlier)),
-        F.col("booked") == 0,
-        F.col("filled_entries") < F.col("entry_count"),
-        F.col("entry_count") > 1,
-        (F.col("filled_entries") > 1) & F.col("entries_alike"),
-    ]
+    growth = _size("booked") - F.avg(F.when(F.col("line_count") > 0, _size("billed"))).over(earlier)
+    lines_per_unit = (F.sum("line_count").over(earlier) + 1) / (F.sum(F.abs("billed")).over(earlier) + 3)
+    return {
+        "mismatch_rate": rate(F.col("label")),
+        "mismatch_rate_squared": rate(F.col("label")) ** 2,
+        "unreadable_rate": rate(F.col("filled_lines") < F.col("line_count")),
+        **{f"{kind}_rate": rate(status == kind) for kind in MISMATCHES},
+        **{f"was_{kind}": F.lag(status).over(account_history()) == kind for kind in MISMATCHES},
+        "is_new": months == 0,
+        "newness": 1 / (months + 1),
+        "usual_lines": F.log1p(F.avg("line_count").over(earlier)),
+        # Every line is one more chance of a typing error.
+        "expected_lines": F.log1p(F.abs("booked") * lines_per_unit),
+        "above_usual": F.greatest(growth, F.lit(0)),
+        "below_usual": F.least(growth, F.lit(0)),
+    }
+
+
+def _booking_features() -> dict[str, Column]:
+    """What this month's entries say by themselves."""
+    booked, entry_count, filled = F.col("booked"), F.col("entry_count"), F.col("filled_entries")
+    return {
+        "booked_size": _size("booked"),
+        "is_zero": booked == 0,
+        "is_negative": booked < 0,
+        "is_fraction": booked != F.rint(booked),
+        "has_blank_entry": filled < entry_count,
+        "has_several_entries": entry_count > 1,
+        "looks_keyed_twice": (filled > 1) & F.col("entries_alike"),
+        "has_replacement": F.col("replacements") > 0,
+        "has_only_replacements": F.col("replacements") == entry_count,
+    }
+
+
+def _size(units: str) -> Column:
+    return F.log1p(F.abs(units))

@@ -4,6 +4,7 @@ The statements are written for plainness, not speed, and take no constant from t
 """
 
 WHITE_SPACE = r"[\t-\r\x1c-\x20\x85\p{Z}]"
+# Texts that stand for a cell without a value.
 MISSING_MARKERS = (
     "'', 'NA', 'N/A', 'n/a', '<NA>', '#NA', '#N/A', '#N/A N/A', 'NULL', 'null', 'None', "
     "'NaN', 'nan', '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN'"

@@ -8,8 +8,11 @@ from string import ascii_uppercase
 from typing import NamedTuple
 from xml.dom import minidom
 
-MARKERS = set("|NA|N/A|n/a|<NA>|#NA|#N/A|#N/A N/A|NULL|null|None|NaN|nan|-NaN|-nan".split("|"))
-MARKERS |= {"1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"}
+# Texts that stand for a cell without a value.
+MARKERS = {
+    "", "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NULL", "null", "None",
+    "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+}
 LAYOUTS = {
     "legacy": ["Ship To Dealer", "Shipped"],
     "summary": ["Ship To", "New Unit"],
