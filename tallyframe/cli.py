@@ -2,10 +2,12 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tallyframe.errors import InputError, SheetTooLongError
@@ -24,9 +26,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for name, job in JOBS.items():
             print(f"{name:31}{inspect.getdoc(job).splitlines()[0]}")
         return 0
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         print(options.action(SparkSession.getActiveSession() or build_session(), options))
-    except (InputError, SheetTooLongError) as error:
+    except (AnalysisException, InputError, SheetTooLongError) as error:
         print(error, file=sys.stderr)
         return 1
     return 0

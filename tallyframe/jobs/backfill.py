@@ -2,6 +2,7 @@
 
 import calendar
 import json
+import logging
 from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
@@ -29,6 +30,8 @@ from tallyframe.storage.filesystem import Folders
 from tallyframe.storage.publishing import publish_table, replace_folder
 from tallyframe.storage.workspace import materialize, scratch_scope
 
+logger = logging.getLogger(__name__)
+
 # With these, commas, quotes, backslashes, line breaks and spaces at the ends of a name all survive.
 CSV_OPTIONS = {
     "header": True,
@@ -80,6 +83,7 @@ def backfill(
     spark = entries.sparkSession
     folders = Folders(spark, output_dir)
     pending = [report for report in reports if not folders.exists(f"{output_dir}/{report.name}/{RECEIPT}")]
+    logger.info("%d of %d reports are not finished", len(pending), len(reports))
     pending = pending[:max_reports]
     if not pending:
         return []

@@ -56,8 +56,9 @@ def reconcile(ledger: DataFrame, invoice: DataFrame, by: Sequence[str] = ()) ->
     """Compare a ledger with an invoice in any known layout, both under their spreadsheet headers.
 
     Columns in `by`, such as a billing month, must be on both sides; a row that has null there matches nothing.
-    The invoice's layout is checked first and the ledger's columns second, before any data is read. Text under
-    `CCD Quantity` or `Shipped` that is not a number fails the job once it runs.
+    The invoice's layout is checked first and the ledger's columns second, before any data is read. Then the names
+    are sampled for hot accounts; the rest is lazy. Text under `CCD Quantity` or `Shipped` that is not a number
+    fails the job once it runs.
     """
     headers = [clean_header(header) for header in invoice.columns]
     layout = detect_layout(headers)

@@ -1,7 +1,7 @@
 """Connected components and greedy one-to-one matching, as repeated joins.
 
-Both shrink the graph pass by pass and store each pass. Once a count shows that what is left fits a task, the
-task finishes it, which spares a long tail of nearly empty passes.
+Both shrink the graph pass by pass and store each pass. Once a count shows that no more than `rows_per_task` links
+are left, one task finishes them, which spares a long tail of nearly empty passes.
 """
 
 from collections.abc import Iterator, Sequence

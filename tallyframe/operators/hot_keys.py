@@ -3,13 +3,16 @@
 Samples and size estimates only decide how work is spread. They never decide which rows are in a result.
 """
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.session import broadcast_limit, rows_per_task
 
+logger = logging.getLogger(__name__)
+
 # Bounds what is collected and broadcast. A key beyond these holds under 1/10,000 of the work.
 MAX_HOT_KEYS = 10_000
 SAMPLED_ROWS_PER_TASK = 2_500
@@ -43,6 +46,14 @@ def sample_keys(rows: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
     return rows.select(*keys).sample(fraction=fraction, seed=0).withColumn(weight, F.lit(1 / fraction))
 
 
+def estimated_rows(weight: str) -> Column:
+    """Aggregate over `sample_keys`: about how many rows a key has, and 1 if it was not drawn.
+
+    The first row drawn stands only for itself, since among many rare keys some are always drawn once.
+    """
+    return F.coalesce(F.sum(weight) - F.max(weight), F.lit(0)) + 1
+
+
 def heaviest(loads: DataFrame) -> DataFrame | None:
     """The rows of `loads` whose `load` exceeds one task's, or None if there are none.
 
@@ -51,7 +62,10 @@ def heaviest(loads: DataFrame) -> DataFrame | None:
     spark = loads.sparkSession
     overloaded = loads.where(F.col("load") > rows_per_task(spark))
     found = overloaded.orderBy(F.desc("load")).limit(MAX_HOT_KEYS).toArrow()
-    return spark.createDataFrame(found, loads.schema) if found.num_rows else None
+    if not found.num_rows:
+        return None
+    logger.info("Splitting %d hot keys; the largest has about %d rows", found.num_rows, found["load"][0].as_py())
+    return spark.createDataFrame(found, loads.schema)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -61,4 +75,4 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """
     if estimated_bytes(rows) <= rows_per_task(rows.sparkSession) * STORED_BYTES_PER_ROW:
         return None
-    return heaviest(sample_keys(rows, keys, "load").groupBy(*keys).agg(F.sum("load").alias("load")))
+    return heaviest(sample_keys(rows, keys, "load").groupBy(*keys).agg(estimated_rows("load").alias("load")))

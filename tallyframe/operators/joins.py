@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.operators.hot_keys import find_hot_keys, heaviest, is_broadcast, sample_keys
+from tallyframe.operators.hot_keys import estimated_rows, find_hot_keys, heaviest, is_broadcast, sample_keys
 from tallyframe.session import rows_per_task, shuffle_partitions
 
 # Cells reach tasks by their hash. Many small ones even out, and make up for a sample that guessed too low.
@@ -58,9 +58,9 @@ def left_join_totals(totals: DataFrame, rows: DataFrame, keys: Sequence[str]) ->
 def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left `null_safe_join` in which a key may be hot on either side or on both."""
     sample = sample_keys(left, keys, "_left").unionByName(sample_keys(right, keys, "_right"), allowMissingColumns=True)
-    sizes = sample.groupBy(*keys).agg(F.sum("_left").alias("_left"), F.sum("_right").alias("_right"))
+    sizes = sample.groupBy(*keys).agg(*(estimated_rows(side).alias(side) for side in ("_left", "_right")))
     left_rows, right_rows = F.col("_left"), F.col("_right")
-    hot = heaviest(sizes.fillna(1.0, ["_left", "_right"]).withColumn("load", left_rows * right_rows))
+    hot = heaviest(sizes.withColumn("load", left_rows * right_rows))
     if hot is None:
         return null_safe_join(left, right, keys, how)
     # Square cells copy the fewest rows.

@@ -4,6 +4,7 @@ Ordinary keys go through a plain window. The rows of hot keys are cut into order
 its own window, and what the slices before it ended with is carried in.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators.hot_keys import find_hot_keys
 from tallyframe.operators.joins import null_safe_join
-from tallyframe.session import shuffle_partitions
+from tallyframe.session import rows_per_task, shuffle_partitions
 from tallyframe.storage.workspace import materialize
 
 # Slices reach tasks by their hash, and several small ones per task even out.
@@ -63,10 +64,13 @@ def accumulate(rows: DataFrame, keys: Sequence[str], *scans: Scan, skewed_like:
         return _scan_whole_keys(rows, keys, scans)
     if skewed_like:
         rows = materialize(rows)
+    spark = rows.sparkSession
+    tasks = min(hot.agg(F.sum("load")).first()[0] / rows_per_task(spark), shuffle_partitions(spark))
+    # There are at most `MAX_HOT_KEYS`.
     hot = F.broadcast(hot.select(*keys))
     hot_rows = null_safe_join(rows, hot, keys, "left_semi")
     for scan in scans:
-        hot_rows = _scan_in_slices(hot_rows, keys, scan)
+        hot_rows = _scan_in_slices(hot_rows, keys, scan, math.ceil(tasks * SLICES_PER_TASK))
     return _scan_whole_keys(null_safe_join(rows, hot, keys, "left_anti"), keys, scans).unionByName(hot_rows)
 
 
@@ -79,9 +83,9 @@ def _scan_whole_keys(rows: DataFrame, keys: Sequence[str], scans: Sequence[Scan]
     return rows
 
 
-def _scan_in_slices(rows: DataFrame, keys: Sequence[str], scan: Scan) -> DataFrame:
+def _scan_in_slices(rows: DataFrame, keys: Sequence[str], scan: Scan, slices: int) -> DataFrame:
     slice_keys, columns = [*keys, "_slice"], scan.columns.items()
-    ranged = rows.repartitionByRange(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), *keys, *scan.order)
+    ranged = rows.repartitionByRange(slices, *keys, *scan.order)
     ends_slice = F.lead(F.lit(False), 1, True).over(Window.partitionBy(*slice_keys).orderBy(*scan.order))
     marked = ranged.withColumn("_slice", F.spark_partition_id()).withColumn("_ends_slice", ends_slice)
     # Range boundaries come from a sample, so the slices are stored before two branches rely on them.

@@ -7,6 +7,7 @@ from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.errors import InputError
 from tallyframe.session import shuffle_partitions
 from tallyframe.storage.filesystem import Folders, open_in_task
 
@@ -15,6 +16,8 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """The file at `path`, or every file below it, empty ones included."""
+    if not Folders(spark, path).exists(path):
+        raise InputError(f"There is no file or folder {path}")
     return _mix_sizes(read_filled_files(spark, path).unionByName(empty_files(spark, path)))
 
 

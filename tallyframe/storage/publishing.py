@@ -1,5 +1,6 @@
 """All-or-nothing output: a folder is built out of sight and then renamed into place."""
 
+import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyframe.session import concurrently
 from tallyframe.storage.filesystem import Folders
 
+logger = logging.getLogger(__name__)
+
 
 @contextmanager
 def publishing(spark: SparkSession, target: str) -> Iterator[str]:
@@ -23,6 +26,7 @@ def publishing(spark: SparkSession, target: str) -> Iterator[str]:
     with folders.temporary(parent, "_staging") as staging:
         yield f"{staging}/output"
         replace_folder(folders, f"{staging}/output", target)
+    logger.info("Published %s", target)
 
 
 def replace_folder(folders: Folders, source: str, target: str) -> None:
@@ -38,6 +42,7 @@ def replace_folder(folders: Folders, source: str, target: str) -> None:
     except Exception:
         folders.rename(kept, target)
         raise
+    logger.info("The earlier %s is now %s", target, kept)
 
 
 def publish_table(rows: DataFrame, target: str, split_by: Sequence[str] = ()) -> DataFrame:
@@ -73,5 +78,6 @@ def write_apart(rows: DataFrame, column: str, targets: Mapping[str, str], split_
         for value, target in targets.items():
             if folders.exists(written := f"{together}/rows/{column}={value}"):
                 folders.rename(written, target)
+                folders.write_text(f"{target}/_SUCCESS", "")
             else:
                 rows.drop(column).limit(0).write.parquet(target)

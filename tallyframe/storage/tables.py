@@ -5,6 +5,7 @@ see all of it or none, and a batch whose name is already there is not written ag
 table at a time. A DataFrame from `read` is not changed by later batches.
 """
 
+import logging
 import re
 from collections.abc import Sequence
 
@@ -16,6 +17,8 @@ from tallyframe.operators.joins import null_safe_join
 from tallyframe.storage.filesystem import Folders
 from tallyframe.storage.publishing import publishing
 
+logger = logging.getLogger(__name__)
+
 BATCH_FOLDER = re.compile(r"\d{8}-(?P<name>[\w.-]+)")
 BATCH_NO = "batch_no"
 COMPACTED = "compacted-"
@@ -39,6 +42,7 @@ class BatchedTable:
         """Store `rows` as the batch `name`, unless the table has that batch already."""
         batches = self._batches()
         if name in batches:
+            logger.info("%s has the batch %s already", self.path, name)
             return
         if not BATCH_FOLDER.fullmatch(folder := f"{len(batches):08d}-{name}"):
             raise ValueError(f"A batch name holds only letters, digits, '.', '_' and '-', unlike {name!r}")

@@ -25,7 +25,10 @@ class WorkbookInbox:
         self.rejected = AppendTable(spark, f"{folder}/rejected", "file_path string, reason string, message string")
 
     def writer(self, inbox: str) -> DataStreamWriter:
-        """Watch `inbox`. Files must appear there complete, by a rename or an object store's upload."""
+        """Watch `inbox`. Files must appear there complete, by a rename or an object store's upload.
+
+        Spark starts no batch for a file of length 0, so such a file is recorded with the next batch.
+        """
 
         def handle(decoded: DataFrame, batch: str) -> None:
             workbooks = materialize(decoded)

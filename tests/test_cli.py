@@ -51,6 +51,11 @@ def test_the_first_failed_check_is_reported(spark, tmp_path, capsys, ledger, inv
     assert "out" not in visible(tmp_path)
 
 
+def test_a_path_that_does_not_exist_is_reported(spark, tmp_path, capsys):
+    assert main(["folders", f"{tmp_path}/nowhere", str(tmp_path), "--layout", "legacy", "--output", str(tmp_path)]) == 1
+    assert f"no file or folder {tmp_path}/nowhere" in capsys.readouterr().err
+
+
 def test_two_tables_give_a_dated_report(spark, awkward_dir, tmp_path):
     tables = [f"{awkward_dir}/{name}.parquet" for name in ("ledger_entries", "invoice_customer")]
     assert main(["tables", *tables, "--output", str(tmp_path), "--run-date", "2024-03-05"]) == 0
