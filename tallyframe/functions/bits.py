@@ -7,3 +7,13 @@ from pyspark.sql import functions as F
 def bit_for(hashed: Column) -> Column:
     """A word with the one bit set that the lowest six bits of `hashed` choose."""
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+
+
+def set_digest(hashes: Column | str) -> Column:
+    """A word in which each of the `hashes` of a set's items has flipped one bit."""
+    return F.aggregate(hashes, F.lit(0).cast("bigint"), lambda word, hashed: word.bitwiseXOR(bit_for(hashed)))
+
+
+def differing_bits(digest: Column, other: Column) -> Column:
+    """For two values of `set_digest`, a lower bound on the number of items that only one of the sets has."""
+    return F.bit_count(digest.bitwiseXOR(other))

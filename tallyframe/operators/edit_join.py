@@ -1,120 +1,168 @@
 """An exact join on edit distance that never compares all names with all names.
 
-Cut a text into k + 1 segments. Whatever k edits are made, one segment stays whole and moves only a little,
-so texts are bucketed by segment and compared only within a bucket (Li, Deng, Wang and Feng, "Pass-Join",
-2011). Names share stretches like "Auto Group of", so some buckets grow with the data. Those are neither
-compared nor dropped: without the shared segment the texts must still be within k edits, so the same step is
-applied to what is left of them.
+Cut a text into k + 1 segments, anywhere. Whatever k edits are made, one segment stays whole and moves only a
+little, so texts are bucketed by segment and compared only within a bucket (Li, Deng, Wang and Feng, "Pass-Join",
+2011). One side offers its segments, and the other searches for them in every place where they could lie.
+
+Names share stretches like "Auto Group of", so some buckets grow with the data. Those are neither compared nor
+dropped. Without the shared segment the texts must still be within k edits, so the `rest` of them is cut again, this
+time at places chosen so that every segment tells the bucket's texts apart.
 """
 
 from collections.abc import Sequence
 from functools import reduce
 from math import isqrt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.functions.bits import bit_for
+from tallyframe.functions.bits import differing_bits, set_digest
 from tallyframe.operators.hot_keys import over_all_cores
-from tallyframe.operators.joins import lookup
+from tallyframe.operators.joins import join_many, lookup
 from tallyframe.session import rows_per_task, shuffle_partitions
 from tallyframe.storage.workspace import materialize
 
+# The most that one position counts when cuts are placed, in nats. That is about one letter of twenty.
+MAX_POSITION_ENTROPY = 3.0
+# A bucket is cut again only if at most this share of its pairs will have a segment in common.
+MAX_SURVIVING_SHARE = 0.5
+
 
 def within_distance(probes: DataFrame, targets: DataFrame, limit: int, scope: Sequence[str] = ()) -> DataFrame:
     """All pairs of a `probe` and a `target` text with equal `scope` columns and `edit_distance` <= `limit`.
 
     Both inputs must be free of repeats. The pairs are stored, so reading them again is cheap.
     """
-    texts = probes.select(*scope, F.col("probe").alias("text"), F.lit(True).alias("is_probe")).unionByName(
-        targets.select(*scope, F.col("target").alias("text"), F.lit(False).alias("is_probe"))
-    )
-    texts = materialize(over_all_cores(texts).withColumn("bigrams", _bigram_bits("text")))
-    texts = texts.withColumns({"bucket": F.xxhash64(F.lit(limit), *scope), "rest": F.col("text")})
-    # One side offers its segments and the other searches for them, in many more places. The smaller one searches.
-    is_probe = F.col("is_probe")
-    probes_search = texts.agg(F.count_if(is_probe) <= F.count_if(~is_probe)).first()[0]
-    found = []
+    texts = _with_even_cuts(_both_sides(probes, targets, scope), limit, scope)
+    roomy, inseparable = [], []
     while True:
-        segments = _cut_segments(texts, is_probe == probes_search, limit)
+        segments = _cut_segments(texts, limit)
         crowded = materialize(_crowded_buckets(segments))
         if crowded.isEmpty():
-            found.append(segments)
             break
-        found.append(lookup(segments, crowded, ["bucket"], "left_anti"))
-        texts = materialize(lookup(segments, crowded.where("has_pairs"), ["bucket"], "left_semi").drop("can_split"))
-    return materialize(_measure(reduce(DataFrame.unionByName, found), limit, scope).distinct())
+        roomy.append(lookup(segments, crowded, ["bucket"], "left_anti"))
+        members = materialize(lookup(segments, crowded.where("has_pairs"), ["bucket"], "left_semi"))
+        cuts = materialize(_telling_cuts(members, limit))
+        inseparable.append(lookup(members, cuts, ["bucket"], "left_anti"))
+        texts = lookup(members, cuts, ["bucket"])
+
+    keys = ["bucket", *scope]
+    # A fixed partition count keeps buckets with few rows in and many pairs to check from being coalesced.
+    probe_side, target_side = (
+        side.repartition(shuffle_partitions(side.sparkSession), *keys) for side in _sides([*roomy, segments], keys)
+    )
+    pairs = probe_side.join(target_side.hint("merge"), keys)
+    if inseparable:
+        # These texts differ in so few places that many of their pairs are results.
+        pairs = pairs.unionByName(join_many(*_sides(inseparable, keys), keys))
+    return materialize(_close_pairs(pairs, limit, scope).distinct())
 
 
-def _cut_segments(texts: DataFrame, searches: Column, limit: int) -> DataFrame:
-    """Each text once per segment that it is looked up by, with that segment moved from `rest` into `bucket`.
+def _both_sides(probes: DataFrame, targets: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Each `text` with the `digest` of its characters. Searching is more work, so the smaller side `searches`."""
+    texts = probes.select(*scope, F.col("probe").alias("text"), F.lit(True).alias("is_probe")).unionByName(
+        targets.select(*scope, F.col("target").alias("text"), F.lit(False).alias("is_probe"))
+    )
+    # The second `e` of a text is another item than the first.
+    items = F.transform("sorted", lambda item, place: F.hash(item, place - F.array_position("sorted", item)))
+    spelt = over_all_cores(texts).withColumn("sorted", F.sort_array(_characters("text")))
+    digested = materialize(spelt.select(*texts.columns, set_digest(items).alias("digest")))
+    is_probe = F.col("is_probe")
+    has_fewer_probes = digested.agg(F.count_if(is_probe) <= F.count_if(~is_probe)).first()[0]
+    return digested.withColumn("searches", is_probe == has_fewer_probes)
 
-    A text that `searches` has every place where a segment of a partner within `limit` edits could lie: some whole
-    segment i has at most i edits before it and at most `limit` - i after it. Other texts have their own segments.
-    """
 
-    def place(segment: int, growth: int = 0, shift: int = 0) -> Column:
-        return F.struct(F.lit(segment).alias("segment"), F.lit(growth).alias("growth"), F.lit(shift).alias("shift"))
+def _with_even_cuts(texts: DataFrame, limit: int, scope: Sequence[str]) -> DataFrame:
+    """Bucket texts by length. One that searches goes to each length that a partner may have, `growth` below its own."""
+    grown = texts.withColumn("growth", _each_if_searching(F.lit(-limit), F.lit(limit)))
+    sized = grown.withColumn("length", F.length("text") - F.col("growth")).where(F.col("length") >= 0)
+    cuts = F.array(*(F.floor(F.col("length") * number / (limit + 1)).cast("int") for number in range(limit + 2)))
+    bucketed = sized.withColumns({"bucket": F.xxhash64("length", *scope), "rest": F.col("text"), "cuts": cuts})
+    return bucketed.drop("length")
 
-    own_places = [place(segment) for segment in range(limit + 1)]
-    searched_places = [
-        place(segment, growth, shift)
-        for segment in range(limit + 1)
-        for growth in range(-limit, limit + 1)
-        for shift in range(-segment, segment + 1)
-        if abs(growth - shift) <= limit - segment
-    ]
-    places = F.when(searches, F.array(*searched_places)).otherwise(F.array(*own_places))
-    placed = texts.withColumn("length", F.length("rest")).select("*", F.inline(places))
 
-    partner_length = F.col("length") - F.col("growth")
-    start, end = (
-        F.floor(segment * partner_length / (limit + 1)).cast("int") + F.col("shift")
-        for segment in (F.col("segment"), F.col("segment") + 1)
+def _cut_segments(texts: DataFrame, limit: int) -> DataFrame:
+    """Each text once per segment between its `cuts`, with that segment moved from `rest` into `bucket`.
+
+    Some whole segment i has at most i edits before it and at most `limit` - i after it, which bounds its `shift`.
+    """
+    segment, growth, shift = F.col("segment"), F.col("growth"), F.col("shift")
+    least_shift = F.greatest(-segment, growth - (limit - segment))
+    most_shift = F.least(segment, growth + (limit - segment))
+    placed = (
+        texts.withColumn("segment", F.explode(F.lit(list(range(limit + 1)))))
+        .withColumn("shift", _each_if_searching(least_shift, most_shift))
+        .withColumns({"start": F.get("cuts", segment) + shift, "end": F.get("cuts", segment + 1) + shift})
     )
-    cut = placed.where((partner_length >= 0) & (start >= 0) & (end <= F.col("length"))).withColumns(
+    start, end = F.col("start"), F.col("end")
+    cut = placed.where((start >= 0) & (end <= F.length("rest"))).withColumns(
         {
-            "bucket": F.xxhash64("bucket", partner_length, "segment", F.substr("rest", start + 1, end - start)),
+            "bucket": F.xxhash64("bucket", segment, F.substr("rest", start + 1, end - start)),
             "rest": F.concat(F.left("rest", start), F.substr("rest", end + 1)),
-            "can_split": partner_length - (end - start) > limit,
         }
     )
-    return cut.select(*texts.columns, "can_split")
+    return cut.select(*texts.drop("cuts").columns)
 
 
 def _crowded_buckets(segments: DataFrame) -> DataFrame:
-    """The buckets that have enough text left to split, and more than a task's worth of texts or of pairs per text."""
+    """The buckets with more than a task's worth of texts, or so many pairs that cutting costs less than checking."""
     most_rows = rows_per_task(segments.sparkSession)
     sides = F.count_if("is_probe"), F.count_if(~F.col("is_probe"))
-    sizes = (
-        segments.where("can_split")
-        .groupBy("bucket")
-        .agg(F.least(*sides).alias("smaller"), F.greatest(*sides).alias("larger"))
-    )
-    is_crowded = (F.col("smaller") > isqrt(most_rows)) | (F.col("larger") > most_rows)
+    sizes = segments.groupBy("bucket").agg(F.least(*sides).alias("smaller"), F.greatest(*sides).alias("larger"))
+    is_crowded = (F.col("smaller") > max(1, isqrt(most_rows) // 4)) | (F.col("larger") > most_rows)
     return sizes.where(is_crowded).select("bucket", (F.col("smaller") > 0).alias("has_pairs"))
 
 
-def _measure(segments: DataFrame, limit: int, scope: Sequence[str]) -> DataFrame:
-    """The pairs within `limit` edits among the probes and targets of each bucket."""
+def _telling_cuts(members: DataFrame, limit: int) -> DataFrame:
+    """For each `bucket` worth cutting again, the `cuts` that give all segments an equal share of its variety.
 
-    def side(name: str, is_probe: bool) -> DataFrame:
-        own = segments.where(F.col("is_probe") == is_probe)
-        texts = own.select("bucket", *scope, F.col("text").alias(name), F.col("bigrams").alias(f"{name}_bigrams"))
-        # A fixed partition count keeps buckets with few rows in and many pairs to check from being coalesced.
-        return texts.repartition(shuffle_partitions(segments.sparkSession), "bucket", *scope)
+    The offered texts of a bucket are equally long. A position's variety is the collision entropy of its characters.
+    """
+    offered = over_all_cores(members.where(~F.col("searches")).select("bucket", "rest"))
+    characters = offered.select("bucket", F.posexplode(_characters("rest")).alias("position", "character"))
+    collision_chance = F.sum(F.pow("count", 2)) / F.pow(F.sum("count"), 2)
+    positions = (
+        characters.groupBy(*characters.columns)
+        .count()
+        .groupBy("bucket", "position")
+        .agg(F.least(-F.log(collision_chance), F.lit(MAX_POSITION_ENTROPY)).alias("entropy"))
+    )
+    bucket = Window.partitionBy("bucket")
+    up_to_middle = F.sum("entropy").over(bucket.orderBy("position")) - F.col("entropy") / 2
+    share_before = F.try_divide(up_to_middle, F.sum("entropy").over(bucket))
+    dealt = positions.withColumn("segment", F.least(F.floor(share_before * (limit + 1)), F.lit(limit)))
+
+    def chance_in_common(number: int) -> Column:
+        return F.exp(-F.sum(F.when(F.col("segment") == number, F.col("entropy")).otherwise(0.0)))
+
+    planned = dealt.groupBy("bucket").agg(
+        F.array(*(F.count_if(F.col("segment") < number).cast("int") for number in range(limit + 2))).alias("cuts"),
+        sum(map(chance_in_common, range(limit + 1))).alias("surviving_share"),
+    )
+    return planned.where(F.col("surviving_share") <= MAX_SURVIVING_SHARE).select("bucket", "cuts")
 
-    # An edit breaks at most two bigrams, which rules out nearly all pairs at the cost of a few instructions.
-    in_probe, in_target = F.col("probe_bigrams"), F.col("target_bigrams")
-    shared = F.bit_count(in_probe.bitwiseAND(in_target))
-    may_be_close = F.greatest(F.bit_count(in_probe), F.bit_count(in_target)) - shared <= 2 * limit
+
+def _sides(tables: Sequence[DataFrame], keys: Sequence[str]) -> list[DataFrame]:
+    """The probes and the targets in `tables`, with columns named after their side."""
+    texts = reduce(DataFrame.unionByName, tables)
+    return [
+        texts.where(is_own).select(*keys, F.col("text").alias(side), F.col("digest").alias(f"{side}_digest"))
+        for side, is_own in [("probe", F.col("is_probe")), ("target", ~F.col("is_probe"))]
+    ]
+
+
+def _close_pairs(pairs: DataFrame, limit: int, scope: Sequence[str]) -> DataFrame:
+    # An edit removes at most one character and adds at most one. That rules out most pairs in a few instructions.
+    may_be_close = differing_bits(F.col("probe_digest"), F.col("target_digest")) <= 2 * limit
     distance = F.levenshtein("probe", "target", limit)
-    pairs = side("probe", True).join(side("target", False).hint("merge"), ["bucket", *scope])
     close = pairs.where(may_be_close & (distance >= 0))
     return close.select(*scope, "probe", "target", distance.alias("edit_distance"))
 
 
-def _bigram_bits(text: str) -> Column:
-    """A 64-bit word with one bit set for each pair of neighbouring code points in `text`."""
-    bigrams = F.regexp_extract_all(text, F.lit(r"(?s)(?=(..))."), 1)
-    return F.aggregate(bigrams, F.lit(0).cast("bigint"), lambda word, bigram: word.bitwiseOR(bit_for(F.hash(bigram))))
+def _each_if_searching(lowest: Column, highest: Column) -> Column:
+    """Generator: each number from `lowest` to `highest` for a text that searches, and only 0 for any other."""
+    return F.explode(F.when(F.col("searches"), F.sequence(lowest, highest)).otherwise(F.lit([0])))
+
+
+def _characters(text: str) -> Column:
+    return F.array_remove(F.split(text, ""), "")

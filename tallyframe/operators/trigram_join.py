@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.bits import bit_for
+from tallyframe.functions.bits import differing_bits, set_digest
 from tallyframe.functions.evaluation import computed_here
 from tallyframe.functions.names import fold, jaccard, trigrams
 from tallyframe.operators.hot_keys import over_all_cores
@@ -36,7 +36,7 @@ def similar_names(names: DataFrame, threshold: float = 0.8) -> DataFrame:
     bands = math.ceil(math.log(MISS_RATE) / math.log1p(-(threshold**HASHES_PER_BAND)))
     hashes = F.transform(_trigrams_of("name"), lambda trigram: F.xxhash64(trigram))
     hashed = over_all_cores(names).withColumn("hashes", computed_here(hashes)).where(F.size("hashes") > 0)
-    item = F.struct(F.size("hashes").alias("size"), "name", _digest("hashes").alias("digest")).alias("item")
+    item = F.struct(F.size("hashes").alias("size"), "name", set_digest("hashes").alias("digest")).alias("item")
     signed = materialize(hashed.select(item, _band_buckets(F.col("hashes"), bands).alias("buckets")))
     members = signed.select("item", F.explode("buckets").alias("bucket"))
 
@@ -48,8 +48,7 @@ def similar_names(names: DataFrame, threshold: float = 0.8) -> DataFrame:
         crowded = lookup(members, shared.where(is_crowded), ["bucket"], "left_semi")
         candidates = candidates.unionByName(_sharing_rare_trigram(crowded, threshold))
 
-    # Each bit in which two digests differ stands for at least one trigram that only one of the names has.
-    differing = F.bit_count(F.col("item.digest").bitwiseXOR(F.col("other.digest")))
+    differing = differing_bits(F.col("item.digest"), F.col("other.digest"))
     allowed = (F.col("item.size") + F.col("other.size")) * ((1 - threshold) / (1 + threshold)) + ROUNDING
     likely = candidates.where((differing <= allowed) & (F.col("item") < F.col("other")))
     both = "item.name", "other.name"
@@ -63,11 +62,6 @@ def _trigrams_of(name: str) -> Column:
     return trigrams(fold(name))
 
 
-def _digest(hashes: str) -> Column:
-    """A 64-bit word in which each of the `hashes` has flipped one bit."""
-    return F.aggregate(hashes, F.lit(0).cast("bigint"), lambda word, value: word.bitwiseXOR(bit_for(value)))
-
-
 def _band_buckets(hashes: Column, bands: int) -> Column:
     """One bucket per band for a non-empty array of hashes."""
     seeds = np.random.default_rng(0).integers(2**63, size=(bands, HASHES_PER_BAND), dtype=np.uint64) * 2 + 1

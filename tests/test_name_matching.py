@@ -50,16 +50,33 @@ def assert_similar_pairs_found(result, spellings) -> None:
     assert len(missed) <= 0.02 * len(qualifying) and all(similarity < 1 for *_, similarity in missed)
 
 
+def assert_close_pairs_found(spark, probes: set[str], targets: set[str], limit: int) -> None:
+    sides = frame(spark, "probe string", zip(probes)), frame(spark, "target string", zip(targets))
+    measured = [(a, b, distance(a, b, limit)) for a, b in product(probes, targets)]
+    close = [pair for pair in measured if pair[2] <= limit]
+    assert len(close) > 20
+    assert_same_rows(within_distance(*sides, limit), close)
+
+
 @pytest.mark.parametrize("limit", [1, 3])
 def test_the_edit_join_misses_no_pair(spark, either_path, limit):
     random = Random(limit)
     probes, targets = ({"".join(random.choices("ab🚗", k=random.randrange(9))) for _ in range(120)} for _ in range(2))
+    assert_close_pairs_found(spark, probes, targets, limit)
 
-    sides = frame(spark, "probe string", zip(probes)), frame(spark, "target string", zip(targets))
-    result = within_distance(*sides, limit)
 
-    measured = [(a, b, distance(a, b, limit)) for a, b in product(probes, targets)]
-    assert_same_rows(result.select("probe", "target", "edit_distance"), [pair for pair in measured if pair[2] <= limit])
+@pytest.mark.parametrize(("limit", "probe_count"), [(2, 250), (3, 80)])
+def test_the_edit_join_misses_no_pair_in_a_family_with_one_long_stem(spark, tiny_tasks, limit, probe_count):
+    random, alphabet = Random(limit), "abcdefghijklmné🚗"
+
+    def mistyped(name: str) -> str:
+        for _ in range(random.randint(1, limit + 1)):
+            place = random.randrange(len(name))
+            name = name[:place] + random.choice(["", random.choice(alphabet)]) + name[place + random.randrange(2) :]
+        return name
+
+    family = [f"Continental Fleet {''.join(random.choices(alphabet, k=6))} Branch" for _ in range(150)]
+    assert_close_pairs_found(spark, set(map(mistyped, random.choices(family, k=probe_count))), set(family), limit)
 
 
 def test_the_nearest_ledger_name_is_found(spark, data_dir):
