@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tallyframe.operators.balances import ACCOUNT_MONTH
 from tallyframe.operators.comparison import match_entries
 from tallyframe.operators.entry_history import is_applied, winning_corrections
-from tallyframe.operators.joins import lookup, null_safe_join
+from tallyframe.operators.joins import lookup, narrowed_to, null_safe_join
 from tallyframe.sources.books import SCHEMAS
 from tallyframe.storage.tables import AppendTable, KeyedTable
-from tallyframe.storage.workspace import materialize
+from tallyframe.storage.workspace import materialize, scratch_scope
 
 LEDGER_SCHEMA = (
     "entry_id bigint, billing_month date, account_name string, ccd_quantity double, territory string, "
@@ -63,8 +63,10 @@ class StoredLedger:
             "entry_id", "territory", F.struct("changed_at", "correction_id").alias("applied")
         )
         is_newer = F.col("applied").isNull() | (F.struct("changed_at", "correction_id") > F.col("applied"))
-        winners = winning_corrections(corrections).join(stored, "entry_id", "left")
-        self._entries.upsert(batch_name, winners.where(is_newer))
+        with scratch_scope():
+            winners = materialize(winning_corrections(corrections))
+            compared = winners.join(narrowed_to(stored, winners, ["entry_id"]), "entry_id", "left")
+            self._entries.upsert(batch_name, compared.where(is_newer))
 
         unknown = corrections.where(~is_applied()).distinct()
         self._set_aside.append(batch_name, unknown.join(self.set_aside(), "correction_id", "left_anti"))

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.quantities import nan_to_null
 from tallyframe.operators.comparison import account_totals
+from tallyframe.operators.joins import narrowed_to
 from tallyframe.storage.tables import KeyedTable
+from tallyframe.storage.workspace import materialize, scratch_scope
 
 KEYS = ["billing_month", "account_name"]
 SCHEMA = (
@@ -40,15 +42,21 @@ class StoredTotals:
 
     def merge(self, batch_name: str, late_lines: DataFrame) -> None:
         """Add late lines to the totals. Only the rows of their accounts are written."""
-        late = account_totals(late_lines, ["billing_month"], F.count("*").alias("lines"))
-        merged = late.withColumnRenamed("total_quantity", "units").join(self.read(), KEYS, "left")
+        if batch_name in self._table.batch_names():
+            return
+        with scratch_scope():
+            late = materialize(account_totals(late_lines, ["billing_month"], F.count("*").alias("lines")))
+            self._table.upsert(batch_name, self._added_to_stored(late))
+
+    def _added_to_stored(self, late: DataFrame) -> DataFrame:
+        stored = narrowed_to(self.read(), late, KEYS)
+        merged = late.withColumnRenamed("total_quantity", "units").join(stored, KEYS, "left")
         is_stored = F.col("change_kind").isNotNull()
         total = F.col("units") + F.when(is_stored, F.col("total_quantity")).otherwise(0.0)
-        changes = merged.withColumns(
+        return merged.withColumns(
             {
                 "total_quantity": nan_to_null(total),
                 "late_lines": F.col("lines") + F.coalesce("late_lines", F.lit(0)),
                 "change_kind": F.when(F.col("change_kind") != "inserted", "updated").otherwise("inserted"),
             }
         )
-        self._table.upsert(batch_name, changes)

@@ -30,6 +30,17 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def narrowed_to(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least those `rows` that have the non-null `keys` of one of `changes`, and only those if that is cheap.
+
+    A left join cannot broadcast its left side, however small. This semi join can, so that a few changes do not
+    send a large stored table through a shuffle.
+    """
+    if is_broadcast(rows) or not is_broadcast(changes):
+        return rows
+    return rows.join(changes.select(*keys), list(keys), "left_semi")
+
+
 def lookup(
     rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner", skewed_like: DataFrame | None = None
 ) -> DataFrame:
@@ -48,7 +59,7 @@ def left_join_totals(totals: DataFrame, rows: DataFrame, keys: Sequence[str]) ->
 
     A null key matches nothing here. That lets the join reuse the shuffle by which `totals` was grouped.
     """
-    keyed = rows.dropna(subset=list(keys))
+    keyed = narrowed_to(rows.dropna(subset=list(keys)), totals, keys)
     hot = find_hot_keys(keyed, keys)
     if hot is None:
         return totals.join(keyed, list(keys), "left").select(*totals.columns, *rows.drop(*keys).columns)

@@ -70,6 +70,13 @@ def ledger_rows(ledgers: DataFrame, key: str) -> DataFrame:
     return pick_cells(explode_rows(complete), key).withColumnRenamed("quantity", "ccd_quantity")
 
 
+def unloadable_ledgers(ledgers: DataFrame, key: str) -> DataFrame:
+    """The files that `ledger_rows` leaves out, each with its `reason` and a `message`. No data row is read."""
+    headers = _with_ledger_columns(first_blocks(ledgers))
+    files = headers.withColumns({"reason": _ledger_status(), "bad_text": F.lit(None)})
+    return rejected(files.select(key, "reason", _message("ledger", missing_columns_message(F.col("header")))), key)
+
+
 def workbook_rows(workbooks: DataFrame, key: str) -> DataFrame:
     """The header and data rows of the readable workbooks, all as wide as their sheet."""
     header = F.transform("header", lambda cell: F.nullif(cell, F.lit("")))

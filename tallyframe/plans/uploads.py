@@ -64,8 +64,7 @@ def scan_ledger_files(spark: SparkSession, data_dir: str, output_dir: str | None
     key = "ledger_file_id"
     with scratch_scope():
         ledgers = materialize(decode_ledgers(Books(spark, data_dir).uploads("ledger_files")))
-        unloadable = uploads.check_ledgers(ledgers, key).where(F.col("reason") != "bad_quantity")
-        tables = {"ledger": uploads.ledger_rows(ledgers, key), "rejected": uploads.rejected(unloadable, key)}
+        tables = {"ledger": uploads.ledger_rows(ledgers, key), "rejected": uploads.unloadable_ledgers(ledgers, key)}
         return publish_tables(tables, folder)["ledger"]
 
 

@@ -16,7 +16,9 @@ from pyspark.sql.types import StructType
 
 from tallyframe.errors import UnreadableFileError
 
-ROWS_PER_BLOCK = 4096
+# A scan of stored blocks holds thousands of them in memory at once, so they are kept small.
+ROWS_PER_BLOCK = 128
+ROWS_PER_BATCH = 8192
 
 BLOCK_SCHEMA = pa.schema(
     [
@@ -53,7 +55,7 @@ def decode_files(files: DataFrame, decode: Callable[[bytes], Grid]) -> DataFrame
                     owners.append(position)
                     blocks.append(block)
                     held += len(block["rows"])
-                    if held >= ROWS_PER_BLOCK:
+                    if held >= ROWS_PER_BATCH:
                         yield _to_arrow(batch, owners, blocks)
                         owners, blocks, held = [], [], 0
             if blocks:

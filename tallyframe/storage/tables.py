@@ -110,8 +110,8 @@ class KeyedTable(BatchedTable):
         changes = self._scan(paths[1:])
         untouched = null_safe_join(base, changes.select(*self.keys), self.keys, "left_anti")
         if len(paths) > 2:
-            newest = F.max_by(F.struct(*self.columns), BATCH_NO).alias("newest")
-            changes = changes.groupBy(*self.keys).agg(newest).select("newest.*")
+            newest = F.max_by(F.struct(*changes.drop(*self.keys).columns), BATCH_NO).alias("newest")
+            changes = changes.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*")
         return untouched.unionByName(changes.select(*self.columns))
 
     def _live_paths(self) -> list[str]:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyframe.functions.quantities import or_zero, six_decimals, sum_units
 from tallyframe.operators.balances import ACCOUNT_MONTH, stack_sides
-from tallyframe.operators.joins import lookup
+from tallyframe.operators.joins import lookup, narrowed_to
 from tallyframe.operators.running import Scan, accumulate, running_sum
 from tallyframe.storage.tables import AppendTable, KeyedTable
 from tallyframe.streaming.batches import for_each_batch, is_touched_by
@@ -48,12 +48,14 @@ class OverbillingAlerts:
     def _watched_accounts(self, entries: DataFrame, lines: DataFrame) -> DataFrame:
         """The booked accounts in `lines` that have no alert yet, with the totals of `ACCOUNT_SCHEMA`."""
         is_touched = is_touched_by(lines)
-        carried = self._accounts.read().where(is_touched).select(*ACCOUNT_MONTH, F.col("after").alias("carried"))
-        alerted = self.alerts.read().where(is_touched).select(*ACCOUNT_MONTH, F.lit(True).alias("has_alert"))
+        booked, billed, alerted = (
+            narrowed_to(table.where(is_touched), lines, ACCOUNT_MONTH)
+            for table in (entries, self._accounts.read(), self.alerts.read())
+        )
         facts = (
-            stack_sides(entries.where(is_touched), lines)
-            .unionByName(carried, allowMissingColumns=True)
-            .unionByName(alerted, allowMissingColumns=True)
+            stack_sides(booked, lines)
+            .unionByName(billed.select(*ACCOUNT_MONTH, F.col("after").alias("carried")), allowMissingColumns=True)
+            .unionByName(alerted.select(*ACCOUNT_MONTH, F.lit(True).alias("has_alert")), allowMissingColumns=True)
         )
         before = sum_units("carried")
         is_watched = F.bool_or("is_entry") & ~F.bool_and("is_entry") & (F.count("has_alert") == 0)

@@ -35,10 +35,13 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def tiny_tasks(spark) -> Iterator[None]:
-    """Make a handful of rows a hot key, so that small inputs take the paths meant for huge ones."""
-    spark.conf.set(ROWS_PER_TASK_SETTING, "12")
+    """Make a handful of rows a hot key and broadcast nothing, so that small inputs take the paths of huge ones."""
+    settings = {ROWS_PER_TASK_SETTING: "12", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     yield
-    spark.conf.unset(ROWS_PER_TASK_SETTING)
+    for key in settings:
+        spark.conf.unset(key)
 
 
 @pytest.fixture(params=["plain", "split"])

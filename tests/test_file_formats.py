@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.errors import MissingColumnsError, UnreadableFileError
 from tallyframe.sinks.workbooks import write_workbooks
-from tallyframe.sources.blocks import ROWS_PER_BLOCK, explode_rows
+from tallyframe.sources.blocks import ROWS_PER_BATCH, ROWS_PER_BLOCK, explode_rows
 from tallyframe.sources.ledger_csv import decode_ledgers, read_ledger_export, read_records
 from tallyframe.sources.xlsx import MAX_ROWS, read_sheet
 from tests.helpers import INF, NAN, assert_same_rows, frame, visible
@@ -54,10 +54,10 @@ def test_unreadable_csv(content, reason):
 
 
 def test_a_long_file_comes_in_blocks_with_unbroken_row_numbers(spark):
-    count = 2 * ROWS_PER_BLOCK + 1
+    count = ROWS_PER_BATCH + 1
     content = "\n".join(map(str, range(count + 1))).encode()
     blocks = decode_ledgers(frame(spark, "id bigint, content binary", [(1, content), (2, b"only header")]))
-    assert blocks.count() == 4
+    assert blocks.count() == ROWS_PER_BATCH // ROWS_PER_BLOCK + 2
     assert_same_rows(explode_rows(blocks).select("row_no", "cells"), [(n, [str(n)]) for n in range(1, count + 1)])
 
 

@@ -3,11 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyframe.layouts import CUSTOMER, LEGACY, SUMMARY
+from tallyframe.operators.joins import left_join_totals
 from tallyframe.plans import archive, balances, history, quality
 from tallyframe.plans.reports import monthly_comparison
 from tallyframe.sources.books import Books
+from tests.helpers import assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -69,3 +72,10 @@ def test_jobs_without_joins_shuffle_only_to_group(cluster, sample_dir, plan_of,
 
 def test_the_top_discrepancies_are_cut_before_the_shuffle_by_month(cluster, sample_dir, plan_of):
     assert re.search(r"WindowGroupLimit .* 20, Partial", plan_of(balances.top_discrepancies(cluster, sample_dir)))
+
+
+def test_a_few_totals_do_not_send_a_large_ledger_through_a_shuffle(spark, plan_of):
+    ledger = spark.range(5_000_000).select((F.col("id") % 2_500_000).alias("key"), "id")
+    joined = left_join_totals(spark.range(-1, 1).toDF("key"), ledger, ["key"])
+    assert re.search(r"BroadcastHashJoin .* LeftSemi", plan_of(joined))
+    assert_same_rows(joined, [(-1, None), (0, 0), (0, 2_500_000)])
