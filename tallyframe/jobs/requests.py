@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.functions.dates import utc_day
 from tallyframe.operators.joins import lookup
 from tallyframe.operators.uploads import OK, compare_requests, report_date, request_outcomes
 from tallyframe.sinks.reports import REPORT_PREFIX
@@ -30,8 +31,8 @@ def serve_requests(
 ) -> DataFrame:
     """Compare the two files of every request, and return the report rows of all that succeed.
 
-    Below `output_dir`, `reports` gets one workbook per successful request, `report_rows` the same rows as a
-    table, and `run_log` each request's outcome and workbook. No bad file stops the batch. A report too long
+    Below `output_dir`, `reports/<day>` gets one workbook per successful request, `report_rows` the same rows as
+    a table, and `run_log` each request's outcome and workbook. No bad file stops the batch. A report too long
     for a sheet is logged as `report_too_long` and is only in the table. Running again after a stop writes
     just the workbooks that are missing.
     """
@@ -55,7 +56,8 @@ def _with_file_names(outcomes: DataFrame, rows: DataFrame, max_rows: int) -> Dat
     overflows = sheets.where(F.col("count") >= max_rows).groupBy("request_id").agg(F.max("count").alias("overflow"))
     too_long = F.col("overflow").isNotNull()
     complaint = F.format_string("A sheet cannot hold %d rows; they are in the table report_rows", "overflow")
-    file_name = F.format_string(f"{REPORT_PREFIX}_%d_%s.xlsx", "request_id", report_date())
+    day = utc_day("requested_at").cast("string")
+    file_name = F.format_string(f"%s/{REPORT_PREFIX}_%d_%s.xlsx", day, "request_id", report_date())
     return (
         outcomes.join(overflows, "request_id", "left")
         .withColumn("outcome", F.when(too_long, "report_too_long").otherwise(F.col("outcome")))

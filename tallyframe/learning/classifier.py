@@ -9,6 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.quantities import finite_or_zero
+from tallyframe.operators.hot_keys import estimated_bytes
+
+BYTES_PER_TASK = 512 * 1024
 
 
 def with_features(rows: DataFrame, features: Sequence[Column], *vector_columns: str) -> DataFrame:
@@ -28,6 +31,10 @@ def fit(examples: DataFrame, width: int, penalty: float = 1e-3, passes: int = 30
     blank = array_to_vector(F.array_repeat(F.lit(0.0), width))
     prior = examples.sparkSession.range(2, numPartitions=1).select(blank, F.col("id").cast("double"))
     labelled = examples.select("features", F.col("label").cast("double")).union(prior)
+    # Every pass is a job, so a small training set gets no more tasks than it fills.
+    tasks = estimated_bytes(examples) // BYTES_PER_TASK + 1
+    if tasks < examples.sparkSession.sparkContext.defaultParallelism:
+        labelled = labelled.coalesce(tasks)
     return LogisticRegression(family="binomial", regParam=penalty, maxIter=passes, tol=1e-5).fit(labelled)
 
 

@@ -11,7 +11,7 @@ from tallyframe.layouts import CUSTOMER, SUMMARY
 from tallyframe.plans import streams, streams_sql
 from tallyframe.sources.books import SCHEMAS, ArrivingBooks
 from tallyframe.storage.tables import BatchedTable
-from tallyframe.streaming.batches import drain
+from tallyframe.streaming.batches import drain, running
 from tallyframe.streaming.daily_shipments import DailyShipments
 from tallyframe.streaming.overbilling_alerts import OverbillingAlerts
 from tallyframe.streaming.unbooked_alerts import UnbookedAlerts
@@ -27,9 +27,13 @@ class Inbox:
             (folder / name).mkdir(parents=True)
         self.books = ArrivingBooks(spark, str(folder))
 
-    def deliver(self, writer, **tables: list[dict]) -> None:
+    def drop(self, **tables: list[dict]) -> None:
         for name, rows in tables.items():
-            pq.write_table(arrow_table(name, rows), self._folder / name / f"{next(self._numbers)}.parquet")
+            pq.write_table(arrow_table(name, rows), self._folder / "unfinished")
+            (self._folder / "unfinished").rename(self._folder / name / f"{next(self._numbers)}.parquet")
+
+    def deliver(self, writer, **tables: list[dict]) -> None:
+        self.drop(**tables)
         drain(self.books.spark, writer)
 
 
@@ -116,3 +120,17 @@ def test_a_line_counts_once_however_late_its_repeat_arrives(spark, inbox, tmp_pa
     inbox.deliver(writer, invoice_legacy=[first], invoice_summary=[first])
 
     assert_same_rows(job.totals.read().drop("ship_day"), [("legacy", 2, 4, 1, 2), ("summary", 1, 2, 0, 0)])
+
+
+def test_a_job_keeps_running_and_leaves_the_session_as_it_found_it(spark, inbox, tmp_path):
+    job, settings = DailyShipments(spark, str(tmp_path)), spark.conf.getAll
+
+    with running(spark, job.writer(inbox.books.lines())) as query:
+        for line_id in (1, 2):
+            inbox.drop(invoice_summary=[line("A", 3, line_id=line_id)])
+            # The first wait may end with a listing that began before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert_same_rows(job.totals.read().select("line_count", "units"), [(line_id, 3 * line_id)])
+
+    assert not query.isActive and spark.conf.getAll == settings

@@ -2,6 +2,7 @@
 
 from datetime import date
 from functools import cache
+from pathlib import Path
 
 from tallyframe.jobs.files import compare_folders
 from tallyframe.jobs.requests import serve_requests
@@ -32,6 +33,11 @@ def id_in(path: str) -> int:
     return int(path.rsplit("/", 1)[1].split(".")[0])
 
 
+def workbooks_in(output: Path) -> list[Path]:
+    days = (output / "reports" / day for day in visible(output / "reports"))
+    return [day / name for day in days for name in visible(day)]
+
+
 def test_every_sound_request_gets_its_rows_and_its_workbook(spark, data_dir, tmp_path):
     expected = {
         (request["request_id"], f"{request['requested_at']:%b_%d_%Y}"): plain.report_rows(
@@ -44,9 +50,10 @@ def test_every_sound_request_gets_its_rows_and_its_workbook(spark, data_dir, tmp
 
     assert len(expected) > 10
     assert_same_rows(result, [(*request, *row) for request, rows in expected.items() for row in rows])
-    assert len(visible(tmp_path / "reports")) == len(expected)
+    written = {path.name: path.read_bytes() for path in workbooks_in(tmp_path)}
+    assert len(workbooks_in(tmp_path)) == len(expected)
     for (request_id, stamp), rows in expected.items():
-        assert_same_rows(report_in((tmp_path / f"reports/reconciliation_{request_id}_{stamp}.xlsx").read_bytes()), rows)
+        assert_same_rows(report_in(written[f"reconciliation_{request_id}_{stamp}.xlsx"]), rows)
     assert spark.read.parquet(f"{tmp_path}/run_log").count() == len(read_table(data_dir, "run_requests"))
 
 
@@ -71,17 +78,18 @@ def test_a_rerun_only_writes_the_missing_reports_and_a_long_report_stops_nothing
     )
     inputs = books.table("run_requests"), books.uploads("ledger_files"), books.uploads("invoice_workbooks")
     serve_requests(*inputs, str(tmp_path), max_rows=3)
-    kept, lost = (tmp_path / "reports" / name for name in visible(tmp_path / "reports"))
+    kept, lost = workbooks_in(tmp_path)
     written_at, content = kept.stat().st_mtime_ns, lost.read_bytes()
-    lost.rename(tmp_path / "reports/.unfinished-by-a-stopped-task")
+    lost.rename(lost.with_name(".unfinished-by-a-stopped-task"))
 
     assert serve_requests(*inputs, str(tmp_path), max_rows=3).count() == 5
 
-    assert visible(tmp_path / "reports") == [kept.name, lost.name]
+    assert workbooks_in(tmp_path) == [kept, lost]
     assert (kept.stat().st_mtime_ns, lost.read_bytes()) == (written_at, content)
     assert report_in(kept.read_bytes()) == []
     log = spark.read.parquet(f"{tmp_path}/run_log").select("request_id", "outcome", "file_name")
-    assert_same_rows(log, [(1, "ok", kept.name), (2, "ok", lost.name), (3, "report_too_long", None)])
+    first, second = (f"2024-01-01/{path.name}" for path in (kept, lost))
+    assert_same_rows(log, [(1, "ok", first), (2, "ok", second), (3, "report_too_long", None)])
 
 
 def test_folders_are_pooled_and_every_other_file_is_listed(spark, data_dir, tmp_path):
