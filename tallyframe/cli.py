@@ -21,6 +21,7 @@ from tallyframe.storage.publishing import publish_table
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command, print where its result lies, and return the exit status."""
     options = _parser().parse_args(arguments)
     if options.command == "jobs":
         for name, job in JOBS.items():

@@ -62,6 +62,7 @@ def six_decimals(value: Column) -> Column:
 
 
 def is_finite(value: Column) -> Column:
+    """Whether `value` is neither infinite nor NaN, which Spark ranks above infinity."""
     return F.abs(value) < float("inf")
 
 

@@ -31,6 +31,7 @@ def forecast_month(billed: DataFrame, target: date | None) -> DataFrame:
     errors = [F.sum(F.abs(finite_or_zero(F.col("actual_units")) - F.col("median") * factor)) for factor in FACTORS]
     backtest = _as_of(accounts, range(1, BACKTEST_MONTHS + 1)).groupBy("months_seen").agg(F.array(*errors))
     factor = F.lit(1.0)
+    # There are at most `SETTLED_AFTER` rows.
     for months_seen, totals in backtest.collect():
         best = min(range(len(FACTORS)), key=lambda place: round(totals[place], 3))
         factor = F.when(F.col("months_seen") == months_seen, FACTORS[best]).otherwise(factor)

@@ -39,6 +39,7 @@ class NameMatcher:
         return cls(LogisticRegressionModel.load(path))
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model, so that a later run can `load` it and score without learning again."""
         with publishing(spark, path) as staged:
             self.model.save(staged)
 

@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. They name no input or output path."""
+"""Transformations from DataFrames to DataFrames.
+
+They name no input or output path. Some run Spark jobs when they are called, to look for hot keys or to store a
+step that is read several times; see `tallyframe.storage.workspace` for how long such a step is kept.
+"""

@@ -50,6 +50,7 @@ def balance_status(entry_count: Column, line_count: Column, difference: Column)
 
 
 def booked_minus_billed() -> Column:
+    """The difference of a row's `booked` and `billed`, to six decimals."""
     return six_decimals(F.col("booked") - F.col("billed"))
 
 

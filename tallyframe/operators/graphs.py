@@ -37,6 +37,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         if links.count() <= rows_per_task(links.sparkSession):
             break
 
+    # The count above has shown that these links fit one task.
     components = links.coalesce(1).mapInArrow(_union_find, merges[-1].schema)
     for merge in reversed(merges):
         later = components.toDF("component", "final")

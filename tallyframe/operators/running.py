@@ -30,13 +30,10 @@ class Running(NamedTuple):
 
 
 def running_sum(value: Column) -> Running:
+    """The sum of `value` so far; null until there is one."""
     return Running(value, F.sum, lambda earlier, later: F.coalesce(earlier + later, earlier, later))
 
 
-def running_max(value: Column) -> Running:
-    return Running(value, F.max, F.greatest)
-
-
 def running_last(value: Column) -> Running:
     """The latest `value` that is not null."""
     return Running(value, partial(F.last, ignorenulls=True), lambda earlier, later: F.coalesce(later, earlier))

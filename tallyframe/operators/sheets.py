@@ -17,6 +17,7 @@ from tallyframe.storage.workspace import materialize
 
 
 def header_rows(rows: DataFrame) -> DataFrame:
+    """The `header` of each sheet that has a row 0."""
     return rows.where(F.col("row_no") == 0).select("sheet_id", F.col("cells").alias("header"))
 
 

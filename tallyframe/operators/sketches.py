@@ -62,6 +62,7 @@ def difference_quantiles(
     histogram = sides.where(F.col("quantity").isNotNull()).groupBy(*keys, "quantity").agg(F.count("*").alias("weight"))
     histogram = _thin(materialize(histogram), keys, bins=round(2 / rank_error))
     booked = histogram.where("is_entry").select(*ACCOUNT_MONTH, F.struct("quantity", "weight").alias("entry"))
+    # Both histograms are bounded now, so no account has more pairs than fit a task.
     pairs = null_safe_join(histogram.where(~F.col("is_entry")), booked, ACCOUNT_MONTH)
     differences = materialize(
         pairs.withColumn("difference", nan_to_null(F.col("entry.quantity") - F.col("quantity")))

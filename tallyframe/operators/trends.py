@@ -14,6 +14,7 @@ from tallyframe.operators.balances import ABSENT
 
 
 def account_history() -> WindowSpec:
+    """An account's months, oldest first."""
     return Window.partitionBy("account_name").orderBy("billing_month")
 
 

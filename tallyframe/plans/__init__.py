@@ -3,5 +3,5 @@
 Each takes a session and the folder of the tables and returns a DataFrame. Those that store results also take an
 `output_dir`; without one they use a new folder below `spark.checkpoint.dir`.
 
-Beside each module lies a `_sql` module that states the same results in DuckDB SQL. The tests compare the two.
+Where SQL can state a module's results, a `_sql` module beside it does so for DuckDB. The tests compare the two.
 """

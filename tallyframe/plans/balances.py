@@ -12,6 +12,7 @@ from tallyframe.storage.workspace import output_folder
 
 
 def monthly_balances(books: Books) -> DataFrame:
+    """The `account_balances` of the whole ledger and the invoices of all layouts."""
     return balances.account_balances(books.ledger(), books.lines())
 
 

@@ -34,7 +34,7 @@ def rows_per_task(spark: SparkSession) -> int:
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs on this machine alone."""
-    return spark.sparkContext.master.split("[")[0] == "local"
+    return spark.sparkContext.master.startswith("local")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -25,6 +25,7 @@ class FolderWriter:
         return self._system.get_file_info(self._resolve(name)).is_file
 
     def put(self, name: str, content: bytes) -> None:
+        """Write the file `name`, which may lie in a subfolder."""
         path = self._resolve(name)
         folder = posixpath.dirname(path)
         unfinished = f"{folder}/.unfinished-{uuid4().hex}"

@@ -1,12 +1,14 @@
 """A table stored in sorted order, read back with each row's position."""
 
-from itertools import accumulate
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.operators.running import Scan, accumulate, running_sum
 from tallyframe.storage.publishing import publish_table
+from tallyframe.storage.workspace import materialize
+
+# How Spark names a file: by its task, the id of the write, and its number within the task.
+PART_FILE = r"^part-(\d+)-(.*).c(\d+)\."
 
 
 def publish_sorted(rows: DataFrame, target: str, order: str) -> DataFrame:
@@ -15,16 +17,13 @@ def publish_sorted(rows: DataFrame, target: str, order: str) -> DataFrame:
     Numbering by a window would pull all rows into one task. Here the sort is range-partitioned, and a row's
     number is its place in its file plus the sizes of the files before.
     """
-    spark = rows.sparkSession
     publish_table(rows.orderBy(order), target)
-    stored = spark.read.schema(rows.schema).parquet(target).select("*", "_metadata.file_name", "_metadata.row_index")
-    # Spark names a file part-<task>-<job id>-c<file of that task>. There is one row per file in `sizes`.
-    place = [F.regexp_extract("file_name", r"^part-(\d+)-.*c(\d+)\.", group).cast("int") for group in (1, 2)]
-    sizes = sorted(stored.groupBy("file_name").count().select(*place, "file_name", "count").collect())
-    firsts = list(accumulate((size["count"] for size in sizes), initial=1))[:-1]
-    offsets = spark.createDataFrame(
-        pa.table([[size.file_name for size in sizes], firsts], names=["file_name", "first_no"]),
-        "file_name string, first_no bigint",
-    )
-    numbered = stored.join(F.broadcast(offsets), "file_name")
-    return numbered.select(*rows.columns, (F.col("first_no") + F.col("row_index")).alias("sort_no"))
+    table = rows.sparkSession.read.schema(rows.schema).parquet(target)
+    stored = table.select("*", "_metadata.file_name", "_metadata.row_index")
+
+    task, write_id, number = (F.regexp_extract("file_name", PART_FILE, group) for group in (1, 2, 3))
+    files = stored.groupBy("file_name").count().withColumn("write_id", write_id)
+    add_up = Scan([task.cast("int"), number.cast("int")], {"rows_so_far": running_sum(F.col("count"))})
+    numbered = stored.join(materialize(accumulate(files, ["write_id"], add_up)), "file_name")
+    sort_no = F.col("rows_so_far") - F.col("count") + F.col("row_index") + 1
+    return numbered.select(*rows.columns, sort_no.alias("sort_no"))

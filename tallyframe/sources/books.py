@@ -11,6 +11,7 @@ from tallyframe.operators.invoice_lines import pool_lines
 
 
 def invoice_schema(layout: Layout) -> str:
+    """The columns of one layout's table. Hand-typed quantities are kept as text."""
     name, quantity = map(column_name, layout.headers)
     quantity_type = "string" if layout.totalled else "double"
     return (

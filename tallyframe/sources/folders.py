@@ -22,6 +22,7 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_filled_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files that Spark's file source sees: all but the hidden and the empty ones."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     return files.select(F.col("path").alias("file_path"), "content")
 

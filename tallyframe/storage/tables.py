@@ -71,6 +71,7 @@ class AppendTable(BatchedTable):
         self.add_batch(name, rows)
 
     def read(self, without_batch: str | None = None) -> DataFrame:
+        """The rows of all batches, or of all but one."""
         return self._scan([path for name, path in self._batches().items() if name != without_batch]).drop(BATCH_NO)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators.hot_keys import find_hot_keys
 from tallyframe.operators.joins import join_many, left_join_totals, lookup, null_safe_join
-from tallyframe.operators.running import Scan, accumulate, running_last, running_max, running_sum
+from tallyframe.operators.running import Scan, accumulate, running_last, running_sum
 from tallyframe.session import ROWS_PER_TASK_SETTING
 from tests.helpers import assert_same_rows, rows_of
 
@@ -86,13 +86,13 @@ def test_join_many_spreads_the_pairs_of_a_key_that_is_hot_on_both_sides(cluster)
 def test_running_aggregates_equal_a_plain_window(cluster, include_current):
     rows = skewed(cluster, 3000, "place", None).withColumn("units", F.when(F.col("place") > 900, F.hash("place") % 9))
     units = F.col("units")
-    columns = {"total": running_sum(units), "peak": running_max(units), "latest": running_last(units)}
+    columns = {"total": running_sum(units), "latest": running_last(units)}
     scan = Scan([F.desc("place")], columns, include_current)
     in_order = Window.partitionBy("key").orderBy(F.desc("place"))
     window = in_order.rowsBetween(Window.unboundedPreceding, include_current - 1)
 
     result = accumulate(rows, ["key"], scan)
 
-    plain = [F.sum(units), F.max(units), F.last(units, ignorenulls=True)]
+    plain = [F.sum(units), F.last(units, ignorenulls=True)]
     assert_same_rows(result, rows.select("*", *(aggregate.over(window) for aggregate in plain)))
     assert largest_task_share(result) < 0.17
