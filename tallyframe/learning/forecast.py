@@ -9,27 +9,25 @@ from tallyframe.functions.dates import month_number
 from tallyframe.functions.quantities import finite_or_zero, median_of
 from tallyframe.storage.workspace import materialize
 
-HISTORY_MONTHS = 12
-BACKTEST_MONTHS = 3
 # Accounts are grouped by how many months they were billed in, up to this many.
 SETTLED_AFTER = 4
 FACTORS = [1.0, 0.95, 1.05, 0.9, 1.1, 0.8, 1.2, 0.65, 0.5, 0.25, 0.0]
 
 
-def forecast_month(billed: DataFrame, target: date | None) -> DataFrame:
-    """Forecast `target` for the accounts billed in the month before, from the `billed_months` before it.
+def forecast_month(billed: DataFrame, target: date | None, backtest_months: int = 3) -> DataFrame:
+    """Forecast `target` for the accounts billed in the month before, from all `billed_months` before it.
 
     The forecast is the account's median month, which minimises absolute error and ignores bulk orders, times a
-    factor. The factor is the one that did best in the last months for accounts with as much history: a name
-    seen once is often a typing error that never comes back.
+    factor. The factor is the one that did best in the last `backtest_months` for accounts with as much history: a
+    name seen once is often a typing error that never comes back.
     """
     age = month_number(F.lit(target).cast("date")) - month_number("billing_month")
-    recent = billed.where(age.between(0, HISTORY_MONTHS + BACKTEST_MONTHS))
+    # The calendar bounds an account's months.
     by_age = F.map_from_entries(F.collect_list(F.struct(age, "billed"))).alias("by_age")
-    accounts = materialize(recent.groupBy("account_name").agg(by_age))
+    accounts = materialize(billed.where(age >= 0).groupBy("account_name").agg(by_age))
 
     errors = [F.sum(F.abs(finite_or_zero(F.col("actual_units")) - F.col("median") * factor)) for factor in FACTORS]
-    backtest = _as_of(accounts, range(1, BACKTEST_MONTHS + 1)).groupBy("months_seen").agg(F.array(*errors))
+    backtest = _as_of(accounts, range(1, backtest_months + 1)).groupBy("months_seen").agg(F.array(*errors))
     factor = F.lit(1.0)
     # There are at most `SETTLED_AFTER` rows.
     for months_seen, totals in backtest.collect():
@@ -49,7 +47,7 @@ def _as_of(accounts: DataFrame, ages: range) -> DataFrame:
     """For each month `ages` back, the accounts billed just before it, with what was known of them then."""
     age = F.col("age")
     due = accounts.withColumn("age", F.explode(F.lit(list(ages)))).where(F.map_contains_key("by_age", age + 1))
-    known_then = F.filter(F.map_keys("by_age"), lambda past: past.between(age + 1, age + HISTORY_MONTHS))
+    known_then = F.filter(F.map_keys("by_age"), lambda past: past > age)
     seen = due.withColumn("seen", known_then)
     # A month without lines counts 0, but only since the account's first month.
     history = F.transform(F.sequence(age + 1, F.array_max("seen")), lambda past: finite_or_zero(F.col("by_age")[past]))

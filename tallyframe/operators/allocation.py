@@ -1,17 +1,18 @@
 """First-in, first-out allocation of invoiced units to booked units."""
 
-from pyspark.sql import DataFrame
+import sys
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.errors import InputError
-from tallyframe.functions.quantities import is_finite, six_decimals
+from tallyframe.functions.quantities import is_finite, six_decimals, sum_units
+from tallyframe.operators.joins import lookup
 from tallyframe.operators.running import Scan, accumulate, running_last, running_sum
 from tallyframe.storage.workspace import materialize
 
-# Amounts are whole millionths of a unit, because sums of doubles would drift over a large account's lines.
-MILLIONTHS = 1_000_000
-# The types that add up millionths exactly, fastest first, each with a total that it is sure to hold.
-EXACT_TYPES = {"bigint": 9e18, "decimal(38, 0)": 9e37}
+# Sums of doubles would drift over a large account's lines, so amounts are whole numbers of millionths.
+DECIMALS = 6
+AMOUNT_TYPE, AMOUNT_DIGITS = "decimal(38, 0)", 37
 
 
 def allocate(entries: DataFrame, lines: DataFrame) -> DataFrame:
@@ -25,9 +26,7 @@ def allocate(entries: DataFrame, lines: DataFrame) -> DataFrame:
     """
     booked = _usable(entries, "entry_id", "ccd_quantity").withColumn("is_line", F.lit(False))
     billed = _usable(lines, "line_id", "quantity").distinct().withColumn("is_line", F.lit(True))
-    # A mark without a quantity follows an account's last entry. The uncovered rest begins there.
-    marks = booked.select("account_name", "is_line").distinct()
-    intervals = _in_millionths(materialize(billed.unionByName(booked).unionByName(marks, allowMissingColumns=True)))
+    intervals = materialize(_intervals(materialize(billed.unionByName(booked))))
 
     is_line, amount = F.col("is_line"), F.col("amount")
     add_up = Scan(
@@ -36,37 +35,50 @@ def allocate(entries: DataFrame, lines: DataFrame) -> DataFrame:
         include_current=False,
     )
     start = F.coalesce(F.when(is_line, F.col("billed")).otherwise(F.col("booked")), F.lit(0))
-    find_open = Scan(
-        [start, "is_line"],
-        {
-            f"{side}_{name}": running_last(F.when(is_own, value))
-            for side, is_own in [("line", is_line), ("entry", ~is_line)]
-            for name, value in [("id", F.col("id")), ("end", start + amount)]
-        },
-    )
-    is_covered = F.col("entry_end") > start
-    overlap = F.least("line_end", F.when(is_covered, F.col("entry_end"))) - start
+    interval = F.struct("id", start.alias("start"), (start + amount).alias("end"), "in_full")
+    sides = {"line": is_line, "entry": ~is_line}
+    find_open = Scan([start, "is_line"], {side: running_last(F.when(own, interval)) for side, own in sides.items()})
+
+    is_covered = F.col("entry.end") > start
+    end = F.least("line.end", F.when(is_covered, F.col("entry.end")))
+    rest_of_line = F.when(end == F.col("line.end"), F.col("line.in_full") - _in_units(start - F.col("line.start")))
     starts = accumulate(intervals, ["account_name"], add_up, find_open)
-    return starts.where(F.col("line_end") > start).select(
-        "line_id",
-        F.when(is_covered, F.col("entry_id")).alias("entry_id"),
+    return starts.where(F.col("line.end") > start).select(
+        F.col("line.id").alias("line_id"),
+        F.when(is_covered, F.col("entry.id")).alias("entry_id"),
         "account_name",
-        (overlap.cast("double") / MILLIONTHS).alias("units"),
+        F.coalesce(six_decimals(rest_of_line), _in_units(end - start)).alias("units"),
     )
 
 
 def _usable(rows: DataFrame, id_column: str, quantity_column: str) -> DataFrame:
     """The named rows with a finite quantity that is positive at six decimals."""
     quantity = F.col(quantity_column)
-    usable = rows.where(F.col("account_name").isNotNull() & (quantity >= 0.5 / MILLIONTHS) & is_finite(quantity))
+    usable = rows.where(F.col("account_name").isNotNull() & (quantity >= 0.5 / 10**DECIMALS) & is_finite(quantity))
     return usable.select("account_name", "billing_month", F.col(id_column).alias("id"), quantity.alias("quantity"))
 
 
-def _in_millionths(rows: DataFrame) -> DataFrame:
-    """Replace `quantity` by an `amount` of the fastest type in which no sum can overflow."""
-    total = (rows.agg(F.sum("quantity")).first()[0] or 0) * MILLIONTHS
-    fitting = [name for name, most in EXACT_TYPES.items() if total <= most]
-    if not fitting:
-        raise InputError(f"The quantities add up to {total / MILLIONTHS:.3g} units, too many to allocate exactly")
-    amount = F.rint(six_decimals(F.col("quantity")) * MILLIONTHS).cast(fitting[0])
-    return rows.withColumn("amount", amount).drop("quantity")
+def _intervals(rows: DataFrame) -> DataFrame:
+    """Replace each `quantity` by the `amount` that enters the running sums. If they differ, it stays as `in_full`.
+
+    Nothing is allocated beyond the smaller of an account's two totals. So no amount needs to `reach` much further,
+    and one absurd quantity leaves the others their precision; what is cut off a line comes back in its last row.
+    Only if both totals have more millionths than `AMOUNT_DIGITS` can hold does the account count in coarser steps.
+    """
+    is_line, quantity = F.col("is_line"), F.col("quantity")
+    covered = F.least(sum_units(quantity, where=is_line), sum_units(quantity, where=~is_line))
+    reach = F.least(2 * covered + F.count("*"), F.lit(sys.float_info.max))
+    decimals = F.least(F.floor(AMOUNT_DIGITS - F.log10(reach) - F.log10(F.count("*"))), F.lit(DECIMALS))
+    accounts = materialize(rows.groupBy("account_name").agg(reach.alias("reach"), F.pow(10.0, decimals).alias("steps")))
+
+    steps = F.rint(F.least(six_decimals(quantity), F.col("reach")) * F.col("steps"))
+    sized = lookup(rows, accounts, ["account_name"]).withColumn("amount", F.greatest(steps, F.lit(1)).cast(AMOUNT_TYPE))
+    is_whole = (quantity <= F.col("reach")) & (F.col("steps") == 10**DECIMALS)
+    sized = sized.withColumn("in_full", F.when(~is_whole, quantity))
+    # A mark without an amount follows an account's last entry. The uncovered rest begins there.
+    marks = accounts.withColumn("is_line", F.lit(False))
+    return sized.unionByName(marks, allowMissingColumns=True).drop("quantity", "reach")
+
+
+def _in_units(amount: Column) -> Column:
+    return amount.cast("double") / F.col("steps")

@@ -2,7 +2,6 @@
 
 import pytest
 
-from tallyframe import InputError
 from tallyframe.plans.balances import allocate_lines_to_entries
 from tests.helpers import INF, assert_same_rows, entry, line, write_books
 
@@ -24,6 +23,18 @@ def test_millionths_stay_exact_after_an_enormous_quantity(spark, tmp_path):
     assert_same_rows(result, [(1, 1, 1e20), (2, 2, 0.000001), (2, None, 0.000002)])
 
 
-def test_quantities_beyond_exact_arithmetic_are_refused(spark, tmp_path):
-    with pytest.raises(InputError, match="too many to allocate exactly"):
-        allocated(spark, tmp_path, booked=[1], billed=[1e300])
+def test_an_absurd_line_is_allocated_and_disturbs_no_other(spark, tmp_path, either_path):
+    entries = [entry("A", 1.5), entry("B", 0.3)]
+    lines = [line("A", 1), line("A", "1e32"), line("A", 0.1), line("B", 0.4)]
+    result = allocate_lines_to_entries(spark, write_books(tmp_path, ledger_entries=entries, invoice_summary=lines))
+    rows = [(1, 1, 1), (2, 1, 0.5), (2, None, 1e32), (3, None, 0.1), (4, 2, 0.3), (4, None, 0.1)]
+    assert_same_rows(result.drop("account_name"), rows)
+
+
+@pytest.mark.parametrize(
+    ("billed", "rows"),
+    [([0.000001, 7], [(1, 1, 0.000001), (2, 1, 7)]), ([2, 1e299, 1e308], [(1, 1, 2), (2, 1, 1e299), (3, 1, 9e299)])],
+    ids=["alone", "with absurd lines"],
+)
+def test_an_absurd_entry_covers_what_it_can(spark, tmp_path, billed, rows):
+    assert_same_rows(allocated(spark, tmp_path, booked=[1e300], billed=billed).dropna(), rows)

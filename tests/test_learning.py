@@ -9,7 +9,7 @@ from tallyframe.learning.name_matcher import NameMatcher
 from tallyframe.plans import models
 from tallyframe.plans.common_sql import BALANCES
 from tallyframe.sources.books import SCHEMAS
-from tests.helpers import assert_same_rows, frame, month, read_table, rows_of, run_sql, write_books
+from tests.helpers import assert_same_rows, frame, line, month, read_table, rows_of, run_sql, write_books
 
 INVOICE_TABLES = ["invoice_legacy", "invoice_summary", "invoice_customer"]
 
@@ -92,6 +92,15 @@ def test_the_forecast_beats_repeating_last_month(spark, sample_dir):
     assert table.forecast_units.between(0, 1e9).all() and error < 0.85 * naive_error
 
 
+def test_a_month_twenty_back_can_change_a_forecast(spark, tmp_path):
+    def forecast(oldest: int) -> float:
+        history = [oldest, *[10] * 9, 11, *[30] * 9, 20]
+        lines = [line("A", units, number) for number, units in enumerate(history)]
+        return models.forecast_billed_units(spark, write_books(tmp_path, invoice_summary=lines)).first().forecast_units
+
+    assert forecast(10) != forecast(30)
+
+
 def test_the_risk_score_ranks_the_accounts_that_will_not_agree(spark, sample_dir):
     risks = models.predict_mismatch_risk(spark, sample_dir)
     statement = f"""
