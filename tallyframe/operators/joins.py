@@ -2,7 +2,7 @@
 
 Adaptive execution only splits a key by the bytes it can see in the shuffle statistics, which are averaged
 away beyond 2,000 partitions, and it never sees how far a many-to-many key multiplies. So hot keys are found
-up front, from a sample of the key columns. When there are none, these are plain joins and Spark picks the strategy.
+up front, from the key columns alone. When there are none, these are plain joins and Spark picks the strategy.
 
 The pairs of a hot key are cut into a grid. A left row goes to one line of the grid and a right row to one
 column, so each pair meets in exactly one cell (Okcan and Riedewald, "Processing Theta-Joins using MapReduce",
@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.operators.hot_keys import estimated_rows, find_hot_keys, heaviest, is_broadcast, sample_keys
+from tallyframe.operators.hot_keys import find_hot_keys, heaviest, is_broadcast
 from tallyframe.session import rows_per_task, shuffle_partitions
 
 # Cells reach tasks by their hash. Many small ones even out, and make up for a sample that guessed too low.
@@ -67,10 +67,15 @@ def left_join_totals(totals: DataFrame, rows: DataFrame, keys: Sequence[str]) ->
 
 
 def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left `null_safe_join` in which a key may be hot on either side or on both."""
-    sample = sample_keys(left, keys, "_left").unionByName(sample_keys(right, keys, "_right"), allowMissingColumns=True)
-    sizes = sample.groupBy(*keys).agg(*(estimated_rows(side).alias(side) for side in ("_left", "_right")))
-    left_rows, right_rows = F.col("_left"), F.col("_right")
+    """An inner or left `null_safe_join` in which a key may be hot on either side or on both.
+
+    The keys are counted and not sampled: a few rows that a sample would miss can multiply the other side a hundredfold.
+    """
+    keyed = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
+    sides = {"_left": F.col("_is_left"), "_right": ~F.col("_is_left")}
+    counts = (F.greatest(F.count_if(is_own), F.lit(1)).alias(side) for side, is_own in sides.items())
+    sizes = keyed.groupBy(*keys).agg(*counts)
+    left_rows, right_rows = F.col("_left").cast("double"), F.col("_right")
     hot = heaviest(sizes.withColumn("load", left_rows * right_rows))
     if hot is None:
         return null_safe_join(left, right, keys, how)

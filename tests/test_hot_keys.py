@@ -41,6 +41,14 @@ def test_a_sample_finds_a_hot_key_with_the_default_settings(spark):
     assert find_hot_keys(spark.range(3_000_000), ["id"]) is None
 
 
+@pytest.mark.parametrize("few_on_the_left", [True, False])
+def test_few_entries_against_many_lines_are_found_with_the_default_settings(spark, caplog, few_on_the_left):
+    entries, lines = (spark.range(20 * rows).select((F.col("id") % 20).alias("key")) for rows in (100, 200_000))
+    with caplog.at_level("INFO", "tallyframe"):
+        join_many(*((entries, lines) if few_on_the_left else (lines, entries)), ["key"])
+    assert "Splitting 20 hot keys; the largest has about 20000000 rows" in caplog.text
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("hot_key", [None, -1], ids=["null with facts", "without facts"])
 def test_lookup_equals_a_plain_join(cluster, how, hot_key):
