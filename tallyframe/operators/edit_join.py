@@ -7,10 +7,15 @@ little, so texts are bucketed by segment and compared only within a bucket (Li,
 Names share stretches like "Auto Group of", so some buckets grow with the data. Those are neither compared nor
 dropped. Without the shared segment the texts must still be within k edits, so the `rest` of them is cut again, this
 time at places chosen so that every segment tells the bucket's texts apart.
+
+Numbered names differ in too few places to fill k + 1 segments. Take the stretch where they differ: at the same
+place, any text within k edits has a stretch that becomes equal to it when k characters are deleted from each. Such
+buckets are split by these deletion keys (Bocek et al., "Fast Similarity Search in Large Dictionaries", 2007).
 """
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import combinations
 from math import isqrt
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,6 +31,8 @@ from tallyframe.storage.workspace import materialize
 MAX_POSITION_ENTROPY = 3.0
 # A bucket is cut again only if at most this share of its pairs will have a segment in common.
 MAX_SURVIVING_SHARE = 0.5
+# The most characters that a deletion key keeps of its stretch.
+KEY_CHARACTERS = 6
 
 
 def within_distance(probes: DataFrame, targets: DataFrame, limit: int, scope: Sequence[str] = ()) -> DataFrame:
@@ -34,27 +41,31 @@ def within_distance(probes: DataFrame, targets: DataFrame, limit: int, scope: Se
     Both inputs must be free of repeats. The pairs are stored, so reading them again is cheap.
     """
     texts = _with_even_cuts(_both_sides(probes, targets, scope), limit, scope)
-    roomy, inseparable = [], []
+    roomy, dense = [], []
     while True:
         segments = _cut_segments(texts, limit)
         crowded = materialize(_crowded_buckets(segments))
         if crowded.isEmpty():
+            roomy.append(segments)
             break
         roomy.append(lookup(segments, crowded, ["bucket"], "left_anti"))
         members = materialize(lookup(segments, crowded.where("has_pairs"), ["bucket"], "left_semi"))
-        cuts = materialize(_telling_cuts(members, limit))
-        inseparable.append(lookup(members, cuts, ["bucket"], "left_anti"))
+        plans = materialize(_ways_to_split(members, limit))
+        dense.append(lookup(members, plans.where("is_dense").select("bucket", "stretch"), ["bucket"]))
+        cuts = plans.where(~F.col("is_dense")).select("bucket", "cuts")
+        if cuts.isEmpty():
+            break
         texts = lookup(members, cuts, ["bucket"])
 
     keys = ["bucket", *scope]
     # A fixed partition count keeps buckets with few rows in and many pairs to check from being coalesced.
     probe_side, target_side = (
-        side.repartition(shuffle_partitions(side.sparkSession), *keys) for side in _sides([*roomy, segments], keys)
+        side.repartition(shuffle_partitions(side.sparkSession), *keys) for side in _sides(roomy, keys)
     )
     pairs = probe_side.join(target_side.hint("merge"), keys)
-    if inseparable:
-        # These texts differ in so few places that many of their pairs are results.
-        pairs = pairs.unionByName(join_many(*_sides(inseparable, keys), keys))
+    if dense:
+        keyed = materialize(_by_deletion_keys(reduce(DataFrame.unionByName, dense), limit))
+        pairs = pairs.unionByName(join_many(*_sides([keyed], keys), keys))
     return materialize(_close_pairs(pairs, limit, scope).distinct())
 
 
@@ -113,13 +124,14 @@ def _crowded_buckets(segments: DataFrame) -> DataFrame:
     return sizes.where(is_crowded).select("bucket", (F.col("smaller") > 0).alias("has_pairs"))
 
 
-def _telling_cuts(members: DataFrame, limit: int) -> DataFrame:
-    """For each `bucket` worth cutting again, the `cuts` that give all segments an equal share of its variety.
+def _ways_to_split(members: DataFrame, limit: int) -> DataFrame:
+    """For each `bucket`, the `cuts` that give all segments an equal share of its variety, and its richest `stretch`.
 
-    The offered texts of a bucket are equally long. A position's variety is the collision entropy of its characters.
+    It `is_dense` if the cuts would not part its texts, or if they differ only within one stretch. The offered texts of
+    a bucket are equally long. A position's variety is the collision entropy of its characters.
     """
     offered = over_all_cores(members.where(~F.col("searches")).select("bucket", "rest"))
-    characters = offered.select("bucket", F.posexplode(_characters("rest")).alias("position", "character"))
+    characters = offered.select("bucket", F.posexplode_outer(_characters("rest")).alias("position", "character"))
     collision_chance = F.sum(F.pow("count", 2)) / F.pow(F.sum("count"), 2)
     positions = (
         characters.groupBy(*characters.columns)
@@ -130,16 +142,44 @@ def _telling_cuts(members: DataFrame, limit: int) -> DataFrame:
     bucket = Window.partitionBy("bucket")
     up_to_middle = F.sum("entropy").over(bucket.orderBy("position")) - F.col("entropy") / 2
     share_before = F.try_divide(up_to_middle, F.sum("entropy").over(bucket))
-    dealt = positions.withColumn("segment", F.least(F.floor(share_before * (limit + 1)), F.lit(limit)))
+    longest, varying = limit + KEY_CHARACTERS, F.when(F.col("entropy") > 0, F.col("position"))
+    ahead = bucket.orderBy("position").rowsBetween(0, longest - 1)
+    length = F.max(varying).over(ahead) - varying + 1
+    dealt = positions.withColumns(
+        {
+            "segment": F.least(F.floor(share_before * (limit + 1)), F.lit(limit)),
+            "stretch": F.struct(F.sum("entropy").over(ahead), varying.alias("start"), length.alias("length")),
+        }
+    )
 
     def chance_in_common(number: int) -> Column:
         return F.exp(-F.sum(F.when(F.col("segment") == number, F.col("entropy")).otherwise(0.0)))
 
-    planned = dealt.groupBy("bucket").agg(
+    surviving_share = sum(map(chance_in_common, range(limit + 1)))
+    return dealt.groupBy("bucket").agg(
         F.array(*(F.count_if(F.col("segment") < number).cast("int") for number in range(limit + 2))).alias("cuts"),
-        sum(map(chance_in_common, range(limit + 1))).alias("surviving_share"),
+        F.max(F.when(varying.isNotNull(), F.col("stretch"))).alias("stretch"),
+        ((surviving_share > MAX_SURVIVING_SHARE) | (F.max(varying) - F.min(varying) < longest)).alias("is_dense"),
+    )
+
+
+def _by_deletion_keys(members: DataFrame, limit: int) -> DataFrame:
+    """Each text once per way to delete `limit` characters from its `stretch`, with what remains moved into `bucket`."""
+    longest = limit + KEY_CHARACTERS
+    # For each length of a stretch, replacements like `$1$2$4` that keep all but `limit` of its characters.
+    ways = [
+        " ".join("".join(kept) for kept in combinations([f"${n + 1}" for n in range(length)], max(length - limit, 0)))
+        for length in range(longest + 1)
+    ]
+    start, length = (F.coalesce(f"stretch.{part}", F.lit(0)) for part in ("start", "length"))
+    cut = members.withColumns({"rest": F.substr("rest", start + 1, length), "length": length})
+    spread = cut.repartition(shuffle_partitions(members.sparkSession), "text")
+    remains = F.transform(
+        F.split(F.get(F.lit(ways), "length"), " "),
+        lambda way: F.regexp_replace("rest", F.lit(r"(?s)\A" + "(.?)" * longest), way),
     )
-    return planned.where(F.col("surviving_share") <= MAX_SURVIVING_SHARE).select("bucket", "cuts")
+    keyed = spread.withColumn("key", F.explode(F.array_distinct(remains)))
+    return keyed.withColumn("bucket", F.xxhash64("bucket", "key")).drop("stretch", "rest", "length", "key", "growth")
 
 
 def _sides(tables: Sequence[DataFrame], keys: Sequence[str]) -> list[DataFrame]:

@@ -12,7 +12,7 @@ from tallyframe.operators.balances import booked_minus_billed, stack_sides
 from tallyframe.operators.edit_join import within_distance
 from tallyframe.operators.graphs import greedy_matching
 from tallyframe.operators.joins import join_many, lookup
-from tallyframe.storage.workspace import materialize
+from tallyframe.storage.workspace import materialize, materialize_all
 
 
 def folded_balances(balances: DataFrame) -> DataFrame:
@@ -57,21 +57,24 @@ def unknown_and_known_names(entries: DataFrame, lines: DataFrame) -> tuple[DataF
 def nearest_names(
     unknown: DataFrame, known: DataFrame, compared_as: Callable[[str], Column] = F.lower, max_distance: int = 2
 ) -> DataFrame:
-    """For each `unknown` invoice name, the `known` ledger name fewest edits away, and how many tie with it."""
+    """For each `unknown` invoice name, the `known` ledger name fewest edits away, and how many tie with it.
+
+    The search widens by one edit at a time, and only for the names that have found nothing yet. So the only pairs
+    that it forms are those that tie for nearest.
+    """
     unknown = unknown.withColumn("probe", compared_as("invoice_name"))
     known = known.groupBy(compared_as("ledger_name").alias("target")).agg(
-        F.min("ledger_name").alias("ledger_name"), F.count("*").alias("spellings")
-    )
-    pairs = lookup(within_distance(unknown.select("probe").distinct(), known, max_distance), known, ["target"])
-    ties_by_distance = [
-        F.sum(F.when(F.col("edit_distance") == distance, F.col("spellings"))) for distance in range(max_distance + 1)
-    ]
-    nearest = pairs.groupBy("probe").agg(
-        F.min(F.struct("edit_distance", "ledger_name")).alias("best"),
-        F.coalesce(*ties_by_distance).alias("tied_names"),
+        F.min("ledger_name").alias("ledger_name"), F.count("*").alias("tied_names")
     )
+    probes, known = materialize_all(unknown.select("probe").distinct(), known)
+    nearest = probes.join(known.withColumnRenamed("target", "probe"), "probe").withColumn("edit_distance", F.lit(0))
+    for distance in range(1, max_distance + 1):
+        pairs = within_distance(probes.join(nearest, "probe", "left_anti"), known, distance)
+        ties = lookup(pairs, known, ["target"]).groupBy("probe", "edit_distance")
+        found = ties.agg(F.min("ledger_name").alias("ledger_name"), F.sum("tied_names").alias("tied_names"))
+        nearest = nearest.unionByName(found)
     suggested = lookup(unknown, nearest, ["probe"], "left").fillna({"tied_names": 0})
-    return suggested.select("invoice_name", "best.ledger_name", "best.edit_distance", "tied_names")
+    return suggested.select("invoice_name", "ledger_name", "edit_distance", "tied_names")
 
 
 def pair_one_sided(balances: DataFrame, max_distance: int = 3) -> DataFrame:

@@ -79,6 +79,16 @@ def test_the_edit_join_misses_no_pair_in_a_family_with_one_long_stem(spark, tiny
     assert_close_pairs_found(spark, set(map(mistyped, random.choices(family, k=probe_count))), set(family), limit)
 
 
+@pytest.mark.parametrize("limit", [1, 2, 3])
+def test_the_edit_join_misses_no_pair_among_numbered_names(spark, tiny_tasks, limit):
+    random = Random(limit)
+    spark.conf.set(ROWS_PER_TASK_SETTING, "400")
+    stems = ["Dealer No. {}", "Dealer No. {}", "Dealer No {}", "Dealers  No. {}", "Dealer No. {}b"]
+    probes = {random.choice(stems).format(random.randrange(100_000)) for _ in range(300)}
+    targets = {f"Dealer No. {random.randrange(100_000):05d}" for _ in range(500)}
+    assert_close_pairs_found(spark, probes, targets, limit)
+
+
 def test_the_nearest_ledger_name_is_found(spark, data_dir):
     balances = balances_of(data_dir)
     known = {row["account_name"] for row in balances if row["entry_count"]}
