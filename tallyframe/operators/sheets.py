@@ -92,13 +92,13 @@ def classify_sheets(sheets: DataFrame, rows: DataFrame) -> DataFrame:
 
 def unknown_sheets(sheets: DataFrame, rows: DataFrame) -> DataFrame:
     """The listed sheets without a layout, with the headers found and a message naming the layouts expected."""
-    unknown = _listed_headers(sheets, rows).where(F.col("layout").isNull())
-    return _as_rejections(unknown, F.lit("unknown_layout"), unknown_layout_message(F.col("header")))
+    return _without_layout(_listed_headers(sheets, rows))
 
 
 def compare_archive(entries: DataFrame, sheets: DataFrame, rows: DataFrame) -> tuple[Comparison, DataFrame]:
     """Compare each listed sheet with the ledger of its month. Also return the sheets that were rejected."""
-    layouts = sheet_layouts(rows).join(sheets.select("sheet_id", "billing_month"), "sheet_id")
+    listed = materialize(_listed_headers(sheets, rows))
+    layouts = listed.dropna(subset="layout").select("sheet_id", "layout", "name_col", "quantity_col", "billing_month")
     lines = materialize(sheet_lines(rows, layouts))
     first_fault = F.min(F.struct("row_no", "quantity_text")).alias("fault")
     faults = materialize(lines.where(blocks_comparison()).groupBy("sheet_id").agg(first_fault))
@@ -106,8 +106,13 @@ def compare_archive(entries: DataFrame, sheets: DataFrame, rows: DataFrame) -> t
     report = compare(entries, materialize(invoiced), ["billing_month"]).drop("billing_month")
 
     complaint = F.format_string("The quantity in row %d is not a number: %s", "fault.row_no", "fault.quantity_text")
-    blocked = _as_rejections(_listed_headers(sheets, rows).join(faults, "sheet_id"), F.lit("bad_quantity"), complaint)
-    return Comparison(report, ("sheet_id", "layout")), unknown_sheets(sheets, rows).unionByName(blocked)
+    blocked = _as_rejections(listed.join(faults, "sheet_id"), F.lit("bad_quantity"), complaint)
+    return Comparison(report, ("sheet_id", "layout")), _without_layout(listed).unionByName(blocked)
+
+
+def _without_layout(listed: DataFrame) -> DataFrame:
+    unknown = listed.where(F.col("layout").isNull())
+    return _as_rejections(unknown, F.lit("unknown_layout"), unknown_layout_message(F.col("header")))
 
 
 def _listed_headers(sheets: DataFrame, rows: DataFrame) -> DataFrame:

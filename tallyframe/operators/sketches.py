@@ -1,15 +1,14 @@
 """Small summaries that answer questions about the books with a stated error."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.bits import bit_for
 from tallyframe.functions.quantities import is_finite, nan_to_null
 from tallyframe.operators.balances import ACCOUNT_MONTH, billed_months, stack_sides
+from tallyframe.operators.hot_keys import is_broadcast
 from tallyframe.operators.joins import lookup, null_safe_join
 from tallyframe.operators.running import Scan, accumulate, running_sum
 from tallyframe.storage.workspace import materialize
@@ -98,51 +97,16 @@ def _thin(histogram: DataFrame, keys: Sequence[str], bins: int) -> DataFrame:
 
 
 def heavy_accounts(lines: DataFrame, share: float = 0.002) -> DataFrame:
-    """Every name with at least `share` of its layout's named lines, and none with under 3/4 of that.
+    """Every name with at least `share` of its layout's named lines.
 
-    Each task reduces its lines to a fixed number of Misra-Gries counters, so the long tail of names is never
-    shuffled (Agarwal et al., "Mergeable Summaries", 2012). A count falls short by at most `share` / 4 of the
-    layout's lines and is never too high.
+    Each task counts its own names before the shuffle. That is cheaper than any summary made outside the JVM, so the
+    estimates happen to be exact.
     """
-    counters = round(4 / share)
-
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summaries, seen = {}, {}
-        for batch in batches:
-            for layout in pc.unique(batch["layout"]).to_pylist():
-                names = batch["account_name"].filter(pc.equal(batch["layout"], layout))
-                seen[layout] = seen.get(layout, 0) + len(names)
-                summaries[layout] = _add_to_counters(summaries.get(layout), names, counters)
-        for layout, summary in summaries.items():
-            # The row without a name carries what the counters gave up, so that each layout's total is exact.
-            counts = summary["lines"].to_pylist()
-            yield pa.record_batch(
-                {
-                    "layout": [layout] * (len(counts) + 1),
-                    "account_name": pa.array([*summary["name"].to_pylist(), None], pa.string()),
-                    "lines": [*counts, seen[layout] - sum(counts)],
-                }
-            )
-
-    named = lines.where(F.col("account_name").isNotNull()).select("layout", "account_name")
-    summaries = named.mapInArrow(summarize, "layout string, account_name string, lines bigint")
-    counts = materialize(summaries.groupBy("layout", "account_name").agg(F.sum("lines").alias("estimated_lines")))
+    named = lines.where(F.col("account_name").isNotNull())
+    counts = materialize(named.groupBy("layout", "account_name").agg(F.count("*").alias("estimated_lines")))
     totals = counts.groupBy("layout").agg(F.sum("estimated_lines").alias("named_lines"))
-    is_heavy = F.col("estimated_lines") >= F.col("named_lines") * (share - 1 / counters)
     # `totals` has one row per layout.
-    return counts.join(F.broadcast(totals), "layout").where(F.col("account_name").isNotNull() & is_heavy)
-
-
-def _add_to_counters(summary: pa.Table | None, names: pa.Array, counters: int) -> pa.Table:
-    counts = pa.table(names.value_counts().flatten(), names=["name", "lines"])
-    if summary is not None:
-        merged = pa.concat_tables([summary, counts]).group_by("name", use_threads=False).aggregate([("lines", "sum")])
-        counts = merged.rename_columns({"lines_sum": "lines"})
-    if counts.num_rows <= counters:
-        return counts
-    cut = counts["lines"].sort("descending")[counters]
-    kept = counts.filter(pc.greater(counts["lines"], cut))
-    return pa.table({"name": kept["name"], "lines": pc.subtract(kept["lines"], cut)})
+    return counts.join(F.broadcast(totals), "layout").where(F.col("estimated_lines") / F.col("named_lines") >= share)
 
 
 def ledger_filter(entries: DataFrame) -> DataFrame:
@@ -159,11 +123,19 @@ def ledger_filter(entries: DataFrame) -> DataFrame:
 
 
 def certainly_unbooked(lines: DataFrame, words: DataFrame) -> DataFrame:
-    """The `billed_months` that the `ledger_filter` in `words` proves to have no entry."""
+    """The `billed_months` that the `ledger_filter` in `words` proves to have no entry.
+
+    A filter that Spark will broadcast is probed by each line, so that only the unbooked ones are shuffled. A larger
+    one is probed by the totals, which have no hot account.
+    """
     any_word = words.first()
     word_no, mask = _filter_slot(any_word.word_count if any_word else 1)
-    probed = billed_months(lines).withColumn("word_no", word_no).join(words.drop("word_count"), "word_no", "left")
-    return probed.where(~F.col("bits").bitwiseAND(mask).eqNullSafe(mask)).drop("word_no", "bits")
+
+    def screened(rows: DataFrame) -> DataFrame:
+        probed = rows.withColumn("word_no", word_no).join(words.drop("word_count"), "word_no", "left")
+        return probed.where(~F.col("bits").bitwiseAND(mask).eqNullSafe(mask)).drop("word_no", "bits")
+
+    return billed_months(screened(lines)) if is_broadcast(words) else screened(billed_months(lines))
 
 
 def _filter_slot(word_count: int) -> tuple[Column, Column]:
