@@ -31,3 +31,9 @@ def null_if_missing(cell: Column) -> Column:
 def cell_at(cells: Column | str, position: str) -> Column:
     """The cell that the column `position` points to, from 0; null if it is missing or the row is short."""
     return null_if_missing(F.get(cells, F.col(position)))
+
+
+def csv_field(cell: Column) -> Column:
+    """`cell` as it stands in a CSV record: empty if it is null, and quoted only if it must be."""
+    quoted = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(cell.rlike(r'[",\r\n]'), quoted).otherwise(F.coalesce(cell, F.lit("")))

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.errors import InputError, MissingColumnsError, UnknownLayoutError, UnreadableFileError
-from tallyframe.layouts import LAYOUTS_BY_NAME, Layout
+from tallyframe.layouts import Layout
 from tallyframe.operators import uploads
 from tallyframe.operators.comparison import Comparison, compare_lines
+from tallyframe.operators.tracing import trace_requests
 from tallyframe.sinks.reports import report_folder, write_report
 from tallyframe.sinks.workbooks import export_workbook
 from tallyframe.sources.folders import read_files
@@ -27,7 +28,8 @@ ERRORS = {
 def compare_files(spark: SparkSession, ledger_path: str, invoice_path: str, output_dir: str, run_date: date) -> str:
     """Compare one ledger CSV with one invoice workbook of any layout; return the report workbook's path.
 
-    Raises an `InputError` for the first check that fails, before anything is written.
+    The report is in the order of the two files. Raises an `InputError` for the first check that fails, before
+    anything is written.
     """
     with scratch_scope():
         ledgers, workbooks = _decode(spark, ledger_path, invoice_path)
@@ -38,9 +40,10 @@ def compare_files(spark: SparkSession, ledger_path: str, invoice_path: str, outp
                 raise InputError(f"The {side} path must name exactly one file")
             if verdicts[side][0].reason == reason:
                 raise ERRORS.get(reason, InputError)(verdicts[side][0].message)
-        layout = LAYOUTS_BY_NAME[verdicts["invoice"][0].layout]
-        comparison = compare_lines(uploads.ledger_rows(ledgers, PATH), uploads.workbook_lines(workbooks, PATH), layout)
-        return export_workbook(comparison.rows, output_dir, run_date)
+        ids = dict.fromkeys(["request_id", "ledger_file_id", "workbook_id"], F.lit(0))
+        request = spark.range(1).withColumn("requested_at", F.lit(run_date).cast("timestamp"))
+        report = trace_requests(*(rows.withColumns(ids) for rows in (request, ledgers, workbooks)))
+        return export_workbook(report, output_dir, run_date)
 
 
 def compare_folders(

@@ -1,67 +1,75 @@
 """Serving requests to compare one uploaded ledger with one uploaded invoice."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import utc_day
-from tallyframe.operators.joins import lookup
+from tallyframe.operators.joins import lookup, narrowed_to
 from tallyframe.operators.uploads import OK, compare_requests, report_date, request_outcomes
+from tallyframe.sinks.files import supersede_files
 from tallyframe.sinks.reports import REPORT_PREFIX
 from tallyframe.sinks.workbooks import write_workbooks
+from tallyframe.sources.folders import list_files
 from tallyframe.sources.ledger_csv import decode_ledgers
 from tallyframe.sources.xlsx import MAX_ROWS, decode_workbooks
+from tallyframe.storage.filesystem import Folders
 from tallyframe.storage.publishing import publish_table, publishing, write_table
-from tallyframe.storage.workspace import materialize, materialize_all, scratch_scope
+from tallyframe.storage.workspace import materialize_all, scratch_scope
+
+# A request's workbook is named after its day, its id and its report date.
+FILE_NAME = f"%s/{REPORT_PREFIX}_%d_%s.xlsx"
+FILE_NAME_IN_PATH = rf"/([\d-]+/{REPORT_PREFIX}_-?\d+_\w+\.xlsx)\z"
 
 
 def decode_requested(
     requests: DataFrame, ledger_files: DataFrame, workbook_files: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """The blocks of the ledgers and of the workbooks that some request names."""
+    """The blocks of at least those ledgers and workbooks that some request names.
+
+    Files are decoded where they are scanned. The others are left out only if that takes no shuffle of their bytes.
+    """
 
     def requested(files: DataFrame, key: str) -> DataFrame:
-        return files.join(requests.select(key).distinct(), key, "left_semi")
+        return narrowed_to(files, requests.select(key), [key])
 
     ledgers = decode_ledgers(requested(ledger_files, "ledger_file_id"))
     return ledgers, decode_workbooks(requested(workbook_files, "workbook_id"))
 
 
 def serve_requests(
-    requests: DataFrame, ledger_files: DataFrame, workbook_files: DataFrame, output_dir: str, max_rows: int = MAX_ROWS
+    requests: DataFrame,
+    ledger_files: DataFrame,
+    workbook_files: DataFrame,
+    output_dir: str,
+    max_rows: int = MAX_ROWS,
+    compare: Callable[[DataFrame, DataFrame, DataFrame], DataFrame] = compare_requests,
 ) -> DataFrame:
     """Compare the two files of every request, and return the report rows of all that succeed.
 
     Below `output_dir`, `reports/<day>` gets one workbook per successful request, `report_rows` the same rows as
-    a table, and `run_log` each request's outcome and workbook. No bad file stops the batch. A report too long
-    for a sheet is logged as `report_too_long` and is only in the table. Running again after a stop writes
-    just the workbooks that are missing.
+    a table, and `run_log` each request's outcome and workbook. No bad file stops the batch. With `trace_requests`
+    to `compare` them, the reports are in the order of their files.
+
+    Running again writes just the workbooks that are missing or no longer right. Those that they replace, and those
+    of requests that now fail or are gone, move to `_superseded`.
     """
-    with scratch_scope():
+    spark, reports = requests.sparkSession, f"{output_dir}/reports"
+    file_name = F.format_string(FILE_NAME, utc_day("requested_at").cast("string"), "request_id", report_date())
+    # The log names the workbooks, so it is published only once they are all there.
+    with scratch_scope(), publishing(spark, f"{output_dir}/run_log") as staged:
         ledgers, workbooks = materialize_all(*decode_requested(requests, ledger_files, workbook_files))
-        outcomes = materialize(request_outcomes(requests, ledgers, workbooks))
-        passed = outcomes.where(F.col("outcome") == OK)
-        rows = publish_table(compare_requests(passed, ledgers, workbooks), f"{output_dir}/report_rows")
+        outcomes = request_outcomes(requests, ledgers, workbooks)
+        log = write_table(outcomes.withColumn("file_name", F.when(F.col("outcome") == OK, file_name)), staged)
+        passed = log.where(F.col("outcome") == OK)
+        rows = publish_table(compare(passed, ledgers, workbooks), f"{output_dir}/report_rows")
 
-        # The log names the workbooks, so it is published only once they are all there.
-        with publishing(requests.sparkSession, f"{output_dir}/run_log") as staged:
-            log = write_table(_with_file_names(outcomes, rows, max_rows), staged)
-            wanted = log.where(F.col("file_name").isNotNull()).select("request_id", "file_name")
-            filled = lookup(rows, wanted, ["request_id"]).unionByName(wanted, allowMissingColumns=True)
-            write_workbooks(filled, f"{output_dir}/reports", max_rows)
+        wanted = passed.select("request_id", "file_name")
+        if Folders(spark, reports).exists(reports):
+            names = list_files(spark, reports).select(F.regexp_extract("file_path", FILE_NAME_IN_PATH, 1))
+            earlier = names.toDF("file_name").where(F.col("file_name") != "")
+            supersede_files(earlier.join(wanted, "file_name", "left_anti"), reports)
+        filled = lookup(rows, wanted, ["request_id"]).unionByName(wanted, allowMissingColumns=True)
+        write_workbooks(filled, reports, max_rows)
     return rows
-
-
-def _with_file_names(outcomes: DataFrame, rows: DataFrame, max_rows: int) -> DataFrame:
-    sheets = rows.groupBy("request_id", "row_kind").count()
-    overflows = sheets.where(F.col("count") >= max_rows).groupBy("request_id").agg(F.max("count").alias("overflow"))
-    too_long = F.col("overflow").isNotNull()
-    complaint = F.format_string("A sheet cannot hold %d rows; they are in the table report_rows", "overflow")
-    day = utc_day("requested_at").cast("string")
-    file_name = F.format_string(f"%s/{REPORT_PREFIX}_%d_%s.xlsx", day, "request_id", report_date())
-    return (
-        outcomes.join(overflows, "request_id", "left")
-        .withColumn("outcome", F.when(too_long, "report_too_long").otherwise(F.col("outcome")))
-        .withColumn("message", F.when(too_long, complaint).otherwise(F.col("message")))
-        .withColumn("file_name", F.when(F.col("outcome") == OK, file_name))
-        .drop("overflow")
-    )

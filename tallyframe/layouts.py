@@ -16,6 +16,8 @@ DIFFERENCE = "Difference"
 TOTAL_CCD_VALUE = "TOTAL CCD Value"
 
 LEDGER_HEADERS = (ACCOUNT_NAME, CCD_QUANTITY)
+# The column in which a ledger export may give each entry's id.
+ENTRY = "Entry"
 
 # The name on the line with which the supplier sums up an invoice.
 FOOTER_NAME = "Total"

@@ -129,12 +129,15 @@ def difference() -> Column:
     return nan_to_null(F.col("ccd_quantity") - F.col("total_quantity"))
 
 
-def compare(entries: DataFrame, invoiced: DataFrame, by: Sequence[str] = (), totalled: bool = False) -> DataFrame:
-    """`match_entries` as the rows of a report. Further invoice columns come first."""
-    entries = entries.select(*by, "account_name", "ccd_quantity")
+def compare(
+    entries: DataFrame, invoiced: DataFrame, by: Sequence[str] = (), totalled: bool = False, kept: Sequence[str] = ()
+) -> DataFrame:
+    """`match_entries` as the rows of a report. Further invoice columns and the `kept` ledger columns come first."""
+    entries = entries.select(*by, *kept, "account_name", "ccd_quantity")
     is_matched = F.col("row_kind") == MATCHED.kind
     return match_entries(entries, invoiced, by, totalled).select(
         *invoiced.drop("account_name", "total_quantity").columns,
+        *kept,
         "row_kind",
         "account_name",
         "ccd_quantity",

@@ -64,10 +64,10 @@ def ledger_columns(ledgers: DataFrame, key: str) -> DataFrame:
     )
 
 
-def ledger_rows(ledgers: DataFrame, key: str) -> DataFrame:
-    """The records of the readable ledger files that have both required columns."""
+def ledger_rows(ledgers: DataFrame, *kept: str) -> DataFrame:
+    """The records of the readable ledger files that have both required columns, with the `kept` columns."""
     complete = _with_ledger_columns(ledgers).where(F.size("missing_columns") == 0)
-    return pick_cells(explode_rows(complete), key).withColumnRenamed("quantity", "ccd_quantity")
+    return pick_cells(explode_rows(complete), *kept).withColumnRenamed("quantity", "ccd_quantity")
 
 
 def unloadable_ledgers(ledgers: DataFrame, key: str) -> DataFrame:
@@ -92,9 +92,9 @@ def workbook_rows(workbooks: DataFrame, key: str) -> DataFrame:
     return explode_rows(with_header).select(key, "row_no", cells.alias("cells"))
 
 
-def workbook_lines(workbooks: DataFrame, key: str) -> DataFrame:
-    """The data rows of the workbooks that have a layout, as invoice lines."""
-    return pick_cells(explode_rows(with_layout(workbooks).where(F.col("layout").isNotNull())), key, "layout")
+def workbook_lines(workbooks: DataFrame, *kept: str) -> DataFrame:
+    """The data rows of the workbooks that have a layout, as invoice lines with the `kept` columns."""
+    return pick_cells(explode_rows(with_layout(workbooks).where(F.col("layout").isNotNull())), *kept, "layout")
 
 
 def check_ledgers(ledgers: DataFrame, key: str) -> DataFrame:
@@ -180,12 +180,17 @@ def compare_requests(requests: DataFrame, ledgers: DataFrame, workbooks: DataFra
 
     A workbook is totalled once however often it is requested, and a ledger is never copied per request.
     """
-    wanted = requests.select("request_id", report_date().alias("report_date"), "ledger_file_id", "workbook_id")
     invoice_rows = comparable_rows(workbook_lines(workbooks, "workbook_id"), ["workbook_id"]).drop("layout")
-    invoiced = materialize(join_many(wanted, materialize(invoice_rows), ["workbook_id"]).drop("workbook_id"))
+    invoiced = for_each_request(requests, invoice_rows)
     return compare(ledger_rows(ledgers, "ledger_file_id"), invoiced, ["ledger_file_id"]).drop("ledger_file_id")
 
 
+def for_each_request(requests: DataFrame, invoice_rows: DataFrame) -> DataFrame:
+    """The `invoice_rows` of each request's workbook, with `request_id`, `report_date` and `ledger_file_id`."""
+    wanted = requests.select("request_id", report_date().alias("report_date"), "ledger_file_id", "workbook_id")
+    return materialize(join_many(wanted, materialize(invoice_rows), ["workbook_id"]).drop("workbook_id"))
+
+
 def report_date() -> Column:
     """The date that a request's report carries."""
     return report_stamp(utc_day("requested_at"))

@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.jobs.files import compare_folders
+from tallyframe.jobs.repairs import repair_ledgers
 from tallyframe.jobs.requests import decode_requested, serve_requests
 from tallyframe.layouts import SUMMARY, Layout
 from tallyframe.operators import uploads
 from tallyframe.operators.duplicates import repeated_files
+from tallyframe.operators.tracing import trace_requests
 from tallyframe.plans.reports import CLOSING_DATE
 from tallyframe.sinks.files import upload_file_name, write_files
 from tallyframe.sources.blocks import first_blocks
 from tallyframe.sources.books import Books
-from tallyframe.sources.ledger_csv import decode_ledgers
+from tallyframe.sources.ledger_csv import decode_ledger_headers, decode_ledgers
 from tallyframe.sources.xlsx import decode_workbooks
 from tallyframe.storage.publishing import publish_table, publish_tables, publishing
 from tallyframe.storage.workspace import materialize, output_folder, scratch_scope
@@ -27,6 +29,14 @@ def reconcile_uploads(spark: SparkSession, data_dir: str, output_dir: str | None
     return serve_requests(books.table("run_requests"), *files, output_folder(spark, output_dir, "requests"))
 
 
+def trace_report_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Serve every request with a report in the order of its files, and point each row to the records behind it."""
+    books = Books(spark, data_dir)
+    inputs = books.table("run_requests"), books.uploads("ledger_files"), books.uploads("invoice_workbooks")
+    rows = serve_requests(*inputs, output_folder(spark, output_dir, "traced_requests"), compare=trace_requests)
+    return rows.select("request_id", "row_kind", "report_row", "account_name", "ledger_row", "invoice_rows")
+
+
 def upload_run_outcomes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a run log that tells each requester whether their files can be compared, or which check fails first."""
     books = Books(spark, data_dir)
@@ -68,6 +78,11 @@ def scan_ledger_files(spark: SparkSession, data_dir: str, output_dir: str | None
         return publish_tables(tables, folder)["ledger"]
 
 
+def repair_rejected_ledgers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Recover what can be read of the rejected ledger files, and point to the records that need retyping."""
+    return repair_ledgers(Books(spark, data_dir).uploads("ledger_files"), output_folder(spark, output_dir, "repairs"))
+
+
 def ingest_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Decode the first sheet of every workbook into a table of text rows, and list the unreadable workbooks."""
     folder = output_folder(spark, output_dir, "workbook_ingest")
@@ -80,7 +95,8 @@ def ingest_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def check_ledger_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each ledger file which required columns are missing and which columns it has."""
-    return uploads.ledger_columns(decode_ledgers(Books(spark, data_dir).uploads("ledger_files")), "ledger_file_id")
+    headers = decode_ledger_headers(Books(spark, data_dir).uploads("ledger_files"))
+    return uploads.ledger_columns(headers, "ledger_file_id")
 
 
 def duplicate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:

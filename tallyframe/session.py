@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 ROWS_PER_TASK_SETTING = "spark.tallyframe.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 250_000
+# A stream works off a backlog in batches of about so many bytes of files.
+BYTES_PER_BATCH = 64 * 1024**3
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",

@@ -1,14 +1,15 @@
 """Writing single files from the executors."""
 
 import posixpath
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import suppress
 from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.storage.filesystem import Folders, open_in_task
+from tallyframe.storage.filesystem import Folders, open_in_task, superseded_path
 
 
 class FolderWriter:
@@ -18,11 +19,24 @@ class FolderWriter:
     leaves half a file under the real name.
     """
 
-    def __init__(self, uri: str):
-        self._system, self._root = open_in_task(uri)
-
-    def has(self, name: str) -> bool:
-        return self._system.get_file_info(self._resolve(name)).is_file
+    def __init__(self, folder: str):
+        self._system, self._root = open_in_task(folder)
+
+    def update(self, name: str, content: bytes) -> None:
+        """Make the file `name` hold `content`. One that does already is left alone, and any other is superseded."""
+        if self._system.get_file_info(self._resolve(name)).is_file:
+            with self._system.open_input_file(self._resolve(name)) as stream:
+                if stream.read() == content:
+                    return
+            self.supersede(name)
+        self.put(name, content)
+
+    def supersede(self, name: str) -> None:
+        """Move the file `name` to `_superseded` beside it, unless an earlier attempt of the task has."""
+        kept = superseded_path(self._resolve(name))
+        self._system.create_dir(posixpath.dirname(kept))
+        with suppress(FileNotFoundError):
+            self._system.move(self._resolve(name), kept)
 
     def put(self, name: str, content: bytes) -> None:
         """Write the file `name`, which may lie in a subfolder."""
@@ -51,17 +65,35 @@ def upload_id(path_column: str) -> Column:
     return F.regexp_extract(path_column, r"(-?\d+)\.\w+$", 1).try_cast("bigint")
 
 
-def write_files(files: DataFrame, folder: str) -> int:
-    """Write each row's `content` to its `file_name` below `folder`, and return the number of files."""
-    folders = Folders(files.sparkSession, folder)
+def write_files(files: DataFrame, folder: str) -> None:
+    """Write each row's `content` to its `file_name` below `folder`."""
+
+    def write(writer: FolderWriter, rows: Iterator[tuple]) -> None:
+        for name, content in rows:
+            writer.put(name, content)
+
+    write_from_tasks(files.select("file_name", "content"), folder, write)
+
+
+def supersede_files(files: DataFrame, folder: str) -> None:
+    """Move each `file_name` below `folder` to `_superseded` beside it."""
+
+    def move(writer: FolderWriter, rows: Iterator[tuple]) -> None:
+        for (name,) in rows:
+            writer.supersede(name)
+
+    write_from_tasks(files.select("file_name"), folder, move)
+
+
+def write_from_tasks(rows: DataFrame, folder: str, write: Callable[[FolderWriter, Iterator[tuple]], None]) -> None:
+    """Have each task `write` its share of `rows`, in their order, into `folder`."""
+    folders = Folders(rows.sparkSession, folder)
     folders.create(folder)
-    uri = folders.uri(folder)
+    absolute = folders.absolute(folder)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        writer = FolderWriter(uri)
-        for batch in batches:
-            for name, content in zip(batch.column("file_name"), batch.column("content")):
-                writer.put(name.as_py(), content.as_py())
-            yield batch.select(["file_name"])
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = ([column.to_numpy(zero_copy_only=False) for column in batch.columns] for batch in batches)
+        write(FolderWriter(absolute), (row for some in columns for row in zip(*some)))
+        return iter(())
 
-    return files.select("file_name", "content").mapInArrow(write, "file_name string").count()
+    rows.mapInArrow(task, "file_name string").write.format("noop").mode("append").save()

@@ -5,8 +5,7 @@ from datetime import date
 from itertools import groupby
 from operator import itemgetter
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.errors import SheetTooLongError
@@ -15,92 +14,78 @@ from tallyframe.layouts import MATCHED, REPORT_PARTS
 from tallyframe.operators.comparison import Comparison
 from tallyframe.operators.joins import lookup
 from tallyframe.session import shuffle_partitions
-from tallyframe.sinks.files import FolderWriter
+from tallyframe.sinks.files import FolderWriter, write_from_tasks
 from tallyframe.sinks.reports import REPORT_PREFIX, report_folder
 from tallyframe.sinks.xlsx import Sheet, encode_workbook, row_xml
-from tallyframe.sources.blocks import explode_rows
-from tallyframe.sources.folders import read_filled_files
-from tallyframe.sources.xlsx import MAX_ROWS, decode_workbooks
-from tallyframe.storage.filesystem import Folders
+from tallyframe.sources.blocks import decode_files, explode_rows
+from tallyframe.sources.folders import read_own_files
+from tallyframe.sources.xlsx import MAX_ROWS, read_all_sheets
 from tallyframe.storage.publishing import publishing
 from tallyframe.storage.workspace import materialize, scratch_scope
 
 ROWS_PER_WORKBOOK = 100_000
+NO_TAB = -1
 
 
 def write_workbooks(rows: DataFrame, folder: str, max_rows: int = MAX_ROWS) -> None:
-    """Write report `rows` into the workbooks that their `file_name` names.
+    """Write report `rows` into the workbooks that their `file_name` names, by `report_row` if they have it.
 
-    A row without a `row_kind` only asks for its workbook to exist. Workbooks that are in `folder` already
-    are left alone, so a stopped run can be resumed. A task streams through its sorted rows and holds no
-    more than one compressed workbook. A sheet of more than `max_rows` rows fails the job.
+    A row without a `row_kind` only asks for its workbook to exist. What does not fit the `max_rows` of a sheet goes
+    on after the first two, on sheets named like `Matched Accounts (2)`. A workbook that is in `folder` already is
+    left alone if it holds the same, and superseded if not. A task streams through its sorted rows and holds no
+    more than one compressed workbook.
     """
-    spark = rows.sparkSession
-    folders = Folders(spark, folder)
-    folders.create(folder)
-    uri = folders.uri(folder)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        writer = FolderWriter(uri)
-        records = (
-            record
-            for batch in batches
-            for record in zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns))
-        )
+
+    def write(writer: FolderWriter, records: Iterator[tuple]) -> None:
         for file_name, own_records in groupby(records, itemgetter(0)):
-            if not writer.has(file_name):
-                writer.put(file_name, encode_workbook(_sheets(own_records)))
-        return iter(())
+            writer.update(file_name, encode_workbook(_sheets(own_records)))
 
-    _sheet_rows(rows, max_rows).mapInArrow(write, "file_name string").write.format("noop").mode("append").save()
+    write_from_tasks(_sheet_rows(rows, max_rows), folder, write)
 
 
 def _sheet_rows(rows: DataFrame, max_rows: int) -> DataFrame:
-    """The `file_name`, `row_kind` and `xml` of each row, with a workbook's rows together and in their order."""
+    """The `file_name`, `tab` from 0 and `xml` of each row, with a workbook's rows together and in their order."""
     cells = ["account_name", "first_quantity", "total_quantity", "difference"]
     placed = rows.withColumns(
         {
-            "is_second_sheet": F.col("row_kind") != MATCHED.kind,
+            "part_no": (F.col("row_kind") != MATCHED.kind).cast("int"),
             "first_quantity": F.coalesce("ccd_quantity", "total_ccd_value"),
         }
     ).repartition(shuffle_partitions(rows.sparkSession), "file_name")
-    sheet = Window.partitionBy("file_name", "is_second_sheet").orderBy(*map(F.asc_nulls_last, cells))
-    numbered = placed.withColumn("row_no", F.row_number().over(sheet) + 1)
+    order = map(F.asc_nulls_last, ["report_row"] if "report_row" in rows.columns else cells)
+    place = F.row_number().over(Window.partitionBy("file_name", "part_no").orderBy(*order)) - 1
+    tab = F.floor(F.col("place") / (max_rows - 1)) * len(REPORT_PARTS) + F.col("part_no")
+    numbered = placed.withColumn("place", place).withColumn("tab", F.coalesce(tab, F.lit(NO_TAB)))
 
     name, *quantities = map(F.col, cells)
-    too_long = F.raise_error(F.format_string(f"A sheet of %s would have more than {max_rows:,} rows", "file_name"))
-    xml = F.when(F.col("row_no") <= max_rows, row_xml(F.col("row_no"), name, quantities)).otherwise(too_long)
-    ordered = numbered.sortWithinPartitions("file_name", "is_second_sheet", "row_no")
-    return ordered.select("file_name", "row_kind", xml.alias("xml"))
+    xml = row_xml(F.col("place") % (max_rows - 1) + 2, name, quantities)
+    return numbered.sortWithinPartitions("file_name", "tab", "place").select("file_name", "tab", xml.alias("xml"))
 
 
 def _sheets(records: Iterable[tuple]) -> Iterator[Sheet]:
-    """Both sheets of one workbook, from its `_sheet_rows`."""
-    by_kind = groupby((record for record in records if record[1]), itemgetter(1))
-    kind, own_records = next(by_kind, (None, ()))
-    for part in REPORT_PARTS:
-        if part.kind == kind:
-            yield part.sheet_name, part.headers, map(itemgetter(2), own_records)
-            kind, own_records = next(by_kind, (None, ()))
-        else:
-            yield part.sheet_name, part.headers, ()
+    """The sheets of one workbook, from its `_sheet_rows`. Each part of the report has one even without rows."""
 
+    def sheet(tab: int, rows: Iterable[str] = ()) -> Sheet:
+        earlier, part_no = divmod(tab, len(REPORT_PARTS))
+        part = REPORT_PARTS[part_no]
+        return f"{part.sheet_name} ({earlier + 1})" if earlier else part.sheet_name, part.headers, rows
 
-def export_workbook(report_rows: DataFrame, output_dir: str, run_date: date) -> str:
-    """Deliver a report as one dated workbook, with headers even if it is empty, and return its path.
+    next_tab = 0
+    for tab, own_records in groupby((record for record in records if record[1] != NO_TAB), itemgetter(1)):
+        yield from map(sheet, range(next_tab, min(tab, len(REPORT_PARTS))))
+        yield sheet(tab, map(itemgetter(2), own_records))
+        next_tab = tab + 1
+    yield from map(sheet, range(next_tab, len(REPORT_PARTS)))
 
-    Raises a `SheetTooLongError` if the report needs `export_workbooks`.
-    """
+
+def export_workbook(report_rows: DataFrame, output_dir: str, run_date: date) -> str:
+    """Deliver a report as one dated workbook, with headers even if it is empty, and return its path."""
     spark = report_rows.sparkSession
     path = f"{report_folder(output_dir, run_date)}.xlsx"
-    with scratch_scope():
-        rows = materialize(report_rows)
-        if overflow := rows.groupBy("row_kind").count().where(F.col("count") >= MAX_ROWS).first():
-            raise SheetTooLongError(f"A sheet cannot hold the {overflow['count']:,} {overflow.row_kind} rows")
-        with publishing(spark, path) as staged:
-            folder, _, file_name = staged.rpartition("/")
-            at_least_one = rows.unionByName(spark.range(1), allowMissingColumns=True)
-            write_workbooks(at_least_one.withColumn("file_name", F.lit(file_name)), folder)
+    with publishing(spark, path) as staged:
+        folder, _, file_name = staged.rpartition("/")
+        at_least_one = report_rows.unionByName(spark.range(1), allowMissingColumns=True)
+        write_workbooks(at_least_one.withColumn("file_name", F.lit(file_name)), folder)
     return path
 
 
@@ -152,24 +137,15 @@ def _with_parts(rows: DataFrame, rows_per_workbook: int, max_rows: int) -> DataF
 
 def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """The data rows of all report workbooks in `folder`, with their `file_name` and `sheet_name`."""
-    files = read_filled_files(spark, folder)
-    files = files.select(F.substring_index("file_path", "/", -1).alias("file_name"), "content")
-
-    def cell(position: int, column: str) -> Column:
-        text = F.get("cells", position)
-        return (text if column == "account_name" else text.cast("double")).alias(column)
-
+    files = read_own_files(spark, folder).select(F.substring_index("file_path", "/", -1).alias("file_name"), "content")
     complaint = F.raise_error(F.concat_ws(": ", "file_name", "error"))
-    matched, invoice_only = (
-        explode_rows(
-            decode_workbooks(files, part.sheet_name).withColumn(
-                "rows", F.when(F.col("error").isNull(), F.col("rows")).otherwise(complaint)
-            )
-        ).select(
-            "file_name",
-            F.lit(part.sheet_name).alias("sheet_name"),
-            *(cell(position, column) for position, column in enumerate(part.columns)),
-        )
-        for part in REPORT_PARTS
-    )
-    return matched.unionByName(invoice_only, allowMissingColumns=True)
+    blocks = decode_files(files, read_all_sheets)
+    rows = explode_rows(blocks.withColumn("rows", F.when(F.col("error").isNull(), F.col("rows")).otherwise(complaint)))
+
+    sheet_name, texts = F.get("cells", 0), {}
+    for part in REPORT_PARTS:
+        for position, column in enumerate(part.columns, start=1):
+            own = F.when(sheet_name.startswith(part.sheet_name), F.get("cells", position))
+            texts[column] = own.otherwise(texts.get(column))
+    cells = (text.cast("string" if name == "account_name" else "double").alias(name) for name, text in texts.items())
+    return rows.select("file_name", sheet_name.alias("sheet_name"), *cells)

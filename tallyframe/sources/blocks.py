@@ -5,7 +5,7 @@ the columns, read the numbers and check the file without joining rows to headers
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched
+from itertools import batched, chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -81,7 +81,8 @@ def _blocks(content: bytes, decode: Callable[[bytes], Grid]) -> Iterator[dict]:
     except UnreadableFileError as error:
         yield {"error": str(error), "first_row_no": 1, "rows": []}
         return
-    for number, rows in enumerate(batched(grid.rows, ROWS_PER_BLOCK) if grid.data_rows else [()]):
+    blocks = batched(grid.rows, ROWS_PER_BLOCK)
+    for number, rows in enumerate(chain([next(blocks, ())], blocks)):
         first_row_no = 1 + number * ROWS_PER_BLOCK
         yield {"header": grid.header, "data_rows": grid.data_rows, "first_row_no": first_row_no, "rows": rows}
 

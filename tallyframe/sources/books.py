@@ -8,6 +8,7 @@ from tallyframe.functions.quantities import nan_to_null
 from tallyframe.layouts import LAYOUTS, Layout, column_name
 from tallyframe.operators.hot_keys import over_all_cores
 from tallyframe.operators.invoice_lines import pool_lines
+from tallyframe.session import BYTES_PER_BATCH
 
 
 def invoice_schema(layout: Layout) -> str:
@@ -69,9 +70,16 @@ class Books:
         return over_all_cores(files, files.columns[0])
 
 
+@dataclass(frozen=True)
 class ArrivingBooks(Books):
-    """The same tables as streams: `folder` has one subfolder per table, in which Parquet files arrive."""
+    """The same tables as streams: `folder` has one subfolder per table, in which Parquet files arrive.
+
+    A batch takes the oldest files, up to `bytes_per_batch` of them, or all if that is None.
+    """
+
+    bytes_per_batch: int | None = BYTES_PER_BATCH
 
     def table(self, name: str) -> DataFrame:
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
+        limit = {"maxBytesPerTrigger": self.bytes_per_batch} if self.bytes_per_batch else {}
+        reader = self.spark.readStream.schema(SCHEMAS[name]).options(recursiveFileLookup=True, **limit)
         return reader.parquet(f"{self.folder}/{name}")

@@ -1,75 +1,128 @@
-"""Reading folders of files, at any depth, as rows of `file_path` and `content`."""
+"""Reading folders of files, at any depth and whatever they are called, as rows of `file_path` and `content`.
 
+Spark's own file sources take `invoice[1].xlsx` for a pattern, and pass over `_march.csv` and empty files without
+a word. So executors list the folders here. Only paths are shuffled; a file is opened by the task that decodes it.
+"""
+
+import os
+import re
 from collections.abc import Iterator
+from itertools import batched
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tallyframe.errors import InputError
-from tallyframe.session import shuffle_partitions
+from tallyframe.session import BYTES_PER_BATCH, shuffle_partitions
 from tallyframe.storage.filesystem import Folders, open_in_task
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+LISTING = pa.schema({"file_path": pa.string(), "size": pa.int64(), "modified_at": pa.timestamp("us", "UTC")})
+CONTENT_BYTES_PER_BATCH = 16 * 1024**2
+
+# What Hadoop, Spark and this library leave beside the data: markers, checksums, unfinished and replaced output.
+BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|_spark_metadata|_superseded|(_staging|\.unfinished)-\w+|\..+\.crc")
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """The file at `path`, or every file below it, empty ones included."""
-    if not Folders(spark, path).exists(path):
-        raise InputError(f"There is no file or folder {path}")
-    return _mix_sizes(read_filled_files(spark, path).unionByName(empty_files(spark, path)))
+    return open_files(list_files(spark, path).select("file_path"))
 
 
-def read_filled_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files that Spark's file source sees: all but the hidden and the empty ones."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.select(F.col("path").alias("file_path"), "content")
+def list_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """The `file_path`, `size` and `modified_at` of the files at or below `paths`, all but `BOOKKEEPING`.
 
+    A task lists the top level of a path, and its subfolders are then listed in parallel.
+    """
+    roots = []
+    for path in paths:
+        folders = Folders(spark, path)
+        if not folders.exists(path):
+            raise InputError(f"There is no file or folder {path}")
+        roots.append(folders.absolute(path))
 
-def watch_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-empty files below `folder` as a stream."""
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-    files = reader.option("recursiveFileLookup", True).load(folder)
-    return _mix_sizes(files.select(F.col("path").alias("file_path"), "content"))
+    def one_level_down(listing: DataFrame, recursive: bool) -> DataFrame:
+        return listing.mapInArrow(lambda batches: _list_folders(batches, recursive), from_arrow_schema(LISTING))
 
+    root = F.explode(F.lit(sorted(set(roots))).cast("array<string>")).alias("file_path")
+    unopened = spark.range(1, numPartitions=1).select(root, F.lit(None).cast("long").alias("size"))
+    top_level = one_level_down(unopened, False)
+    return one_level_down(top_level.repartition(shuffle_partitions(spark), "file_path"), True)
 
-def _mix_sizes(files: DataFrame) -> DataFrame:
-    """Deal files evenly to the tasks that decode them, which costs a small fraction of the decoding.
 
-    Spark's scan gives the largest files to one task, and starts a task for every 32 of the smallest.
-    """
-    return files.repartition(shuffle_partitions(files.sparkSession), "file_path")
+def open_files(files: DataFrame) -> DataFrame:
+    """Deal `files` evenly to tasks, and add there the `content` at each `file_path`."""
+    dealt = files.repartition(shuffle_partitions(files.sparkSession), "file_path")
+    return dealt.mapInArrow(_with_contents, StructType([*files.schema, StructField("content", BinaryType())]))
 
 
-def empty_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files of length 0. Spark's file sources pass over them, but their senders must be told.
+def read_own_files(spark: SparkSession, folder: str) -> DataFrame:
+    """`read_files` by Spark's file source, for a folder of this library's own output, where no name is odd."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(_literal(folder))
+    return files.select(F.col("path").alias("file_path"), "content")
 
-    One task lists the top level, and its subfolders are then listed in parallel.
-    """
-    folders = Folders(spark, path)
-    uri, prefix = folders.uri(path), folders.absolute(path)
-    schema = "below string, is_folder boolean"
-
-    def entries(below: str, recursive: bool) -> Iterator[tuple[str, bool]]:
-        system, root = open_in_task(uri)
-        root = root.rstrip("/")
-        start = system.get_file_info(root + below)
-        for entry in [start] if start.is_file else system.get_file_info(FileSelector(start.path, recursive=recursive)):
-            name = entry.path.removeprefix(root)
-            is_hidden = "/_" in name or "/." in name
-            is_unopened_folder = entry.type == FileType.Directory and not recursive
-            if not is_hidden and (is_unopened_folder or (entry.is_file and entry.size == 0)):
-                yield name, is_unopened_folder
-
-    def list_below(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for below in batch.column("below").to_pylist():
-                if found := list(entries(below, recursive)):
-                    yield pa.record_batch(list(zip(*found)), names=["below", "is_folder"])
-
-    start = spark.range(1, numPartitions=1).select(F.lit("").alias("below"))
-    top_level = start.mapInArrow(lambda batches: list_below(batches, False), schema)
-    spread = top_level.repartition(spark.sparkContext.defaultParallelism, "below")
-    found = spread.mapInArrow(lambda batches: list_below(batches, True), schema)
-    return found.select(F.concat(F.lit(prefix), "below").alias("file_path"), F.lit(b"").alias("content"))
+
+def watch_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files below `folder` as a stream, all but the `unwatched_files`."""
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+    files = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=BYTES_PER_BATCH).load(_literal(folder))
+    return open_files(files.select(F.col("path").alias("file_path")))
+
+
+def unwatched_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `file_path` of the files below `folder` that Spark's file sources pass over."""
+    below = F.substr("file_path", F.lit(len(Folders(spark, folder).absolute(folder)) + 1))
+    is_hidden = below.rlike(r"/(\.|_[^/=]*(/|\z))")
+    return list_files(spark, folder).where((F.col("size") == 0) | is_hidden).select("file_path")
+
+
+def _literal(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def _list_folders(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
+    """Replace the rows without a size by what lies at their path. Subfolders that stay unopened have no size."""
+    for batch in batches:
+        if len(files := batch.filter(batch["size"].is_valid())):
+            yield files
+        unopened = batch["file_path"].filter(batch["size"].is_null()).to_pylist()
+        for rows in batched((row for path in unopened for row in _walk(path, recursive)), 10_000):
+            yield pa.record_batch(list(map(list, zip(*rows))), schema=LISTING)
+
+
+def _walk(path: str, recursive: bool) -> Iterator[tuple]:
+    system, location = open_in_task(path)
+    if (itself := system.get_file_info(location)).is_file:
+        yield path, itself.size, itself.mtime
+        return
+    for entry in _entries(system, location):
+        if BOOKKEEPING.fullmatch(entry.base_name) or entry.type not in (FileType.File, FileType.Directory):
+            continue
+        if entry.is_file or not recursive:
+            yield f"{path}/{entry.base_name}", entry.size if entry.is_file else None, entry.mtime
+        else:
+            yield from _walk(f"{path}/{entry.base_name}", recursive)
+
+
+def _entries(system: FileSystem, folder: str) -> Iterator[FileInfo]:
+    """What lies directly in `folder`. A mounted file system hands it over piece by piece, however much it is."""
+    if isinstance(system, LocalFileSystem):
+        return (system.get_file_info(entry.path) for entry in os.scandir(folder))
+    return iter(system.get_file_info(FileSelector(folder)))
+
+
+def _with_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        contents, held = [], 0
+        for end, path in enumerate(batch["file_path"].to_pylist(), start=1):
+            system, location = open_in_task(path)
+            with system.open_input_file(location) as stream:
+                contents.append(stream.read())
+            held += len(contents[-1])
+            if held >= CONTENT_BYTES_PER_BATCH or end == len(batch):
+                yield batch[end - len(contents) : end].append_column("content", pa.array(contents, pa.binary()))
+                contents, held = [], 0

@@ -1,19 +1,20 @@
-"""Reading ledgers from CSV: batches of uploads with headers of their own, or one large export."""
+"""Reading uploaded ledger CSV files, each with a header of its own. `large_csv` reads those too large for a task."""
 
 import csv
 import io
+import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain, islice
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tallyframe.errors import UnreadableFileError
-from tallyframe.functions.cells import null_if_missing
-from tallyframe.layouts import LEDGER_HEADERS, require_columns
 from tallyframe.sources.blocks import Grid, decode_files
 
+# So many records are kept from the check of a file. A longer file is parsed again, to bound the memory it takes.
+HELD_RECORDS = 100_000
+
 
 def decode_ledgers(files: DataFrame) -> DataFrame:
     """Decode the `content` of uploaded CSV files into blocks of rows; see `decode_files`.
@@ -24,42 +25,58 @@ def decode_ledgers(files: DataFrame) -> DataFrame:
     return decode_files(files, read_records)
 
 
+def decode_ledger_headers(files: DataFrame) -> DataFrame:
+    """`decode_ledgers` with one block per file, which counts the data rows but holds none."""
+    return decode_files(files, lambda content: read_records(content)._replace(rows=()))
+
+
 def read_records(content: bytes) -> Grid:
     """The records of a CSV file. The whole file is checked first, so a broken one yields no row at all."""
-    csv.field_size_limit(sys.maxsize)
-    header, records, record = None, 0, None
+    held, records, record = [], 0, None
     try:
         for record in _parse(content):
             if record:
                 records += 1
-                header = header or record
-                if len(record) > len(header):
+                if records <= HELD_RECORDS:
+                    held.append(record)
+                if len(record) > len(held[0]):
                     raise UnreadableFileError(
-                        f"record {records} has {len(record)} fields, but the header has {len(header)}"
+                        f"record {records} has {len(record)} fields, but the header has {len(held[0])}"
                     )
     except UnicodeDecodeError as error:
         raise UnreadableFileError("the text is not UTF-8") from error
     if record:
         raise UnreadableFileError("the file ends inside quotes")
-    if header is None:
+    if not held:
         raise UnreadableFileError("the file has no record")
-    return Grid(header, records - 1, islice(filter(None, _parse(content)), 1, None))
+    return Grid(held[0], records - 1, islice(held if records == len(held) else filter(None, _parse(content)), 1, None))
 
 
-def _parse(content: bytes) -> Iterator[list[str]]:
-    # The added empty line comes back as an empty record unless an unclosed quote swallows it.
-    lines = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="")
-    return csv.reader(chain(lines, ["\n"]))
+def reread_records(content: bytes) -> Grid:
+    """The records of a file that `read_records` or the comparison rejects, also those that are too long.
+
+    The text is Latin-1 if it is not UTF-8. Semicolons separate the fields if the first line has one and no comma.
+    A record inside whose quotes the file ends comes without any field.
+    """
+    try:
+        text = content.decode("utf-8-sig")
+    except UnicodeDecodeError:
+        text = content.decode("latin-1")
+    first_line = re.match(r"[\r\n]*(.*)", text)[1]
+    separator = ";" if ";" in first_line and "," not in first_line else ","
+    *closed, unclosed = parse_lines(io.StringIO(text, newline=""), separator)
+    if not any(closed):
+        raise UnreadableFileError("the file has no complete record")
+    header, *records = filter(None, closed)
+    records += [[]] if unclosed else []
+    return Grid(header, len(records), records)
+
 
+def parse_lines(lines: Iterable[str], separator: str = ",") -> Iterator[list[str]]:
+    """The records in `lines`, an empty one for each empty line, and an empty one last unless they end in quotes."""
+    csv.field_size_limit(sys.maxsize)
+    return csv.reader(chain(lines, ["\n"]), delimiter=separator)
 
-def read_ledger_export(spark: SparkSession, path: str, line_breaks_in_fields: bool = False) -> DataFrame:
-    """Read `Account Name` and `CCD Quantity`, as text, from an export too large to decode in one task.
 
-    Spark splits each file across tasks unless fields may hold line breaks. All files below `path` must
-    have the same header, and every record as many fields as the header; anything else fails the job.
-    """
-    # With column pruning the reader would not notice a record of the wrong length.
-    reader = spark.read.options(header=True, escape='"', enforceSchema=False, mode="FAILFAST", columnPruning=False)
-    export = reader.csv(path, multiLine=line_breaks_in_fields)
-    require_columns("ledger", export.columns, LEDGER_HEADERS)
-    return export.select(*(null_if_missing(F.col(header)).alias(header) for header in LEDGER_HEADERS))
+def _parse(content: bytes) -> Iterator[list[str]]:
+    return parse_lines(io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline=""))

@@ -6,9 +6,9 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
-from functools import partial
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -32,16 +32,30 @@ MAX_COLUMNS = 16_384
 CHUNK_BYTES = 32 * 1024
 
 
-def decode_workbooks(files: DataFrame, sheet_name: str | None = None) -> DataFrame:
-    """Decode the named sheet, or the first in tab order, into blocks of rows; see `decode_files`."""
-    return decode_files(files, partial(read_sheet, sheet_name=sheet_name))
+def decode_workbooks(files: DataFrame) -> DataFrame:
+    """Decode the first sheet in tab order into blocks of rows; see `decode_files`."""
+    return decode_files(files, read_sheet)
 
 
 def read_sheet(content: bytes, sheet_name: str | None = None) -> Grid:
     """The cells from A1 to the last row and column that hold a value. The header has the full width."""
+    with _opened(content) as workbook:
+        return workbook.grid(sheet_name)
+
+
+def read_all_sheets(content: bytes) -> Grid:
+    """The data rows of every sheet in tab order, each with the name of its sheet as a first cell."""
+    with _opened(content) as workbook:
+        grids = {name: workbook.grid(name) for name, _ in workbook.tabs}
+    rows = ([name, *row] for name, grid in grids.items() for row in grid.rows)
+    return Grid([], sum(grid.data_rows for grid in grids.values()), rows)
+
+
+@contextmanager
+def _opened(content: bytes) -> Iterator["_Workbook"]:
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as package:
-            return _Workbook(package).grid(sheet_name)
+            yield _Workbook(package)
     except DAMAGE as error:
         raise UnreadableFileError(f"not a complete XLSX workbook ({error})") from error
 

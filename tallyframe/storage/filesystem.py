@@ -1,12 +1,18 @@
 """Folder operations on any file system that the cluster's Hadoop configuration knows."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from uuid import uuid4
 
 import pyarrow.fs
 from pyspark.sql import SparkSession
 
+ABSOLUTE_PATH = re.compile(r"(?s)([\w+.-]+):(?://([^/]*))?(.*)")
+
+_connections: dict[str, tuple[pyarrow.fs.FileSystem, str]] = {}
+
 
 class Folders:
     """Looks at, creates and renames folders on the file system that holds `path`."""
@@ -19,10 +25,6 @@ class Folders:
         """`path` with its scheme, spelt the way Spark's file sources report it."""
         return self._system.makeQualified(self._path(path)).toString()
 
-    def uri(self, path: str) -> str:
-        """`path` as a URI for `open_in_task`."""
-        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
-
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
@@ -72,6 +74,17 @@ class Folders:
             stream.close()
 
 
-def open_in_task(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """The file system and path behind `uri`, for Python code on an executor."""
-    return pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+def superseded_path(path: str) -> str:
+    """Where to keep the file or folder at `path` when it is replaced."""
+    parent, _, name = path.rpartition("/")
+    return f"{parent}/_superseded/{name}.{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+
+
+def open_in_task(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system behind an absolute `path` and the location on it, for Python code on an executor."""
+    scheme, authority, location = ABSOLUTE_PATH.fullmatch(path).groups("")
+    root = f"{'s3' if scheme == 's3a' else scheme}://{authority}/"
+    if root not in _connections:
+        _connections[root] = pyarrow.fs.FileSystem.from_uri(root)
+    system, base = _connections[root]
+    return system, base.rstrip("/") + location

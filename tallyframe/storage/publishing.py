@@ -3,13 +3,12 @@
 import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.session import concurrently
-from tallyframe.storage.filesystem import Folders
+from tallyframe.storage.filesystem import Folders, superseded_path
 
 logger = logging.getLogger(__name__)
 
@@ -34,15 +33,20 @@ def replace_folder(folders: Folders, source: str, target: str) -> None:
     if not folders.exists(target):
         folders.rename(source, target)
         return
-    parent, _, name = folders.absolute(target).rpartition("/")
-    kept = f"{parent}/_superseded/{name}.{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
-    folders.rename(target, kept)
+    kept = supersede(folders, target)
     try:
         folders.rename(source, target)
     except Exception:
         folders.rename(kept, target)
         raise
+
+
+def supersede(folders: Folders, target: str) -> str:
+    """Move `target` to `_superseded` beside it, and return its new path."""
+    kept = superseded_path(folders.absolute(target))
+    folders.rename(target, kept)
     logger.info("The earlier %s is now %s", target, kept)
+    return kept
 
 
 def publish_table(rows: DataFrame, target: str, split_by: Sequence[str] = ()) -> DataFrame:

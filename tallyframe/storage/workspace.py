@@ -1,6 +1,5 @@
 """Scratch space in the folder that the cluster shares as `spark.checkpoint.dir`."""
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
@@ -19,15 +18,16 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
+    """The folder that every executor can reach. A local session that leaves it unset uses its warehouse."""
+    if folder := _named_folder(spark):
         return folder
     if not is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyframe-"))
-    return context.getCheckpointDir()
+    return spark.conf.get("spark.sql.warehouse.dir")
+
+
+def _named_folder(spark: SparkSession) -> str | None:
+    return spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
 
 
 def _workspace(spark: SparkSession) -> str:
@@ -35,8 +35,21 @@ def _workspace(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
-    """The folder that the caller has `chosen`, or else a new one for this run of `job`."""
-    return chosen.rstrip("/") if chosen else f"{_workspace(spark)}/{job}-{uuid4().hex[:12]}"
+    """The folder that the caller has `chosen`, or else a new one in the shared folder for this run of `job`.
+
+    If the caller has named neither, the output lasts only as long as the application.
+    """
+    if chosen:
+        return chosen.rstrip("/")
+    parent = _workspace(spark)
+    if _named_folder(spark):
+        return f"{parent}/{job}-{uuid4().hex[:12]}"
+    return Folders(spark, parent).create_until_exit(parent, job)
+
+
+def state_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
+    """A subfolder of the `output_folder` that belongs to `job` alone, for what it builds on from run to run."""
+    return f"{output_folder(spark, chosen, job)}/{job}"
 
 
 @contextmanager

@@ -158,3 +158,31 @@ def report_rows(ledger_rows: list[tuple], invoiced: list[tuple]) -> list[tuple]:
         if not bookings:
             report.append(("invoice_only", name, None, None, None, billed))
     return report
+
+
+def traced_rows(ledger: Side, invoice: Side) -> list[tuple]:
+    """The report in the order of its files: kind, number, name, ledger row and invoice rows."""
+    names = [name for name, _ in invoice.rows]
+    items = [(name, [row]) for row, name in enumerate(names, 1)]
+    if invoice.layout != "legacy":
+        items = [(own, [row for row, name in enumerate(names, 1) if name == own]) for own in sorted({*names} - {None})]
+    booked = [name for name, _ in ledger.rows]
+    parts = {
+        "matched": [(name, row, rows) for row, own in enumerate(booked, 1) for name, rows in items if name == own],
+        "invoice_only": [(name, None, rows) for name, rows in items if name not in booked],
+    }
+    return [(kind, number, *row) for kind, rows in parts.items() for number, row in enumerate(rows, 1)]
+
+
+def best_ledgers(ledgers: dict[int, tuple], workbooks: dict[int, tuple]) -> list[tuple]:
+    """The most similar ledger for each workbook. Both map a file's id to its upload time and its set of accounts."""
+    result = []
+    for workbook_id, (time, own) in workbooks.items():
+        ranked = [
+            (-len(own & other) / len(own | other), abs(time - other_time), ledger_id, len(own & other))
+            for ledger_id, (other_time, other) in ledgers.items()
+            if own & other
+        ]
+        negated, _, ledger_id, shared = min(ranked, default=(0.0, None, None, 0))
+        result.append((workbook_id, ledger_id, len(own), shared, -negated))
+    return result

@@ -12,9 +12,9 @@ INVOICE = workbook(["Ship To", "New\nUnit"], ["Zelkova", 1], ["Alder", 4], ["Ald
 
 
 def compare(tmp_path, ledger: bytes, invoice: bytes) -> int:
-    (tmp_path / "ledger.csv").write_bytes(ledger)
-    (tmp_path / "invoice.xlsx").write_bytes(invoice)
-    files = [f"{tmp_path}/ledger.csv", f"{tmp_path}/invoice.xlsx"]
+    (tmp_path / "_ledger.csv").write_bytes(ledger)
+    (tmp_path / "invoice[1].xlsx").write_bytes(invoice)
+    files = [f"{tmp_path}/_ledger.csv", f"{tmp_path}/invoice[1].xlsx"]
     return main(["files", *files, "--output", f"{tmp_path}/out", "--run-date", "2024-03-05"])
 
 
@@ -31,6 +31,13 @@ def test_two_files_give_one_dated_workbook(spark, tmp_path):
     ]
 
 
+def test_the_report_of_two_files_is_in_their_order(spark, tmp_path):
+    invoice = workbook(["Ship To Dealer", "Shipped"], ["Z", 1], ["A", 9], ["A", 2], ["B", 3], ["C", 4])
+    assert compare(tmp_path, b"Account Name,CCD Quantity\nB,1\nA,1\n", invoice) == 0
+    in_order = [("B", 3), ("A", 9), ("A", 2), ("Z", 1), ("C", 4)]
+    assert [(name, billed or unbooked) for _, name, _, billed, _, unbooked in written_report(tmp_path)] == in_order
+
+
 def test_an_invoice_without_lines_gives_a_workbook_with_headers(spark, tmp_path):
     assert compare(tmp_path, LEDGER, workbook(["Ship To Dealer", "Shipped"])) == 0
     assert written_report(tmp_path) == []

@@ -9,12 +9,12 @@ from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyframe.errors import MissingColumnsError, UnreadableFileError
+from tallyframe.errors import UnreadableFileError
 from tallyframe.sinks.workbooks import write_workbooks
 from tallyframe.sources.blocks import ROWS_PER_BATCH, ROWS_PER_BLOCK, explode_rows
-from tallyframe.sources.ledger_csv import decode_ledgers, read_ledger_export, read_records
-from tallyframe.sources.xlsx import MAX_ROWS, read_sheet
-from tests.helpers import INF, NAN, assert_same_rows, frame, visible
+from tallyframe.sources.ledger_csv import HELD_RECORDS, decode_ledgers, read_records
+from tallyframe.sources.xlsx import MAX_ROWS, read_all_sheets, read_sheet
+from tests.helpers import INF, NAN, assert_same_rows, frame
 from tests.plain_comparison import sheet_grid
 from tests.workbooks import package, workbook
 
@@ -156,22 +156,13 @@ def test_any_name_and_number_come_back_unchanged(spark, tmp_path_factory, rows):
     assert sorted((name, float(units)) for name, units in read) == sorted(rows)
 
 
-def test_a_sheet_is_never_cut_off(spark, tmp_path):
-    assert read_sheet(written(spark, tmp_path / "fits", [("A", 1.0)] * 2, max_rows=3)).data_rows == 2
-    with pytest.raises(Exception, match="more than 3 rows"):
-        written(spark, tmp_path / "overflows", [("A", 1.0)] * 3, max_rows=3)
-    assert visible(tmp_path / "overflows") == []
+@pytest.mark.parametrize(("count", "sheets"), [(2, ["", ""]), (5, ["", "", " (2)", " (2)", " (3)"])])
+def test_a_full_sheet_goes_on_in_another(spark, tmp_path, count, sheets):
+    content = written(spark, tmp_path, [("A", number) for number in range(count)], max_rows=3)
+    found = [(sheet, units) for sheet, _, units, *_ in read_all_sheets(content).rows]
+    assert found == [(f"Matched Accounts{sheet}", str(number)) for number, sheet in enumerate(sheets)]
 
 
-def test_large_exports_go_through_sparks_reader(spark, tmp_path):
-    (tmp_path / "good.csv").write_text('CCD Quantity,Type,Account Name\n5,Add,"A ""x"",\nInc"\nN/A,Add, 007\\\n')
-    ledger = read_ledger_export(spark, str(tmp_path / "good.csv"), line_breaks_in_fields=True)
-    assert_same_rows(ledger, [('A "x",\nInc', "5"), (" 007\\", None)])
-
-    (tmp_path / "long.csv").write_text("CCD Quantity,Type,Account Name\n5,Add,Alder, Inc\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_ledger_export(spark, str(tmp_path / "long.csv")).collect()
-
-    (tmp_path / "bad.csv").write_text("account name,CCD Quantity\nA,1\n")
-    with pytest.raises(MissingColumnsError, match="Account Name"):
-        read_ledger_export(spark, str(tmp_path / "bad.csv"))
+def test_a_file_too_long_to_hold_is_parsed_again():
+    grid = read_records(b"a,b\n" + b"1,2\n" * HELD_RECORDS + b"last")
+    assert grid.data_rows == HELD_RECORDS + 1 and list(grid.rows) == [["1", "2"]] * HELD_RECORDS + [["last"]]

@@ -1,15 +1,20 @@
 """The core jobs read only the columns that they need, shuffle no more than they must, and stay in the JVM."""
 
 import re
+from itertools import count, takewhile
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyframe.jobs.requests import decode_requested
 from tallyframe.layouts import CUSTOMER, LEGACY, SUMMARY
+from tallyframe.operators import hot_keys
 from tallyframe.operators.joins import left_join_totals
 from tallyframe.plans import archive, balances, history, quality
 from tallyframe.plans.reports import monthly_comparison
 from tallyframe.sources.books import Books
+from tallyframe.sources.folders import read_files
+from tallyframe.sources.ledger_csv import decode_ledgers
 from tests.helpers import assert_same_rows
 
 
@@ -79,3 +84,20 @@ def test_a_few_totals_do_not_send_a_large_ledger_through_a_shuffle(spark, plan_o
     joined = left_join_totals(spark.range(-1, 1).toDF("key"), ledger, ["key"])
     assert re.search(r"BroadcastHashJoin .* LeftSemi", plan_of(joined))
     assert_same_rows(joined, [(-1, None), (0, 0), (0, 2_500_000)])
+
+
+def is_content_shuffled(blocks) -> bool:
+    plan = blocks._jdf.queryExecution().executedPlan().initialPlan()
+    nodes = takewhile(lambda node: node is not None, map(plan.apply, count()))
+    return any(node.nodeName() == "Exchange" and "content" in node.output().toString() for node in nodes)
+
+
+def test_the_bytes_of_large_uploads_and_of_folders_are_never_shuffled(cluster, sample_dir, monkeypatch):
+    books = Books(cluster, sample_dir)
+    assert is_content_shuffled(decode_ledgers(books.uploads("ledger_files")))
+
+    monkeypatch.setattr(hot_keys, "ROW_GROUP_BYTES", 1)
+    uploads = books.uploads("ledger_files"), books.uploads("invoice_workbooks")
+    from_folder = decode_ledgers(read_files(cluster, sample_dir))
+    for blocks in [*decode_requested(books.table("run_requests"), *uploads), from_folder]:
+        assert not is_content_shuffled(blocks.groupBy("error").count())
