@@ -1,4 +1,4 @@
-"""The command line: compare two files, folders or tables, or run a job over the stored books."""
+"""The command line: compare files, folders or tables, load or pair files, or run a job over the stored books."""
 
 import argparse
 import inspect
@@ -10,8 +10,10 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from tallyframe.errors import InputError, SheetTooLongError
+from tallyframe.errors import FolderInUseError, InputError, SheetTooLongError
+from tallyframe.jobs.drop_folder import pair_folder
 from tallyframe.jobs.files import compare_files, compare_folders
+from tallyframe.jobs.large_ledgers import load_ledgers
 from tallyframe.jobs.monthly_report import write_monthly_report
 from tallyframe.layouts import LAYOUTS_BY_NAME
 from tallyframe.plans.catalogue import JOBS
@@ -31,7 +33,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         print(options.action(SparkSession.getActiveSession() or build_session(), options))
-    except (AnalysisException, InputError, SheetTooLongError) as error:
+    except (AnalysisException, FolderInUseError, InputError, SheetTooLongError) as error:
         print(error, file=sys.stderr)
         return 1
     return 0
@@ -58,13 +60,22 @@ def _parser() -> argparse.ArgumentParser:
     tables.add_argument("invoice", help="a Parquet table with billing_month and the columns of any known layout")
     tables.set_defaults(action=_compare_tables)
 
+    load = commands.add_parser("load", help="load ledger CSV files of any size as a table")
+    load.add_argument("ledgers", nargs="+", help="files or folders; a path like 2024-03.csv tells the billing month")
+    load.set_defaults(action=_load_ledgers)
+
+    pair = commands.add_parser("pair", help="find the ledger CSV that each invoice workbook in a folder belongs with")
+    pair.add_argument("folder")
+    pair.set_defaults(action=_pair_folder)
+
     run = commands.add_parser("run", help="run a job over the stored tables")
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("tables", help="the folder that holds <table>.parquet")
     run.set_defaults(action=_run_job)
 
-    for command in (files, folders, tables, run):
+    for command in (files, folders, tables, load, pair, run):
         command.add_argument("--output", required=True, help="the folder to write to")
+    for command in (files, folders, tables, run):
         command.add_argument(
             "--run-date", type=date.fromisoformat, default=date.today(), help="the date in report names (today)"
         )
@@ -87,10 +98,19 @@ def _compare_tables(spark: SparkSession, options: argparse.Namespace) -> str:
     return report_folder(options.output, options.run_date)
 
 
+def _load_ledgers(spark: SparkSession, options: argparse.Namespace) -> str:
+    load_ledgers(spark, options.ledgers, target := f"{options.output}/ledger")
+    return target
+
+
+def _pair_folder(spark: SparkSession, options: argparse.Namespace) -> str:
+    pair_folder(spark, options.folder, options.output)
+    return f"{options.output}/requests"
+
+
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> str:
-    job = JOBS[options.job]
-    offered = {"output_dir": options.output, "run_date": options.run_date}
+    job, target = JOBS[options.job], f"{options.output}/{options.job}"
+    offered = {"output_dir": f"{target}_files", "run_date": options.run_date}
     taken = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
-    target = f"{options.output}/{options.job}"
     publish_table(job(spark, options.tables, **taken), target)
     return target

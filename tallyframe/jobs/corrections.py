@@ -1,6 +1,6 @@
 """A stored ledger and a stored report that take in corrections to ledger entries."""
 
-from uuid import uuid4
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ LEDGER_SCHEMA = (
     "entry_id bigint, billing_month date, account_name string, ccd_quantity double, territory string, "
     "correction_id bigint, changed_at timestamp, voided boolean"
 )
+FIRST_BATCH = "load"
 REPORT_KEYS = ["billing_month", "account_name", "entry_id"]
 REPORT_COLUMNS = [*REPORT_KEYS, "row_kind", "ccd_quantity", "total_quantity", "difference"]
 REPORT_SCHEMA = (
@@ -47,18 +48,26 @@ class StoredLedger:
         """The corrections that were of no known kind, once each."""
         return self._set_aside.read()
 
-    def load(self, entries: DataFrame) -> None:
-        """Store the uncorrected ledger. Does nothing if it was loaded before."""
+    def load(self, batch_name: str, entries: DataFrame) -> None:
+        """Store new `entries`, unless a batch of this name was loaded before.
+
+        A correction that came before its entry stays in force, and only gains the entry's territory.
+        """
+        values = ["billing_month", "account_name", "ccd_quantity", "correction_id", "changed_at", "voided"]
         uncorrected = {
             "correction_id": F.lit(None).cast("bigint"),
             "changed_at": F.lit(None).cast("timestamp"),
             "voided": F.lit(False),
         }
-        self._entries.upsert("load", entries.withColumns(uncorrected))
-
-    def merge(self, corrections: DataFrame) -> None:
-        """Apply `corrections`. Only the entries that they change are written."""
-        batch_name = f"corrections-{uuid4().hex[:12]}"
+        earlier = self.corrected_entries().select("entry_id", F.struct(*values).alias("corrected"))
+        known = entries.withColumns(uncorrected).join(earlier, "entry_id", "left")
+        settled = known.select("entry_id", "territory", F.coalesce("corrected", F.struct(*values)).alias("values"))
+        self._entries.upsert(batch_name, settled.select("entry_id", "territory", "values.*"))
+
+    def merge(self, batch_name: str, corrections: DataFrame) -> None:
+        """Apply `corrections`, unless a batch of this name was. Only the entries that they change are written."""
+        if batch_name in self._set_aside.batch_names():
+            return
         stored = self._entries.read().select(
             "entry_id", "territory", F.struct("changed_at", "correction_id").alias("applied")
         )
@@ -87,7 +96,7 @@ class StoredReport:
 
     def load(self, entries: DataFrame, totals: DataFrame) -> None:
         """Store the comparison of the uncorrected ledger. Does nothing if it was loaded before."""
-        self._table.upsert("load", entry_report(entries, totals).withColumn("removed", F.lit(False)))
+        self._table.upsert(FIRST_BATCH, entry_report(entries, totals).withColumn("removed", F.lit(False)))
 
     def refresh(self, corrected: DataFrame) -> DataFrame:
         """Apply the `winning_corrections` in `corrected`; return the rows `removed` and `added` by them."""
@@ -102,17 +111,32 @@ class StoredReport:
         totals = before.select(*ACCOUNT_MONTH, "total_quantity").distinct()
         after = entry_report(untouched.unionByName(standing, allowMissingColumns=True), totals)
 
-        versions = before.withColumn("removed", F.lit(True)).unionByName(after.withColumn("removed", F.lit(False)))
-        sightings = versions.groupBy(*REPORT_COLUMNS).agg(
-            F.count("*").alias("seen"), F.bool_and("removed").alias("removed")
-        )
-        changes = materialize(sightings.where(F.col("seen") == 1).drop("seen"))
+        changes = materialize(_differences(before, after))
         if not changes.isEmpty():
             added = changes.where(~F.col("removed"))
             gone = null_safe_join(changes.where("removed"), added.select(*REPORT_KEYS), REPORT_KEYS, "left_anti")
-            self._table.upsert(f"refresh-{uuid4().hex[:12]}", added.unionByName(gone))
-        change_kind = F.when(F.col("removed"), "removed").otherwise("added")
-        return changes.select(change_kind.alias("change_kind"), *REPORT_COLUMNS)
+            self._table.upsert(f"refresh-{len(self._table.batch_names())}", added.unionByName(gone))
+        return _as_change_list(changes)
+
+    def changes_since_load(self) -> DataFrame:
+        """What all refreshes so far have `removed` and `added` together."""
+        loaded = self._table.read_batch(FIRST_BATCH)
+        refreshed = (self._table.read_batch(name) for name in self._table.batch_names() if name.startswith("refresh-"))
+        touched = reduce(DataFrame.union, refreshed, loaded.limit(0)).select(*REPORT_KEYS)
+        before, after = (null_safe_join(rows, touched, REPORT_KEYS, "left_semi") for rows in (loaded, self.read()))
+        return _as_change_list(_differences(before, after))
+
+
+def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The report rows that only one of two versions has, with whether they were `removed`."""
+    versions = before.withColumn("removed", F.lit(True)).unionByName(after.withColumn("removed", F.lit(False)))
+    seen = versions.groupBy(*REPORT_COLUMNS).agg(F.count("*").alias("times"), F.bool_and("removed").alias("removed"))
+    return seen.where(F.col("times") == 1).drop("times")
+
+
+def _as_change_list(differences: DataFrame) -> DataFrame:
+    change_kind = F.when(F.col("removed"), "removed").otherwise("added")
+    return differences.select(change_kind.alias("change_kind"), *REPORT_COLUMNS)
 
 
 def entry_report(entries: DataFrame, totals: DataFrame) -> DataFrame:

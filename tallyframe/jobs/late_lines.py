@@ -1,6 +1,6 @@
 """Stored account totals that take in the invoice lines arriving after a month's close."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.quantities import nan_to_null
@@ -30,33 +30,33 @@ class StoredTotals:
         return self._table.read()
 
     def close(self, batch_name: str, on_time_lines: DataFrame) -> None:
-        """Store the totals of months that are being closed."""
-        totals = account_totals(on_time_lines, ["billing_month"]).withColumns(
-            {
-                "closed_quantity": F.col("total_quantity"),
-                "late_lines": F.lit(0).cast("bigint"),
-                "change_kind": F.lit("unchanged"),
-            }
-        )
-        self._table.upsert(batch_name, totals)
+        """Add lines that arrived before the close of their month."""
+        self._add(batch_name, on_time_lines, is_late=False)
 
     def merge(self, batch_name: str, late_lines: DataFrame) -> None:
         """Add late lines to the totals. Only the rows of their accounts are written."""
+        self._add(batch_name, late_lines, is_late=True)
+
+    def _add(self, batch_name: str, lines: DataFrame, is_late: bool) -> None:
         if batch_name in self._table.batch_names():
             return
         with scratch_scope():
-            late = materialize(account_totals(late_lines, ["billing_month"], F.count("*").alias("lines")))
-            self._table.upsert(batch_name, self._added_to_stored(late))
-
-    def _added_to_stored(self, late: DataFrame) -> DataFrame:
-        stored = narrowed_to(self.read(), late, KEYS)
-        merged = late.withColumnRenamed("total_quantity", "units").join(stored, KEYS, "left")
-        is_stored = F.col("change_kind").isNotNull()
-        total = F.col("units") + F.when(is_stored, F.col("total_quantity")).otherwise(0.0)
-        return merged.withColumns(
-            {
-                "total_quantity": nan_to_null(total),
-                "late_lines": F.col("lines") + F.coalesce("late_lines", F.lit(0)),
-                "change_kind": F.when(F.col("change_kind") != "inserted", "updated").otherwise("inserted"),
-            }
-        )
+            new = materialize(account_totals(lines, ["billing_month"], F.count("*").alias("lines")))
+            stored = narrowed_to(self.read(), new, KEYS)
+            merged = new.withColumnRenamed("total_quantity", "units").join(stored, KEYS, "left")
+            self._table.upsert(batch_name, merged.withColumns(_added_to_stored(F.lit(is_late))))
+
+
+def _added_to_stored(is_late: Column) -> dict[str, Column]:
+    def plus_units(quantity: str, is_there: Column) -> Column:
+        return nan_to_null(F.col("units") + F.when(is_there, F.col(quantity)).otherwise(0.0))
+
+    was_closed = F.col("change_kind").isin("unchanged", "updated").eqNullSafe(True)
+    closed = F.when(is_late, F.col("closed_quantity")).otherwise(plus_units("closed_quantity", was_closed))
+    late_lines = F.coalesce("late_lines", F.lit(0)) + F.when(is_late, F.col("lines")).otherwise(0)
+    return {
+        "closed_quantity": closed,
+        "total_quantity": plus_units("total_quantity", F.col("change_kind").isNotNull()),
+        "late_lines": late_lines,
+        "change_kind": F.when(is_late & ~was_closed, "inserted").when(late_lines > 0, "updated").otherwise("unchanged"),
+    }

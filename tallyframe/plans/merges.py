@@ -1,4 +1,7 @@
-"""Jobs that bring stored tables up to date with late lines and ledger corrections."""
+"""Jobs that bring stored tables up to date with late lines and ledger corrections.
+
+Run again into the same folder, they merge only what has arrived since. If earlier rows have changed, they start over.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,30 +12,42 @@ from tallyframe.operators.closing import is_late
 from tallyframe.operators.comparison import account_totals
 from tallyframe.operators.entry_history import winning_corrections
 from tallyframe.sources.books import Books
-from tallyframe.storage.workspace import output_folder
+from tallyframe.storage.intake import deliveries
+from tallyframe.storage.workspace import state_folder
 
 
 def merge_late_invoice_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the summary-layout totals as they stood at each month's close, then merge in the late lines."""
-    lines = Books(spark, data_dir).lines(SUMMARY)
-    totals = StoredTotals(spark, f"{output_folder(spark, output_dir, 'late_lines')}/account_totals")
-    totals.close("on-time", lines.where(~is_late()))
-    totals.merge("late", lines.where(is_late()))
+    lines, folder = _summary_lines(Books(spark, data_dir)), state_folder(spark, output_dir, "late_lines")
+    totals = StoredTotals(spark, f"{folder}/account_totals")
+    for delivery in deliveries(folder, [lines]):
+        totals.close(f"on-time-{delivery.number}", delivery.of(lines).where(~is_late()))
+        totals.merge(f"late-{delivery.number}", delivery.of(lines).where(is_late()))
     return totals.read()
 
 
 def merge_ledger_corrections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the ledger and apply the additions, replacements and voids to it."""
-    books = Books(spark, data_dir)
-    ledger = StoredLedger(spark, output_folder(spark, output_dir, "corrected_ledger"))
-    ledger.load(books.ledger())
-    ledger.merge(books.table("ledger_corrections"))
+    books, folder = Books(spark, data_dir), state_folder(spark, output_dir, "corrected_ledger")
+    entries, corrections = books.ledger(), books.table("ledger_corrections")
+    ledger = StoredLedger(spark, folder)
+    for delivery in deliveries(folder, [entries, corrections]):
+        ledger.load(f"entries-{delivery.number}", delivery.of(entries))
+        ledger.merge(f"corrections-{delivery.number}", delivery.of(corrections))
     return ledger.read()
 
 
 def refresh_after_corrections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the summary-layout report, bring it up to date with the corrections, and list the rows that change."""
-    books = Books(spark, data_dir)
-    report = StoredReport(spark, f"{output_folder(spark, output_dir, 'refreshed_report')}/report")
-    report.load(books.ledger(), account_totals(books.lines(SUMMARY), ["billing_month"]))
-    return report.refresh(winning_corrections(books.table("ledger_corrections")))
+    books, folder = Books(spark, data_dir), state_folder(spark, output_dir, "refreshed_report")
+    entries, lines, corrections = books.ledger(), _summary_lines(books), books.table("ledger_corrections")
+    # A refresh finds out for itself which corrections are new. Any other change needs a new report.
+    deliveries(folder, [corrections], fixed=[entries, lines])
+    report = StoredReport(spark, f"{folder}/report")
+    report.load(entries, account_totals(lines, ["billing_month"]))
+    report.refresh(winning_corrections(corrections))
+    return report.changes_since_load()
+
+
+def _summary_lines(books: Books) -> DataFrame:
+    return books.lines(SUMMARY).select("billing_month", "account_name", "quantity", "received_at")

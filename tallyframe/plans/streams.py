@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyframe.layouts import CUSTOMER, LAYOUTS, LEGACY, SUMMARY
 from tallyframe.sinks.files import upload_file_name, upload_id
 from tallyframe.sources.books import Books
-from tallyframe.storage.workspace import output_folder
+from tallyframe.storage.workspace import state_folder
 from tallyframe.streaming.daily_shipments import DailyShipments
 from tallyframe.streaming.line_matching import LineMatching
 from tallyframe.streaming.live_report import LiveReport
@@ -17,27 +17,28 @@ from tallyframe.streaming.workbook_inbox import WorkbookInbox
 
 def stream_workbook_inbox(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Watch a folder for arriving workbooks and append each one's comparable rows to an invoice table."""
-    job = WorkbookInbox(spark, output_folder(spark, output_dir, "workbook_inbox"))
+    job = WorkbookInbox(spark, state_folder(spark, output_dir, "workbook_inbox"))
     replay = Replay(spark, job.folder)
     workbooks = Books(spark, data_dir).table("invoice_workbooks")
     inbox = replay.files("workbooks", workbooks.withColumn("file_name", upload_file_name("workbook_id", "xlsx")))
     replay.run(job.writer(inbox))
+    job.sweep(inbox)
     rows = job.invoice_rows.read()
     return rows.select(upload_id("file_path").alias("workbook_id"), "layout", "account_name", "total_quantity")
 
 
 def stream_summary_reconciliation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the matched and invoice-only report current while summary-layout lines stream in."""
-    job = LiveReport(spark, output_folder(spark, output_dir, "live_report"))
+    job = LiveReport(spark, state_folder(spark, output_dir, "live_report"))
     books, replay = Books(spark, data_dir), Replay(spark, job.folder)
-    arriving = replay.tables(books, SUMMARY.table)
+    arriving = replay.tables(books, SUMMARY.table, fixed=["ledger_entries"])
     replay.run(job.writer(books.ledger(), arriving.lines(SUMMARY)))
     return job.report.read()
 
 
 def stream_legacy_matching(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Match streams of ledger entries and legacy lines, whichever side arrives first."""
-    job = LineMatching(spark, output_folder(spark, output_dir, "line_matching"))
+    job = LineMatching(spark, state_folder(spark, output_dir, "line_matching"))
     replay = Replay(spark, job.folder)
     arriving = replay.tables(Books(spark, data_dir), "ledger_entries", LEGACY.table)
     replay.run(job.writer(arriving.ledger(), arriving.lines(LEGACY)))
@@ -46,9 +47,10 @@ def stream_legacy_matching(spark: SparkSession, data_dir: str, output_dir: str |
 
 def stream_invoice_only_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Alert when a customer-layout account is still unbooked thirty days after its first line arrived."""
-    job = UnbookedAlerts(spark, output_folder(spark, output_dir, "unbooked_alerts"))
-    replay = Replay(spark, job.folder)
-    arriving = replay.tables(Books(spark, data_dir), "ledger_entries", CUSTOMER.table)
+    job = UnbookedAlerts(spark, state_folder(spark, output_dir, "unbooked_alerts"))
+    replay, tables = Replay(spark, job.folder), ["ledger_entries", CUSTOMER.table]
+    # Closing raises alerts that a later entry would have prevented, so a closed job cannot take more rows.
+    arriving = replay.tables(Books(spark, data_dir), *tables, fixed=tables)
     replay.run(job.writer(arriving.ledger(), arriving.lines(CUSTOMER)))
     job.close()
     return job.alerts.read()
@@ -56,16 +58,16 @@ def stream_invoice_only_alerts(spark: SparkSession, data_dir: str, output_dir: s
 
 def stream_overbilling_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Alert at the summary-layout line that first takes an account's month beyond its booked quantity."""
-    job = OverbillingAlerts(spark, output_folder(spark, output_dir, "overbilling_alerts"))
+    job = OverbillingAlerts(spark, state_folder(spark, output_dir, "overbilling_alerts"))
     books, replay = Books(spark, data_dir), Replay(spark, job.folder)
-    arriving = replay.tables(books, SUMMARY.table)
+    arriving = replay.tables(books, SUMMARY.table, fixed=["ledger_entries"])
     replay.run(job.writer(books.ledger(), arriving.lines(SUMMARY)))
     return job.alerts.read()
 
 
 def stream_daily_shipments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Track units per shipping day from all three invoice streams, ignoring repeats and counting late lines."""
-    job = DailyShipments(spark, output_folder(spark, output_dir, "daily_shipments"))
+    job = DailyShipments(spark, state_folder(spark, output_dir, "daily_shipments"))
     replay = Replay(spark, job.folder)
     arriving = replay.tables(Books(spark, data_dir), *(layout.table for layout in LAYOUTS))
     replay.run(job.writer(arriving.lines()))

@@ -7,7 +7,8 @@ table at a time. A DataFrame from `read` is not changed by later batches.
 
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,15 +22,22 @@ logger = logging.getLogger(__name__)
 
 BATCH_FOLDER = re.compile(r"\d{8}-(?P<name>[\w.-]+)")
 BATCH_NO = "batch_no"
-COMPACTED = "compacted-"
+MONTH_FOLDER = "month"
+# A batch that stands in for the `count` live batches before it, which are all one `level` lower.
+COMPACTED = re.compile(r"compacted-(?P<count>\d+)-to-level-(?P<level>\d+)-at-\d+")
 
 
 class BatchedTable:
-    """The batches of a table. Subclasses say what they add up to."""
+    """The batches of a table. Subclasses say what they add up to.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    If `dated_by` names a date column, each batch has a folder per month, and a read of some days opens only the
+    files of their months.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, dated_by: str | None = None):
         self.spark = spark
         self.path = path
+        self.dated_by = dated_by
         self.columns = StructType.fromDDL(schema).names
         self._schema = StructType.fromDDL(f"{schema}, {BATCH_NO} int")
         self._folders = Folders(spark, path)
@@ -46,8 +54,10 @@ class BatchedTable:
             return
         if not BATCH_FOLDER.fullmatch(folder := f"{len(batches):08d}-{name}"):
             raise ValueError(f"A batch name holds only letters, digits, '.', '_' and '-', unlike {name!r}")
+        split = {MONTH_FOLDER: F.trunc(self.dated_by, "month")} if self.dated_by else {}
+        numbered = rows.select(*self.columns, F.lit(len(batches)).alias(BATCH_NO))
         with publishing(self.spark, f"{self.path}/{folder}") as staged:
-            rows.select(*self.columns, F.lit(len(batches)).alias(BATCH_NO)).write.parquet(staged)
+            numbered.withColumns(split).write.partitionBy(*split).parquet(staged)
 
     def read_batch(self, name: str) -> DataFrame:
         """The rows that one batch brought."""
@@ -58,21 +68,15 @@ class BatchedTable:
         found = filter(None, map(BATCH_FOLDER.fullmatch, self._folders.children(self.path)))
         return {folder["name"]: f"{self.path}/{folder[0]}" for folder in found}
 
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        rows = self.spark.read.schema(self._schema).parquet(*paths)
-        # The limit tells the optimizer that there is nothing, so that it drops joins with this table.
-        return rows if paths else rows.limit(0)
-
-
-class AppendTable(BatchedTable):
-    """A table that only grows."""
-
-    def append(self, name: str, rows: DataFrame) -> None:
-        self.add_batch(name, rows)
-
-    def read(self, without_batch: str | None = None) -> DataFrame:
-        """The rows of all batches, or of all but one."""
-        return self._scan([path for name, path in self._batches().items() if name != without_batch]).drop(BATCH_NO)
+    def _scan(self, paths: Sequence[str], days: Collection[date] | None = None) -> DataFrame:
+        if days is not None:
+            months = {f"{MONTH_FOLDER}={day.replace(day=1)}" for day in days}
+            paths = [f"{path}/{month}" for path in paths for month in self._folders.children(path) if month in months]
+        rows = self.spark.read.schema(self._schema).option("recursiveFileLookup", True).parquet(*paths)
+        if not paths:
+            # The limit tells the optimizer that there is nothing, so that it drops joins with this table.
+            return rows.limit(0)
+        return rows if days is None else rows.where(F.col(self.dated_by).isin(list(days)))
 
 
 class SnapshotTable(BatchedTable):
@@ -85,37 +89,71 @@ class SnapshotTable(BatchedTable):
         return self._scan(list(self._batches().values())[-1:]).drop(BATCH_NO)
 
 
-class KeyedTable(BatchedTable):
-    """A table with one row per key. A batch holds only the rows that changed, and the newest row wins."""
+class CompactingTable(BatchedTable):
+    """A table that all its batches make up together.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_batches: int = 32):
-        super().__init__(spark, path, schema)
-        self.keys = list(keys)
+    Every `max_batches` batches are rewritten as one, and so are every `max_batches` of those, and so on. Both the
+    batches that a read opens and the times that a row is rewritten grow with the logarithm of the table's age.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, dated_by: str | None = None, max_batches: int = 16):
+        super().__init__(spark, path, schema, dated_by)
         self.max_batches = max_batches
 
-    def upsert(self, name: str, rows: DataFrame) -> None:
-        """Insert or replace `rows`, at most one per key, unless the table has the batch `name` already."""
+    def read(self, days: Collection[date] | None = None, without_batch: str | None = None) -> DataFrame:
+        """The table, or its rows of some `days`. `without_batch` may name the latest batch, to leave it out."""
+        return self._combined([path for _, name, path in self._live_batches() if name != without_batch], days)
+
+    def _combined(self, paths: Sequence[str], days: Collection[date] | None = None) -> DataFrame:
+        return self._scan(paths, days).drop(BATCH_NO)
+
+    def _compact_and_add(self, name: str, rows: DataFrame) -> None:
+        while len(latest := self._live_batches()[-self.max_batches :]) == self.max_batches:
+            levels, _, paths = zip(*latest)
+            if levels[0] != levels[-1] or name in (batches := self._batches()):
+                break
+            self.add_batch(f"compacted-{len(paths)}-to-level-{levels[0] + 1}-at-{len(batches)}", self._combined(paths))
         self.add_batch(name, rows)
-        if len(self._live_paths()) > self.max_batches:
-            self.compact()
 
-    def compact(self) -> None:
-        """Write the whole table as one batch, so that reads can skip all batches before it."""
-        self.add_batch(f"{COMPACTED}{len(self._batches())}", self.read())
+    def _live_batches(self) -> list[tuple[int, str, str]]:
+        """Level, name and path of the batches that no later one stands in for, oldest first."""
+        live = []
+        for name, path in self._batches().items():
+            if compacted := COMPACTED.fullmatch(name):
+                del live[-int(compacted["count"]) :]
+            live.append((int(compacted["level"]) if compacted else 0, name, path))
+        return live
 
-    def read(self) -> DataFrame:
-        paths = self._live_paths()
-        base = self._scan(paths[:1]).drop(BATCH_NO)
+
+class AppendTable(CompactingTable):
+    """A table that only grows."""
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add `rows`, unless the table has the batch `name` already."""
+        self._compact_and_add(name, rows)
+
+
+class KeyedTable(CompactingTable):
+    """A table with one row per key. A batch holds only the rows that changed, and the newest row wins.
+
+    A `dated_by` column must be one of the `keys`.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], **options):
+        super().__init__(spark, path, schema, **options)
+        self.keys = list(keys)
+
+    def upsert(self, name: str, rows: DataFrame) -> None:
+        """Insert or replace `rows`, at most one per key, unless the table has the batch `name` already."""
+        self._compact_and_add(name, rows)
+
+    def _combined(self, paths: Sequence[str], days: Collection[date] | None = None) -> DataFrame:
+        base = self._scan(paths[:1], days).drop(BATCH_NO)
         if len(paths) <= 1:
             return base
-        changes = self._scan(paths[1:])
+        changes = self._scan(paths[1:], days)
         untouched = null_safe_join(base, changes.select(*self.keys), self.keys, "left_anti")
         if len(paths) > 2:
             newest = F.max_by(F.struct(*changes.drop(*self.keys).columns), BATCH_NO).alias("newest")
             changes = changes.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*")
         return untouched.unionByName(changes.select(*self.columns))
-
-    def _live_paths(self) -> list[str]:
-        batches = self._batches()
-        starts = [number for number, name in enumerate(batches) if name == f"{COMPACTED}{number}"]
-        return list(batches.values())[max(starts, default=0) :]

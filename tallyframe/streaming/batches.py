@@ -2,34 +2,56 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
+from datetime import date
+from typing import Protocol
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyframe.errors import FolderInUseError
 from tallyframe.session import shuffle_partitions
+from tallyframe.storage.filesystem import Folders
 from tallyframe.storage.workspace import materialize, scratch_scope
 
 BatchHandler = Callable[[DataFrame, str], None]
 
 
-def for_each_batch(stream: DataFrame, handle: BatchHandler, folder: str) -> DataStreamWriter:
+class StreamingJob(Protocol):
+    """A job that keeps its checkpoint and its tables in a `folder` of its own."""
+
+    folder: str
+
+
+def for_each_batch(stream: DataFrame, handle: BatchHandler, job: StreamingJob) -> DataStreamWriter:
     """Call `handle` with the new rows of each micro-batch and a name that a replay of that batch has again."""
 
     def run(rows: DataFrame, batch_id: int) -> None:
         with scratch_scope():
             handle(rows, f"batch-{batch_id}")
 
-    return stream.writeStream.foreachBatch(run).option("checkpointLocation", f"{folder}/checkpoint")
+    return stream.writeStream.foreachBatch(run).option("checkpointLocation", _checkpoint(stream.sparkSession, job))
+
+
+def _checkpoint(spark: SparkSession, job: StreamingJob) -> str:
+    """The job's checkpoint, which is named after it. Taking over another's would skip the rows that it has seen."""
+    folders, own = Folders(spark, job.folder), f"checkpoint-{type(job).__name__}-"
+    found = [name for name in folders.children(job.folder) if name.startswith("checkpoint")]
+    if foreign := [name for name in found if not name.startswith(own)]:
+        raise FolderInUseError(f"{job.folder} belongs to another job: it holds {foreign[0]}")
+    # A new name each time, since a stopped query may still tidy up where its checkpoint used to be.
+    path = f"{job.folder}/{found[0] if found else own + uuid4().hex[:12]}"
+    folders.create(path)
+    return path
 
 
-def for_each_update(aggregation: DataFrame, handle: BatchHandler, folder: str) -> DataStreamWriter:
+def for_each_update(aggregation: DataFrame, handle: BatchHandler, job: StreamingJob) -> DataStreamWriter:
     """`for_each_batch` with the groups of a streaming `aggregation` that each micro-batch changes.
 
     The rows are stored first. That moves the stream's state forward exactly once, however often `handle`
     reads them, and also when it finds the batch done and does not read them at all.
     """
-    writer = for_each_batch(aggregation, lambda changed, batch: handle(materialize(changed), batch), folder)
+    writer = for_each_batch(aggregation, lambda changed, batch: handle(materialize(changed), batch), job)
     return writer.outputMode("update")
 
 
@@ -69,9 +91,9 @@ def drain(spark: SparkSession, writer: DataStreamWriter) -> None:
         query.awaitTermination()
 
 
-def is_touched_by(batch: DataFrame, day_column: str = "billing_month") -> Column:
-    """A filter for the months or days that a `batch` has, so that scans of history can skip all others.
+def days_in(batch: DataFrame, day_column: str = "billing_month") -> list[date]:
+    """The months or days that a `batch` touches, so that reads of history can skip all others.
 
     The calendar bounds how many values are collected.
     """
-    return F.col(day_column).isin([day for (day,) in batch.select(day_column).distinct().collect()])
+    return [day for (day,) in batch.select(day_column).dropna().distinct().collect()]

@@ -29,7 +29,7 @@ class DailyShipments:
         """Count the stream `lines`, of any layouts and in any order."""
         is_late = F.col("received_at") > days_later("shipped_at", self.late_after_days)
         dated = lines.withColumns({"ship_day": utc_day("shipped_at"), "is_late": is_late.eqNullSafe(True)})
-        return for_each_batch(dated, self._handle, self.folder)
+        return for_each_batch(dated, self._handle, self)
 
     def _handle(self, lines: DataFrame, batch: str) -> None:
         added = self._seen.admit(batch, lines).select(

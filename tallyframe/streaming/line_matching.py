@@ -8,7 +8,7 @@ from tallyframe.operators.balances import ACCOUNT_MONTH, stack_sides
 from tallyframe.operators.comparison import difference
 from tallyframe.operators.joins import join_many
 from tallyframe.storage.tables import AppendTable
-from tallyframe.streaming.batches import for_each_batch, is_touched_by
+from tallyframe.streaming.batches import days_in, for_each_batch
 
 ARRIVAL_SCHEMA = (
     "is_entry boolean, billing_month date, account_name string, entry_id bigint, ccd_quantity double, "
@@ -31,17 +31,17 @@ class LineMatching:
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
         self.pairs = AppendTable(spark, f"{folder}/pairs", PAIR_SCHEMA)
-        self._arrivals = AppendTable(spark, f"{folder}/arrivals", ARRIVAL_SCHEMA)
+        self._arrivals = AppendTable(spark, f"{folder}/arrivals", ARRIVAL_SCHEMA, dated_by="billing_month")
 
     def writer(self, entries: DataFrame, lines: DataFrame) -> DataStreamWriter:
         """Match the streams `entries` and `lines`, which may arrive in any order."""
         arrivals = stack_sides(entries, lines).select(*self._arrivals.columns)
-        return for_each_batch(arrivals, self._handle, self.folder)
+        return for_each_batch(arrivals, self._handle, self)
 
     def _handle(self, arrivals: DataFrame, batch: str) -> None:
         self._arrivals.append(batch, arrivals)
         new = self._arrivals.read_batch(batch)
-        earlier = self._arrivals.read(without_batch=batch).where(is_touched_by(new))
+        earlier = self._arrivals.read(days_in(new), without_batch=batch)
         self.pairs.append(batch, _pairs(earlier.unionByName(new), new).unionByName(_pairs(new, earlier)))
 
 

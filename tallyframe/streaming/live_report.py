@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyframe.jobs.corrections import REPORT_KEYS, REPORT_SCHEMA, entry_report
 from tallyframe.operators.comparison import account_totals
 from tallyframe.storage.tables import KeyedTable
-from tallyframe.streaming.batches import for_each_update, is_touched_by
+from tallyframe.streaming.batches import days_in, for_each_update
 
 
 class LiveReport:
@@ -25,7 +25,8 @@ class LiveReport:
         """Compare the stream `lines` with the fixed ledger `entries`."""
 
         def handle(changed_totals: DataFrame, batch: str) -> None:
-            self.report.upsert(batch, entry_report(entries.where(is_touched_by(changed_totals)), changed_totals))
+            touched = entries.where(F.col("billing_month").isin(days_in(changed_totals)))
+            self.report.upsert(batch, entry_report(touched, changed_totals))
 
         totals = account_totals(lines, ["billing_month"], F.max("received_at").alias("last_received_at"))
-        return for_each_update(totals, handle, self.folder)
+        return for_each_update(totals, handle, self)

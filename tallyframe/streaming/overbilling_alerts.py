@@ -9,7 +9,7 @@ from tallyframe.operators.balances import ACCOUNT_MONTH, stack_sides
 from tallyframe.operators.joins import lookup, narrowed_to
 from tallyframe.operators.running import Scan, accumulate, running_sum
 from tallyframe.storage.tables import AppendTable, KeyedTable
-from tallyframe.streaming.batches import for_each_batch, is_touched_by
+from tallyframe.streaming.batches import days_in, for_each_batch
 from tallyframe.streaming.seen_lines import SeenLines
 
 ALERT_SCHEMA = (
@@ -30,9 +30,11 @@ class OverbillingAlerts:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self.alerts = AppendTable(spark, f"{folder}/alerts", ALERT_SCHEMA)
+        self.alerts = AppendTable(spark, f"{folder}/alerts", ALERT_SCHEMA, dated_by="billing_month")
         self._seen = SeenLines(spark, f"{folder}/seen", LINE_SCHEMA)
-        self._accounts = KeyedTable(spark, f"{folder}/accounts", ACCOUNT_SCHEMA, ACCOUNT_MONTH)
+        self._accounts = KeyedTable(
+            spark, f"{folder}/accounts", ACCOUNT_SCHEMA, ACCOUNT_MONTH, dated_by="billing_month"
+        )
 
     def writer(self, entries: DataFrame, lines: DataFrame) -> DataStreamWriter:
         """Watch one layout's `lines`, arriving in `received_at` order, against the fixed ledger `entries`."""
@@ -43,14 +45,15 @@ class OverbillingAlerts:
             self.alerts.append(batch, _first_excess(new_lines, self._accounts.read_batch(batch)))
 
         named = lines.where(F.col("account_name").isNotNull()).withColumn("quantity", or_zero("quantity"))
-        return for_each_batch(named, handle, self.folder)
+        return for_each_batch(named, handle, self)
 
     def _watched_accounts(self, entries: DataFrame, lines: DataFrame) -> DataFrame:
         """The booked accounts in `lines` that have no alert yet, with the totals of `ACCOUNT_SCHEMA`."""
-        is_touched = is_touched_by(lines)
+        months = days_in(lines)
+        touched = entries.where(F.col("billing_month").isin(months))
         booked, billed, alerted = (
-            narrowed_to(table.where(is_touched), lines, ACCOUNT_MONTH)
-            for table in (entries, self._accounts.read(), self.alerts.read())
+            narrowed_to(table, lines, ACCOUNT_MONTH)
+            for table in (touched, self._accounts.read(months), self.alerts.read(months))
         )
         facts = (
             stack_sides(booked, lines)

@@ -1,72 +1,97 @@
 """Replaying stored history through a streaming job, to build its tables and state before it goes live."""
 
-from collections.abc import Callable
-from functools import partial, reduce
+import math
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyframe.operators.hot_keys import over_all_cores
-from tallyframe.session import concurrently
+from tallyframe.operators.hot_keys import estimated_bytes, over_all_cores
+from tallyframe.session import BYTES_PER_BATCH, concurrently
 from tallyframe.sinks.files import write_files
 from tallyframe.sources.books import ArrivingBooks, Books
 from tallyframe.storage.filesystem import Folders
+from tallyframe.storage.intake import Delivery, deliveries
 from tallyframe.storage.publishing import publishing
 from tallyframe.streaming.batches import drain
 
 # No streaming job reads these, and they are most of a table's bytes.
 UNREAD_COLUMNS = ["remark", "shipment_ref", "price_cents", "entry_kind", "territory"]
 
+WaveWriter = Callable[[DataFrame, str], object]
+
 
 class Replay:
-    """Delivers stored rows or files to inbox folders in `waves` that follow their arrival times.
+    """Delivers stored rows or files to inbox folders in waves that follow their arrival times.
 
-    The job is stopped after each wave and restarted from its checkpoint for the next. A replay that was
-    itself stopped goes on where it was when it is run again with the same `folder`.
+    There are at least `waves` of them, and more if that keeps each to about a batch's worth of bytes. The job is
+    stopped after each wave and restarted from its checkpoint for the next. Run again with the same `folder`, a
+    replay goes on where it was and adds what has arrived since; if earlier rows have changed, it starts over.
     """
 
     def __init__(self, spark: SparkSession, folder: str, waves: int = 3):
         self.spark = spark
+        self.folder = folder
         self.waves = waves
         self._folders = Folders(spark, folder)
-        self._waiting = f"{folder}/waiting"
         self._inbox = f"{folder}/inbox"
+        self._deliveries: list[Delivery] = []
 
-    def tables(self, books: Books, *names: str) -> ArrivingBooks:
-        """Line up the named tables by `received_at` on one common clock, and return them as streams."""
-        wave = self._wave([books.table(name) for name in names], "received_at")
-
-        def line_up(name: str) -> None:
-            rows = books.table(name).drop(*UNREAD_COLUMNS).withColumn("wave", wave)
-            self._line_up(name, rows.write.partitionBy("wave").parquet)
+    def tables(self, books: Books, *names: str, fixed: Sequence[str] = ()) -> ArrivingBooks:
+        """Line up the named tables by `received_at` on one common clock, and return them as streams.
 
-        concurrently(self.spark, *(partial(line_up, name) for name in names))
-        return ArrivingBooks(self.spark, self._inbox)
+        `fixed` names the tables that the job's results rely on as a whole, so that even a new row starts it over.
+        """
+        growing, whole = ({name: books.table(name).drop(*UNREAD_COLUMNS) for name in some} for some in (names, fixed))
+        self._line_up(growing, list(whole.values()), "received_at", _write_rows)
+        # The files of a wave are in no order, so it must not be cut into several batches.
+        return ArrivingBooks(self.spark, self._inbox, bytes_per_batch=None)
 
     def files(self, name: str, files: DataFrame) -> str:
         """Line up `files` (file_name, content) by `uploaded_at`, and return the folder they will arrive in."""
-        placed = F.format_string("wave=%d/%s", self._wave([files], "uploaded_at"), "file_name")
-        self._line_up(name, partial(write_files, over_all_cores(files.withColumn("file_name", placed), "file_name")))
+        self._line_up({name: files}, [], "uploaded_at", _write_files)
         return f"{self._inbox}/{name}"
 
     def run(self, writer: DataStreamWriter) -> None:
         """Deliver wave after wave, draining the job after each."""
-        for wave in range(self.waves):
-            for name in self._folders.children(self._inbox):
-                if self._folders.exists(f"{self._waiting}/{name}/wave={wave}"):
-                    self._folders.rename(f"{self._waiting}/{name}/wave={wave}", f"{self._inbox}/{name}/wave-{wave}")
+        names = self._folders.children(self._inbox)
+        if any(self._folders.children(f"{self._inbox}/{name}") for name in names):
             drain(self.spark, writer)
+        for delivery in self._deliveries:
+            waiting = {name: self._folders.children(self._waiting(delivery, name)) for name in names}
+            for wave in sorted({wave for waves in waiting.values() for wave in waves if wave.startswith("wave=")}):
+                for name in (name for name in names if wave in waiting[name]):
+                    arrived = f"{self._inbox}/{name}/{delivery.number}-{wave.removeprefix('wave=')}"
+                    self._folders.rename(f"{self._waiting(delivery, name)}/{wave}", arrived)
+                drain(self.spark, writer)
+
+    def _waiting(self, delivery: Delivery, name: str) -> str:
+        return f"{self.folder}/waiting/{delivery.number}/{name}"
+
+    def _line_up(self, tables: dict[str, DataFrame], fixed: list[DataFrame], arrival: str, write: WaveWriter) -> None:
+        self._deliveries = deliveries(self.folder, list(tables.values()), fixed, arrival)
+        whole_time = self._deliveries[-1].last - self._deliveries[0].first + 1
+        batches = sum(map(estimated_bytes, tables.values())) / BYTES_PER_BATCH
+
+        def line_up(name: str) -> None:
+            for delivery in self._deliveries:
+                if not self._folders.exists(self._waiting(delivery, name)):
+                    time = delivery.last - delivery.first + 1
+                    wave_time = math.ceil(time / max(self.waves, batches * time / whole_time))
+                    wave = F.format_string("%06d", F.floor((F.unix_micros(arrival) - delivery.first) / wave_time))
+                    with publishing(self.spark, self._waiting(delivery, name)) as staged:
+                        write(delivery.of(tables[name], arrival).withColumn("wave", wave), staged)
+            self._folders.create(f"{self._inbox}/{name}")
+
+        concurrently(self.spark, *(partial(line_up, name) for name in tables))
+
+
+def _write_rows(rows: DataFrame, folder: str) -> None:
+    rows.write.partitionBy("wave").parquet(folder)
+
 
-    def _line_up(self, name: str, write_waves: Callable[[str], object]) -> None:
-        if not self._folders.exists(f"{self._waiting}/{name}"):
-            with publishing(self.spark, f"{self._waiting}/{name}") as staged:
-                write_waves(staged)
-        self._folders.create(f"{self._inbox}/{name}")
-
-    def _wave(self, tables: list[DataFrame], arrival: str) -> Column:
-        """A row's wave: the time from the first `arrival` in `tables` to the last is cut into equal spans."""
-        instant = F.unix_seconds(arrival)
-        arrivals = reduce(DataFrame.union, (table.select(arrival) for table in tables))
-        first, last = arrivals.agg(F.min(instant), F.max(instant)).fillna(0).first()
-        return F.floor((instant - first) * self.waves / (last - first + 1))
+def _write_files(files: DataFrame, folder: str) -> None:
+    placed = files.withColumn("file_name", F.format_string("wave=%s/%s", "wave", "file_name"))
+    write_files(over_all_cores(placed, "file_name"), folder)

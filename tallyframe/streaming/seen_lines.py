@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.functions.dates import utc_day
 from tallyframe.storage.tables import AppendTable
-from tallyframe.streaming.batches import is_touched_by
+from tallyframe.streaming.batches import days_in
 
 LINE_KEY = ["line_id", "layout"]
 
@@ -14,15 +14,16 @@ class SeenLines:
 
     A watermark would drop late lines, and deduplicating without one keeps every id ever seen in the state store.
     A repeat equals its original in every column, `received_at` included. So a batch only has to be checked
-    against the stored lines of its own days, and a scan skips the files of all other days.
+    against the stored lines of its own days, and opens no file of another month.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
-        self._table = AppendTable(spark, path, f"line_id bigint, layout string, received_day date, {schema}")
+        schema = f"line_id bigint, layout string, received_day date, {schema}"
+        self._table = AppendTable(spark, path, schema, dated_by="received_day")
 
     def admit(self, batch: str, lines: DataFrame) -> DataFrame:
         """Store and return the `lines` that no earlier batch brought. A replayed batch gets the same ones again."""
         arrived = lines.withColumn("received_day", utc_day("received_at")).select(*self._table.columns)
-        known = self._table.read().where(is_touched_by(arrived, "received_day"))
+        known = self._table.read(days_in(arrived, "received_day"))
         self._table.append(batch, arrived.distinct().join(known.select(*LINE_KEY), LINE_KEY, "left_anti"))
         return self._table.read_batch(batch)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyframe.functions.dates import days_later
 from tallyframe.operators.balances import ACCOUNT_MONTH, stack_sides
 from tallyframe.storage.tables import AppendTable, SnapshotTable
-from tallyframe.streaming.batches import for_each_update
+from tallyframe.streaming.batches import days_in, for_each_update
 
 DEADLINE_SCHEMA = "billing_month date, account_name string, first_line_id bigint, due_at timestamp"
 
@@ -23,7 +23,7 @@ class UnbookedAlerts:
     def __init__(self, spark: SparkSession, folder: str, grace_days: int = 30):
         self.folder = folder
         self.grace_days = grace_days
-        self.alerts = AppendTable(spark, f"{folder}/alerts", DEADLINE_SCHEMA)
+        self.alerts = AppendTable(spark, f"{folder}/alerts", DEADLINE_SCHEMA, dated_by="billing_month")
         # The one row without an account holds the clocks.
         self._agenda = SnapshotTable(
             spark, f"{folder}/agenda", f"{DEADLINE_SCHEMA}, ledger_clock timestamp, invoice_clock timestamp"
@@ -38,12 +38,11 @@ class UnbookedAlerts:
             F.max(F.when(is_entry, received_at)).alias("ledger_clock"),
             F.max(F.when(~is_entry, received_at)).alias("invoice_clock"),
         )
-        return for_each_update(accounts, self._handle, self.folder)
+        return for_each_update(accounts, self._handle, self)
 
     def pending(self) -> DataFrame:
         """The deadlines that have neither been met nor raised an alert yet."""
-        deadlines = self._agenda.read().where(F.col("account_name").isNotNull())
-        return deadlines.join(self.alerts.read(), ACCOUNT_MONTH, "left_anti").select(*self.alerts.columns)
+        return self._without_alert(self._deadlines())
 
     def close(self) -> None:
         """Count every pending deadline as passed. Call this when the streams have ended and the job is stopped."""
@@ -55,15 +54,23 @@ class UnbookedAlerts:
         opened = changed.where(F.col("account_name").isNotNull() & due_at.isNotNull() & ~is_met).select(
             *ACCOUNT_MONTH, F.col("first_line.line_id").alias("first_line_id"), due_at.alias("due_at")
         )
-        carried = self.pending().join(changed, ACCOUNT_MONTH, "left_anti")
+        carried = self._deadlines().where(~self._has_passed()).join(changed, ACCOUNT_MONTH, "left_anti")
+        pending = self._without_alert(carried.unionByName(opened))
         clocks = self._agenda.read().unionByName(changed, allowMissingColumns=True).agg(
             *(F.max(clock).alias(clock) for clock in ("ledger_clock", "invoice_clock"))
         )
-        self._agenda.replace(batch, carried.unionByName(opened).unionByName(clocks, allowMissingColumns=True))
-        self.alerts.append(batch, self.pending().where(F.col("due_at") < self._settled_until()))
+        self._agenda.replace(batch, pending.unionByName(clocks, allowMissingColumns=True))
+        self.alerts.append(batch, self._deadlines().where(self._has_passed()))
 
-    def _settled_until(self) -> Column:
-        """Before this instant no entry can still meet a deadline, and no other line can still be the first."""
+    def _deadlines(self) -> DataFrame:
+        """Those that were pending before the latest batch raised its alerts."""
+        return self._agenda.read().where(F.col("account_name").isNotNull()).select(*self.alerts.columns)
+
+    def _without_alert(self, deadlines: DataFrame) -> DataFrame:
+        return deadlines.join(self.alerts.read(days_in(deadlines)), ACCOUNT_MONTH, "left_anti")
+
+    def _has_passed(self) -> Column:
+        """Whether no entry can still meet a deadline, and no other line can still be the first."""
         ledger_clock, line_clock = F.col("ledger_clock"), days_later("invoice_clock", self.grace_days)
         both = self._agenda.read().where(ledger_clock.isNotNull() & line_clock.isNotNull())
-        return both.select(F.least(ledger_clock, line_clock)).scalar()
+        return (F.col("due_at") < both.select(F.least(ledger_clock, line_clock)).scalar()).eqNullSafe(True)

@@ -5,10 +5,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyframe.operators import uploads
 from tallyframe.operators.comparison import comparable_rows
-from tallyframe.sources.folders import empty_files, watch_files
+from tallyframe.sources.folders import open_files, unwatched_files, watch_files
 from tallyframe.sources.xlsx import decode_workbooks
 from tallyframe.storage.tables import AppendTable
-from tallyframe.storage.workspace import materialize
+from tallyframe.storage.workspace import materialize, scratch_scope
 from tallyframe.streaming.batches import for_each_batch
 
 PATH = "file_path"
@@ -23,19 +23,32 @@ class WorkbookInbox:
         self.folder = folder
         self.invoice_rows = AppendTable(spark, f"{folder}/invoice_rows", ROW_SCHEMA)
         self.rejected = AppendTable(spark, f"{folder}/rejected", "file_path string, reason string, message string")
+        self._swept = AppendTable(spark, f"{folder}/swept", "file_path string")
 
     def writer(self, inbox: str) -> DataStreamWriter:
-        """Watch `inbox`. Files must appear there complete, by a rename or an object store's upload.
+        """Watch `inbox`. Files must appear there complete, by a rename or an object store's upload."""
+        return for_each_batch(decode_workbooks(watch_files(self.spark, inbox)), self._handle, self)
 
-        Spark starts no batch for a file of length 0, so such a file is recorded with the next batch.
-        """
-
-        def handle(decoded: DataFrame, batch: str) -> None:
-            workbooks = materialize(decoded)
-            unrecorded = empty_files(self.spark, inbox).join(self.rejected.read(), PATH, "left_anti")
-            checks = uploads.check_workbooks(workbooks.unionByName(decode_workbooks(unrecorded)), PATH)
-            self.rejected.append(batch, uploads.rejected(checks, PATH))
-            sound = uploads.without_files(workbooks, self.rejected.read_batch(batch), PATH)
-            self.invoice_rows.append(batch, comparable_rows(uploads.workbook_lines(sound, PATH), [PATH]))
+    def sweep(self, inbox: str) -> None:
+        """Take in, once each, the files that a stream cannot see: empty ones, and names that start with `_` or `.`.
 
-        return for_each_batch(decode_workbooks(watch_files(self.spark, inbox)), handle, self.folder)
+        This lists the whole inbox, so run it now and then while the stream is stopped, and not with every batch.
+        """
+        with scratch_scope():
+            for maybe_stopped in self._swept.batch_names()[-1:]:
+                self._handle_swept(maybe_stopped)
+            new = materialize(unwatched_files(self.spark, inbox).join(self._swept.read(), PATH, "left_anti"))
+            if not new.isEmpty():
+                batch = f"sweep-{len(self._swept.batch_names())}"
+                self._swept.append(batch, new)
+                self._handle_swept(batch)
+
+    def _handle_swept(self, batch: str) -> None:
+        if batch not in self.invoice_rows.batch_names():
+            self._handle(decode_workbooks(open_files(self._swept.read_batch(batch))), batch)
+
+    def _handle(self, decoded: DataFrame, batch: str) -> None:
+        workbooks = materialize(decoded)
+        self.rejected.append(batch, uploads.rejected(uploads.check_workbooks(workbooks, PATH), PATH))
+        sound = uploads.without_files(workbooks, self.rejected.read_batch(batch), PATH)
+        self.invoice_rows.append(batch, comparable_rows(uploads.workbook_lines(sound, PATH), [PATH]))

@@ -29,14 +29,14 @@ def test_ledger_and_report_end_up_right_when_the_newest_corrections_arrive_first
     books = Books(spark, awkward_dir)
     corrections, totals = books.table("ledger_corrections"), account_totals(books.lines(SUMMARY), ["billing_month"])
     ledger, report = StoredLedger(spark, str(tmp_path)), StoredReport(spark, f"{tmp_path}/report")
-    ledger.load(books.ledger())
+    ledger.load("entries", books.ledger())
     report.load(books.ledger(), totals)
 
     for day in (3, 1, 2):
-        ledger.merge(corrections.where(F.col("changed_at") == instant(day)))
+        ledger.merge(f"day-{day}", corrections.where(F.col("changed_at") == instant(day)))
         report.refresh(ledger.corrected_entries())
     batches = visible(tmp_path / "report")
-    ledger.merge(corrections)
+    ledger.merge("again", corrections)
 
     assert report.refresh(ledger.corrected_entries()).count() == 0
     assert visible(tmp_path / "report") == batches
@@ -46,3 +46,15 @@ def test_ledger_and_report_end_up_right_when_the_newest_corrections_arrive_first
         SELECT DISTINCT * FROM ledger_corrections WHERE coalesce(change_kind, '') NOT IN ('add', 'replace', 'void')
     """
     assert_same_rows(ledger.set_aside().select("correction_id"), run_sql(awkward_dir, of_other_kinds).select([0]))
+
+
+def test_entries_may_arrive_after_their_corrections_and_on_time_lines_after_late_ones(spark, awkward_dir, tmp_path):
+    books = Books(spark, awkward_dir)
+    ledger, totals = StoredLedger(spark, str(tmp_path)), StoredTotals(spark, f"{tmp_path}/totals")
+    ledger.merge("corrections", books.table("ledger_corrections"))
+    ledger.load("entries", books.ledger())
+    totals.merge("late", books.lines(SUMMARY).where(is_late()))
+    totals.close("on-time", books.lines(SUMMARY).where(~is_late()))
+
+    assert_matches_sql(ledger.read(), awkward_dir, merges_sql.CORRECTED_LEDGER)
+    assert_matches_sql(totals.read(), awkward_dir, merges_sql.MERGED_TOTALS)

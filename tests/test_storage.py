@@ -11,7 +11,7 @@ from tallyframe.sinks.files import FolderWriter
 from tallyframe.storage.publishing import write_apart
 from tallyframe.storage.tables import AppendTable, KeyedTable
 from tallyframe.storage.workspace import materialize, scratch_folder, scratch_scope, shared_folder
-from tests.helpers import assert_same_rows, frame, rows_of
+from tests.helpers import assert_same_rows, frame, month, rows_of
 
 SCHEMA = "key string, value bigint"
 
@@ -31,6 +31,12 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_local_session_without_a_shared_folder_uses_its_warehouse():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/warehouse"}, sparkContext=context)
+    assert shared_folder(session) == "file:/warehouse"
+
+
 def test_scratch_made_side_by_side_ends_with_its_scope_also_after_a_failure(spark):
     made = []
 
@@ -81,6 +87,21 @@ def test_the_newest_row_of_a_key_wins_also_across_compaction(spark, tmp_path):
     assert not any("batch-0" in path for path in table.read().inputFiles())
 
 
+def test_batches_are_compacted_level_by_level_and_read_by_month(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "day date, value bigint", dated_by="day", max_batches=2)
+    rows = [(month(1 + number % 2).replace(day=1 + number), number) for number in range(7)]
+    for number, row in enumerate(rows):
+        for _ in range(2):
+            table.append(f"batch-{number}", frame(spark, "day date, value bigint", [row]))
+
+    assert_same_rows(table.read(), rows)
+    assert_same_rows(table.read(without_batch="batch-6"), rows[:6])
+    assert len({Path(path).parent.parent for path in table.read().inputFiles()}) == 3
+    two_days = table.read([rows[1][0], rows[5][0]])
+    assert_same_rows(two_days, [rows[1], rows[5]])
+    assert {Path(path).parent.name for path in two_days.inputFiles()} == {"month=2024-02-01"}
+
+
 @pytest.mark.parametrize("name", ["../outside", "/outside", "a/../../outside"])
 def test_files_cannot_be_written_outside_their_folder(tmp_path, name):
     with pytest.raises(ValueError, match="inside the output folder"):

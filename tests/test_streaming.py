@@ -1,5 +1,6 @@
 """Streaming jobs batch by batch, and after a crash in the middle of a batch."""
 
+from dataclasses import replace
 from itertools import count
 from pathlib import Path
 
@@ -7,12 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyframe.errors import FolderInUseError
 from tallyframe.layouts import CUSTOMER, SUMMARY
 from tallyframe.plans import streams, streams_sql
 from tallyframe.sources.books import SCHEMAS, ArrivingBooks
 from tallyframe.storage.tables import BatchedTable
 from tallyframe.streaming.batches import drain, running
 from tallyframe.streaming.daily_shipments import DailyShipments
+from tallyframe.streaming.line_matching import LineMatching
 from tallyframe.streaming.overbilling_alerts import OverbillingAlerts
 from tallyframe.streaming.unbooked_alerts import UnbookedAlerts
 from tests.helpers import arrow_table, assert_matches_sql, assert_same_rows, books_of, entry, instant, line
@@ -134,3 +137,40 @@ def test_a_job_keeps_running_and_leaves_the_session_as_it_found_it(spark, inbox,
             assert_same_rows(job.totals.read().select("line_count", "units"), [(line_id, 3 * line_id)])
 
     assert not query.isActive and spark.conf.getAll == settings
+
+
+def test_a_job_refuses_the_checkpoint_of_another(spark, inbox, tmp_path):
+    DailyShipments(spark, str(tmp_path)).writer(inbox.books.lines())
+    with pytest.raises(FolderInUseError, match="DailyShipments"):
+        UnbookedAlerts(spark, str(tmp_path)).writer(inbox.books.ledger(), inbox.books.lines())
+
+
+@pytest.mark.parametrize("kind", [DailyShipments, LineMatching, OverbillingAlerts, UnbookedAlerts])
+def test_a_batch_of_one_month_opens_only_that_month_of_a_years_history(spark, inbox, tmp_path, monkeypatch, kind):
+    year = [(number, {"received_at": instant(30.5 * number - 15)}) for number in range(1, 13)]
+    entries = [entry("A", 1, number, **arrival) for number, arrival in year]
+    lines = [line(name, 2, number, **arrival) for number, arrival in year for name in "AB"]
+    fixed = books_of(spark, tmp_path / "books", ledger_entries=entries)
+    ledger = {DailyShipments: [], OverbillingAlerts: [fixed.ledger()]}.get(kind, [inbox.books.ledger()])
+    writer = kind(spark, f"{tmp_path}/job").writer(*ledger, inbox.books.lines(SUMMARY))
+    inbox.deliver(writer, ledger_entries=entries, invoice_summary=lines)
+
+    scan, opened = BatchedTable._scan, set()
+
+    def noting_scan(table, *arguments):
+        rows = scan(table, *arguments)
+        opened.update(Path(path).parent.name for path in rows.inputFiles() if table.dated_by)
+        return rows
+
+    monkeypatch.setattr(BatchedTable, "_scan", noting_scan)
+    inbox.deliver(writer, invoice_summary=[line("A", 1, 12, line_id=99, received_at=instant(360))])
+    assert opened == {"month=2024-12-01"} or (kind is UnbookedAlerts and not opened)
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, inbox, tmp_path):
+    for line_id in range(3):
+        inbox.drop(invoice_summary=[line("A", 2, line_id=line_id)])
+    job = DailyShipments(spark, f"{tmp_path}/job")
+    drain(spark, job.writer(replace(inbox.books, bytes_per_batch=1).lines()))
+    assert len(job.totals.batch_names()) == 3
+    assert_same_rows(job.totals.read().select("line_count", "units"), [(3, 6)])

@@ -8,6 +8,8 @@ from tallyframe.jobs.files import compare_folders
 from tallyframe.jobs.requests import serve_requests
 from tallyframe.layouts import LEGACY
 from tallyframe.plans import streams, uploads
+from tallyframe.sources.xlsx import read_all_sheets
+from tallyframe.streaming.batches import drain
 from tallyframe.streaming.workbook_inbox import WorkbookInbox
 from tests import plain_comparison as plain
 from tests.helpers import assert_same_rows, books_of, read_table, rows_of, visible
@@ -66,30 +68,75 @@ def test_each_request_is_told_the_first_check_that_fails(spark, data_dir):
         assert ("Headers found" in (message or "")) == (outcome in ("unknown_layout", "missing_ledger_columns"))
 
 
-def test_a_rerun_only_writes_the_missing_reports_and_a_long_report_stops_nothing(spark, tmp_path):
+def serve(spark, folder: Path, ledger: bytes, invoices: list[bytes], **options):
+    """Request a comparison of one ledger with each of the invoices."""
     books = books_of(
         spark,
-        tmp_path / "books",
-        ledger_files=[{"content": b"Account Name,CCD Quantity\nA,5\n"}],
-        invoice_workbooks=[
-            {"content": workbook(["Ship To Dealer", "Shipped"], *[["A", 1]] * rows)} for rows in (0, 2, 3)
-        ],
-        run_requests=[{"ledger_file_id": 1, "workbook_id": number} for number in (1, 2, 3)],
+        folder / "books",
+        ledger_files=[{"content": b"Account Name,CCD Quantity\n" + ledger}],
+        invoice_workbooks=[{"content": content} for content in invoices],
+        run_requests=[{"ledger_file_id": 1, "workbook_id": number + 1} for number in range(len(invoices))],
     )
     inputs = books.table("run_requests"), books.uploads("ledger_files"), books.uploads("invoice_workbooks")
-    serve_requests(*inputs, str(tmp_path), max_rows=3)
+    return serve_requests(*inputs, str(folder), **options)
+
+
+def legacy_invoice(*rows: list) -> bytes:
+    return workbook(["Ship To Dealer", "Shipped"], *rows)
+
+
+def test_a_rerun_only_writes_the_missing_reports(spark, tmp_path):
+    invoices = [legacy_invoice(), legacy_invoice(["A", 1], ["A", 1])]
+    serve(spark, tmp_path, b"A,5", invoices)
     kept, lost = workbooks_in(tmp_path)
     written_at, content = kept.stat().st_mtime_ns, lost.read_bytes()
     lost.rename(lost.with_name(".unfinished-by-a-stopped-task"))
 
-    assert serve_requests(*inputs, str(tmp_path), max_rows=3).count() == 5
+    assert serve(spark, tmp_path, b"A,5", invoices).count() == 2
 
     assert workbooks_in(tmp_path) == [kept, lost]
     assert (kept.stat().st_mtime_ns, lost.read_bytes()) == (written_at, content)
     assert report_in(kept.read_bytes()) == []
     log = spark.read.parquet(f"{tmp_path}/run_log").select("request_id", "outcome", "file_name")
-    first, second = (f"2024-01-01/{path.name}" for path in (kept, lost))
-    assert_same_rows(log, [(1, "ok", first), (2, "ok", second), (3, "report_too_long", None)])
+    assert_same_rows(log, [(1, "ok", f"2024-01-01/{kept.name}"), (2, "ok", f"2024-01-01/{lost.name}")])
+
+
+def test_reports_that_are_no_longer_right_are_superseded(spark, tmp_path):
+    serve(spark, tmp_path, b"A,5", [legacy_invoice(["A", 1])] * 3)
+    corrected, *_ = workbooks_in(tmp_path)
+    (notes := corrected.with_name("somebody's notes.xlsx")).write_bytes(b"")
+
+    serve(spark, tmp_path, b"A,9", [legacy_invoice(["A", 1]), b"broken now"])
+
+    assert workbooks_in(tmp_path) == [corrected, notes]
+    assert report_in(corrected.read_bytes()) == [("matched", "A", 9, 1, 8, None)]
+    superseded = [report_in(path.read_bytes()) for path in (corrected.parent / "_superseded").iterdir()]
+    assert superseded == [[("matched", "A", 5, 1, 4, None)]] * 3
+
+
+def test_a_report_too_long_for_its_sheets_is_one_workbook_with_every_row(spark, tmp_path):
+    serve(spark, tmp_path, b"A,5", [legacy_invoice(*zip("AAABBBBB", range(8)))], max_rows=3)
+    [report] = workbooks_in(tmp_path)
+    matched, only = "Matched Accounts", "XLSX Only Accounts"
+    sheets = {matched: "01", only: "34", f"{matched} (2)": "2", f"{only} (2)": "56", f"{only} (3)": "7"}
+    found = [(row[0], row[3 if row[1] == "A" else 2]) for row in read_all_sheets(report.read_bytes()).rows]
+    assert found == [(sheet, units) for sheet, all_units in sheets.items() for units in all_units]
+    assert spark.read.parquet(f"{tmp_path}/run_log").first().outcome == "ok"
+
+
+def test_reports_follow_their_files_and_point_to_their_rows(spark, data_dir, tmp_path):
+    expected = {
+        request["request_id"]: plain.traced_rows(ledger, invoice)
+        for request, ledger, invoice in requests_with_files(data_dir)
+        if plain.outcome(ledger, invoice)[0] == "ok"
+    }
+    result = uploads.trace_report_rows(spark, data_dir, str(tmp_path))
+
+    assert_same_rows(result, [(request_id, *row) for request_id, rows in expected.items() for row in rows])
+    written = {int(path.name.split("_")[1]): report_in(path.read_bytes()) for path in workbooks_in(tmp_path)}
+    assert written.keys() == expected.keys()
+    for request_id, rows in expected.items():
+        assert [row[:2] for row in written[request_id]] == [(kind, name) for kind, _, name, *_ in rows]
 
 
 def test_folders_are_pooled_and_every_other_file_is_listed(spark, data_dir, tmp_path):
@@ -114,7 +161,9 @@ def test_folders_may_be_nested_and_oddly_named(spark, tmp_path):
         "in box/ledgers/é 100%/deep/empty.csv": b"",
         "in box/ledgers/top.csv": b"",
         "in box/ledgers/_SUCCESS": b"",
-        "in box/invoices/one.xlsx": workbook(["Shipped", "Ship To Dealer"], [2, "A"], [], [1, "B"]),
+        "in box/ledgers/.top.csv.crc": b"crc",
+        "in box/ledgers/_old/_march.csv": b"Account Name,CCD Quantity\nB,4\n",
+        "in box/invoices/invoice[1].xlsx": workbook(["Shipped", "Ship To Dealer"], [2, "A"], [], [1, "B"]),
     }
     for name, content in files.items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
@@ -123,7 +172,7 @@ def test_folders_may_be_nested_and_oddly_named(spark, tmp_path):
 
     report = compare_folders(spark, f"{inbox}/ledgers", f"{inbox}/invoices/", LEGACY, output, date(2024, 3, 5))
 
-    assert_same_rows(report.matched, [("A", 5, 2, 3), (None, 1, None, None)])
+    assert_same_rows(report.matched, [("A", 5, 2, 3), ("B", 4, 1, 3), (None, 1, None, None)])
     set_aside = spark.read.parquet(f"{output}/reconciliation_Mar_05_2024/set_aside").select("file_path")
     empty = [name for name in files if name.endswith(("empty.csv", "top.csv"))]
     assert_same_rows(set_aside, [(f"file:{tmp_path}/{name}",) for name in empty])
@@ -168,6 +217,20 @@ def test_the_inbox_takes_every_workbook_exactly_once(spark, data_dir, tmp_path):
     files = invoices(data_dir).items()
     sound = [(key, file.layout, plain.invoice_rows(file.rows, file.layout)) for key, file in files if not file.fault]
     assert_same_rows(after_second_run, [(key, layout, *row) for key, layout, rows in sound for row in rows])
-    rejected = WorkbookInbox(spark, str(tmp_path)).rejected.read().collect()
+    rejected = WorkbookInbox(spark, f"{tmp_path}/workbook_inbox").rejected.read().collect()
     faults = [(key, file.fault) for key, file in files if file.fault]
     assert_same_rows([(id_in(row.file_path), row.reason) for row in rejected], faults)
+
+
+def test_a_sweep_takes_in_what_the_stream_cannot_see(spark, tmp_path):
+    (inbox := tmp_path / "in [box]").mkdir()
+    files = {"invoice[1].xlsx": legacy_invoice(["A", 1]), "_march.xlsx": legacy_invoice(["B", 2]), "empty.xlsx": b""}
+    for name, content in files.items():
+        (inbox / name).write_bytes(content)
+    job = WorkbookInbox(spark, f"{tmp_path}/job")
+    for _ in range(2):
+        drain(spark, job.writer(str(inbox)))
+        job.sweep(str(inbox))
+
+    assert_same_rows(job.invoice_rows.read().select("account_name", "total_quantity"), [("A", 1), ("B", 2)])
+    assert_same_rows(job.rejected.read().drop("message"), [(f"file:{inbox}/empty.xlsx", "unreadable")])
