@@ -40,7 +40,7 @@ def odd_rows() -> list[tuple]:
         (1005, shared),
         (1005, shared),
         (1006, "\n " + shared.replace(" ", " \t\r\n")),
-        (1007, shared.replace(" ", " ")),
+        (1007, shared.replace(" ", "\xa0")),
         (1008, shared.replace(" ", "\x1c")),
         (1009, other),
         (1009, prose(903, 60)),

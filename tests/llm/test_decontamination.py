@@ -22,7 +22,8 @@ def leaking_rows() -> list[tuple]:
     for number, item in ITEMS:
         words, filler = item.split(), prose(100 + number, 3000)
         enough, half = 4 + (len(words) - 4) * 4 // 5, len(words) // 2
-        variants = [item, f'"{item.upper()}."', edited(item, number, 2), *(" ".join(words[:n]) for n in (enough, enough - 1))]
+        variants = [item, f'"{item.upper()}."', edited(item, number, 2)]
+        variants += [" ".join(words[:count]) for count in (enough, enough - 1)]
         texts += [f"{filler} {variant} {filler[::-1]}" for variant in variants]
         texts.append(" ".join([*words[:half], filler, *words[half:]]))
     return list(enumerate(texts))

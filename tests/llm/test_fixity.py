@@ -41,7 +41,7 @@ def records(request) -> list[bytes]:
 
 def test_records_cover_the_file(spark, records):
     found = hash_records(files(spark, [("a", "x", b"".join(records) + b"junk")])).select("offset", "length", "url")
-    wanted = [(start, len(one), f"http://example.org/{n}") for n, (start, one) in enumerate(zip(offsets(records), records))]
+    wanted = [(offsets(records)[n], len(one), f"http://example.org/{n}") for n, one in enumerate(records)]
     assert_same_rows(found, [*wanted, (offsets(records)[-1], 4, None)])
 
 
@@ -78,7 +78,8 @@ def test_only_the_mismatching_branch_is_descended(spark, tmp_path):
         (tmp_path / replica / "2024 x" / "two.warc").write_bytes(second)
     trees = build_trees(read_replicas(spark, {name: str(tmp_path / name) for name in "ab"}), leaf_bytes=2048)
 
-    assert_same_rows(trees.roots.drop("replica").distinct().select("archive"), [["one.warc"], *[["2024 x/two.warc"]] * 2])
+    distinct_roots = trees.roots.drop("replica").distinct().groupBy("archive").count()
+    assert_same_rows(distinct_roots, [("one.warc", 1), ("2024 x/two.warc", 2)])
     same_leaf = [(replica, start) for replica in "ab" for start in at if start // 2048 == at[1234] // 2048]
     assert_same_rows(records_under_mismatches(trees, ["a", "b"]).select("replica", "offset"), same_leaf)
     disputed = [("2024 x/two.warc", replica, at[1234], "<1234>", "disputed") for replica in "ab"]
@@ -89,7 +90,8 @@ def test_odd_files(spark):
     one = record(1)
     rows = [(replica, name, one) for replica in "ab" for name in ("lost", "null", "emptied", "twice", None)]
     rows += [("c", "null", None), ("c", "emptied", b""), ("c", "twice", one), ("c", "twice", one), (None, "lost", b"?")]
-    wanted = [(name, "c", 0, "<1>", "missing") for name in ("lost", "null", "")] + [("emptied", "c", 0, "<1>", "altered")]
+    findings = {"lost": "missing", "null": "missing", "": "missing", "emptied": "altered"}
+    wanted = [(name, "c", 0, "<1>", finding) for name, finding in findings.items()]
     assert_same_rows(audit_replicas(build_trees(files(spark, rows)), REPLICAS).select(FINDING), wanted)
 
 

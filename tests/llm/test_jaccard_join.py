@@ -61,7 +61,7 @@ def test_all_pairs_between_different_texts(spark, small_blocks):
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = prose(1, 200)
-    docs = documents(spark, [(5, text), (3, edited(text, 1, 1)), (3, edited(text, 1, 1)), (8, None), (9, ""), (None, "a")])
+    docs = documents(spark, [(5, text), *[(3, edited(text, 1, 1))] * 2, (8, None), (9, ""), (None, "a")])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id", "place"), [(3, "mine"), (8, "mine"), (9, "mine"), (None, "mine")])

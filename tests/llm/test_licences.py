@@ -35,7 +35,8 @@ def model(spark, sample_dir):
 
 
 def test_unseen_wordings_and_look_alikes(spark, model):
-    assert_same_rows(scan_licences(documents(spark, enumerate(UNSEEN)), model).select("text", "licence"), UNSEEN.items())
+    scanned = scan_licences(documents(spark, enumerate(UNSEEN)), model)
+    assert_same_rows(scanned.select("text", "licence"), UNSEEN.items())
 
 
 def test_notices_are_found_anywhere_in_a_long_text(spark, model):

@@ -33,7 +33,8 @@ def brute_force(rows: list[tuple], max_ratio: float, min_pages: int) -> list[tup
 
 def test_a_line_goes_only_above_the_ratio_and_only_on_its_own_site(spark):
     rows = [("a", "menu\nhalf\n\n menu\r"), ("a", "menu\nhalf\n"), ("a", "menu\nx\nx\nx\n"), ("a", None), ("b", "menu")]
-    wanted = [("a", "half\n", 4, 2), ("a", "half\n", 3, 1), ("a", "x\nx\nx\n", 5, 1), ("a", None, 0, 0), ("b", "menu", 1, 0)]
+    wanted = [("a", "half\n", 4, 2), ("a", "half\n", 3, 1), ("a", "x\nx\nx\n", 5, 1)]
+    wanted += [("a", None, 0, 0), ("b", "menu", 1, 0)]
     given = pages(spark, rows)
     result = drop_boilerplate_lines(given, F.col("host"), max_ratio=0.5, min_pages=2)
     assert result.columns == [*given.columns, "n_lines", "n_dropped"]
@@ -55,10 +56,11 @@ def test_no_pages(spark):
 
 
 def test_hosts_and_visible_text(spark):
-    html = '<title>T</title><script>a="</p>"</script><!-- <p>no --><P class=x> 1 < 2 <b>&amp;lt;</b> &gt;<br/>end<!-- open'
+    html = '<title>T</title><script>a="</p>"</script><!-- <p>no --><P id=x> 1 < 2 <b>&amp;lt;</b> &gt;<br/>end<!-- open'
     rows = [("HTTPS://me@Www.Example.org:8080/a?b", html), ("//[::1]/", ""), ("no url", None), (None, "plain")]
     result = frame(spark, "url string, html string", rows).select(host_of(F.col("url")), visible_text(F.col("html")))
-    assert_same_rows(result, [("www.example.org", "T\n1 < 2 &lt; >\nend"), ("[::1]", ""), (None, None), (None, "plain")])
+    wanted = [("www.example.org", "T\n1 < 2 &lt; >\nend"), ("[::1]", ""), (None, None), (None, "plain")]
+    assert_same_rows(result, wanted)
 
 
 def test_the_sample_pages_without_any_python_in_the_plan(spark, large_dir):

@@ -52,7 +52,7 @@ def test_targets_by_hand(spark):
 
 def test_rates_are_tilted_and_copies_meet_the_targets_with_a_hot_cell(spark, either_path):
     random = Random(0)
-    names = ["Z", "a", "é", "😀", "￿", None]
+    names = ["Z", "a", "é", "😀", "\uffff", None]
     rows = [(i, random.choice(names), int(random.lognormvariate(4, 1.5))) for i in range(900)]
     rows += [(i, "a", 77) for i in range(900, 1400)] + [(None, "é", 5), (7, "Z", None), (8, "a", 10**6), rows[0]]
     docs = sized(spark, rows)

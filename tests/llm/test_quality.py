@@ -35,7 +35,8 @@ def test_held_out_accuracy_and_calibration(spark, large_dir):
 
 
 def test_held_out_labels_and_other_columns_change_no_score(spark, sample_dir, tmp_path):
-    pq.write_table(pq.read_table(f"{sample_dir}/documents.parquet", columns=["doc_id", "text"]), tmp_path / "documents.parquet")
+    bare = pq.read_table(f"{sample_dir}/documents.parquet", columns=["doc_id", "text"])
+    pq.write_table(bare, tmp_path / "documents.parquet")
     flipped = [
         {"doc_id": row["doc_id"], "quality": row["quality"] ^ (zlib.crc32(str(row["doc_id"]).encode()) % 3 == 1)}
         for row in read_table(sample_dir, "labels")

@@ -54,7 +54,8 @@ def expected(marked: list[tuple], join) -> list[tuple]:
 
 
 def without_words(rows: list[tuple], window: int = 20) -> list[tuple]:
-    return expected(covered(rows, lambda text: tuple(text.split()), window, True), lambda kept: b" ".join(kept).decode())
+    marked = covered(rows, lambda text: tuple(text.split()), window, True)
+    return expected(marked, lambda kept: b" ".join(kept).decode())
 
 
 def without_bytes(rows: list[tuple], length: int = 50) -> list[tuple]:

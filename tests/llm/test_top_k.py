@@ -28,7 +28,7 @@ def brute_force(rows: list[tuple], k: int) -> list[tuple]:
 @pytest.mark.parametrize("largest", [0.01, 1e5])
 def test_sparse_and_dense_terms_with_many_ties_over_many_tiles(spark, largest):
     random, shares = Random(0), [1, 0.5] + [0.04] * 20
-    rows = [(i, [random.uniform(-largest, largest) * (random.random() < share) for share in shares]) for i in range(300)]
+    rows = [(i, [random.uniform(-largest, largest) * (random.random() < p) for p in shares]) for i in range(300)]
     rows += [(i, rows[0][1]) for i in range(300, 450)]
     assert_same_rows(search(spark, rows, 5, block_entries=400), brute_force(rows, 5))
 
