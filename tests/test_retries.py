@@ -6,7 +6,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tallyframe.operators.joins import join_many, null_safe_join
-from tallyframe.sinks import workbooks
+from tallyframe.sinks import files, workbooks
 from tallyframe.sinks.files import FolderWriter
 from tests.helpers import assert_same_rows, visible
 from tests.workbooks import report_in
@@ -20,7 +20,7 @@ def test_workbooks_are_whole_after_their_writers_die_between_files(spark, tmp_pa
                 super().put(f".died-{TaskContext.get().partitionId()}", content[:100])
                 os._exit(1)
 
-    monkeypatch.setattr(workbooks, "FolderWriter", DyingWriter)
+    monkeypatch.setattr(files, "FolderWriter", DyingWriter)
     rows = spark.range(400).selectExpr(
         "concat(id % 40, '.xlsx') AS file_name",
         "'invoice_only' AS row_kind",
