@@ -51,6 +51,13 @@ def text_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
+def bounded_sample(rows: DataFrame, count: int, population: int) -> DataFrame:
+    """At most `count` of the distinct `rows`, of which there are about `population`, chosen by their hash `draw`."""
+    # Thinned out first, so that the final choice is not made from `count` rows of every partition.
+    thinned = rows.where(F.pmod(F.hash("draw"), F.lit(max(1, population // (4 * count)))) == 0)
+    return thinned.distinct().orderBy("draw").limit(count)
+
+
 def wrapped(rows: DataFrame, *beside: Column) -> DataFrame:
     """Each row as the struct `row`, so that no column of the caller can clash with a working column."""
     return rows.select(F.struct("*").alias("row"), *beside)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tallyframe.llm.arrays import Ragged, bounds_of
-from tallyframe.llm.corpus import text_or_empty
+from tallyframe.llm.corpus import bounded_sample, text_or_empty
 from tallyframe.llm.fitting import calibration_loss, descend, fit_temperature, logit_gradient, softmax
 from tallyframe.llm.licence_notices import LOOKALIKES, PHRASES, notice_templates
 from tallyframe.llm.words import as_bytes, encode_words, folded, slices_of
@@ -182,9 +182,7 @@ def _sample_paragraphs(docs: DataFrame, count: int) -> list[bytes]:
     split = docs.select(F.xxhash64(text_or_empty()).alias("draw"), F.split(text_or_empty(), "\n").alias("parts"))
     offered = split.select("draw", F.get("parts", F.pmod("draw", F.size("parts")).cast("int")).alias("paragraph"))
     short = offered.where(F.octet_length("paragraph") <= MAX_EXAMPLE_BYTES)
-    # Thinned out first, so that the final choice is not made from `count` rows of every partition.
-    thinned = short.where(F.pmod(F.hash("draw"), F.lit(max(1, docs.count() // (4 * count)))) == 0).distinct()
-    chosen = thinned.orderBy("draw").limit(count).toArrow().sort_by("draw")
+    chosen = bounded_sample(short, count, docs.count()).toArrow().sort_by("draw")
     return [_plain(paragraph) for paragraph in as_bytes(chosen["paragraph"])]
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.llm.arrays import Ragged
-from tallyframe.llm.corpus import text_or_empty
+from tallyframe.llm.corpus import bounded_sample, text_or_empty
 from tallyframe.llm.fitting import descend, fit_temperature, logit_gradient, softmax
 from tallyframe.llm.word_vectors import learn_word_vectors, pool
 from tallyframe.llm.words import WORD, as_bytes, slices_of
@@ -76,7 +76,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int =
 
     quality = F.col("quality").cast("int")
     agreed = labels.groupBy("doc_id").agg(F.avg(quality).alias("label")).where(F.col("label").isin(0, 1))
-    chosen = agreed.orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    chosen = bounded_sample(agreed.withColumn("draw", F.xxhash64("doc_id")), max_examples, labels.count())
     texts = docs.select("doc_id", text_or_empty()).where(F.col("text").rlike(WORD))
     examples = texts.join(F.broadcast(chosen), "doc_id").select(
         F.xxhash64("doc_id", "text").alias("draw"), F.col("label").cast("int"), pooled("text").alias("features")
