@@ -46,13 +46,14 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, width: int =
     """For each row its `doc_id`, `n_shingles`, and as `component_id` the smallest id that links lead to.
 
     Two documents are linked if their sets of `width`-word shingles have a Jaccard similarity of `threshold` or
-    more. A text with fewer words is a single shingle. A null text or one without words is linked with nothing, and
+    more. `representative_id` is the smallest id with the same text, which stands for it in `similar_pairs`.
+
+    A text with fewer words is a single shingle. A null text or one without words is linked with nothing, and
     texts of any length are read whole. Repeated rows get the same result. Null ids come last, so a `component_id`
     is null only if no member has an id. Other columns are ignored. No rows in, no rows out.
     """
-    return _with_leaders(docs, threshold, width).select(
-        "doc_id", F.col("size").alias("n_shingles"), id_at(F.col("leader.place")).alias("component_id")
-    )
+    ids = id_at(F.col("leader.place")).alias("component_id"), id_at(F.col("first_copy")).alias("representative_id")
+    return _with_leaders(docs, threshold, width).select("doc_id", F.col("size").alias("n_shingles"), *ids)
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = SHINGLE_WORDS) -> DataFrame:
@@ -84,14 +85,14 @@ def _as_fraction(threshold: float) -> Fraction:
 
 
 def _with_leaders(docs: DataFrame, threshold: float, width: int) -> DataFrame:
-    """For each row its `doc_id`, `KEY`, set `size`, and as `leader` the lowest `KEY` in its group."""
+    """For each row its `doc_id`, `KEY`, set `size`, `first_copy`, and as `leader` the lowest `KEY` in its group."""
     ratio, own_key = _as_fraction(threshold), F.struct(*KEY)
     with working_tables(docs.sparkSession) as store:
         sets = _ordered_sets(docs, ratio, width)
         linked = materialize(_components(sets, ratio).join(sets.select("id", *KEY), "id"))
         leaders = lookup(linked, linked.groupBy("label").agg(F.min(own_key).alias("leader")), ["label"])
         texts = sets.join(leaders.select("id", "leader"), "id", "left")
-        texts = texts.select("id", "size", F.coalesce("leader", own_key).alias("leader"))
+        texts = texts.select("id", "size", F.col("place").alias("first_copy"), F.coalesce("leader", own_key).alias("leader"))
         rows = materialize(docs.select("doc_id", *key_columns(), digest_of(text_or_empty()).alias("id")))
         leader = F.when(F.col("size") > 0, F.col("leader")).otherwise(own_key)
         return store(lookup(rows, texts, ["id"]).withColumn("leader", leader).drop("id"))

@@ -64,6 +64,10 @@ WITH RECURSIVE sets AS (
     UNION
     SELECT doc_id, there FROM reached JOIN links USING (here)
 )
-SELECT doc_id, coalesce(any_value(size), 0) AS n_shingles, min(here) AS component_id
-FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM sets) USING (doc_id) GROUP BY doc_id
+SELECT doc_id, coalesce(any_value(size), 0) AS n_shingles, min(here) AS component_id, representative_id
+FROM reached
+JOIN (SELECT doc_id, min(doc_id) OVER (PARTITION BY coalesce(text, '')) AS representative_id FROM documents)
+    USING (doc_id)
+LEFT JOIN (SELECT DISTINCT doc_id, size FROM sets) USING (doc_id)
+GROUP BY doc_id, representative_id
 """

@@ -35,7 +35,8 @@ def groups_of(rows: list[tuple]) -> list[tuple]:
         group = [group[a] if label == group[b] else label for label in group]
     first = {label: min((row[0] for row, own in zip(rows, group) if own == label), key=place_of) for label in group}
     sizes = (len(shingles((text or "").encode().lower())) for _, text in rows)
-    return [(doc_id, size, first[label]) for (doc_id, _), size, label in zip(rows, sizes, group)]
+    copies = {text or "": doc_id for doc_id, text in sorted(rows, key=lambda row: -place_of(row[0]))}
+    return [(doc_id, size, first[label], copies[text or ""]) for (doc_id, text), size, label in zip(rows, sizes, group)]
 
 
 @pytest.fixture
