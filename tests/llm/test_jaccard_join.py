@@ -53,6 +53,18 @@ def test_groups_when_cells_are_cut_into_blocks(spark, small_blocks):
     assert_same_rows(near_duplicate_groups(documents(spark, families())), groups_of(families()))
 
 
+def test_a_pair_that_only_a_crowded_cell_brings_together_is_linked_without_its_hub(spark, small_blocks):
+    # As single words, both of a pair have their rarest words in common with a hub that neither is similar to.
+    rows = []
+    for group in range(12):
+        rare, left, right = (" ".join(f"{name}{group}x{n}" for n in range(40)) for name in ("rare", "left", "right"))
+        texts = [f"{rare} {left}", f"{rare} {right} one{group}", f"{rare} {right} two{group}"]
+        texts += [f"{left} {right} {prose(10 * group + copy, 80, vocabulary=10**9)}" for copy in range(6)]
+        rows += enumerate(texts, start=len(rows))
+    groups = near_duplicate_groups(documents(spark, rows), width=1).select("doc_id", "component_id")
+    assert_same_rows(groups, [(doc_id, doc_id - (doc_id % 9 == 2)) for doc_id, _ in rows])
+
+
 def test_all_pairs_between_different_texts(spark, small_blocks):
     distinct = sorted((doc_id, text) for text, doc_id in {text: i for i, text in sorted(families())[::-1]}.items())
     wanted = [(distinct[a][0], distinct[b][0], similarity) for a, b, similarity in links_of(distinct)]
