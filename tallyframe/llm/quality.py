@@ -23,6 +23,8 @@ LEARNING_RATE = 0.01
 WEIGHT_DECAY = 0.003
 # One example in so many is kept out of training, to fit the temperature on.
 CALIBRATION_STRIDE = 5
+# A few words say little, so every text is judged as if it had so many average words more.
+AVERAGE_WORDS = 30
 
 
 @dataclass(frozen=True)
@@ -35,9 +37,10 @@ class Network:
     temperature: float = 1.0
 
     def forward(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The inputs, the hidden units and the logits."""
+        """For rows from `pool`: the inputs, the hidden units and the logits."""
         first, first_bias, second, second_bias = self.layers
-        inputs = (features - self.centre) / self.spread
+        means, words = features[:, :-1], features[:, -1:]
+        inputs = (means - self.centre) / self.spread * words / (words + AVERAGE_WORDS)
         hidden = np.maximum(inputs @ first + first_bias, 0)
         return inputs, hidden, (hidden @ second + second_bias) / self.temperature
 
@@ -54,8 +57,9 @@ class QualityModel:
 
         @F.arrow_udf("double")
         def quality(texts: pa.Array) -> pa.Array:
-            *_, logits = self.network.forward(_pooled(texts, self.vectors))
-            return pa.array(np.nan_to_num(softmax(logits)[:, 1]))
+            features = _pooled(texts, self.vectors)
+            *_, logits = self.network.forward(features)
+            return pa.array(softmax(logits)[:, 1] * (features[:, -1] > 0))
 
         return quality(text)
 
@@ -82,7 +86,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int =
         F.xxhash64("doc_id", "text").alias("draw"), F.col("label").cast("int"), pooled("text").alias("features")
     )
     sample = examples.distinct().orderBy("draw").limit(max_examples).toArrow().sort_by("draw")
-    features = Ragged.from_arrow(sample["features"]).values.reshape(len(sample), 2 * vectors.shape[1])
+    features = Ragged.from_arrow(sample["features"]).values.reshape(len(sample), vectors.shape[1] + 2)
     return QualityModel(vectors, fit_network(features, sample["label"].to_numpy()))
 
 
@@ -102,7 +106,7 @@ def keep_good(docs: DataFrame, model: QualityModel, min_score: float = 0.5) -> D
 
 
 def _pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
-    features = np.empty((len(texts), 2 * vectors.shape[1]))
+    features = np.empty((len(texts), vectors.shape[1] + 2))
     for part in slices_of(texts):
         features[part] = pool(as_bytes(texts[part]), vectors)
     return features
@@ -110,12 +114,12 @@ def _pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
 
 def fit_network(features: np.ndarray, labels: np.ndarray) -> Network:
     """Fit the layers to most of the examples, and the temperature to the rest."""
-    width, random = features.shape[1], np.random.default_rng(0)
+    means, width, random = features[:, :-1], features.shape[1] - 1, np.random.default_rng(0)
     first, second = random.normal(0, width**-0.5, (width, HIDDEN_UNITS)), np.zeros((HIDDEN_UNITS, 2))
     layers = [first, np.zeros(HIDDEN_UNITS), second, np.zeros(2)]
     if not len(labels):
         return Network(np.zeros(width), np.ones(width), layers)
-    network = Network(features.mean(axis=0), features.std(axis=0).clip(min=1e-3), layers)
+    network = Network(means.mean(axis=0), means.std(axis=0).clip(min=1e-3), layers)
 
     def gradients(rows: np.ndarray) -> list[np.ndarray]:
         inputs, hidden, logits = network.forward(features[rows])

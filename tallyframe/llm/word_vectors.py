@@ -3,6 +3,9 @@
 Each word has a sparse random index vector of +1 and -1 for every distance at which it can stand from another.
 A word's vector is the sum of the index vectors of all its neighbours in the corpus. Index vectors follow from a
 word's hash and words share a fixed number of slots, so there is no vocabulary and the table has a fixed size.
+
+Most words are too rare to learn much about. So their endings, the last two bytes, get vectors in the same way, and
+a word is represented by its own vector plus that of its ending.
 """
 
 from collections.abc import Iterator
@@ -19,15 +22,20 @@ from tallyframe.llm.words import as_bytes, encode_words, in_slices
 
 NEIGHBOURS = (-2, -1, 1, 2)
 ENTRIES_PER_INDEX_VECTOR = 2
+# Seven bits of each of two bytes, so that no two ASCII endings share a slot.
+ENDING_SLOTS = 2**14
 WORDS_AT_ONCE = 4096
 # Tasks hand in their sums in bands of slots, which are added up for so many tasks at a time and then for all.
 SLOTS_PER_BAND = 128
 TASKS_PER_SUM = 512
 BAND = "band int, sums array<long>"
 
+_PLAIN_SPACES = bytes.maketrans(b"\t\n\x0b\x0c\r", b"     ")
+
 
-def learn_word_vectors(docs: DataFrame, slots: int = 2**15, dimensions: int = 32) -> np.ndarray:
+def learn_word_vectors(docs: DataFrame, word_slots: int = 2**15, dimensions: int = 32) -> np.ndarray:
     """A unit vector per slot, from all words of all texts. Sums are integers, so any partitioning gives the same."""
+    slots = ENDING_SLOTS + word_slots
     sums = docs.select(text_or_empty()).mapInArrow(partial(_context_sums, slots, dimensions), BAND)
     sums = sums.withColumn("team", F.floor(F.spark_partition_id() / TASKS_PER_SUM))
     for keys in (["band", "team"], ["band"]):
@@ -47,23 +55,27 @@ def _context_sums(slots: int, dimensions: int, batches: Iterator[pa.RecordBatch]
     width = dimensions + 1
     table = np.zeros(slots * width, np.int64)
     for batch in in_slices(batches):
-        words = encode_words(as_bytes(batch["text"]))
-        rows, owners, bits = _slots_of(words.values, slots) * width, words.owners, words.values
-        np.add.at(table, rows + dimensions, 1)
-        for distance in NEIGHBOURS:
-            early, late = slice(None, -abs(distance)), slice(abs(distance), None)
-            word, neighbour = (early, late) if distance > 0 else (late, early)
-            together, bits = owners[early] == owners[late], scramble(bits)
-            for entry in range(ENTRIES_PER_INDEX_VECTOR):
-                draw = bits.view(np.uint16)[entry::4][neighbour]
-                signs = np.where(draw >> 15, 1, -1) * together
-                np.add.at(table, rows[word] + draw % dimensions, signs)
+        words, endings = _words_and_endings(as_bytes(batch["text"]))
+        _add_contexts(table, _slots_of(words, slots) * width, words.values, words.owners, dimensions)
+        _add_contexts(table, endings * width, scramble(endings.view(np.uint64)), words.owners, dimensions)
     if table.any():
         bounds = np.append(np.arange(0, slots, SLOTS_PER_BAND), slots) * width
         bands = np.arange(len(bounds) - 1, dtype=np.int32)
         yield pa.record_batch({"band": bands, "sums": Ragged(table, bounds).to_arrow()})
 
 
+def _add_contexts(table: np.ndarray, rows: np.ndarray, bits: np.ndarray, owners: np.ndarray, dimensions: int) -> None:
+    """Add to the `rows` of `table` the index vectors of their neighbours, which are drawn from those words' `bits`."""
+    np.add.at(table, rows + dimensions, 1)
+    for distance in NEIGHBOURS:
+        early, late = slice(None, -abs(distance)), slice(abs(distance), None)
+        word, neighbour = (early, late) if distance > 0 else (late, early)
+        together, bits = owners[early] == owners[late], scramble(bits)
+        for entry in range(ENTRIES_PER_INDEX_VECTOR):
+            draw = bits.view(np.uint16)[entry::4][neighbour]
+            np.add.at(table, rows[word] + draw % dimensions, np.where(draw >> 15, 1, -1) * together)
+
+
 def _add_band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = 0
     for batch in batches:
@@ -71,26 +83,34 @@ def _add_band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"band": batch["band"][:1], "sums": pa.array([total])})
 
 
-def _slots_of(hashes: np.ndarray, slots: int) -> np.ndarray:
-    return (hashes % np.uint64(slots)).view(np.int64)
+def _words_and_endings(texts: list[bytes]) -> tuple[Ragged, np.ndarray]:
+    """The hash of each word, and the slot of its ending."""
+    data = np.frombuffer(b" ".join([b"", *texts, b""]).translate(_PLAIN_SPACES), np.uint8)
+    is_space = data == ord(" ")
+    last = np.flatnonzero(~is_space[:-1] & is_space[1:])
+    return encode_words(texts), (data[last - 1] & 127).astype(np.int64) << 7 | data[last] & 127
+
+
+def _slots_of(words: Ragged, slots: int) -> np.ndarray:
+    """Endings have the first slots of the table, and words the others."""
+    return (words.values % (slots - ENDING_SLOTS)).view(np.int64) + ENDING_SLOTS
 
 
 def pool(texts: list[bytes], vectors: np.ndarray) -> np.ndarray:
-    """A row per text: the mean of its word vectors, and the mean product of each with the one before.
+    """A row per text: the mean of its words' vectors, their mean similarity to the word before, and their number.
 
-    The first half tells what kind of words a text has, the second how much it treads on the spot. A text without
-    words gets NaN.
+    The first tells what kind of words a text has, the second how much it treads on the spot.
     """
-    words = encode_words(texts)
-    slots, owners = _slots_of(words.values, len(vectors)), words.owners
+    words, endings = _words_and_endings(texts)
+    slots, owners = _slots_of(words, len(vectors)), words.owners
     previous = np.roll(slots, 1)
     previous[words.bounds[:-1][words.sizes > 0]] = len(vectors)
     table = np.vstack([vectors, np.zeros_like(vectors[0])])
 
-    sums = np.zeros((len(texts), 2 * vectors.shape[1]))
+    sums = np.zeros((len(texts), vectors.shape[1] + 1))
     # A text is cut at the same words whatever batch it comes in, so its row is always the same to the last bit.
     cuts = np.flatnonzero((np.arange(len(slots)) - words.bounds[owners]) % WORDS_AT_ONCE == 0).tolist()
     for start, end in zip(cuts, [*cuts[1:], len(slots)]):
-        here, before = table.take(slots[start:end], axis=0), table.take(previous[start:end], axis=0)
-        sums[owners[start]] += np.concatenate([here.sum(axis=0), np.einsum("ij,ij->j", here, before)])
-    return sums / np.where(words.sizes > 0, words.sizes, np.nan)[:, None]
+        own, ending, before = (table.take(chosen[start:end], axis=0) for chosen in (slots, endings, previous))
+        sums[owners[start]] += np.append((own + ending).sum(axis=0), (own * before).sum())
+    return np.column_stack([sums / words.sizes.clip(min=1)[:, None], words.sizes])

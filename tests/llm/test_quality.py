@@ -74,7 +74,7 @@ def test_words_with_the_same_neighbours_get_close_vectors_whatever_the_partition
     texts = [f"the small {animal} ran off" for animal in ("cat", "dog")] + ["we paid tax last year"]
     docs = documents(spark, enumerate(texts * 5 + [prose(1, 500)]))
     vectors = learn_word_vectors(docs)
-    cat, dog, tax = pool([b"cat", b"dog", b"tax"], vectors)
+    cat, dog, tax = (row / np.linalg.norm(row) for row in pool([b"cat", b"dog", b"tax"], vectors))
     assert cat @ dog > 0.99 and abs(cat @ tax) < 0.6
     assert (learn_word_vectors(docs.coalesce(1)) == vectors).all()
 
