@@ -106,13 +106,16 @@ class _Packer:
 def _spreading_hot_minimisers(packer: _Packer, sample: DataFrame) -> _Packer:
     """Spread the minimisers that fill over half a bucket on their own. The sample cannot change the result."""
 
-    def minimisers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The minimisers that a slice has more than once. A row without a minimiser counts all others."""
         for cut in map(packer.super_kmers, in_slices(batches)):
-            yield from cut.filter(~_is_known(cut)).select(["minimiser"]).to_batches()
+            minimisers, counts = np.unique(cut["minimiser"].to_numpy(), return_counts=True)
+            named = pa.array([*minimisers[counts > 1], None], pa.int64())
+            yield pa.record_batch({"minimiser": named, "count": np.append(counts[counts > 1], (counts == 1).sum())})
 
-    drawn = materialize(sample.mapInArrow(minimisers, "minimiser long"))
-    shares = F.ceil(2 * packer.buckets * F.count("*") / max(drawn.count(), 1)).alias("shares")
-    loads = drawn.groupBy("minimiser").agg(shares).where(F.col("shares") > 1)
+    drawn = materialize(sample.mapInArrow(repeated, "minimiser long, count long"))
+    shares = F.ceil(2 * packer.buckets * F.sum("count") / (drawn.agg(F.sum("count")).first()[0] or 1))
+    loads = drawn.dropna().groupBy("minimiser").agg(shares.alias("shares")).where(F.col("shares") > 1)
     hot = loads.orderBy(F.desc("shares")).limit(MAX_HOT_KEYS).toArrow().sort_by("minimiser")
     return replace(packer, hot=hot["minimiser"].to_numpy(), shares=hot["shares"].to_numpy())
 
