@@ -104,7 +104,7 @@ def _candidates(unknown: DataFrame, known: DataFrame) -> DataFrame:
         known.select("ledger_name", letters("ledger_name").alias("target")),
     )
     close = within_distance(probes.select("probe").distinct(), targets.select("target").distinct(), MAX_EDITS)
-    mistyped = join_many(join_many(close, probes, ["probe"]), targets, ["target"])
+    mistyped = join_many(close, probes, ["probe"])
 
     def word_sets(names: DataFrame, own_side: int, other_side: int) -> DataFrame:
         """A name's whole set of words, offered to the other side, and each set with one word left out."""
@@ -115,7 +115,9 @@ def _candidates(unknown: DataFrame, known: DataFrame) -> DataFrame:
 
         reduced = F.transform(whole, lambda word: key(own_side, F.array_remove(whole, word)))
         keys = F.concat(F.array(key(0, whole), key(other_side, whole)), reduced)
-        return names.withColumn("word_set", F.explode(keys)).drop("words")
+        return names.withColumn("key", F.explode(keys)).drop("words")
 
-    reworded = join_many(word_sets(unknown, 1, 2), word_sets(known, 2, 1), ["word_set"])
-    return mistyped.select(*PAIR).union(reworded.select(*PAIR))
+    # One join serves both rules: two names meet on a set of words, or on the letters of the ledger name.
+    asked = word_sets(unknown, 1, 2).union(mistyped.select("invoice_name", F.xxhash64("target")))
+    offered = word_sets(known, 2, 1).union(targets.select("ledger_name", F.xxhash64("target")))
+    return join_many(asked, offered, ["key"]).select(*PAIR)
