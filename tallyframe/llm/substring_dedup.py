@@ -38,12 +38,12 @@ FIELDS = {"place": "long", "variant": "long", "start": "int", "windows": "int",
 PARCEL = ", ".join(["bucket int, size long, packed binary", *(f"{n} array<{kind}>" for n, kind in FIELDS.items())])
 
 
-def remove_repeated_windows(docs: DataFrame, window: int = 20, bucket_bytes: int = 16 * 1024**2) -> DataFrame:
+def remove_repeated_windows(docs: DataFrame, window: int = 20, bucket_bytes: int = 8 * 1024**2) -> DataFrame:
     """Remove every word that lies in a run of `window` words which also starts earlier in the corpus.
 
     Earlier means in a document with a smaller `doc_id`, or further up in the same one. Returns for each row its
     `doc_id`, `n_words`, `n_removed`, the `removed` spans (word positions from 0, end excluded) and the `kept` words
-    joined by single spaces. There is one bucket per `bucket_bytes` of text.
+    joined by single spaces. A bucket gets its share of at most `bucket_bytes` of text.
 
     Null and empty texts have no words, and a text shorter than a window loses none. Texts of any length are
     read whole. Repeated rows are one document and do not remove each other; different texts under one id are
@@ -51,16 +51,18 @@ def remove_repeated_windows(docs: DataFrame, window: int = 20, bucket_bytes: int
     """
     spark, texts = docs.sparkSession, keyed_texts(docs)
     with working_tables(spark) as store:
-        size = text_bytes(docs)
-        packer = _Packer(window, buckets=max(math.ceil(size / bucket_bytes), shuffle_partitions(spark)))
-        sample = texts.sample(min(1.0, SAMPLED_BYTES_PER_BUCKET * packer.buckets / max(size, 1)), seed=0)
+        size, tasks = max(text_bytes(docs), 1), shuffle_partitions(spark)
+        packer = _Packer(window, buckets=tasks * math.ceil(size / bucket_bytes / tasks))
+        sample = texts.sample(min(1.0, SAMPLED_BYTES_PER_BUCKET * packer.buckets / size), seed=0)
         parcels = texts.mapInArrow(_spreading_hot_minimisers(packer, sample).parcels, PARCEL)
 
         def count_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for super_kmers, whole in _unpack(batches, BUCKET_OVERLOAD * bucket_bytes):
                 yield from _count(super_kmers, whole, window)
 
-        spans = store(removed_spans(parcels.groupBy("bucket").applyInArrow(count_bucket, FINDINGS), [*KEY, "start"]))
+        # Dealt by their hash, some tasks would get several times the buckets of others.
+        found = parcels.repartitionById(tasks, "bucket").groupBy("bucket").applyInArrow(count_bucket, FINDINGS)
+        spans = store(removed_spans(found, [*KEY, "start"]))
 
     marked = with_spans(docs, spans).withColumn("words", words_of(F.col("text")))
     parts = kept_parts(F.size("words"), lambda position, size: F.slice("words", position, size))
