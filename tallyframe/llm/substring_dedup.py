@@ -54,7 +54,8 @@ def remove_repeated_windows(docs: DataFrame, window: int = 20, bucket_bytes: int
         size, tasks = max(text_bytes(docs), 1), shuffle_partitions(spark)
         packer = _Packer(window, buckets=tasks * math.ceil(size / bucket_bytes / tasks))
         sample = texts.sample(min(1.0, SAMPLED_BYTES_PER_BUCKET * packer.buckets / size), seed=0)
-        parcels = texts.mapInArrow(_spreading_hot_minimisers(packer, sample).parcels, PARCEL)
+        # Where a super-k-mer goes depends on its slice, so a retried task must see its rows in the same order.
+        parcels = texts.sortWithinPartitions(*KEY).mapInArrow(_spreading_hot_minimisers(packer, sample).parcels, PARCEL)
 
         def count_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for super_kmers, whole in _unpack(batches, BUCKET_OVERLOAD * bucket_bytes):
