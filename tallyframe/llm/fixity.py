@@ -35,12 +35,12 @@ class MerkleTrees(NamedTuple):
 def build_trees(files: DataFrame, leaf_bytes: int = 64 * 1024, fan_out: int = 32) -> MerkleTrees:
     """Hash `files` (`replica`, `archive`, `content`) into trees, whose height depends on the parameters alone.
 
-    A null `archive` is the name "", and a null `content` a file that is not there. Repeated rows count once. Other
-    columns are ignored.
+    A file with a null `archive` is named by the SHA-256 of its content, and one with a null `content` is not there.
+    Repeated rows count once, and other columns are ignored. No files in, no nodes out.
     """
     if leaf_bytes < 1 or fan_out < 2:
         raise ValueError("A leaf needs at least one byte, and a node at least two children")
-    named = files.select("replica", F.coalesce("archive", F.lit("")).alias("archive"), "content")
+    named = files.select("replica", F.coalesce("archive", F.sha2("content", 256)).alias("archive"), "content")
     records = materialize(hash_records(named))
     levels, spans = [_parents(records, leaf_bytes)], [leaf_bytes]
     while spans[-1] < MAX_FILE_BYTES:

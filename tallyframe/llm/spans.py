@@ -34,7 +34,9 @@ def removed_spans(found: DataFrame, order: Sequence[str]) -> DataFrame:
     undecided = found.where(F.col("undecided").isNotNull())
     later = undecided.withColumn("rank", F.rank().over(Window.partitionBy("undecided").orderBy(*order)))
     spans = found.where(F.col("undecided").isNull()).unionByName(later.where(F.col("rank") > 1).drop("rank"))
-    edges = spans.groupBy(*KEY).agg(*(F.sort_array(F.collect_list(edge)).alias(edge) for edge in ("start", "end")))
+    # A set, so that the length of the text bounds it however often its row is repeated.
+    distinct = F.collect_set(F.struct("start", "end"))
+    edges = spans.groupBy(*KEY).agg(*(F.sort_array(distinct[edge]).alias(edge) for edge in ("start", "end")))
     # With starts and ends sorted apart, a gap opens wherever a start lies beyond the end before it.
     starts = F.filter("start", lambda start, i: F.coalesce(start > F.get("end", i - 1), F.lit(True)))
     ends = F.filter("end", lambda end, i: F.coalesce(F.get("start", i + 1) > end, F.lit(True)))

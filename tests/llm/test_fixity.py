@@ -1,6 +1,7 @@
 """The fixity audit, on WARC files that are made up and deliberately damaged for the test."""
 
 import gzip
+from hashlib import sha256
 from itertools import accumulate
 
 import pytest
@@ -90,7 +91,7 @@ def test_odd_files(spark):
     one = record(1)
     rows = [(replica, name, one) for replica in "ab" for name in ("lost", "null", "emptied", "twice", None)]
     rows += [("c", "null", None), ("c", "emptied", b""), ("c", "twice", one), ("c", "twice", one), (None, "lost", b"?")]
-    findings = {"lost": "missing", "null": "missing", "": "missing", "emptied": "altered"}
+    findings = {"lost": "missing", "null": "missing", sha256(one).hexdigest(): "missing", "emptied": "altered"}
     wanted = [(name, "c", 0, "<1>", finding) for name, finding in findings.items()]
     assert_same_rows(audit_replicas(build_trees(files(spark, rows)), REPLICAS).select(FINDING), wanted)
 
