@@ -2,6 +2,11 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder with the tables `documents`, `labels` and
 `benchmark`. All stages but the last return the columns that they were given.
+
+Extra columns pass through whatever they are called, and an empty table gives an empty one. Null and empty texts go
+in the first stage; the next three would let them through, and the last gives them no copies. Texts of any length are
+read whole. A null source has no boilerplate and is mixed like any other. Repeated rows become one in the third stage,
+where ties go to the smallest id and null ids come last.
 """
 
 from pyspark.sql import DataFrame, SparkSession
