@@ -110,19 +110,30 @@ def _match_bucket(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         run = after.runs(length - shift)
         _, string = np.unique(run[rows] * len(bucket) + before.runs(shift)[rows], return_inverse=True)
         later = after_first(string, place[rows])
-        matched, earliest = rows[later], rows[~later]
+        matched = rows[later]
         nearest[matched], furthest[matched] = np.minimum(nearest[matched], shift), shift
 
-        edge = earliest[(run[earliest] == 0) | (run[earliest] == run.max())]
-        strings = np.hstack([before.padded[edge, :shift][:, ::-1], after.padded[edge, : length - shift]])
+        at_edge = ~later & ((run[rows] == 0) | (run[rows] == run.max()))
+        first, last = _overlapping(bucket, rows[at_edge], string[at_edge], length)
+        strings = np.hstack([before.padded[first, :shift][:, ::-1], after.padded[first, : length - shift]])
         undecided = pa.array(map(bytes, strings), pa.binary())
-        yield findings(bucket, edge, position[edge] - shift, position[edge] - shift + length, undecided)
+        yield findings(bucket, first, position[first] - shift, position[last] - shift + length, undecided)
 
     # All strings around one suffix overlap in its leading bytes, so those that matched make one span.
     rows = np.flatnonzero(furthest >= 0)
     yield findings(bucket, rows, (position - furthest)[rows], (position - nearest + length)[rows])
 
 
+def _overlapping(bucket: pa.Table, rows: np.ndarray, string: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last row of each chain in which a `string` overlaps itself in one text, as in `ha ha ha`."""
+    columns = np.stack([string, *(bucket[name].to_numpy()[rows] for name in [*KEY, "position"])])
+    order = np.lexsort(columns[::-1])
+    steps = np.diff(columns[:, order])
+    opens = np.ones(len(rows), bool)
+    opens[1:] = steps[:-1].any(axis=0) | (steps[-1] > length)
+    return rows[order][opens], rows[order][np.roll(opens, -1)]
+
+
 class _SortedStrings:
     """The sorted order of strings of up to `longest` bytes, and how many bytes each shares with the one before."""
 
