@@ -36,7 +36,7 @@ from tallyframe.storage.workspace import materialize
 # A token is a shingle's hash below the number of binary digits of its frequency, so tokens sort rarest first.
 HASH_BITS = 57
 # A block holds `rows_per_task` tokens. Each set counts so many more, which bounds the sets in a block too.
-TOKENS_PER_SET = 512
+TOKENS_PER_SET = 2048
 
 SETS = "id binary, place long, variant long, size long, tokens array<long>"
 TILE = ["cell", "line", "column"]
@@ -92,7 +92,8 @@ def _with_leaders(docs: DataFrame, threshold: float, width: int) -> DataFrame:
         linked = materialize(_components(sets, ratio).join(sets.select("id", *KEY), "id"))
         leaders = lookup(linked, linked.groupBy("label").agg(F.min(own_key).alias("leader")), ["label"])
         texts = sets.join(leaders.select("id", "leader"), "id", "left")
-        texts = texts.select("id", "size", F.col("place").alias("first_copy"), F.coalesce("leader", own_key).alias("leader"))
+        texts = texts.withColumn("leader", F.coalesce("leader", own_key))
+        texts = texts.select("id", "size", F.col("place").alias("first_copy"), "leader")
         rows = materialize(docs.select("doc_id", *key_columns(), digest_of(text_or_empty()).alias("id")))
         leader = F.when(F.col("size") > 0, F.col("leader")).otherwise(own_key)
         return store(lookup(rows, texts, ["id"]).withColumn("leader", leader).drop("id"))
