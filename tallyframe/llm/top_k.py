@@ -22,6 +22,8 @@ from tallyframe.session import shuffle_partitions
 SCORES_AT_ONCE = 2**16
 # A posting list that holds more than this share of a block is faster to add as a whole row.
 DENSE_SHARE = 0.1
+# Blocks are made smaller to give idle tasks work, but only so far, since each hands in k hits for every query.
+MAX_BLOCK_SPLIT = 8
 HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 LONG = np.iinfo(np.int64)
 
@@ -50,7 +52,8 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, block_
     """
     query_blocks = _blocks(queries, block_entries)
     tasks = shuffle_partitions(queries.sparkSession)
-    candidate_blocks = max(_blocks(candidates, block_entries), math.ceil(tasks / query_blocks))
+    full_blocks = _blocks(candidates, block_entries)
+    candidate_blocks = full_blocks * min(math.ceil(tasks / (query_blocks * full_blocks)), MAX_BLOCK_SPLIT)
     asking = _one_per_id(queries).withColumns({"line": _one_of(query_blocks), "column": _each_of(candidate_blocks)})
     held = _one_per_id(candidates).withColumns({"line": _each_of(query_blocks), "column": _one_of(candidate_blocks)})
 
