@@ -40,9 +40,13 @@ def compare_files(spark: SparkSession, ledger_path: str, invoice_path: str, outp
                 raise InputError(f"The {side} path must name exactly one file")
             if verdicts[side][0].reason == reason:
                 raise ERRORS.get(reason, InputError)(verdicts[side][0].message)
-        ids = dict.fromkeys(["request_id", "ledger_file_id", "workbook_id"], F.lit(0))
-        request = spark.range(1).withColumn("requested_at", F.lit(run_date).cast("timestamp"))
-        report = trace_requests(*(rows.withColumns(ids) for rows in (request, ledgers, workbooks)))
+        request = spark.createDataFrame(
+            [(0, verdicts["ledger"][0][PATH], verdicts["invoice"][0][PATH], None)],
+            "request_id bigint, ledger_file_id string, workbook_id string, requested_at timestamp",
+        )
+        report = trace_requests(
+            request, ledgers.withColumnRenamed(PATH, "ledger_file_id"), workbooks.withColumnRenamed(PATH, "workbook_id")
+        )
         return export_workbook(report, output_dir, run_date)
 
 

@@ -22,6 +22,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tallyframe.llm.corpus import unwrapped, working_tables, wrapped
 from tallyframe.operators.joins import lookup, null_safe_join
 from tallyframe.operators.running import Scan, accumulate, running_sum
+from tallyframe.session import shuffle_partitions
 from tallyframe.storage.workspace import materialize
 
 NEWTON_STEPS_PER_JOB = 6
@@ -52,17 +53,25 @@ def mix_sources(
     counts as 0, and such documents get no copies. Repeated rows count as often as they occur. Among documents of one
     source and size, a hash of `seed` and `doc_id` decides, so reruns agree. No rows in, no rows out.
     """
-    size = F.greatest(size.cast("long"), F.lit(0)).alias("size")
-    rows = materialize(wrapped(docs, F.col("source"), size, F.xxhash64(F.lit(seed), "doc_id").alias("draw")))
-    with working_tables(docs.sparkSession) as store:
-        cells = materialize(rows.groupBy("source", "size").agg(F.count("*").alias("documents")))
+    spark, draw = docs.sparkSession, F.xxhash64(F.lit(seed), "doc_id")
+    cell = F.struct("source", F.greatest(size.cast("long"), F.lit(0)).alias("size"))
+    # A cell may hold a large group of copies, so its documents queue in about as many slices as there are tasks.
+    # These are ranges of the hash, so their number has no bearing on anyone's turn.
+    part = F.shiftright(draw, 64 - shuffle_partitions(spark).bit_length())
+    rows = materialize(wrapped(docs, cell.alias("cell"), part.alias("slice"), draw.alias("draw")))
+    with working_tables(spark) as store:
+        slices = materialize(rows.groupBy("cell", "slice").count())
+        cells = materialize(slices.groupBy("cell.source", "cell.size").agg(F.sum("count").alias("documents")))
         rated = _balance(lookup(cells, _targets(cells, weights, volume, max_copies), ["source"]), max_copies)
         # A source of n tokens has at most sqrt(2n) different sizes, which bounds this group.
         with_copies = StructType([*rated.schema, StructField("cell_copies", LongType())])
-        plan = store(rated.groupBy("source").applyInArrow(_round_into_copies, with_copies))
+        rounded = rated.groupBy("source").applyInArrow(_round_into_copies, with_copies)
+        rounded = rounded.withColumn("cell", F.struct("source", "size"))
+        ahead = F.sum("count").over(Window.partitionBy("cell").orderBy("slice")) - F.col("count")
+        plan = store(slices.withColumn("ahead", ahead).join(rounded, "cell"))
 
-    placed = accumulate(rows, ["source", "size"], Scan(["draw"], {"turn": running_sum(F.lit(1))}))
-    planned = lookup(placed, plan, ["source", "size"], skewed_like=rows)
+    turn = F.col("ahead") + F.row_number().over(Window.partitionBy("cell", "slice").orderBy("draw"))
+    planned = rows.join(plan, ["cell", "slice"]).withColumn("turn", turn)
     copies = F.expr("cell_copies div documents + int(turn <= cell_copies % documents)")
     facts = {name: F.col(name) for name in ("size", "source_size", "target", "rate")}
     return unwrapped(planned, **facts, copies=copies.cast("int"), taken=copies * F.col("size"))

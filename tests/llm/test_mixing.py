@@ -73,7 +73,7 @@ def test_no_documents(spark):
     assert queries.standard_mix(sized(spark, []), F.col("tokens")).collect() == []
 
 
-def test_the_sample_and_a_rerun(spark, sample_dir):
+def test_the_sample_and_a_rerun_with_other_partitions(spark, sample_dir):
     sizes = defaultdict(int)
     for row in read_table(sample_dir, "documents"):
         sizes[row["source"]] += len(row["text"].encode().split())
@@ -81,4 +81,6 @@ def test_the_sample_and_a_rerun(spark, sample_dir):
     for name, members in by_source(mix).items():
         assert (members[0].source_size, members[0].target) == (sizes[name], pytest.approx(targets[name]))
         assert sum(row.taken for row in members) == pytest.approx(targets[name], rel=0.01)
-    assert_same_rows(queries.source_mix(spark, sample_dir), mix)
+    elsewhere = spark.newSession()
+    elsewhere.conf.set("spark.sql.shuffle.partitions", "3")
+    assert_same_rows(queries.source_mix(elsewhere, sample_dir), mix)
