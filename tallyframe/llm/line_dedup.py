@@ -15,7 +15,9 @@ from tallyframe.session import rows_per_task, shuffle_partitions
 from tallyframe.storage.workspace import materialize
 
 
-def drop_boilerplate_lines(pages: DataFrame, host: Column, max_ratio: float = 0.02, min_pages: int = 5) -> DataFrame:
+def drop_boilerplate_lines(
+    pages: DataFrame, host: Column, max_ratio: float = 0.02, min_pages: int = 5, copies_count_once: bool = False
+) -> DataFrame:
     """Drop from `text` each line that more than `max_ratio` of the pages of its `host` have.
 
     The line must also be on `min_pages` pages, or a small site would lose everything. Lines end at line feeds and
@@ -23,13 +25,16 @@ def drop_boilerplate_lines(pages: DataFrame, host: Column, max_ratio: float = 0.
     every occurrence of it. Returns all rows and columns with the new `text`, `n_lines` and `n_dropped`; columns of
     those names are replaced.
 
+    Repeated rows count as often as they occur, so a page that is copied often enough loses all its lines in every
+    copy. With `copies_count_once`, the pages of a host that have the same lines count as one, for a line and in the
+    host's total. Choose that if deduplication comes later and is to keep one of the copies.
+
     Blank lines always stay. Null and empty texts stay as they are and count as pages, and texts of any length are
-    read whole. Repeated rows count as often as they occur. A page with a null or empty host belongs to no site and
-    loses nothing. No rows in, no rows out.
+    read whole. A page with a null or empty host belongs to no site and loses nothing. No rows in, no rows out.
     """
     site, lines = F.coalesce(host.cast("string"), F.lit("")), F.split(F.col("text").cast("string"), "\n")
     rows = wrapped(pages, site.alias("site"), lines.alias("lines"))
-    counts = _page_counts(rows, min_pages)
+    counts = _page_counts(rows, min_pages, copies_count_once)
     totals = counts.where(F.col("line").isNull()).select("site", F.col("pages").alias("total"))
     busy = _busy_sites(totals)
 
@@ -52,11 +57,13 @@ def _fingerprint(line: Column) -> Column:
     return F.when(stripped(line) != "", F.xxhash64(stripped(line)))
 
 
-def _page_counts(rows: DataFrame, min_pages: int) -> DataFrame:
+def _page_counts(rows: DataFrame, min_pages: int, copies_count_once: bool) -> DataFrame:
     """Per `site`, the `pages` that have each repeated `line`, and under a null `line` all its pages."""
     fingerprints = F.coalesce(F.transform("lines", _fingerprint), F.array().cast("array<long>"))
     each_once = F.array_distinct(F.array_append(fingerprints, F.lit(None).cast("long")))
-    counts = rows.select("site", F.explode(each_once).alias("line")).groupBy("site", "line").count()
+    pages = rows.select("site", each_once.alias("lines"))
+    counted = pages.distinct() if copies_count_once else pages
+    counts = counted.select("site", F.explode_outer("lines").alias("line")).groupBy("site", "line").count()
     wanted = counts.where(F.col("line").isNull() | (F.col("count") >= min_pages))
     return materialize(wanted.withColumnRenamed("count", "pages"))
 

@@ -51,6 +51,13 @@ def test_odd_pages_and_a_busy_site(spark, either_path):
     assert_same_rows(result.select(RESULT), brute_force(rows, 0.125, 3))
 
 
+def test_copies_that_count_once_neither_become_boilerplate_nor_hide_it(spark, either_path):
+    rows = [*[("a", "story\nits end")] * 40, ("a", " story\r\n\nits end"), ("a", None), ("a", "")]
+    rows += [("a", f"menu\n{page}") for page in range(4)]
+    result = drop_boilerplate_lines(pages(spark, rows), F.col("host"), 0.5, 2, copies_count_once=True)
+    assert_same_rows(result.select("text"), [(text and text.removeprefix("menu\n"),) for _, text in rows])
+
+
 def test_no_pages(spark):
     assert drop_boilerplate_lines(pages(spark, []), F.col("host")).collect() == []
 
