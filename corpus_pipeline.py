@@ -29,8 +29,11 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop each source's boilerplate lines, and the documents that had nothing else. `n_chars` follows the text."""
-    cleaned = drop_boilerplate_lines(wrapped(docs, F.col("text")), F.col("row.source"))
+    """Drop each source's boilerplate lines, and the documents that had nothing else. `n_chars` follows the text.
+
+    Copies count once. Otherwise a much-copied text would vanish here, and the next stage could not keep one of it.
+    """
+    cleaned = drop_boilerplate_lines(wrapped(docs, F.col("text")), F.col("row.source"), copies_count_once=True)
     untouched = F.col("n_dropped") == 0
     n_chars = F.when(untouched, F.col("row.n_chars")).otherwise(F.length("text"))
     return unwrapped(cleaned.where(untouched | F.col("text").rlike(WORD)), text=F.col("text"), n_chars=n_chars)
