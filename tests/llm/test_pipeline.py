@@ -50,6 +50,13 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert Counter((row.source, row.copy) for row in mixed) == {("a", 1): 30, ("a", 2): 30, ("b", 1): 30}
 
 
+def test_one_copy_of_a_much_copied_text_stays(spark, tmp_path):
+    rows = [(number, clean(min(number, 20)), "en", "a", None) for number in range(40)]
+    data_dir = write_tables(tmp_path, documents=rows)
+    cleaned = corpus_pipeline.strip_boilerplate(spark, spark.read.parquet(f"{data_dir}/documents.parquet"), data_dir)
+    assert sorted(map(tuple, corpus_pipeline.keep_one_per_group(spark, cleaned, data_dir).collect())) == rows[:21]
+
+
 def test_each_stage_takes_odd_rows_and_extra_columns(spark, tmp_path):
     rows = [(doc_id, text, None, "a" if doc_id else None, None) for doc_id, text in odd_rows()]
     data_dir = write_tables(tmp_path, documents=rows)
