@@ -4,10 +4,14 @@ Queries and candidates are each cut into blocks of bounded size, and every pair
 its candidates into posting lists, adds each query term's weighted postings into a dense array of scores, and picks
 each query's best by partition selection. The tiles' winners are then merged. Nothing is broadcast, so both sides
 may be of any size; the work is their product.
+
+So is the size of all tiles together. They are therefore shuffled in passes of a few query blocks, and the disks hold
+only one pass at a time: about twice the candidates, or a few tiles per task if that is more.
 """
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -16,7 +20,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.llm.arrays import Ragged
+from tallyframe.llm.corpus import working_tables
 from tallyframe.session import shuffle_partitions
+from tallyframe.storage.workspace import materialize, materialize_all
 
 # Queries are scored in groups whose score array fits the processor's cache.
 SCORES_AT_ONCE = 2**16
@@ -24,6 +30,8 @@ SCORES_AT_ONCE = 2**16
 DENSE_SHARE = 0.1
 # Blocks are made smaller to give idle tasks work, but only so far, since each hands in k hits for every query.
 MAX_BLOCK_SPLIT = 8
+# A pass takes the fewest query blocks that give each task so many tiles.
+TILES_PER_TASK = 4
 HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 LONG = np.iinfo(np.int64)
 
@@ -50,13 +58,24 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, block_
 
     A block holds about `block_entries` weights.
     """
-    query_blocks = _blocks(queries, block_entries)
     tasks = shuffle_partitions(queries.sparkSession)
-    full_blocks = _blocks(candidates, block_entries)
-    candidate_blocks = full_blocks * min(math.ceil(tasks / (query_blocks * full_blocks)), MAX_BLOCK_SPLIT)
-    asking = _one_per_id(queries).withColumns({"line": _one_of(query_blocks), "column": _each_of(candidate_blocks)})
-    held = _one_per_id(candidates).withColumns({"line": _each_of(query_blocks), "column": _one_of(candidate_blocks)})
-
+    with working_tables(queries.sparkSession) as store:
+        queries, candidates = materialize_all(_one_per_id(queries), _one_per_id(candidates))
+        query_blocks, candidate_blocks = _blocks(queries, block_entries), _blocks(candidates, block_entries)
+        lines = min(query_blocks, math.ceil(TILES_PER_TASK * tasks / candidate_blocks))
+        columns = candidate_blocks * min(math.ceil(tasks / (lines * candidate_blocks)), MAX_BLOCK_SPLIT)
+        passes = math.ceil(query_blocks / lines)
+        turn = F.floor(_one_of(passes * lines) / lines)
+        in_turn = (queries.where(turn == number) for number in range(passes))
+        found = [materialize(_search_grid(asked, candidates, lines, columns, k)) for asked in in_turn]
+        return store(reduce(DataFrame.union, found))
+
+
+def _search_grid(queries: DataFrame, candidates: DataFrame, lines: int, columns: int, k: int) -> DataFrame:
+    """One pass, with the queries in so many `lines` of tiles and the candidates in so many `columns`."""
+    asking = queries.withColumns({"line": _one_of(lines), "column": _each_of(columns)})
+    held = candidates.withColumns({"line": _each_of(lines), "column": _one_of(columns)})
+    tasks = shuffle_partitions(queries.sparkSession)
     # A fixed partition count keeps tiles with few bytes and much work from being coalesced.
     left, right = (side.repartition(tasks, "line", "column").groupBy("line", "column") for side in (asking, held))
     hits = left.cogroup(right).applyInArrow(

@@ -2,10 +2,11 @@
 
 import math
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
-from tallyframe.llm import queries, queries_sql
+from tallyframe.llm import queries, queries_sql, top_k
 from tallyframe.llm.top_k import quantised, top_inner_products
 from tests.helpers import INF, NAN, assert_same_rows
 from tests.llm.corpora import assert_matches_sql, with_clashing_columns
@@ -33,6 +34,14 @@ def test_sparse_and_dense_terms_with_many_ties_over_many_tiles(spark, largest):
     assert_same_rows(search(spark, rows, 5, block_entries=400), brute_force(rows, 5))
 
 
+def test_many_blocks_on_both_sides_are_searched_in_passes(spark):
+    random = Random(1)
+    rows = [(i, [random.uniform(0.1, 1) for _ in range(4)]) for i in range(200)]
+    with patch.object(top_k, "_search_grid", wraps=top_k._search_grid) as one_pass:
+        assert_same_rows(search(spark, rows, 3, block_entries=100), brute_force(rows, 3))
+    assert one_pass.call_count == 3
+
+
 def test_odd_vectors(spark):
     usable = [(1, [1.0, -0.001]), (2, [0.5]), (3, []), (4, [0.0, 2.0, 9.0])]
     unusable = [(5, None), (6, [1.0, None]), (7, [NAN]), (8, [-INF]), (None, [1.0])]
