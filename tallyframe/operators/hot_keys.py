@@ -30,6 +30,11 @@ def is_broadcast(side: DataFrame) -> bool:
     return estimated_bytes(side) <= broadcast_limit(side.sparkSession)
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether `rows` as a whole are no more than one task's work, judged by their size alone."""
+    return estimated_bytes(rows) <= rows_per_task(rows.sparkSession) * STORED_BYTES_PER_ROW
+
+
 def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Prepare `rows` for work that costs far more than scanning them.
 
@@ -73,6 +78,6 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 
     A table that is no more than one task's work as a whole is not read.
     """
-    if estimated_bytes(rows) <= rows_per_task(rows.sparkSession) * STORED_BYTES_PER_ROW:
+    if fits_one_task(rows):
         return None
     return heaviest(sample_keys(rows, keys, "load").groupBy(*keys).agg(estimated_rows("load").alias("load")))

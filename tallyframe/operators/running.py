@@ -2,6 +2,9 @@
 
 Ordinary keys go through a plain window. The rows of hot keys are cut into ordered slices; each slice gets
 its own window, and what the slices before it ended with is carried in.
+
+The number of tasks follows the number of rows. Adaptive execution would go by compressed bytes, and so hand a task
+millions of rows, which it holds uncompressed once for every order that they are sorted in.
 """
 
 import math
@@ -12,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyframe.operators.hot_keys import find_hot_keys
+from tallyframe.operators.hot_keys import find_hot_keys, fits_one_task
 from tallyframe.operators.joins import null_safe_join
 from tallyframe.session import rows_per_task, shuffle_partitions
 from tallyframe.storage.workspace import materialize
@@ -56,19 +59,26 @@ def accumulate(rows: DataFrame, keys: Sequence[str], *scans: Scan, skewed_like:
 
     If `rows` is costly to compute, `skewed_like` names a table with the same keys to sample in its place.
     """
+    if fits_one_task(skewed_like or rows):
+        return _scan_whole_keys(rows, keys, scans)
     hot = find_hot_keys(skewed_like or rows, keys)
     if hot is None:
-        return _scan_whole_keys(rows, keys, scans)
+        return _scan_whole_keys(rows.repartition(_tasks_for(rows), *keys), keys, scans)
     if skewed_like:
         rows = materialize(rows)
-    spark = rows.sparkSession
-    tasks = min(hot.agg(F.sum("load")).first()[0] / rows_per_task(spark), shuffle_partitions(spark))
+    slices = math.ceil(hot.agg(F.sum("load")).first()[0] / rows_per_task(rows.sparkSession) * SLICES_PER_TASK)
     # There are at most `MAX_HOT_KEYS`.
     hot = F.broadcast(hot.select(*keys))
     hot_rows = null_safe_join(rows, hot, keys, "left_semi")
     for scan in scans:
-        hot_rows = _scan_in_slices(hot_rows, keys, scan, math.ceil(tasks * SLICES_PER_TASK))
-    return _scan_whole_keys(null_safe_join(rows, hot, keys, "left_anti"), keys, scans).unionByName(hot_rows)
+        hot_rows = _scan_in_slices(hot_rows, keys, scan, slices)
+    other_rows = null_safe_join(rows, hot, keys, "left_anti").repartition(_tasks_for(rows), *keys)
+    return _scan_whole_keys(other_rows, keys, scans).unionByName(hot_rows)
+
+
+def _tasks_for(rows: DataFrame) -> int:
+    spark = rows.sparkSession
+    return max(math.ceil(rows.count() / rows_per_task(spark)), shuffle_partitions(spark))
 
 
 def _scan_whole_keys(rows: DataFrame, keys: Sequence[str], scans: Sequence[Scan]) -> DataFrame:
@@ -82,9 +92,9 @@ def _scan_whole_keys(rows: DataFrame, keys: Sequence[str], scans: Sequence[Scan]
 
 def _scan_in_slices(rows: DataFrame, keys: Sequence[str], scan: Scan, slices: int) -> DataFrame:
     slice_keys, columns = [*keys, "_slice"], scan.columns.items()
-    ranged = rows.repartitionByRange(slices, *keys, *scan.order)
+    ranged = rows.repartitionByRange(slices, *keys, *scan.order).withColumn("_slice", F.spark_partition_id())
     ends_slice = F.lead(F.lit(False), 1, True).over(Window.partitionBy(*slice_keys).orderBy(*scan.order))
-    marked = ranged.withColumn("_slice", F.spark_partition_id()).withColumn("_ends_slice", ends_slice)
+    marked = ranged.repartition(slices, *slice_keys).withColumn("_ends_slice", ends_slice)
     # Range boundaries come from a sample, so the slices are stored before two branches rely on them.
     sliced = materialize(_scan_whole_keys(marked, slice_keys, [scan]))
 

@@ -1,8 +1,10 @@
 """First-in, first-out allocation on cases worked out by hand."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyframe.plans.balances import allocate_lines_to_entries
+from tallyframe.session import ROWS_PER_TASK_SETTING
 from tests.helpers import INF, assert_same_rows, entry, line, write_books
 
 
@@ -38,3 +40,17 @@ def test_an_absurd_line_is_allocated_and_disturbs_no_other(spark, tmp_path, eith
 )
 def test_an_absurd_entry_covers_what_it_can(spark, tmp_path, billed, rows):
     assert_same_rows(allocated(spark, tmp_path, booked=[1e300], billed=billed).dropna(), rows)
+
+
+@pytest.mark.parametrize("accounts", [500, 2000])
+def test_more_accounts_make_more_tasks_and_not_larger_ones(spark, tmp_path, accounts):
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_TASK_SETTING, "200")
+    entries = [entry(f"A{number}", 3) for number in range(accounts)]
+    lines = [line(f"A{number}", 5) for number in range(accounts)]
+
+    result = allocate_lines_to_entries(session, write_books(tmp_path, ledger_entries=entries, invoice_summary=lines))
+
+    expected = [row for key in range(1, accounts + 1) for row in [(key, key, 3), (key, None, 2)]]
+    assert_same_rows(result.drop("account_name"), expected)
+    assert result.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 200

@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tallyframe.operators import running
 from tallyframe.operators.hot_keys import find_hot_keys
 from tallyframe.operators.joins import join_many, left_join_totals, lookup, null_safe_join
 from tallyframe.operators.running import Scan, accumulate, running_last, running_sum
 from tallyframe.session import ROWS_PER_TASK_SETTING
+from tallyframe.storage.workspace import materialize
 from tests.helpers import assert_same_rows, rows_of
 
 
@@ -104,3 +106,20 @@ def test_running_aggregates_equal_a_plain_window(cluster, include_current):
     plain = [F.sum(units), F.last(units, ignorenulls=True)]
     assert_same_rows(result, rows.select("*", *(aggregate.over(window) for aggregate in plain)))
     assert largest_task_share(result) < 0.17
+
+
+def test_running_aggregates_stay_spread_however_well_their_rows_compress(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_TASK_SETTING, "200")
+    slice_shares = []
+
+    def measured(slices):
+        slice_shares.append(largest_task_share(slices))
+        return materialize(slices)
+
+    monkeypatch.setattr(running, "materialize", measured)
+    result = accumulate(skewed(session, 6000, "place"), ["key"], Scan(["place"], {"rank": running_sum(F.lit(1))}))
+
+    assert_same_rows(result, [(place, place, 1) if place % 3 else (0, place, place // 3 + 1) for place in range(6000)])
+    assert max(slice_shares) < 0.2
+    assert largest_task_share(result.where("key > 0")) < 0.05
