@@ -88,7 +88,8 @@ def _list_folders(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterato
     """Replace the rows without a size by what lies at their path. Subfolders that stay unopened have no size."""
     for batch in batches:
         if len(files := batch.filter(batch["size"].is_valid())):
-            yield files
+            # Spark hands times over in the session's zone, and all batches of a task must have one schema.
+            yield files.cast(LISTING)
         unopened = batch["file_path"].filter(batch["size"].is_null()).to_pylist()
         for rows in batched((row for path in unopened for row in _walk(path, recursive)), 10_000):
             yield pa.record_batch(list(map(list, zip(*rows))), schema=LISTING)

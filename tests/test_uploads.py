@@ -8,6 +8,7 @@ from tallyframe.jobs.files import compare_folders
 from tallyframe.jobs.requests import serve_requests
 from tallyframe.layouts import LEGACY
 from tallyframe.plans import streams, uploads
+from tallyframe.sources.folders import list_files
 from tallyframe.sources.xlsx import read_all_sheets
 from tallyframe.streaming.batches import drain
 from tallyframe.streaming.workbook_inbox import WorkbookInbox
@@ -178,6 +179,18 @@ def test_folders_may_be_nested_and_oddly_named(spark, tmp_path):
     assert_same_rows(set_aside, [(f"file:{tmp_path}/{name}",) for name in empty])
 
 
+def test_one_task_lists_both_files_and_subfolders_in_any_time_zone(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    session.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    (tmp_path / "deep").mkdir()
+    paths = [tmp_path / "top.csv", tmp_path / "deep" / "one.csv"]
+    for path in paths:
+        path.write_bytes(b"A,5")
+
+    assert_same_rows(list_files(session, str(tmp_path)).drop("modified_at"), [(f"file:{path}", 3) for path in paths])
+
+
 def test_ledger_files_load_into_one_table(spark, data_dir, tmp_path):
     result = uploads.scan_ledger_files(spark, data_dir, str(tmp_path))
     files = ledgers(data_dir).items()
