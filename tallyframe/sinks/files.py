@@ -3,6 +3,7 @@
 import posixpath
 from collections.abc import Callable, Iterator
 from contextlib import suppress
+from functools import lru_cache
 from uuid import uuid4
 
 import pyarrow as pa
@@ -21,6 +22,7 @@ class FolderWriter:
 
     def __init__(self, folder: str):
         self._system, self._root = open_in_task(folder)
+        self._create_folder = lru_cache(maxsize=1024)(self._system.create_dir)
 
     def update(self, name: str, content: bytes) -> None:
         """Make the file `name` hold `content`. One that does already is left alone, and any other is superseded."""
@@ -43,7 +45,7 @@ class FolderWriter:
         path = self._resolve(name)
         folder = posixpath.dirname(path)
         unfinished = f"{folder}/.unfinished-{uuid4().hex}"
-        self._system.create_dir(folder)
+        self._create_folder(folder)
         with self._system.open_output_stream(unfinished) as stream:
             stream.write(content)
         self._system.move(unfinished, path)
@@ -62,7 +64,8 @@ def upload_file_name(id_column: str, ending: str) -> Column:
 
 def upload_id(path_column: str) -> Column:
     """The id in a path that ends with an `upload_file_name`."""
-    return F.regexp_extract(path_column, r"(-?\d+)\.\w+$", 1).try_cast("bigint")
+    file_name = F.substring_index(path_column, "/", -1)
+    return F.regexp_extract(file_name, r"(-?\d+)\.\w+$", 1).try_cast("bigint")
 
 
 def write_files(files: DataFrame, folder: str) -> None:

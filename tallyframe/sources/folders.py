@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tallyframe.errors import InputError
+from tallyframe.functions.evaluation import computed_here
 from tallyframe.session import BYTES_PER_BATCH, shuffle_partitions
 from tallyframe.storage.filesystem import Folders, open_in_task
 
@@ -70,7 +71,10 @@ def watch_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files below `folder` as a stream, all but the `unwatched_files`."""
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
     files = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=BYTES_PER_BATCH).load(_literal(folder))
-    return open_files(files.select(F.col("path").alias("file_path")))
+    # Spark would start a task for every 32 files, however small, although only their paths are read here.
+    paths = files.select("path").coalesce(spark.sparkContext.defaultParallelism)
+    # The optimizer drops a coalesce that a shuffle follows directly.
+    return open_files(paths.select(computed_here(F.col("path")).alias("file_path")))
 
 
 def unwatched_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -69,6 +69,8 @@ def stream_defaults(spark: SparkSession) -> dict[str, str]:
         "spark.sql.shuffle.partitions": partitions,
         # Otherwise every batch starts one task per arriving file just to look up its size.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": partitions,
+        # No batch looks up the files of an earlier one, so caching their status would only cost time and heap.
+        "spark.sql.hive.filesourcePartitionFileCacheSize": "0",
     }
 
 

@@ -8,9 +8,10 @@ from tallyframe.jobs.files import compare_folders
 from tallyframe.jobs.requests import serve_requests
 from tallyframe.layouts import LEGACY
 from tallyframe.plans import streams, uploads
-from tallyframe.sources.folders import list_files
+from tallyframe.session import shuffle_partitions
+from tallyframe.sources.folders import list_files, watch_files
 from tallyframe.sources.xlsx import read_all_sheets
-from tallyframe.streaming.batches import drain
+from tallyframe.streaming.batches import drain, running
 from tallyframe.streaming.workbook_inbox import WorkbookInbox
 from tests import plain_comparison as plain
 from tests.helpers import assert_same_rows, books_of, read_table, rows_of, visible
@@ -247,3 +248,21 @@ def test_a_sweep_takes_in_what_the_stream_cannot_see(spark, tmp_path):
 
     assert_same_rows(job.invoice_rows.read().select("account_name", "total_quantity"), [("A", 1), ("B", 2)])
     assert_same_rows(job.rejected.read().drop("message"), [(f"file:{inbox}/empty.xlsx", "unreadable")])
+
+
+def test_many_small_files_in_a_watched_folder_do_not_make_many_tasks(spark, tmp_path):
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    (inbox := tmp_path / "inbox").mkdir()
+    files = {inbox / f"{number}.txt": str(number).encode() for number in range(100 * tasks)}
+    for path, content in files.items():
+        path.write_bytes(content)
+    arrived = []
+    writer = watch_files(spark, str(inbox)).writeStream.foreachBatch(lambda batch, _: arrived.extend(rows_of(batch)))
+
+    with running(spark, writer.option("checkpointLocation", f"{tmp_path}/job").trigger(availableNow=True)) as query:
+        query.awaitTermination()
+
+    assert_same_rows(arrived, [(f"file:{path}", content) for path, content in files.items()])
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(query.runId))
+    assert max(tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds) <= tasks
